@@ -1,15 +1,18 @@
 """Helpers for comparing results and for building small datasets."""
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.sources.schemas import SOURCE_TABLES
 
@@ -75,3 +78,40 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     expected = database.sql(statement).to_arrow_table()
     assert result.columns == expected.column_names
     assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
+
+
+def write_dataset(folder: Path, **tables: DataFrame) -> str:
+    """Add rows to the tables of a dataset folder, as one new file per table, and return the folder."""
+    for name, rows in tables.items():
+        rows.coalesce(1).write.mode("append").parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, except that the task which computes the first of them fails."""
+    return rows.where(F.when(F.monotonically_increasing_id() < 0, True).otherwise(F.raise_error("made to fail")))
+
+
+def file_states(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as ``explain`` prints it; after an action, with the choices made at run time."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

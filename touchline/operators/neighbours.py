@@ -73,8 +73,9 @@ def nearest_neighbours(rows: DataFrame, id_column: str, axes: Sequence[str], k:
     others = F.slice(F.filter("shortlist", lambda entry: entry["neighbour"] != F.col("id")), 1, k)
     return (
         lookup(points, shortlists, ["point"])
-        .select(F.col("id").alias(id_column), F.posexplode(others).alias("place", "entry"))
-        .select(id_column, (F.col("place") + 1).alias("rank"), "entry.neighbour", "entry.distance")
+        .select("id", F.posexplode(others).alias("place", "entry"))
+        .select("id", F.col("place") + 1, "entry.neighbour", "entry.distance")
+        .toDF(id_column, "rank", "neighbour", "distance")
     )
 
 
