@@ -4,7 +4,7 @@ import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,6 +13,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from touchline.sources.schemas import SOURCE_TABLES
 
@@ -31,11 +33,18 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table. It is handed over as Arrow, so that no action on it has to start Python workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def source_rows(spark: SparkSession, table: str, rows: Iterable[Mapping], **defaults) -> DataFrame:
     """A source table from partial rows; what neither a row nor ``defaults`` names is null."""
     types = SOURCE_TABLES[table].types
     schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-    return spark.createDataFrame([[(defaults | dict(row)).get(name) for name in types] for row in rows], schema)
+    return frame(spark, [[(defaults | dict(row)).get(name) for name in types] for row in rows], schema)
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
@@ -88,8 +97,9 @@ def write_dataset(folder: Path, **tables: DataFrame) -> str:
 
 
 def failing(rows: DataFrame) -> DataFrame:
-    """The same rows, except that the task which computes the first of them fails."""
-    return rows.where(F.when(F.monotonically_increasing_id() < 0, True).otherwise(F.raise_error("made to fail")))
+    """The same rows, plus one whose task fails while the other tasks are writing theirs."""
+    doomed = rows.sparkSession.range(1, numPartitions=1).where(F.raise_error("made to fail").isNull())
+    return rows.unionByName(doomed.drop("id"), allowMissingColumns=True)
 
 
 def file_states(folder: Path | str) -> dict[Path, int]:

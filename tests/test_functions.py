@@ -23,7 +23,7 @@ LARGEST_ID = 2**63 - 1
 
 
 def evaluate(spark, function, values, data_type="string"):
-    rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    rows = frame(spark, [(value,) for value in values], f"value {data_type}")
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
@@ -75,7 +75,7 @@ def test_missing_words_match_exactly(spark):
     ],
 )
 def test_conversions_accept_any_source_type(spark, conversion, data_type, expected):
-    source_type = spark.createDataFrame([], f"value {data_type}").schema["value"].dataType
+    source_type = frame(spark, [], f"value {data_type}").schema["value"].dataType
     check(spark, lambda value: conversion(value, source_type), expected, data_type)
 
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag, failing
+from tests.support import bag, failing, frame
 from touchline.operators.history import (
     HistoryPolicy,
     VersionColumns,
@@ -35,11 +35,11 @@ def closed(key, club, since=EARLIER, until=TODAY, name="A"):
 
 
 def batch_of(spark, *clubs, name="A"):
-    return spark.createDataFrame([(key, name, club) for key, club in clubs], BATCH)
+    return frame(spark, [(key, name, club) for key, club in clubs], BATCH)
 
 
 def history_of(spark, *versions):
-    return spark.createDataFrame(list(versions), HISTORY)
+    return frame(spark, list(versions), HISTORY)
 
 
 def day(number):
@@ -126,7 +126,7 @@ def test_tables_without_a_usable_policy_are_stored_as_they_came(spark, layer):
 
 def test_removals_close_current_versions_once(spark):
     history = history_of(spark, current(1, 5), closed(1, 4), current(2, 5), current(3, 5), current(None, 5))
-    snapshot = spark.createDataFrame([(1, True), (1, False), (2, None), (None, False)], "id bigint, is_deleted boolean")
+    snapshot = frame(spark, [(1, True), (1, False), (2, None), (None, False)], "id bigint, is_deleted boolean")
     once = close_removed(history, snapshot, POLICY, TODAY)
     expected = [(*closed(1, 5), "deleted"), (*closed(3, 5), "absent")]
     assert bag(once) == bag([*expected, *((*row, None) for row in (closed(1, 4), current(2, 5), current(None, 5)))])
@@ -145,7 +145,7 @@ def test_rolling_back_undoes_a_merge(spark):
 def test_a_backfill_equals_merging_day_by_day(spark, layer):
     choose = random.Random(1).choice
     rows = [(choose(range(12)), choose([1, 2, None]), day(choose(range(4)))) for _ in range(60)]
-    observations = spark.createDataFrame(rows, "id bigint, club bigint, seen date")
+    observations = frame(spark, rows, "id bigint, club bigint, seen date")
     policy, table = replace(POLICY, order_by=("club",)), layer.table("history")
     for seen in map(day, range(4)):
         merge_into(table, observations.where(observations.seen == seen).drop("seen"), policy, seen)
@@ -180,7 +180,7 @@ def test_lookups_in_a_tangled_history_agree_with_checking_every_version(spark):
         return max(valid, key=lambda version: (version[0], version[1] or 0), default=(None, None))
 
     history = history_of(spark, *versions)
-    events = spark.createDataFrame([*questions, *questions[:9], (None, day(5)), (0, None)], "id bigint, asked date")
+    events = frame(spark, [*questions, *questions[:9], (None, day(5)), (0, None)], "id bigint, asked date")
     joined = as_of_join(events, timeline(history, ["id"], ["club"]), ["id"], "asked", "valid_from").drop("valid_from")
     expected = [(*question, *answer(*question)) for question in questions]
     assert bag(joined) == bag([*expected, *expected[:9], (None, day(5), None, None), (0, None, None, None)])

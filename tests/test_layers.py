@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, physical_plan, source_rows
+from tests.support import bag, frame, physical_plan, source_rows
 from touchline.operators.cleaning import clean
 from touchline.plans.cleaning import clean_into
 from touchline.plans.gold import CLUB_PERFORMANCE, PLAYER_PERFORMANCE, build_valuation_trend, refresh_gold
@@ -22,7 +22,7 @@ from touchline.sources.tables import Layer
 
 
 def people(spark, *rows):
-    return spark.createDataFrame(list(rows), "player_id bigint, name string")
+    return frame(spark, list(rows), "player_id bigint, name string")
 
 
 def bronze(spark, table, rows, **defaults):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, data_folder, source_rows, write_dataset
+from tests.support import bag, data_folder, frame, source_rows, write_dataset
 from touchline.operators.changes import classify_upserts, diff_snapshots, mark_deleted, update_rows
 from touchline.plans import history, maintenance
 from touchline.plans.incremental import (
@@ -22,7 +22,7 @@ from touchline.sources.tables import KeyedTable, Table
 
 
 def pairs(spark, *rows):
-    return spark.createDataFrame(list(rows), "id bigint, value string")
+    return frame(spark, list(rows), "id bigint, value string")
 
 
 def valuations(spark, *series):
@@ -32,8 +32,8 @@ def valuations(spark, *series):
 
 def test_an_update_overwrites_even_with_null_and_inserts_nothing(spark):
     table = pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"))
-    updates = spark.createDataFrame(
-        [(1, "old", 1), (1, None, 2), (2, "c", 1), (9, "x", 1), (None, "y", 1)], "id bigint, value string, seen int"
+    updates = frame(
+        spark, [(1, "old", 1), (1, None, 2), (2, "c", 1), (9, "x", 1), (None, "y", 1)], "id bigint, value string, seen int"
     )
     updated = update_rows(table, updates, ["id"], ["value"], order=["seen"])
     assert bag(updated) == bag([(1, None, True), (1, None, True), (2, "c", True), (3, "d", False), (None, "e", False)])

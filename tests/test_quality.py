@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, frame
 from touchline.models.rules import suggest_rules, try_rules
 from touchline.operators.profiling import frequent_values, profile_columns, value_counts
 from touchline.operators.quality import (
@@ -29,7 +29,7 @@ HAS_PARENT = ForeignKey("t", "v", "parent", "v")
 
 
 def column(spark, values, data_type="bigint"):
-    return spark.createDataFrame([(value,) for value in values], f"v {data_type}")
+    return frame(spark, [(value,) for value in values], f"v {data_type}")
 
 
 @pytest.mark.parametrize(
@@ -70,7 +70,7 @@ def test_rules_on_absent_tables_and_columns_are_skipped_with_a_warning(spark, ca
 
 
 def test_details_explain_ranges_orphans_and_duplicates(spark):
-    table = spark.createDataFrame([(9, "a"), (9, "a"), (9, "b"), (-1, "a"), (None, "a")], "v bigint, other string")
+    table = frame(spark, [(9, "a"), (9, "a"), (9, "b"), (-1, "a"), (None, "a")], "v bigint, other string")
     tables = {"t": table, "parent": column(spark, [-1, -1, None])}
     assert bag(range_details(tables, [InRange("t", "v", 0, 5)])) == bag([("t", "v", False, 4, 1, 3, 5)])
     assert bag(orphan_keys(tables, [HAS_PARENT])) == bag([("t", "v", "9", 3)])

@@ -7,7 +7,7 @@ from itertools import groupby
 
 import pytest
 
-from tests.support import assert_same_rows, bag, source_rows
+from tests.support import assert_same_rows, bag, frame, source_rows
 from touchline.analytics.identities import find_duplicate_profiles
 from touchline.analytics.market import build_transfer_pagerank
 from touchline.analytics.ratings import build_elo, build_strength
@@ -89,7 +89,7 @@ def test_pagerank_follows_its_definition(spark, sources):
         for source, target in links:
             received[target] += scores[source] / out_of[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
-    ranked = pagerank(spark.createDataFrame(links, "source bigint, target bigint")).collect()
+    ranked = pagerank(frame(spark, links, "source bigint, target bigint")).collect()
     assert_same_rows(ranked, [(node, into[node], out_of[node], scores[node]) for node in nodes])
 
 
@@ -104,7 +104,7 @@ def test_a_transfer_is_a_vote_for_the_club_joined(spark):
 def test_components_join_long_chains_and_keep_scopes_apart(spark):
     chain = [("x", node, node + 1) for node in range(100, 400)]
     star = [("y", 2**62, node) for node in range(100, 200)]
-    links = spark.createDataFrame([*chain, *star, *star, ("y", 7, 7), ("y", 300, 301)], "scope string, a long, b long")
+    links = frame(spark, [*chain, *star, *star, ("y", 7, 7), ("y", 300, 301)], "scope string, a long, b long")
     expected = [
         *(("x", node, 100, 301) for node in range(100, 401)),
         *(("y", node, 100, 101) for node in [*range(100, 200), 2**62]),

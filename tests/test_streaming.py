@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, bag, data_folder, duckdb_over, source_rows, spark_settings, write_dataset
+from tests.support import assert_matches_sql, bag, data_folder, duckdb_over, frame, source_rows, spark_settings, write_dataset
 from touchline.equivalent_sql import equivalent_sql
 from touchline.jobs import all_jobs
 from touchline.operators.history import HistoryPolicy
@@ -94,7 +94,7 @@ def test_redelivered_content_is_loaded_once_per_table(spark, tmp_path, layer):
     # Made-up content with a repeated header name and one overlong record.
     content, noon = "id,name,id\n1,A,9\n2\n3,B,9,extra\n", datetime(2026, 5, 23, 12)
     for paths in ([("first", "clubs"), ("twin", "clubs")], [("again", "clubs"), ("other", "referees")]):
-        files = spark.createDataFrame([(*path, noon, content) for path in paths], FILES)
+        files = frame(spark, [(*path, noon, content) for path in paths], FILES)
         summary = stream_file_ingest(spark, write_dataset(tmp_path, landing_files=files), layer.path)
     assert bag(summary) == bag([("clubs", 3, 1, 2, 1, noon), ("referees", 1, 1, 2, 1, noon)])
     records = layer.table("delivered_records").read().where("table_name = 'clubs' AND _ingested_at IS NOT NULL")
@@ -107,7 +107,7 @@ def test_a_session_allows_exactly_one_hour_and_a_late_file_can_bridge_two(spark,
     start, hour, tick = datetime(2026, 3, 29, 1, 30), timedelta(hours=1), timedelta(microseconds=1)
 
     def sessions_after(*times):
-        files = spark.createDataFrame([(str(time), "games", time, "é") for time in times], FILES)
+        files = frame(spark, [(str(time), "games", time, "é") for time in times], FILES)
         return bag(stream_delivery_sessions(spark, write_dataset(tmp_path, landing_files=files), layer.path))
 
     # Clocks in this zone skip an hour that night, which must not matter to times without a zone.
@@ -120,7 +120,7 @@ def test_a_session_allows_exactly_one_hour_and_a_late_file_can_bridge_two(spark,
 
 def test_snapshots_merge_once_and_in_date_order_across_a_crash(spark, tmp_path, layer, crash_after_a_write):
     inbox, days = str(tmp_path / "inbox"), [date(2026, 5, day) for day in (1, 2, 3, 4)]
-    snapshots = [spark.createDataFrame([(1, club), (1, None)], "id int, club int") for club in (4, 5, 6, 5)]
+    snapshots = [frame(spark, [(1, club), (1, None)], "id int, club int") for club in (4, 5, 6, 5)]
 
     def run():
         catch_up(merge_snapshots(read_inbox(spark, inbox, snapshots[0].schema), layer, "history", POLICY))

@@ -8,7 +8,7 @@ from touchline.functions.columns import add_up, or_zero
 from touchline.functions.conversions import as_count, as_day
 from touchline.functions.dates import is_weekend, season_year
 from touchline.functions.football import UNKNOWN, both_sides
-from touchline.functions.text import strip
+from touchline.functions.text import relabel, strip
 from touchline.jobs import job
 from touchline.operators.cleaning import convert, strip_text
 from touchline.operators.graphs import connected_components
@@ -19,6 +19,7 @@ from touchline.sources.workspace import materialize
 
 POINTS_PER_WIN = 3
 FORM_LENGTH = 5
+RESULT_LETTERS = {"win": "W", "draw": "D", "loss": "L"}
 # Each kind of streak, with the results that keep it going.
 STREAKS = {"longest_winning": ["W"], "longest_unbeaten": ["W", "D"], "longest_losing": ["L"]}
 
@@ -80,9 +81,9 @@ def build_streaks(games: DataFrame, long_series: int = LONG_SERIES) -> DataFrame
     results = materialize(
         played_matches(games)
         .select("date", "game_id", both_sides())
-        .select("club_id", "date", "game_id", F.upper(F.substring("result", 1, 1)).alias("letter"))
+        .select("club_id", "date", "game_id", relabel(F.col("result"), RESULT_LETTERS).alias("letter"))
     )
-    runs = {"matches": ["W", "D", "L"], **STREAKS}
+    runs = {"matches": list(RESULT_LETTERS.values()), **STREAKS}
     interruptions = {name: (~letter.isin(letters)).cast("int") for name, letters in runs.items()}
     latest_first = [F.desc("date"), F.desc("game_id"), F.desc("letter")]
     walked = running_sums(results, ["club_id"], latest_first, {"age": F.lit(1), **interruptions}, long_series)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.records import VALUE, appearance_events, daily_values, dated_valuations, player_basics, transfers
+from touchline.sources.records import VALUE, appearances_with_state, daily_values, dated_valuations, player_basics, transfers
 from touchline.functions.columns import add_up, total
 from touchline.functions.conversions import as_day
 from touchline.functions.dates import completed_years, season_year
@@ -14,7 +14,6 @@ from touchline.operators.cleaning import convert
 from touchline.operators.graphs import pagerank
 from touchline.operators.keys import greatest_per_key, lookup
 from touchline.operators.series import exact_quantiles
-from touchline.operators.temporal import as_of_join
 from touchline.sources.dataset import read_table, read_tables
 
 VALUATION_LIFETIME_DAYS = 365
@@ -30,9 +29,8 @@ def _league_values(valuations: DataFrame) -> DataFrame:
 
 def build_appearance_values(appearances: DataFrame, valuations: DataFrame) -> DataFrame:
     """Each distinct appearance with the player's latest valuation up to its day, and that valuation's age."""
-    events = appearance_events(appearances)
     states = daily_values(valuations).withColumnRenamed("date", "valuation_date")
-    priced = as_of_join(events, states, ["player_id"], day="date", since="valuation_date")
+    priced = appearances_with_state(appearances, states, since="valuation_date")
     return priced.withColumn("age_days", F.datediff("date", "valuation_date"))
 
 

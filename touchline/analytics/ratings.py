@@ -4,56 +4,68 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.records import played_matches
+from touchline.functions.columns import or_zero
 from touchline.functions.football import both_sides
 from touchline.jobs import job
 from touchline.operators.graphs import iterate
 from touchline.operators.keys import lookup, union_all
 from touchline.sources.dataset import read_table
-from touchline.sources.workspace import materialize
+from touchline.sources.workspace import materialize, work_folder
 
 ELO_START = 1500.0
 ELO_SCALE = 400
 ELO_STEP = 20
 
 
-def build_elo(matches: DataFrame, step: float = ELO_STEP) -> DataFrame:
-    """Each club's Elo rating at the end of every month in which it played, without a home bonus.
+def _monthly_fixtures(matches: DataFrame) -> DataFrame:
+    """Per month and pairing, the matches and the home club's total score, sorted so that a month reads few files.
 
-    All matches of a month use the ratings from its start, so they are settled together in one join and only the
-    months run in sequence. Each month's ratings are stored, which also cuts the lineage.
+    The month is text: a filter on a date would compile to new code for each month, one on text does not.
     """
     home_score = (F.signum(F.col("home_club_goals") - F.col("away_club_goals")) + 1) / 2
-    fixtures = materialize(
-        matches.groupBy(F.trunc("date", "month").alias("month_start"), "home_club_id", "away_club_id")
+    fixture = ["month", "home_club_id", "away_club_id"]
+    return (
+        matches.withColumn("month", F.trunc("date", "month").cast("string"))
+        .groupBy(*fixture)
         .agg(F.count("*").alias("matches"), F.sum(home_score).alias("home_score"))
-        .orderBy("month_start", "home_club_id", "away_club_id")
+        .orderBy(*fixture)
     )
-    months = sorted(row.month_start for row in fixtures.select("month_start").distinct().collect())
 
-    lead = F.coalesce("home_gain", F.lit(0.0)) - F.coalesce("away_gain", F.lit(0.0))
-    home_gain = step * (F.col("home_score") - F.col("matches") / (1 + F.pow(10.0, -lead / ELO_SCALE)))
-    gains = F.inline(
+
+def build_elo(matches: DataFrame, step: float = ELO_STEP) -> DataFrame:
+    """Each club's Elo rating at the end of every month in which it played, without a home bonus.
+
+    All matches of a month use the ratings from its start, so they are settled together and only the months run in
+    sequence. What each club has gained so far is stored after every month, which also cuts the lineage.
+    """
+    spark = matches.sparkSession
+    fixtures = materialize(_monthly_fixtures(matches))
+    months = sorted(row.month for row in fixtures.select("month").distinct().collect())
+
+    lead = or_zero("home_gain") - or_zero("away_gain")
+    won = step * (F.col("home_score") - F.col("matches") / (1 + F.pow(10.0, -lead / ELO_SCALE)))
+    both_gains = F.inline(
         F.array(
-            F.struct(F.col("home_club_id").alias("club_id"), "matches", home_gain.alias("gain")),
-            F.struct(F.col("away_club_id").alias("club_id"), "matches", (-home_gain).alias("gain")),
+            F.struct(F.col("home_club_id").alias("club_id"), won.alias("gain"), "matches"),
+            F.struct(F.col("away_club_id").alias("club_id"), (-won).alias("gain"), "matches"),
         )
     )
-    sums = [F.sum("matches").alias("matches"), F.sum("gain").alias("gain")]
+    sums = [F.sum(name).alias(name) for name in ("gain", "matches")]
 
-    standing = matches.sparkSession.createDataFrame([], "club_id bigint, matches bigint, gain double").limit(0)
-    history = [standing.withColumn("month_start", F.lit(None).cast("date"))]
+    folder = work_folder(spark)
+    standing = fixtures.select(F.col("home_club_id").alias("club_id"), F.lit(0.0).alias("gain"), "matches").limit(0)
+    stored = spark.read.schema(standing.schema)
     for month in months:
-        rated = fixtures.where(F.col("month_start") == month)
-        so_far = standing.select("club_id", "gain")
+        rated, so_far = fixtures.where(F.col("month") == month), standing.drop("matches")
         for side in ("home", "away"):
-            rated = lookup(rated, so_far.toDF(f"{side}_club_id", f"{side}_gain"), [f"{side}_club_id"])
-        standing = materialize(union_all([rated.select(gains), so_far]).groupBy("club_id").agg(*sums))
-        history.append(standing.withColumn("month_start", F.lit(month)))
-    return (
-        union_all(history)
-        .dropna(subset=["matches"])
-        .select("club_id", "month_start", "matches", (ELO_START + F.col("gain")).alias("rating"))
-    )
+            rated = rated.join(so_far.toDF(f"{side}_club_id", f"{side}_gain"), f"{side}_club_id", "left")
+        path = f"{folder}/month_start={month}"
+        union_all([rated.select(both_gains), so_far]).groupBy("club_id").agg(*sums).write.parquet(path)
+        standing = stored.parquet(path)
+
+    history = stored.parquet(folder) if months else standing.withColumn("month_start", F.lit(None))
+    rating = (ELO_START + F.col("gain")).alias("rating")
+    return history.dropna(subset=["matches"]).select("club_id", F.col("month_start").cast("date"), "matches", rating)
 
 
 def build_strength(matches: DataFrame, iterations: int = 20) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from touchline.functions.columns import any_of, named
-from touchline.functions.conversions import Conversion, as_is
+from touchline.functions.columns import named, quoted
+from touchline.functions.conversions import Conversion
 from touchline.functions.text import strip
 
 
@@ -21,25 +21,25 @@ def drop_repeats(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     ignored = [name for name in columns if name in ignore]
     if not ignored:
         return rows.distinct()
-    compared = [named(name) for name in columns if name not in ignore]
-    survivors = rows.groupBy(*compared).agg(*(F.min(named(name)).alias(name) for name in ignored))
-    return survivors.select(*map(named, columns))
+    compared = [quoted(name) for name in columns if name not in ignore]
+    survivors = rows.groupBy(*compared).agg(*(F.min(quoted(name)).alias(name) for name in ignored))
+    return survivors.select(*map(quoted, columns))
 
 
 def strip_text(rows: DataFrame) -> DataFrame:
     """Trim every text column. A blank value becomes empty text, not null."""
     texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-    return rows.withColumns({name: strip(named(name)) for name in texts})
+    return rows.withColumns({name: strip(quoted(name)) for name in texts})
 
 
 def drop_empty_rows(rows: DataFrame) -> DataFrame:
     """Drop the rows that have no value in any column."""
-    return rows.where(any_of(as_is(named(column.name), column.dataType).isNotNull() for column in rows.schema))
+    return rows.dropna("all", subset=[quoted(name) for name in rows.columns])
 
 
 def clean(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """Drop repeats, trim text, then drop empty rows. Rows that differ only in padding thus both stay."""
-    return drop_empty_rows(strip_text(drop_repeats(rows, ignore)))
+    """Drop empty rows and repeats, then trim the text. Rows that differ only in padding thus both stay."""
+    return strip_text(drop_repeats(drop_empty_rows(rows), ignore))
 
 
 def convert(rows: DataFrame, /, **conversions: Conversion) -> DataFrame:

@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     for seed in count():
         priority = {end: F.xxhash64(F.lit(seed), end) for end in "ab"}
         first_end = F.when(priority["a"] <= priority["b"], F.col("a")).otherwise(F.col("b"))
-        leaders = materialize(
+        leaders = (
             edges.withColumn("node", F.explode(F.array("a", "b")))
             .groupBy(*node)
             .agg(F.min_by(first_end, F.least(*priority.values())).alias("leader"))

@@ -90,11 +90,13 @@ def _radii(targets: DataFrame, space: _Space, wanted: int) -> DataFrame:
     Any ``wanted`` targets give a valid radius, so it does no harm that the curves are cut into partitions.
     """
     point, order = F.col("point"), ["coarse", "fine"]
+    tasks = shuffle_partitions(targets.sparkSession)
     on_curves = (
         targets.withColumn("curve", F.explode(F.lit(list(range(_CURVES)))))
         .withColumns(dict(zip(order, space.z_order(point, F.col("curve") / _CURVES))))
-        .repartitionByRange(shuffle_partitions(targets.sparkSession), "curve", *order)
+        .repartitionByRange(tasks, "curve", *order)
         .withColumn("stretch", F.spark_partition_id())
+        .repartitionById(tasks, "stretch")
     )
     nearby = Window.partitionBy("stretch", "curve").orderBy(*order).rowsBetween(-2 * wanted, 2 * wanted)
     distances = F.sort_array(F.transform("nearby", lambda other: space.distance(point, other)))
@@ -124,8 +126,9 @@ def _search(searches: DataFrame, targets: DataFrame, space: _Space) -> DataFrame
     for name, axis in cells.items():
         reached = F.sequence(space.cell(point[axis] - radius, side), space.cell(point[axis] + radius, side))
         probes = probes.withColumn(name, F.explode(reached))
+    # Spark's size estimate overlooks how much both sides were expanded, so it must not choose to broadcast one.
     return (
-        probes.join(filed.hint("shuffle_hash"), ["side", *cells])
+        probes.join(filed.hint("merge"), ["side", *cells])
         .withColumn("distance", space.distance(point, target))
         .where(F.col("distance") <= radius)
         .select(point, "neighbour", "distance")

@@ -78,14 +78,17 @@ def timeline(
     )
 
 
-def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], day: str, since: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, states: DataFrame, keys: Sequence[str], day: str, since: str, days: DataFrame | None = None
+) -> DataFrame:
     """Give each event the columns of its key's latest state whose ``since`` is on or before its ``day``.
 
     ``states`` has one row per key and day. Every event stays, exactly once; without a state it gets nulls.
     States are carried forward over the distinct event days only, and the events join them by plain equality.
+    If ``events`` is costly to compute twice, give a cheaper frame with the same keys and days as ``days``.
     """
     carried = [name for name in states.columns if name not in keys]
-    asked = events.select(*keys, day).distinct()
+    asked = (events if days is None else days).select(*keys, day).distinct()
     known = states.select(*keys, F.col(since).alias(day), F.struct(*carried).alias("_state"))
     up_to_day = (
         Window.partitionBy(*keys).orderBy(day, F.isnull("_state")).rowsBetween(Window.unboundedPreceding, 0)

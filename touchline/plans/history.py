@@ -28,10 +28,10 @@ from touchline.operators.history import (
     version_keys,
 )
 from touchline.operators.keys import union_all
-from touchline.operators.temporal import as_of_join, audit, timeline, versions_on
+from touchline.operators.temporal import audit, timeline, versions_on
 from touchline.session import concurrently
 from touchline.sources.dataset import FIRST_LOAD, NEXT_LOAD, first_snapshot, next_snapshot, read_table, read_tables
-from touchline.sources.records import appearance_events, dated_valuations
+from touchline.sources.records import appearances_with_state, dated_valuations
 from touchline.sources.tables import Layer, Table
 from touchline.sources.workspace import materialize
 
@@ -63,8 +63,10 @@ def merge_into(
     """Merge a batch into a stored history, which may be missing, empty or still a plain table.
 
     The few keys that need a new version are stored first. They give the counts, and Spark, knowing their size,
-    can usually apply them without shuffling the history.
+    can usually apply them without shuffling the history. A ``tag`` that was merged before is not merged again.
     """
+    if tag and table.versions.has(tag):
+        return MergeCounts(0, 0)
     if table.exists():
         history = as_history(table.read(), as_of, policy.columns)
         keys = materialize(keys_to_version(history, batch, policy))
@@ -79,14 +81,18 @@ def merge_into(
 
 
 def apply_policies(
-    layer: Layer, batches: Mapping[str, DataFrame], policies: Mapping[str, HistoryPolicy], as_of: date
+    layer: Layer,
+    batches: Mapping[str, DataFrame],
+    policies: Mapping[str, HistoryPolicy],
+    as_of: date,
+    tag: str | None = None,
 ) -> dict[str, MergeCounts | None]:
     """Merge each batch into its history. A table with no policy, or nothing tracked, is stored as it came."""
 
     def deliver(name: str) -> MergeCounts | None:
         if name in policies and policies[name].tracked:
-            return merge_into(layer.table(name), batches[name], policies[name], as_of)
-        layer.table(name).replace(batches[name])
+            return merge_into(layer.table(name), batches[name], policies[name], as_of, tag)
+        layer.table(name).replace(batches[name], tag)
         return None
 
     return concurrently(layer.spark, deliver, batches)
@@ -113,10 +119,9 @@ def describe_delivery(
 
 def attach_versions(appearances: DataFrame, history: DataFrame) -> DataFrame:
     """Each distinct appearance with the player's version that was valid on its day; nulls if there was none."""
-    events = appearance_events(appearances)
     states = timeline(history, PLAYER_POLICY.keys, VERSION_PRIORITY)
-    matched = as_of_join(events, states, PLAYER_POLICY.keys, day="date", since="valid_from")
-    return matched.select(*events.columns, "effective_date", *PLAYER_POLICY.tracked)
+    shown = states.select("player_id", "valid_from", "effective_date", *PLAYER_POLICY.tracked)
+    return appearances_with_state(appearances, shown, since="valid_from").drop("valid_from")
 
 
 def stored_player_history(spark: SparkSession, data_dir: str, work_dir: str | None) -> Table:
@@ -186,8 +191,8 @@ def scd2_policy(
 ) -> DataFrame:
     """Store both loads under per-table policies, versioning some tables and replacing the rest; count each."""
     layer = Layer(spark, work_dir)
-    apply_policies(layer, first_snapshot(spark, data_dir, tables), policies, FIRST_LOAD)
-    merges = apply_policies(layer, next_snapshot(spark, data_dir, tables), policies, NEXT_LOAD)
+    apply_policies(layer, first_snapshot(spark, data_dir, tables), policies, FIRST_LOAD, str(FIRST_LOAD))
+    merges = apply_policies(layer, next_snapshot(spark, data_dir, tables), policies, NEXT_LOAD, str(NEXT_LOAD))
     return describe_delivery(layer, merges, policies)
 
 

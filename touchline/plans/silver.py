@@ -4,8 +4,8 @@ Each table keeps one row per distinct Bronze row. Ids become text, dates are par
 Nothing is dropped for being implausible: reporting that is the business of the quality checks.
 """
 
-from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,22 +140,24 @@ def build_valuations(valuations: DataFrame) -> DataFrame:
     return convert(clean(valuations, ignore=LINEAGE), player_id=as_id, date=as_day, market_value_in_eur=as_number)
 
 
-def build_silver(bronze: Mapping[str, DataFrame], labels: Labels = Labels()) -> dict[str, DataFrame]:
-    """The seven Silver tables, from the six Bronze tables."""
-    return {
-        "dim_players": build_dim_players(bronze["players"], labels),
-        "dim_clubs": build_dim_clubs(bronze["clubs"]),
-        "dim_competitions": build_dim_competitions(bronze["competitions"]),
-        "dim_date": build_dim_date(bronze["games"]),
-        "fact_appearances": build_fact_appearances(bronze["appearances"]),
-        "fact_games": build_fact_games(bronze["games"]),
-        "player_valuations": build_valuations(bronze["player_valuations"]),
+def refresh_silver(bronze: Layer, silver: Layer, labels: Labels = Labels()) -> None:
+    """Replace the stored Silver tables from stored Bronze. A missing table or column fails before any write."""
+    sources = bronze.read(SOURCE_TABLES)
+    builders = {
+        "dim_players": partial(build_dim_players, labels=labels),
+        "dim_clubs": build_dim_clubs,
+        "dim_competitions": build_dim_competitions,
+        "dim_date": build_dim_date,
+        "fact_appearances": build_fact_appearances,
+        "fact_games": build_fact_games,
+        "player_valuations": build_valuations,
     }
 
+    def build(name: str) -> DataFrame:
+        source, _ = SILVER_TABLES[name]
+        return builders[name](sources[source])
 
-def refresh_silver(bronze: Layer, silver: Layer, labels: Labels = Labels()) -> None:
-    """Replace the stored Silver tables from stored Bronze. A missing table or column fails before any write."""
-    silver.replace(build_silver(bronze.read(SOURCE_TABLES), labels))
+    silver.replace(concurrently(silver.spark, build, builders))
 
 
 def describe_silver(bronze: Layer, silver: Layer) -> DataFrame:

@@ -11,6 +11,7 @@ from touchline.functions.parsing import parse_day
 from touchline.functions.text import strip
 from touchline.operators.cleaning import convert, project, strip_text
 from touchline.operators.keys import greatest_per_key
+from touchline.operators.temporal import as_of_join
 
 SCORELINE = ("home_club_id", "away_club_id", "home_club_goals", "away_club_goals")
 COUNTS = ("goals", "assists", "minutes_played", "yellow_cards", "red_cards")
@@ -24,9 +25,13 @@ def distinct_appearances(appearances: DataFrame) -> DataFrame:
     return convert(strip_text(appearances.distinct()), date=as_day, **dict.fromkeys(COUNTS, as_count))
 
 
-def appearance_events(appearances: DataFrame) -> DataFrame:
-    """Who played which game on which day: the ids of each distinct appearance as stored, and its parsed date."""
-    return project(appearances.distinct(), appearance_id=as_is, game_id=as_is, player_id=as_is, date=as_day)
+def appearances_with_state(appearances: DataFrame, states: DataFrame, since: str) -> DataFrame:
+    """The ids and parsed date of each distinct appearance, with the player's latest state up to that date."""
+
+    def events(rows: DataFrame) -> DataFrame:
+        return project(rows, appearance_id=as_is, game_id=as_is, player_id=as_is, date=as_day)
+
+    return as_of_join(events(appearances.distinct()), states, ["player_id"], "date", since, days=events(appearances))
 
 
 def played_matches(games: DataFrame, identified_by: Sequence[str] = ("game_id", "date")) -> DataFrame:

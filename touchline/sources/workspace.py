@@ -15,13 +15,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="touchline-")
-    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -40,14 +38,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, reliably."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now into a scratch Parquet table, and read that.
+    """Compute the rows now into a scratch Parquet table and read that, which cuts their lineage reliably.
 
     Unlike a checkpoint, the table tells the planner its true size and lets later steps skip columns.
     """

@@ -1,6 +1,6 @@
 """Fact tables kept current from streams with repeats, corrections and arbitrarily late rows.
 
-No row is ever too late, so there are no watermarks: state grows with the keys and belongs in RocksDB.
+No row is ever too late, so there are no watermarks: state grows with the keys and is kept in RocksDB.
 """
 
 from functools import partial

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.operators.keys import only_members, union_all
 from touchline.sources.dataset import read_table, table_path
@@ -16,6 +16,13 @@ from touchline.sources.tables import KeyedTable, Layer
 
 # By default a file source ignores files more than a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
+# State that grows with the keys must stay off the executors' heap; counting its rows would cost a read per write.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -65,12 +72,28 @@ def with_stored_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
     return union_all([rows, only_members(table.read(), rows, table.keys)]) if table.exists() else rows
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with ``STATE_SETTINGS`` wherever the session has made no choice of its own.
+
+    A stream copies the session's settings as it starts, so the session itself is left as it was.
+    """
+    settings = SparkSession.active().conf
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        return writer.start()
+    finally:
+        for name in unset:
+            settings.unset(name)
+
+
 def catch_up(*writers: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. To run without end, start a writer with another trigger."""
+    """Process everything that has arrived, then stop. To run without end, ``start`` a writer with another trigger."""
     queries = []
     try:
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+            queries.append(start(writer.trigger(availableNow=True)))
         for query in queries:
             query.awaitTermination()
     finally:
