@@ -23,8 +23,10 @@ CONTENTS = [
     "",
     "\r\n\r\n",
     "player_id,name\n",
-    '\N{BYTE ORDER MARK}"name",player_id,game_id,goals\r\n"x ""y""\r\nz", 7 ,1e2,-2.7\r\n\r\nNA,631.0\r\n,,,\r\n1,2,3,4,5',
-    "\ngame_id,date,height_in_cm,position,PLAYER_ID\n2.5, 2024-02-29x,1234567890123456789,TRUE,\"\"\n+3,None,-0,false,.5\n",
+    '\N{BYTE ORDER MARK}"name",player_id,game_id,goals\r\n'
+    + '"x ""y""\r\nz", 7 ,1e2,-2.7\r\n\r\nNA,631.0\r\n,,,\r\n1,2,3,4,5',
+    "\ngame_id,date,height_in_cm,position,PLAYER_ID\n"
+    + "2.5, 2024-02-29x,1234567890123456789,TRUE,\"\"\n+3,None,-0,false,.5\n",
 ]
 # The values of a column, by the ending of its name; the first ending that fits counts.
 VALUES = {

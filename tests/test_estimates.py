@@ -127,7 +127,8 @@ def test_predictions_for_a_fold_ignore_that_folds_own_labels(spark, small):
 def test_forecasts_beat_the_last_value(spark, large):
     result = valuation_forecast(spark, large).toPandas()
     assert result.player_id.is_unique
-    error, naive = (np.abs(np.log(guess / result.actual_value)).mean() for guess in (result.predicted_value, result.last_value))
+    guesses = (result.predicted_value, result.last_value)
+    error, naive = (np.abs(np.log(guess / result.actual_value)).mean() for guess in guesses)
     assert error < 0.95 * naive
 
 

@@ -85,7 +85,8 @@ def test_a_plain_table_becomes_a_history(spark):
 
 def test_null_against_null_can_be_made_a_change(spark):
     strict = replace(POLICY, null_is_change=True)
-    verdicts = classify_keys(history_of(spark, current(1, None), current(2, 5)), batch_of(spark, (1, None), (2, 5)), strict)
+    history = history_of(spark, current(1, None), current(2, 5))
+    verdicts = classify_keys(history, batch_of(spark, (1, None), (2, 5)), strict)
     assert bag(verdicts) == bag([(1, "changed", True, 1, 1), (2, "unchanged", False, 1, 1)])
 
 
@@ -121,7 +122,9 @@ def test_tables_without_a_usable_policy_are_stored_as_they_came(spark, layer):
     policies = {"versioned": POLICY, "untracked": replace(POLICY, tracked=())}
     merges = apply_policies(layer, dict.fromkeys(["versioned", "untracked", "unlisted"], batch), policies, TODAY)
     assert merges == {"versioned": (1, 0), "untracked": None, "unlisted": None}
-    assert [bag(table) for table in layer.read(merges).values()] == [bag([current(1, 5, TODAY)]), bag(batch), bag(batch)]
+    versioned, untracked, unlisted = map(bag, layer.read(merges).values())
+    assert versioned == bag([current(1, 5, TODAY)])
+    assert untracked == unlisted == bag(batch)
 
 
 def test_removals_close_current_versions_once(spark):

@@ -15,7 +15,7 @@ from touchline.plans.incremental import (
     stored_player_performance,
     valuation_trend_update,
 )
-from touchline.plans.quarantine import judge_appearances, quarantine_appearances, quarantine_release
+from touchline.plans.quarantine import quarantine_appearances, quarantine_release, screen_appearances
 from touchline.sources.dataset import read_table
 from touchline.sources.records import daily_values
 from touchline.sources.tables import KeyedTable, Table
@@ -32,15 +32,15 @@ def valuations(spark, *series):
 
 def test_an_update_overwrites_even_with_null_and_inserts_nothing(spark):
     table = pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"))
-    updates = frame(
-        spark, [(1, "old", 1), (1, None, 2), (2, "c", 1), (9, "x", 1), (None, "y", 1)], "id bigint, value string, seen int"
-    )
+    changes = [(1, "old", 1), (1, None, 2), (2, "c", 1), (9, "x", 1), (None, "y", 1)]
+    updates = frame(spark, changes, "id bigint, value string, seen int")
     updated = update_rows(table, updates, ["id"], ["value"], order=["seen"])
     assert bag(updated) == bag([(1, None, True), (1, None, True), (2, "c", True), (3, "d", False), (None, "e", False)])
 
 
 def test_soft_deletes_keep_every_row_and_earlier_flags(spark):
-    once = mark_deleted(pairs(spark, (1, "a"), (2, "b"), (None, "c")), pairs(spark, (1, ""), (1, ""), (None, "")), ["id"])
+    removed = pairs(spark, (1, ""), (1, ""), (None, ""))
+    once = mark_deleted(pairs(spark, (1, "a"), (2, "b"), (None, "c")), removed, ["id"])
     assert bag(once) == bag([(1, "a", True), (2, "b", False), (None, "c", False)])
     assert bag(mark_deleted(once, pairs(spark, (2, "")), ["id"]).where("is_deleted").select("id")) == bag([(1,), (2,)])
 
@@ -98,7 +98,8 @@ def test_placeholders_leave_no_orphan_and_are_added_once(spark, tmp_path, layer)
     )
     for _ in range(2):
         placeholders = maintenance.inferred_players(spark, data_dir, layer.path)
-    assert bag(placeholders) == bag([("2", "Zed", "Unknown", None, 6, 0), ("3", None, "Unknown", date(2025, 1, 1), 0, 1)])
+    expected = [("2", "Zed", "Unknown", None, 6, 0), ("3", None, "Unknown", date(2025, 1, 1), 0, 1)]
+    assert bag(placeholders) == bag(expected)
     stored = layer.table("dim_players").read().select("player_id", "is_inferred")
     assert bag(stored) == bag([("1", False), (None, False), ("2", True), ("3", True)])
 
@@ -106,15 +107,16 @@ def test_placeholders_leave_no_orphan_and_are_added_once(spark, tmp_path, layer)
 def test_a_quarantined_row_names_every_rule_it_breaks(spark):
     good = {"appearance_id": "good", "player_id": 1, "game_id": 1}
     rows = [good, good, {"minutes_played": -1, "goals": -1}, {"player_id": 9, "game_id": 1}]
-    judged = judge_appearances(source_rows(spark, "appearances", rows), source_rows(spark, "players", [good, good, {}]))
+    screened = screen_appearances(source_rows(spark, "appearances", rows), source_rows(spark, "players", [good, good, {}]))
     everything = "null_player_id,null_game_id,negative_minutes,negative_goals,duplicate_id"
-    assert bag(judged.select("reasons")) == bag([(None,), (everything,), ("orphan_player,duplicate_id",)])
+    assert bag(screened.select("reasons")) == bag([(None,), (everything,), ("orphan_player,duplicate_id",)])
 
 
 def test_accepted_and_quarantined_rows_are_exactly_the_distinct_input(spark, layer):
     quarantine_appearances(spark, data_folder("sf0.001"), layer.path)
     accepted, held = layer.read(["accepted", "quarantine"]).values()
-    assert bag(accepted) + bag(held.drop("reasons")) == bag(read_table(spark, data_folder("sf0.001"), "appearances").distinct())
+    appearances = read_table(spark, data_folder("sf0.001"), "appearances")
+    assert bag(accepted) + bag(held.drop("reasons")) == bag(appearances.distinct())
 
 
 def test_a_release_that_stops_halfway_still_accepts_each_row_once(spark, tmp_path, layer, monkeypatch):
@@ -136,9 +138,9 @@ def test_a_release_that_stops_halfway_still_accepts_each_row_once(spark, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "append", append_then_stop)
         quarantine_release(spark, data_dir, layer.path)
+    expected = [(2, 2, "both", None, True), (1, 3, "player", "player", False), (2, 1, "game", "player", False)]
     for _ in range(2):
-        verdicts = quarantine_release(spark, data_dir, layer.path).drop("appearance_id")
-        assert bag(verdicts) == bag([(2, 2, "both", None, True), (1, 3, "player", "player", False), (2, 1, "game", "player", False)])
+        assert bag(quarantine_release(spark, data_dir, layer.path).drop("appearance_id")) == bag(expected)
     accepted, held = (table.select("player_id", "game_id") for table in layer.read(["accepted", "quarantine"]).values())
     assert (bag(accepted), bag(held)) == (bag([(1, 1), (None, None), (2, 2)]), bag([(3, 1), (1, 2)]))
 

@@ -51,7 +51,8 @@ def column(spark, values, data_type="bigint"):
 )
 def test_each_rule_counts_its_violations(spark, rule, data_type, values, violations):
     tables = {"t": column(spark, values, data_type), "parent": column(spark, [1, 2, 2, 3, None])}
-    assert bag(run_checks(tables, [rule])) == bag([("t", rule.check_type, "v", not violations, violations, len(values))])
+    expected = ("t", rule.check_type, "v", not violations, violations, len(values))
+    assert bag(run_checks(tables, [rule])) == bag([expected])
 
 
 def test_an_empty_table_passes_every_rule(spark):

@@ -35,7 +35,8 @@ def matches(spark, results):
     """The results as raw games, with repeats and with rows that are no matches."""
     rows = [{"game_id": n, "date": f" {day}", **dict(zip(SCORELINE, rest))} for n, (day, *rest) in enumerate(results)]
     spoilt = [{"home_club_goals": None}, {"date": "tbd"}, {"game_id": None}, {"home_club_id": 5, "away_club_id": 5}]
-    return played_matches(source_rows(spark, "games", [*rows, *rows[:20], *(rows[0] | change for change in spoilt), {}]))
+    games = [*rows, *rows[:20], *(rows[0] | change for change in spoilt), {}]
+    return played_matches(source_rows(spark, "games", games))
 
 
 def sides(results):
@@ -117,6 +118,7 @@ def test_duplicate_profiles_chain_through_misspellings(spark):
     # Made-up people.
     names = {1: "Jan Novak", 2: " JAN NOWACK", 3: "Jon Nowacki", 4: "Jan Newman", 5: " ", 6: "", None: "Jan Novak"}
     rows = [{"player_id": key, "name": name} for key, name in names.items()]
-    rows += [{"player_id": 4, "name": "Jan Newmann"}, {"player_id": 7, "name": "Jan Novak", "date_of_birth": "2001-01-01"}]
+    rows.append({"player_id": 4, "name": "Jan Newmann"})
+    rows.append({"player_id": 7, "name": "Jan Novak", "date_of_birth": "2001-01-01"})
     players = source_rows(spark, "players", rows, date_of_birth="2000-01-01 00:00:00")
     assert bag(find_duplicate_profiles(players)) == bag([(1, 1, 3), (2, 1, 3), (3, 1, 3)])

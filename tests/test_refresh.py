@@ -85,14 +85,16 @@ def test_a_restart_redoes_only_the_unfinished_stage(tmp_path, warehouse, monkeyp
     clubs = warehouse.gold.table("club_performance")
     first_day = bag(clubs.read())
 
+    broken = ("fact_games", lambda rows: failing(CLUB_PERFORMANCE.build(rows)))
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setitem(GOLD_TABLES, "club_performance", ("fact_games", lambda rows: failing(CLUB_PERFORMANCE.build(rows))))
+        patch.setitem(GOLD_TABLES, "club_performance", broken)
         refresh(run)
     assert bag(clubs.read()) == first_day
 
-    finished = [file_states(folder) for folder in (warehouse.bronze.path, warehouse.silver.path, warehouse.reports)]
+    folders = (warehouse.bronze.path, warehouse.silver.path, warehouse.reports)
+    finished = [file_states(folder) for folder in folders]
     assert refresh(run) == ["gold"]
-    assert finished == [file_states(folder) for folder in (warehouse.bronze.path, warehouse.silver.path, warehouse.reports)]
+    assert finished == [file_states(folder) for folder in folders]
     assert bag(clubs.read()) == bag([("9", 2026, 2, 2, 1, 0, 1), ("10", 2026, 2, 1, 0, 1, 1)])
     assert refresh(run) == []
 
@@ -103,7 +105,9 @@ def test_a_missing_column_stops_the_run_before_silver(tmp_path, warehouse):
     assert not Path(warehouse.silver.path).exists()
 
 
-@pytest.mark.parametrize(("error", "failures", "attempts"), [(OSError, 3, 4), (OSError, 9, 4), (FileNotFoundError, 9, 1)])
+@pytest.mark.parametrize(
+    ("error", "failures", "attempts"), [(OSError, 3, 4), (OSError, 9, 4), (FileNotFoundError, 9, 1)]
+)
 def test_a_stage_is_retried_three_times_unless_retrying_cannot_help(warehouse, monkeypatch, error, failures, attempts):
     calls = []
 

@@ -8,16 +8,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, bag, data_folder, duckdb_over, frame, source_rows, spark_settings, write_dataset
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    data_folder,
+    duckdb_over,
+    frame,
+    source_rows,
+    spark_settings,
+    write_dataset,
+)
 from touchline.equivalent_sql import equivalent_sql
 from touchline.jobs import all_jobs
 from touchline.operators.history import HistoryPolicy
 from touchline.sources.versions import VersionedFolder
-from touchline.streaming.aggregates import stream_club_performance
+from touchline.streaming.aggregates import maintain_player_values, recent_value_table, stream_club_performance
 from touchline.streaming.facts import stream_fact_appearances
 from touchline.streaming.ingest import stream_file_ingest
 from touchline.streaming.monitors import stream_delivery_sessions
-from touchline.streaming.runtime import catch_up
+from touchline.streaming.runtime import STATE_SETTINGS, catch_up, read_stream
 from touchline.streaming.snapshots import deliver_snapshot, merge_snapshots, read_inbox
 
 STREAMED_TABLES = {
@@ -71,13 +80,25 @@ def test_shuffled_waves_and_a_crash_give_the_batch_result(spark, tmp_path, layer
     assert_matches_sql(result, duckdb_over(str(source)), equivalent_sql(name))
 
 
+def test_a_backlog_is_worked_off_in_batches_and_the_session_is_left_as_it_was(spark, tmp_path, layer):
+    for month, value in ((4, 40), (1, 10), (3, 30), (2, 20), (3, 36)):
+        row = {"player_id": 1, "date": f"2025-0{month}-01", "market_value_in_eur": value}
+        data_dir = write_dataset(tmp_path, player_valuations=source_rows(spark, "player_valuations", [row]))
+    catch_up(maintain_player_values(read_stream(spark, data_dir, "player_valuations", bytes_per_batch=1), layer))
+    table = recent_value_table(layer)
+    assert len(table.versions.tags()) == 5
+    assert bag(table.read().drop("recent")) == bag([(1, date(2025, 4, 1), 40, 36, 32.0)])
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+
+
 def test_a_corrected_result_leaves_no_trace_and_outranks_a_late_original(spark, tmp_path, layer):
     def game(*rows):
         return source_rows(spark, "games", rows, game_id=1, date="2025-01-01", home_club_id=10, away_club_id=20)
 
     data_dir = write_dataset(tmp_path, games=game({"home_club_goals": 5}), new_games=game())
     assert stream_club_performance(spark, data_dir, layer.path).count() == 2
-    for arrival in ({"new_games": game({"home_club_id": 30, "away_club_goals": 1})}, {"games": game({"home_club_goals": 9})}):
+    correction, late_original = game({"home_club_id": 30, "away_club_goals": 1}), game({"home_club_goals": 9})
+    for arrival in ({"new_games": correction}, {"games": late_original}):
         records = stream_club_performance(spark, write_dataset(tmp_path, **arrival), layer.path)
         assert bag(records) == bag([("30", 2025, 1, 0, 0, 1, 0), ("20", 2025, 1, 1, 1, 0, 0)])
 
@@ -98,7 +119,8 @@ def test_redelivered_content_is_loaded_once_per_table(spark, tmp_path, layer):
         summary = stream_file_ingest(spark, write_dataset(tmp_path, landing_files=files), layer.path)
     assert bag(summary) == bag([("clubs", 3, 1, 2, 1, noon), ("referees", 1, 1, 2, 1, noon)])
     records = layer.table("delivered_records").read().where("table_name = 'clubs' AND _ingested_at IS NOT NULL")
-    assert bag(records.select("_source_file", "fields.id", "fields.name")) == bag([("first", "1", "A"), ("first", "2", None)])
+    loaded = records.select("_source_file", "fields.id", "fields.name")
+    assert bag(loaded) == bag([("first", "1", "A"), ("first", "2", None)])
     rejected = layer.table("rejected_records").read().select("file_path", "record")
     assert bag(rejected) == bag([("first", "3,B,9,extra"), ("other", "3,B,9,extra")])
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.records import VALUE, appearances_with_state, daily_values, dated_valuations, player_basics, transfers
 from touchline.functions.columns import add_up, total
 from touchline.functions.conversions import as_day
 from touchline.functions.dates import completed_years, season_year
@@ -15,6 +14,14 @@ from touchline.operators.graphs import pagerank
 from touchline.operators.keys import greatest_per_key, lookup
 from touchline.operators.series import exact_quantiles
 from touchline.sources.dataset import read_table, read_tables
+from touchline.sources.records import (
+    VALUE,
+    appearances_with_state,
+    daily_values,
+    dated_valuations,
+    player_basics,
+    transfers,
+)
 
 VALUATION_LIFETIME_DAYS = 365
 VALUE_BAND_CUTS = (100_000, 1_000_000, 10_000_000, 100_000_000)

@@ -12,5 +12,6 @@ WITH valued AS (
 )
 SELECT a.competition_id, a.season_year, a.n AS row_count, b.n AS previous_rows,
        sum((a.share - b.share) * ln(a.share / b.share)) AS drift
-FROM shares a JOIN shares b ON b.competition_id = a.competition_id AND b.low = a.low AND b.season_year = a.season_year - 1
+FROM shares a
+JOIN shares b ON b.competition_id = a.competition_id AND b.low = a.low AND b.season_year = a.season_year - 1
 GROUP BY ALL

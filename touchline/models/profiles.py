@@ -12,13 +12,7 @@ from touchline.functions.football import Labels, both_sides
 from touchline.functions.parsing import parse_day
 from touchline.functions.text import strip
 from touchline.jobs import job
-from touchline.models.features import (
-    FIELD_POSITIONS,
-    age_features,
-    playing_record,
-    position_features,
-    record_features,
-)
+from touchline.models.features import FIELD_POSITIONS, age_features, playing_record, position_features, record_features
 from touchline.models.fitting import cross_fit, fit_classifier, fit_regression, fold_of
 from touchline.operators.keys import lookup
 from touchline.sources.dataset import FIRST_LOAD, read_tables

@@ -67,7 +67,8 @@ def _rules_for(column: Row, usual_range: list[int] | None) -> Iterator[Rule]:
         low, high = usual_range
         slack = max((high - low) // 2, 1)
         yield InRange(*where, max(low - slack, 0) if low >= 0 else low - slack, high + slack)
-    established = {label: uses for label, uses in (column.labels or {}).items() if uses >= max(2, _TAIL * column.filled)}
+    enough_uses = max(2, _TAIL * column.filled)
+    established = {label: uses for label, uses in (column.labels or {}).items() if uses >= enough_uses}
     if sum(established.values()) >= (1 - TOLERANCE) * column.filled:
         yield OneOf(*where, tuple(sorted(established)))
 

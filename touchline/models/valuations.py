@@ -78,10 +78,10 @@ def forecast_values(valuations: DataFrame, players: DataFrame, cutoff: date = LA
 
 
 def expected_values(valuations: DataFrame, players: DataFrame, appearances: DataFrame) -> DataFrame:
-    """Each distinct dated value with the logarithm that is ``expected`` of it, judged without looking at it.
+    """Each distinct dated value with the logarithm that is ``expected`` of it, estimated without looking at it.
 
     The player's valuations on the days around it give a level, which age and that year's playing record adjust.
-    A player with no other valuation is judged by age, position and record alone; ``has_trend`` tells which.
+    A player with no other valuation is estimated from age, position and record alone; ``has_trend`` tells which.
     """
     player_day = ["player_id", "date"]
     values = dated_valuations(valuations).select(*player_day, VALUE).dropna().distinct()

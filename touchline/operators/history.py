@@ -4,7 +4,6 @@ A version is valid from its start date up to, but not including, its end date; a
 Values compare as stored, and nulls equal nulls, in keys too. No operator reads the clock.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -162,12 +161,12 @@ def close_removed(
     columns = policy.columns
     listed = snapshot.groupBy(*policy.keys).agg(F.bool_or(F.col(flag).eqNullSafe(True)).alias("_deleted"))
     reason = F.when(F.isnull("_deleted"), "absent").when(F.col("_deleted"), "deleted")
-    judged = (
+    screened = (
         lookup(current_versions(history, columns), listed, policy.keys, nulls_match=True)
         .withColumn("close_reason", reason)
         .drop("_deleted")
     )
-    closed = close_versions(judged, F.isnotnull("close_reason"), as_of, columns)
+    closed = close_versions(screened, F.isnotnull("close_reason"), as_of, columns)
     return union_all([closed, past_versions(history, columns)])
 
 

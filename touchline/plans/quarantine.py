@@ -14,7 +14,7 @@ ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
 
-def judge_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
+def screen_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
     """The distinct appearances with ``reasons``: every quality rule a row breaks, or null for a good row."""
     rows = appearances.distinct()
     shared_ids = rows.groupBy("appearance_id").count().where(F.col("count") > 1)
@@ -43,12 +43,12 @@ def find_missing_parents(appearances: DataFrame, players: DataFrame, games: Data
     return flagged.select(*appearances.columns, missing.alias(name))
 
 
-def store_split(layer: Layer, judged: DataFrame, reason: str) -> None:
+def store_split(layer: Layer, screened: DataFrame, reason: str) -> None:
     """Store the rows that have a ``reason`` in the quarantine, whole, and the others in the accepted table."""
-    with cached(judged):
+    with cached(screened):
         held = F.isnotnull(reason)
-        layer.table(ACCEPTED).replace(judged.where(~held).drop(reason))
-        layer.table(QUARANTINE).replace(judged.where(held))
+        layer.table(ACCEPTED).replace(screened.where(~held).drop(reason))
+        layer.table(QUARANTINE).replace(screened.where(held))
 
 
 def release(layer: Layer, players: DataFrame, games: DataFrame, delivery: str) -> DataFrame:
@@ -69,7 +69,7 @@ def release(layer: Layer, players: DataFrame, games: DataFrame, delivery: str) -
 def quarantine_appearances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store good and bad appearances apart, and list the bad ones with every rule they break."""
     layer = Layer(spark, work_dir)
-    store_split(layer, judge_appearances(*read_tables(spark, data_dir, "appearances", "players")), "reasons")
+    store_split(layer, screen_appearances(*read_tables(spark, data_dir, "appearances", "players")), "reasons")
     held = layer.table(QUARANTINE).read()
     return held.select("appearance_id", "game_id", "player_id", "date", "goals", "minutes_played", "reasons")
 

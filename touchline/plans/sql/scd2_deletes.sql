@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT h.*, CASE WHEN NOT is_current THEN NULL WHEN deleted IS NULL THEN 'absent' WHEN deleted THEN 'deleted' END
                     AS close_reason
     FROM player_history h
@@ -7,4 +7,4 @@ WITH judged AS (
 )
 SELECT * REPLACE (CASE WHEN close_reason IS NULL THEN end_date ELSE DATE '2026-05-23' END AS end_date,
                   is_current AND close_reason IS NULL AS is_current)
-FROM judged
+FROM screened

@@ -1,5 +1,6 @@
 """Stored Parquet tables. Readers see a write whole or not at all, and a tagged write happens at most once."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from touchline.sources.workspace import work_folder
 REMOVED = "_removed"
 
 
-class StoredTable:
+class StoredTable(ABC):
     """A table that can be read and replaced. Subclasses each add one way to change a part of it."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -46,8 +47,9 @@ class StoredTable:
     def _save(self, rows: DataFrame, version: Version) -> None:
         rows.write.parquet(version.path)
 
+    @abstractmethod
     def _with_deltas(self, base: DataFrame, paths: list[str]) -> DataFrame:
-        raise NotImplementedError
+        """The last full copy with the later writes at ``paths`` applied."""
 
 
 class Table(StoredTable):

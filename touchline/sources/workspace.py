@@ -25,8 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """Where a job keeps its tables: the caller's choice, else a new folder in the shared one."""
-    return chosen or f"{shared_folder(spark)}/touchline-{uuid.uuid4().hex}"
+    """Where a job keeps its tables: the caller's choice, else a new folder in the shared one.
+
+    New folders are grouped by Spark application, so that they can be expired together once it has ended.
+    """
+    return chosen or f"{shared_folder(spark)}/touchline/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -60,8 +60,8 @@ def monitor_quality(
         alert = 100 * F.col("bad_rows") > alert_percent * F.col("total_rows")
         table.upsert(weeks.withColumn("alert", alert), tag)
 
-    judged = appearances.select("date", "player_id", "game_id", "goals", "minutes_played")
-    return for_each_batch(judged, layer, "weekly_quality", apply)
+    screened = appearances.select("date", "player_id", "game_id", "goals", "minutes_played")
+    return for_each_batch(screened, layer, "weekly_quality", apply)
 
 
 def hourly_arrival_table(layer: Layer) -> KeyedTable:

@@ -4,6 +4,7 @@ Spark replays an unfinished batch, with the same number, after a restart. Every
 its tag, so a replay repeats only the writes that had not finished.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from touchline.sources.tables import KeyedTable, Layer
 
 # By default a file source ignores files more than a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
+# A large backlog is worked off in batches of this size, so that a restart loses no more than one of them.
+BYTES_PER_BATCH = 2**40
 # State that grows with the keys must stay off the executors' heap; counting its rows would cost a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,14 +27,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A dataset table as a stream; files that are added to its folder later are picked up too."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).option("maxFileAge", ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return reader.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch).parquet(pattern)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -78,14 +82,15 @@ def start(writer: DataStreamWriter) -> StreamingQuery:
     A stream copies the session's settings as it starts, so the session itself is left as it was.
     """
     settings = SparkSession.active().conf
-    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-    try:
-        for name in unset:
-            settings.set(name, STATE_SETTINGS[name])
-        return writer.start()
-    finally:
-        for name in unset:
-            settings.unset(name)
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
 
 def catch_up(*writers: DataStreamWriter) -> None:
