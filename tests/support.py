@@ -89,6 +89,16 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
     assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
 
 
+def edit_distance(one: str, other: str) -> int:
+    """The fewest code points to insert, delete or replace to turn one text into the other."""
+    costs = list(range(len(other) + 1))
+    for letter in one:
+        previous, costs = costs, [costs[0] + 1]
+        for place, candidate in enumerate(other):
+            costs.append(min(costs[-1] + 1, previous[place + 1] + 1, previous[place] + (letter != candidate)))
+    return costs[-1]
+
+
 def write_dataset(folder: Path, **tables: DataFrame) -> str:
     """Add rows to the tables of a dataset folder, as one new file per table, and return the folder."""
     for name, rows in tables.items():

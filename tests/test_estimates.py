@@ -16,11 +16,36 @@ from touchline.models.outcomes import OUTCOMES, match_outcome_model, predict_out
 from touchline.models.profiles import estimate_values, impute_positions, market_value_model, position_imputation
 from touchline.models.styles import STYLE_AXES, cluster_styles, player_clusters, similar_players, style_profiles
 from touchline.models.valuations import expected_values, forecast_values, rank_anomalies, valuation_forecast
+from touchline.plans.quality import JOIN_KEYS, approx_hot_keys
 from touchline.sources.dataset import read_table, read_tables
 from touchline.sources.records import VALUE
 
 CUTOFF = date(2025, 7, 1)
 
+# The rows that each model must make a prediction for.
+LATER_MATCHES = f"""
+    SELECT game_id, date, home_club_id, away_club_id,
+           ['away_win', 'draw', 'home_win'][sign(home_club_goals - away_club_goals) + 2] AS match_outcome
+    FROM @played_matches
+    QUALIFY date >= DATE '{CUTOFF}' AND row_number() OVER (
+        PARTITION BY game_id ORDER BY (date, home_club_goals, away_club_goals, home_club_id, away_club_id) DESC) = 1
+"""
+KNOWN_VALUES = """
+    SELECT player_id, player_id % 5 AS fold, max(market_value_in_eur) FILTER (market_value_in_eur > 0) AS actual_value
+    FROM players WHERE player_id IS NOT NULL GROUP BY ALL
+"""
+KNOWN_POSITIONS = """
+    SELECT player_id, player_id % 5 AS fold, min(standard_position(position)) AS known_position
+    FROM players WHERE player_id IS NOT NULL GROUP BY ALL
+"""
+VALUES_AROUND_CUTOFF = f"""
+    SELECT player_id, min(date) FILTER (later) AS target_date, arg_max(value, date) FILTER (NOT later) AS last_value,
+           arg_min(value, date) FILTER (later) AS actual_value
+    FROM (SELECT player_id, date, date >= DATE '{CUTOFF}' AS later, max(market_value_in_eur) AS value
+          FROM @dated_valuations WHERE market_value_in_eur > 0 GROUP BY ALL)
+    GROUP BY ALL HAVING count(DISTINCT later) = 2
+"""
+
 
 @pytest.fixture(scope="module")
 def large():
@@ -36,6 +61,25 @@ def ask(data_dir, statement):
     return duckdb_over(data_dir).sql(expand(statement)).fetchall()
 
 
+def assert_describes(predictions, data_dir, statement):
+    database = duckdb_over(data_dir)
+    assert_matches_sql(predictions.select(*database.sql(expand(statement)).columns), database, expand(statement))
+
+
+def test_every_hot_key_is_listed_and_no_rare_one(spark, large):
+    counts = {
+        (column, value): count
+        for column in JOIN_KEYS
+        for value, count in ask(large, f"SELECT {column}::VARCHAR, count({column}) FROM appearances GROUP BY ALL")
+    }
+    ((size,),) = ask(large, "SELECT count(*) FROM appearances")
+    listed = {row[:2]: row for row in approx_hot_keys(spark, large).collect()}
+    assert ("player_id", "999") in listed
+    assert {key for key, count in counts.items() if count >= 0.01 * size} <= listed.keys()
+    for key, row in listed.items():
+        assert row.total_rows == size and abs(row.approx_rows - counts[key]) <= 0.0025 * size <= counts[key] / 2
+
+
 def test_distinct_players_are_estimated_closely_and_a_delivery_counts_once(spark, large, layer):
     truth = ask(
         large,
@@ -75,10 +119,12 @@ def test_outcome_probabilities_beat_the_historical_shares(spark, large):
         )
     )
     shares = np.array([past[1], past[0], past[-1]]) / sum(past.values())
-    result = match_outcome_model(spark, large).toPandas()
+    predictions = match_outcome_model(spark, large)
+    assert_describes(predictions, large, LATER_MATCHES)
+    result = predictions.toPandas()
     chances = result[list(OUTCOMES)].to_numpy()
     happened = result.match_outcome.map(list(OUTCOMES.values()).index).to_numpy()
-    assert result.game_id.is_unique and (chances > 0).all() and np.allclose(chances.sum(axis=1), 1)
+    assert (chances > 0).all() and np.allclose(chances.sum(axis=1), 1)
     assert -np.log(chances[result.index, happened]).mean() < 0.98 * -np.log(shares[happened]).mean()
 
 
@@ -93,15 +139,19 @@ def test_outcome_probabilities_ignore_scores_from_match_day_on(spark, small):
 
 
 def test_estimated_values_explain_much_of_the_spread(spark, large):
-    result = market_value_model(spark, large).toPandas()
-    assert result.player_id.is_unique and np.isfinite(np.log(result.predicted_value)).all()
+    predictions = market_value_model(spark, large)
+    assert_describes(predictions, large, KNOWN_VALUES)
+    result = predictions.toPandas()
+    assert np.isfinite(np.log(result.predicted_value)).all()
     valued = result.dropna()
     error = np.sqrt((np.log(valued.predicted_value / valued.actual_value) ** 2).mean())
     assert error < 0.85 * np.log(valued.actual_value).std()
 
 
 def test_predicted_positions_beat_the_commonest_one(spark, large):
-    result = position_imputation(spark, large).toPandas()
+    predictions = position_imputation(spark, large)
+    assert_describes(predictions, large, KNOWN_POSITIONS)
+    result = predictions.toPandas()
     assert set(result.predicted_position) == {"Forward", "Midfielder", "Defender", "Goalkeeper"}
     known = result[result.known_position != "Unknown"]
     accuracy = (known.known_position == known.predicted_position).mean()
@@ -125,8 +175,9 @@ def test_predictions_for_a_fold_ignore_that_folds_own_labels(spark, small):
 
 
 def test_forecasts_beat_the_last_value(spark, large):
-    result = valuation_forecast(spark, large).toPandas()
-    assert result.player_id.is_unique
+    predictions = valuation_forecast(spark, large)
+    assert_describes(predictions, large, VALUES_AROUND_CUTOFF)
+    result = predictions.toPandas()
     guesses = (result.predicted_value, result.last_value)
     error, naive = (np.abs(np.log(guess / result.actual_value)).mean() for guess in guesses)
     assert error < 0.95 * naive

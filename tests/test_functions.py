@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from touchline.functions.conversions import as_count, as_day, as_id, as_number
+from tests.support import frame
+from touchline.functions.conversions import as_count, as_day, as_day_in, as_id, as_number
 from touchline.functions.csv_text import first_record, split_fields, split_records
 from touchline.functions.dates import completed_years, season_label, week_start
 from touchline.functions.football import Labels
@@ -71,6 +72,7 @@ def test_missing_words_match_exactly(spark):
         (as_count, "double", {2.7: 2, -2.7: -2, NAN: 0, float("inf"): 0, None: 0}),
         (as_count, "bigint", {LARGEST_ID: LARGEST_ID, -1: -1, None: 0}),
         (as_number, "string", {" 1.5e6 ": 1_500_000.0, "-0": 0.0, "NaN": None, "1d": None, "Infinity": None}),
+        (as_day_in("dd/MM/yyyy"), "string", {" 31/12/2024": date(2024, 12, 31), "30/02/2024": None, "tbd": None}),
         (as_day, "date", {date(2026, 5, 8): date(2026, 5, 8)}),
     ],
 )

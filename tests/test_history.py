@@ -17,7 +17,7 @@ from touchline.operators.history import (
     merge,
     roll_back,
 )
-from touchline.operators.temporal import as_of_join, audit, timeline, versions_on
+from touchline.operators.temporal import as_of_join, audit, repair, timeline, versions_on
 from touchline.plans.history import apply_policies, merge_into
 
 POLICY = HistoryPolicy(keys=("id",), tracked=("club",))
@@ -193,3 +193,15 @@ def test_lookups_in_a_tangled_history_agree_with_checking_every_version(spark):
     assert bag(snapshots.select("id", "as_of", "effective_date", "club")) == bag(
         row for row in expected if row[1] in days and row[2]
     )
+
+
+def test_a_repair_settles_overlaps_and_bridges_gaps(spark):
+    history = history_of(
+        spark,
+        *(current(1, 5, day(0)), closed(1, 6, day(2), day(4)), closed(1, 7, day(6), day(6)), current(None, 5)),
+        *(closed(2, 5, day(0), day(1)), closed(2, 5, day(2), day(3)), (2, "A", 6, day(5), day(9), True)),
+    )
+    repaired = repair(history, ["id"], ["name", "club"])
+    first = [closed(1, 5, day(0), day(2)), closed(1, 6, day(2), day(4)), current(1, 5, day(4))]
+    assert bag(repaired) == bag([*first, closed(2, 5, day(0), day(5)), closed(2, 6, day(5), day(9))])
+    assert bag(repair(repaired, ["id"], ["name", "club"])) == bag(repaired)

@@ -106,6 +106,14 @@ def test_a_null_value_takes_a_place_in_the_trend_and_undated_rows_come_last(spar
     assert bag(trend) == bag([(10, 10), (None, 10), (30, 20), (50, 40), (70, 50), (5, None)])
 
 
+def test_valuations_of_one_day_go_by_value_unless_a_sequence_is_given(spark):
+    rows = [("1", date(2020, 1, 1), 30.0, 1), ("1", date(2020, 1, 1), 10.0, 2)]
+    valuations = frame(spark, rows, "player_id string, date date, market_value_in_eur double, line int")
+    by_value, by_line = build_valuation_trend(valuations), build_valuation_trend(valuations, tie_breaker="line")
+    assert bag(by_value.drop("player_id", "date")) == bag([(10, 10), (30, 20)])
+    assert bag(by_line.drop("player_id", "date")) == bag([(30, 30), (10, 20)])
+
+
 @pytest.mark.parametrize("refresh_layer", [refresh_silver, refresh_gold])
 def test_a_layer_is_not_built_on_a_missing_table(spark, layer, tmp_path, refresh_layer):
     with pytest.raises(FileNotFoundError):

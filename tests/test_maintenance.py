@@ -107,7 +107,8 @@ def test_placeholders_leave_no_orphan_and_are_added_once(spark, tmp_path, layer)
 def test_a_quarantined_row_names_every_rule_it_breaks(spark):
     good = {"appearance_id": "good", "player_id": 1, "game_id": 1}
     rows = [good, good, {"minutes_played": -1, "goals": -1}, {"player_id": 9, "game_id": 1}]
-    screened = screen_appearances(source_rows(spark, "appearances", rows), source_rows(spark, "players", [good, good, {}]))
+    players = source_rows(spark, "players", [good, good, {}])
+    screened = screen_appearances(source_rows(spark, "appearances", rows), players)
     everything = "null_player_id,null_game_id,negative_minutes,negative_goals,duplicate_id"
     assert bag(screened.select("reasons")) == bag([(None,), (everything,), ("orphan_player,duplicate_id",)])
 

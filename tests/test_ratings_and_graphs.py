@@ -3,14 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import groupby
+from itertools import combinations, groupby
 
 import pytest
 
-from tests.support import assert_same_rows, bag, frame, source_rows
-from touchline.analytics.identities import find_duplicate_profiles
+from tests.support import assert_same_rows, bag, data_folder, duckdb_over, edit_distance, frame, source_rows
+from touchline.analytics.identities import duplicate_profiles, find_duplicate_profiles
 from touchline.analytics.market import build_transfer_pagerank
 from touchline.analytics.ratings import build_elo, build_strength
+from touchline.equivalent_sql import expand
 from touchline.operators.graphs import connected_components, pagerank
 from touchline.sources.records import SCORELINE, played_matches
 
@@ -122,3 +123,18 @@ def test_duplicate_profiles_chain_through_misspellings(spark):
     rows.append({"player_id": 7, "name": "Jan Novak", "date_of_birth": "2001-01-01"})
     players = source_rows(spark, "players", rows, date_of_birth="2000-01-01 00:00:00")
     assert bag(find_duplicate_profiles(players)) == bag([(1, 1, 3), (2, 1, 3), (3, 1, 3)])
+
+
+def test_duplicate_profiles_equal_comparing_everyone_born_on_a_day(spark):
+    data_dir = data_folder("sf0.1")
+    statement = """SELECT list((player_id, strip(name))) FROM players
+                   WHERE player_id IS NOT NULL AND strip(name) <> '' AND parse_day(date_of_birth) IS NOT NULL
+                   GROUP BY parse_day(date_of_birth)"""
+    groups = {}
+    for (born_together,) in duckdb_over(data_dir).sql(expand(statement)).fetchall():
+        for (one, name), (other, other_name) in combinations(born_together, 2):
+            if one != other and edit_distance(name.lower(), other_name.lower()) <= 2:
+                merged = groups.get(one, {one}) | groups.get(other, {other})
+                groups |= dict.fromkeys(merged, merged)
+    expected = [(player, min(group), len(group)) for player, group in groups.items()]
+    assert expected and bag(duplicate_profiles(spark, data_dir)) == bag(expected)

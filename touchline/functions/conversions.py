@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, FloatType, Fractio
 
 from touchline.functions.columns import or_zero
 from touchline.functions.parsing import parse_day, parse_decimal, parse_double
+from touchline.functions.text import strip
 
 Conversion = Callable[[Column, DataType], Column]
 
@@ -35,6 +36,11 @@ def as_day(value: Column, data_type: DataType) -> Column:
     return value if isinstance(data_type, DateType) else parse_day(value.cast("string"))
 
 
+def as_day_in(date_format: str) -> Conversion:
+    """The conversion for a source that writes its dates in another format, such as ``dd/MM/yyyy``."""
+    return lambda value, _data_type: F.try_to_date(strip(value.cast("string")), date_format)
+
+
 def as_number(value: Column, data_type: DataType) -> Column:
     """A double; null if the value is not a number."""
     if isinstance(data_type, StringType):

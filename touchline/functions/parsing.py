@@ -7,12 +7,10 @@ Every parser first matches a pattern, because Spark's casts accept more than a f
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.text import WHITESPACE
-
 # What CSV sources write for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
-_PADDING = f"[{WHITESPACE}]*+"
+_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _DECIMAL = rf"{_MANTISSA}(?:[eE][+-]?\d++)?"
 # The types a text column can be given, narrowest first, each with the form of its values.
@@ -30,7 +28,7 @@ def null_if_missing(text: Column, missing_words: tuple[str, ...] = MISSING_WORDS
 
 def parse_day(text: Column | str) -> Column:
     """The real ``yyyy-MM-dd`` day that the text starts with, ignoring padding and any time of day."""
-    return _captured(text, rf"^{_PADDING}((?!0000)\d{{4}}-\d\d-\d\d)").try_cast("date")
+    return F.try_to_date(F.regexp_extract(text, rf"^{_PADDING}((?!0000)\d{{4}}-\d\d-\d\d)", 1))
 
 
 def parse_integer(text: Column | str, max_digits: int = 19) -> Column:

@@ -25,6 +25,7 @@ MAX_ALLOWED_VALUES = 12
 MIN_ROWS = 20
 
 _TAIL = 0.005
+_LARGEST = 2**63 - 1
 
 
 def _column_facts(tables: Mapping[str, DataFrame]) -> list[Row]:
@@ -49,24 +50,32 @@ def _column_facts(tables: Mapping[str, DataFrame]) -> list[Row]:
     return sizes.join(labels, COLUMN, "left").collect()
 
 
-def _usual_ranges(table: DataFrame) -> dict[str, list[int] | None]:
-    """Per integer measure, the values that cut off its thin tails. Ids only name things and have no range."""
+def _usual_values(table: DataFrame) -> dict[str, list[int] | None]:
+    """Per integer measure, the low, middle and high value between its thin tails. Ids have no range."""
     measures = [name for name, kind in table.dtypes if kind in ("int", "bigint") and not name.endswith("_id")]
-    tails = [F.percentile_approx(named(name), [_TAIL, 1 - _TAIL]).alias(name) for name in measures]
-    return table.agg(*tails).first().asDict() if measures else {}
+    quantiles = [F.percentile_approx(named(name), [_TAIL, 0.5, 1 - _TAIL]).alias(name) for name in measures]
+    return table.agg(*quantiles).first().asDict() if measures else {}
 
 
-def _rules_for(column: Row, usual_range: list[int] | None) -> Iterator[Rule]:
+def _widened(low: int, middle: int, high: int) -> tuple[int, int]:
+    """Bounds that leave room for rare but real values.
+
+    A count stays non-negative. Amounts with a long tail, such as market values, spread by factors: their upper
+    bound lies as many times above the high value as that lies above the middle one.
+    """
+    slack = max((high - low) // 2, 1)
+    by_factor = high * high // middle if low > 0 and high > 2 * middle else high
+    return max(low - slack, 0) if low >= 0 else low - slack, min(max(high + slack, by_factor), _LARGEST)
+
+
+def _rules_for(column: Row, usual_values: list[int] | None) -> Iterator[Rule]:
     where = (column.table_name, column.column_name)
     if column.filled >= (1 - TOLERANCE) * column.rows:
         yield NotNull(*where)
     if column.column_name.endswith("_id") and column.distinct >= (1 - KEY_TOLERANCE) * column.rows:
         yield Unique(column.table_name, (column.column_name,))
-    if usual_range:
-        # Rare but real values lie beyond the usual ones, so the range is widened; a count stays non-negative.
-        low, high = usual_range
-        slack = max((high - low) // 2, 1)
-        yield InRange(*where, max(low - slack, 0) if low >= 0 else low - slack, high + slack)
+    if usual_values:
+        yield InRange(*where, *_widened(*usual_values))
     enough_uses = max(2, _TAIL * column.filled)
     established = {label: uses for label, uses in (column.labels or {}).items() if uses >= enough_uses}
     if sum(established.values()) >= (1 - TOLERANCE) * column.filled:
@@ -75,13 +84,13 @@ def _rules_for(column: Row, usual_range: list[int] | None) -> Iterator[Rule]:
 
 def suggest_rules(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[Rule]:
     """The null, key, range and allowed-value rules that nearly all rows obey, ready for ``run_checks``."""
-    ranges = concurrently(spark, lambda name: _usual_ranges(tables[name]), tables)
+    usual = concurrently(spark, lambda name: _usual_values(tables[name]), tables)
     columns = sorted(_column_facts(tables), key=lambda column: (column.table_name, column.column_name))
     return [
         rule
         for column in columns
         if column.filled >= MIN_ROWS
-        for rule in _rules_for(column, ranges[column.table_name].get(column.column_name))
+        for rule in _rules_for(column, usual[column.table_name].get(column.column_name))
     ]
 
 

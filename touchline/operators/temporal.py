@@ -78,6 +78,28 @@ def timeline(
     )
 
 
+def repair(
+    history: DataFrame, keys: Sequence[str], values: Sequence[str], columns: VersionColumns = VERSION_COLUMNS
+) -> DataFrame:
+    """Rewrite a history without overlaps, gaps, empty versions, repeats or wrong flags.
+
+    Every day that had a valid version keeps the values ``versions_on`` gives it. A gap goes to the version before
+    it, and neighbours with equal values become one. Rows with a null key describe nobody and are left out.
+    """
+    by_day = Window.partitionBy(*keys).orderBy("valid_from")
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state, is_gap = F.struct(*values), F.isnull(columns.start)
+    openings = (
+        timeline(history, keys, values, columns)
+        .withColumn("_final_end", F.last(F.when(is_gap, F.col("valid_from"))).over(all_days))
+        .where(~is_gap)
+        .withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(by_day)))
+        .where("_opens")
+    )
+    end = F.coalesce(F.lead("valid_from").over(by_day), "_final_end")
+    return openings.select(*keys, *values, "valid_from", end, end.isNull()).toDF(*keys, *values, *columns)
+
+
 def as_of_join(
     events: DataFrame, states: DataFrame, keys: Sequence[str], day: str, since: str, days: DataFrame | None = None
 ) -> DataFrame:

@@ -52,13 +52,15 @@ CLUB_SIDE_PERFORMANCE = Totals(("club_id", "season_year", "side"), _side_contrib
 CLUB_PERFORMANCE = Totals(("club_id", "season_year"), lambda games: _side_contributions(games).drop("side"))
 
 
-def build_valuation_trend(valuations: DataFrame, length: int = TREND_LENGTH) -> DataFrame:
+def build_valuation_trend(
+    valuations: DataFrame, length: int = TREND_LENGTH, tie_breaker: str = "market_value_in_eur"
+) -> DataFrame:
     """Every valuation with the mean of itself and the player's ``length - 1`` valuations before it.
 
-    Undated valuations come last and those of one day go by value. A null value takes a place in the window but
-    is not averaged. Rows without a player belong to no series and get no mean.
+    Undated valuations come last and those of one day go by ``tie_breaker``. A null value takes a place in the
+    window but is not averaged. Rows without a player belong to no series and get no mean.
     """
-    order = [F.asc_nulls_last("date"), F.asc_nulls_last("market_value_in_eur")]
+    order = [F.asc_nulls_last("date"), F.asc_nulls_last(tie_breaker)]
     mean = F.avg(F.when(F.isnotnull("player_id"), F.col("market_value_in_eur")))
     trend = rolling(valuations, ["player_id"], order, length, {"rolling_average": mean})
     return trend.select("player_id", "date", "market_value_in_eur", "rolling_average")

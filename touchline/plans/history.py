@@ -28,7 +28,7 @@ from touchline.operators.history import (
     version_keys,
 )
 from touchline.operators.keys import union_all
-from touchline.operators.temporal import audit, timeline, versions_on
+from touchline.operators.temporal import audit, repair, timeline, versions_on
 from touchline.session import concurrently
 from touchline.sources.dataset import FIRST_LOAD, NEXT_LOAD, first_snapshot, next_snapshot, read_table, read_tables
 from touchline.sources.records import appearances_with_state, dated_valuations
@@ -259,3 +259,10 @@ def appearances_with_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players whose history has gaps, overlaps, inverted versions or wrong current flags."""
     return audit(read_table(spark, data_dir, "player_history"), PLAYER_POLICY.keys)
+
+
+@job
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player history with its faults mended: on every day a player has one version at most, and no gaps."""
+    history = read_table(spark, data_dir, "player_history")
+    return repair(history, PLAYER_POLICY.keys, [*VERSION_PRIORITY, "name"]).select(*history.columns)

@@ -3,7 +3,7 @@
 Each job keeps its table in ``work_dir`` and, the first time, fills it from the dataset's first snapshot.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +15,23 @@ from touchline.functions.football import UNKNOWN
 from touchline.functions.parsing import parse_day
 from touchline.functions.text import strip
 from touchline.jobs import job
-from touchline.operators.changes import classify_upserts, diff_snapshots, mark_deleted, update_rows
+from touchline.operators.changes import classify_delivery, classify_upserts, diff_snapshots, mark_deleted, update_rows
 from touchline.operators.cleaning import convert
 from touchline.operators.keys import greatest_per_key, only_members, union_all, without_members
 from touchline.plans.silver import dim_players
-from touchline.sources.dataset import FIRST_LOAD_TIME, NEXT_LOAD, read_tables
+from touchline.sources.dataset import FIRST_LOAD, FIRST_LOAD_TIME, NEXT_LOAD, read_tables
 from touchline.sources.records import GAME_PRIORITY, SCORELINE
 from touchline.sources.schemas import INGESTED_AT
 from touchline.sources.tables import KeyedTable, Layer, Table
 from touchline.sources.workspace import materialize
 
+# The tables that the next load adds to, each with its delivery and its business key.
+DELIVERIES = {
+    "games": ("new_games", ["game_id"]),
+    "appearances": ("new_appearances", ["appearance_id"]),
+    "player_valuations": ("new_valuations", ["player_id", "date"]),
+}
+
 
 def one_row_per_game(games: DataFrame) -> DataFrame:
     """The date, clubs and score of each game id, conflicts settled by ``GAME_PRIORITY``."""
@@ -144,6 +151,23 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_snapshots(*read_tables(spark, data_dir, "players", "players_day2"), ["player_id"])
 
 
+@job
+def delivery_breakdown(spark: SparkSession, data_dir: str, previous_load: date = FIRST_LOAD) -> DataFrame:
+    """Count the next delivery's new, late, corrected, resent and unkeyed rows, and show how far back they reach."""
+    day, kind = parse_day("date"), F.col("kind")
+    kind_or_late = F.when((kind == "new") & (day < previous_load), "late").otherwise(kind).alias("kind")
+
+    def breakdown(name: str) -> DataFrame:
+        delivery, keys = DELIVERIES[name]
+        return (
+            classify_delivery(*read_tables(spark, data_dir, name, delivery), keys)
+            .groupBy(F.lit(name).alias("table_name"), kind_or_late)
+            .agg(F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        )
+
+    return union_all(map(breakdown, DELIVERIES))
+
+
 @job
 def season_partition_reload(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, season: int = NEXT_LOAD.year

@@ -22,6 +22,7 @@ from touchline.operators.quality import (
     orphan_keys,
     range_details,
     run_checks,
+    stale_copies,
     summarise_checks,
     tables_named_by,
 )
@@ -80,6 +81,16 @@ BUSINESS_KEYS = (
     Unique("player_valuations", ("player_id", "date")),
 )
 
+# Columns that the source copies from another table, as (table, key, column) of the copy and of the original.
+COPIED_COLUMNS = {
+    ("players", "current_club_id", "current_club_name"): ("clubs", "club_id", "name"),
+    ("games", "home_club_id", "home_club_name"): ("clubs", "club_id", "name"),
+    ("games", "away_club_id", "away_club_name"): ("clubs", "club_id", "name"),
+    ("games", "competition_id", "competition_type"): ("competitions", "competition_id", "type"),
+    ("appearances", "player_id", "player_name"): ("players", "player_id", "name"),
+    ("appearances", "game_id", "competition_id"): ("games", "game_id", "competition_id"),
+}
+
 JOIN_KEYS = ("player_id", "game_id", "player_club_id", "competition_id")
 
 
@@ -185,6 +196,19 @@ def dq_duplicates(spark: SparkSession, data_dir: str, rules: Sequence[Unique] =
     return duplicate_details(_tables_for(spark, data_dir, rules), rules)
 
 
+@job
+def dq_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the copied names and codes that disagree with the table they were copied from."""
+    tables = first_snapshot(spark, data_dir)
+
+    def check(copy: tuple[str, str, str]) -> DataFrame:
+        counts = stale_copies(*(tables[name].select(*columns) for name, *columns in (copy, COPIED_COLUMNS[copy])))
+        table, _, column = copy
+        return counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+
+    return union_all(map(check, COPIED_COLUMNS))
+
+
 @job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the six source tables: nulls, distinct, blank and padded values, extremes."""

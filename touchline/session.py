@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A class loader per session makes each stream and cached table compile its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

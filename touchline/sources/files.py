@@ -25,6 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file; an existing one is an error, not overwritten."""
     file_system, location = _locate(spark, path)

@@ -1,0 +1,51 @@
+"""Reading a very large CSV file with many tasks even though its values may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside
+a quoted value. It is exactly if an odd number of quotes came before. So the file is read as lines, the quotes are
+counted block by block, and the few lines that belong together are joined again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from touchline.functions.columns import or_zero
+from touchline.functions.csv_text import is_well_quoted
+from touchline.operators.keys import lookup
+
+
+def read_large_records(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
+    """The ``file_path`` and text of each ``record`` in the files above a size, and whether it ``is_header``.
+
+    A stray quote would make the count meaningless, so it fails the read.
+    """
+    line, toggles = F.col("line"), F.col("toggles")
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .where(F.col("_metadata.file_size") > larger_than)
+        .select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+        .toDF("file_path", "block", "place", "line")
+        .withColumn("toggles", (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2)
+    )
+    block = ["file_path", "block"]
+    earlier_lines = Window.partitionBy(*block).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carries = lines.groupBy(*block).agg(F.sum(F.sum(toggles)).over(earlier_blocks).alias("in_earlier_blocks"))
+    counted = lookup(lines.withColumn("in_earlier_lines", F.sum(toggles).over(earlier_lines)), carries, block)
+
+    before = or_zero("in_earlier_blocks") + or_zero("in_earlier_lines")
+    is_first = F.isnull("in_earlier_blocks") & F.isnull("in_earlier_lines")
+    starts_quoted, ends_quoted = before % 2 == 1, (before + toggles) % 2 == 1
+    on_its_own = F.concat_ws("", F.when(starts_quoted, '"'), line, F.when(ends_quoted, '"'))
+    complaint = F.format_string("%s has a stray quote in or before this line: %s", "file_path", line)
+    checked = F.when(is_well_quoted(on_its_own), line).otherwise(F.raise_error(complaint)).alias("line")
+
+    whole = counted.where(~starts_quoted & ~ends_quoted).select("file_path", is_first, line)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", checked)))["line"]
+    joined = (
+        counted.where(starts_quoted | ends_quoted)
+        .groupBy("file_path", F.shiftright(before, 1).alias("number"))
+        .agg(F.bool_or(is_first), F.array_join(in_order, "\n"))
+        .drop("number")
+    )
+    records = whole.union(joined).toDF("file_path", "is_header", "record")
+    return records.withColumn("record", F.rtrim("record", F.lit("\r"))).where(F.col("record") != "")
