@@ -162,6 +162,8 @@ def test_corrections_move_only_the_totals_they_affect_even_across_a_failure(spar
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", upsert_then_stop)
         merge_appearances(layer, corrections, "second")
+    with pytest.raises(ValueError, match="second is only half applied"):
+        merge_appearances(layer, corrections, "third")
     for name in ("second", "second-sent-again"):
         merge_appearances(layer, corrections, name)
         totals = stored_player_performance(layer).select("player_id", "total_goals", "matches_played")
