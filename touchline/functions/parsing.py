@@ -31,9 +31,10 @@ def parse_day(text: Column | str) -> Column:
     return F.try_to_date(F.regexp_extract(text, rf"^{_PADDING}((?!0000)\d{{4}}-\d\d-\d\d)", 1))
 
 
-def parse_integer(text: Column | str, max_digits: int = 19) -> Column:
+def parse_integer(text: Column, max_digits: int = 19) -> Column:
     """A whole number, which may have spaces around it and the ``.0`` that spreadsheets append."""
-    return _captured(text, rf"^ *+([+-]?\d{{1,{max_digits}}})(?:\.0)? *+\z").try_cast("bigint")
+    is_integer = text.rlike(rf"^ *+[+-]?\d{{1,{max_digits}}}(?:\.0)? *+\z")
+    return F.when(is_integer, F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def parse_double(text: Column | str) -> Column:
@@ -53,10 +54,12 @@ def parse_numeric_id(text: Column | str) -> Column:
     return F.when(number % 1 == 0, number.try_cast("bigint").cast("string"))
 
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """Parse text to the Spark type with this name."""
+def parse_as(text: Column, data_type: str, missing_words: tuple[str, ...] = MISSING_WORDS) -> Column:
+    """Parse a CSV field to the Spark type with this name. Numbers and dates reject the missing words by themselves."""
     parsers = {"bigint": parse_integer, "double": parse_double, "date": parse_day}
-    return parsers[data_type](text) if data_type in parsers else text.try_cast(data_type)
+    if data_type in parsers:
+        return parsers[data_type](text)
+    return null_if_missing(text, missing_words).try_cast(data_type)
 
 
 def narrowest_type(text: Column) -> Column:

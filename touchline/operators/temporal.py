@@ -46,34 +46,59 @@ def versions_on(
     return greatest_per_key(valid, ["as_of", *keys], [columns.start])
 
 
+def _winning_starts(versions: DataFrame, keys: Sequence[str], columns: VersionColumns) -> DataFrame:
+    """For each ``valid_from`` day on which a version starts or ends, the latest start among those valid then.
+
+    As a rule that is simply the latest start. If its versions have all ended, it can only be a start whose versions
+    outlast those of the next start, and a sound history has none of those to search.
+    """
+    day, reach = F.col("valid_from"), F.col("_reach")
+    boundaries = F.arrays_zip(F.array(columns.start, columns.end), F.array(end_day_number(columns)))
+    opening = F.last(F.when(reach.isNotNull(), F.struct(day, reach)), ignorenulls=True)
+    by_day = Window.partitionBy(*keys).orderBy(day)
+    days = (
+        versions.select(*keys, F.inline(boundaries).alias("valid_from", "_reach"))
+        .where(day.isNotNull())
+        .groupBy(*keys, day)
+        .agg(F.max(reach).alias("_reach"))
+        .withColumn("_latest", opening.over(by_day))
+        .withColumn("_older", opening.over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    outlasting = days.where(F.col("_older._reach") > reach).select(F.struct(*keys).alias("_key"), "_older")
+
+    def start_if_valid(name: str) -> Column:
+        start = F.col(f"{name}.valid_from")
+        return F.when((start <= day) & (F.unix_date(day) < F.col(f"{name}._reach")), start)
+
+    latest, older = start_if_valid("_latest"), start_if_valid("_older")
+    stands_in = [*(F.col(key) == F.col("_key")[key] for key in keys), latest.isNull(), older.isNotNull()]
+    return (
+        days.drop("_older")
+        .join(outlasting, stands_in, "left")
+        .groupBy(*keys, day)
+        .agg(F.max(F.coalesce(latest, older)).alias(columns.start))
+    )
+
+
 def timeline(
     history: DataFrame, keys: Sequence[str], values: Sequence[str], columns: VersionColumns = VERSION_COLUMNS
 ) -> DataFrame:
     """Flatten a history to one row per key and ``valid_from`` day on which a version starts or ends.
 
-    The row holds the start and ``values`` of the version that counts from that day, chosen as in
-    ``versions_on``, or nulls where a gap begins. The winning start day is found first and the winner among the
-    versions of that day second, so a day is never compared with all versions of its key.
+    The row holds the start and ``values`` of the version that counts from that day, chosen as in ``versions_on``,
+    or nulls where a gap begins. The winning start is found first, then the best version of it that ends later.
     """
-    start, day = F.col(columns.start), F.col("valid_from")
     usable = history.where(has_length(columns)).dropna(subset=[*keys, columns.start])
-    versions = greatest_per_key(
-        usable.select(*keys, columns.start, columns.end, *values), [*keys, columns.start, columns.end]
-    ).withColumn("_end", end_day_number(columns))
-    boundaries = F.explode(F.array_compact(F.array(columns.start, columns.end)))
-    days = usable.select(*keys, boundaries.alias("valid_from")).distinct()
-    reaches = usable.groupBy(*keys, columns.start).agg(F.max(end_day_number(columns)).alias("_end"))
-
-    covers_day = (start <= day) & (F.unix_date(day) < F.col("_end"))
-    winning_starts = (
-        days.join(reaches, list(keys))
-        .groupBy(*keys, "valid_from")
-        .agg(F.max(F.when(covers_day, start)).alias(columns.start))
+    same_start = [*keys, columns.start]
+    versions = usable.groupBy(*same_start, end_day_number(columns).alias("_day")).agg(
+        F.max(F.struct(*values)).alias("_values")
     )
+    days = _winning_starts(usable, keys, columns).withColumn("_day", F.unix_date("valid_from"))
+    ending_later = Window.partitionBy(*same_start).orderBy(F.desc("_day"), F.isnull("valid_from"))
     return (
-        winning_starts.join(versions, [*keys, columns.start], "left")
-        .groupBy(*keys, "valid_from", columns.start)
-        .agg(F.max(F.when(covers_day, F.struct(*values))).alias("_winner"))
+        union_all([days, versions])
+        .withColumn("_winner", F.max("_values").over(ending_later))
+        .dropna(subset=["valid_from"])
         .select(*keys, "valid_from", columns.start, "_winner.*")
     )
 

@@ -1,8 +1,9 @@
 """Reading a very large CSV file with many tasks even though its values may hold line breaks.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside
-a quoted value. It is exactly if an odd number of quotes came before. So the file is read as lines, the quotes are
-counted block by block, and the few lines that belong together are joined again.
+a quoted value. But only a line with an odd number of quotes toggles that state. So the file is read as lines and the
+toggles are counted per chunk of lines. In most chunks every line is a record; only the others are shuffled, to join
+the lines that belong together.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,41 +12,84 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import or_zero
 from touchline.functions.csv_text import is_well_quoted
 from touchline.operators.keys import lookup
+from touchline.operators.series import running_sums
+from touchline.sources import files
+from touchline.sources.workspace import materialize
 
+NEVER_SPLIT_BYTES = 64 * 2**20
+ALWAYS_SPLIT_BYTES = 2**30
 
-def read_large_records(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
-    """The ``file_path`` and text of each ``record`` in the files above a size, and whether it ``is_header``.
+_CHUNK = ["file_path", "block", "chunk"]
 
-    A stray quote would make the count meaningless, so it fails the read.
+
+def split_size(spark: SparkSession, path: str, chosen: int | None = None) -> int | None:
+    """The size above which the files of a table are split, or None if it has no such file.
+
+    Unless one is ``chosen``, that is a few times one core's share of the table.
     """
-    line, toggles = F.col("line"), F.col("toggles")
+    table_bytes = files.total_size(spark, path)
+    share = table_bytes // spark.sparkContext.defaultParallelism
+    size = min(max(4 * share, NEVER_SPLIT_BYTES), ALWAYS_SPLIT_BYTES) if chosen is None else chosen
+    if table_bytes <= size or spark.read.load(path, "binaryFile").where(F.col("length") > size).isEmpty():
+        return None
+    return size
+
+
+def _numbered_lines(spark: SparkSession, path: str, larger_than: int, chunk_lines: int) -> DataFrame:
+    """The lines with their place, stored so that the numbering cannot change with the way Spark splits the file."""
     lines = (
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_size") > larger_than)
         .select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
         .toDF("file_path", "block", "place", "line")
-        .withColumn("toggles", (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2)
     )
-    block = ["file_path", "block"]
-    earlier_lines = Window.partitionBy(*block).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carries = lines.groupBy(*block).agg(F.sum(F.sum(toggles)).over(earlier_blocks).alias("in_earlier_blocks"))
-    counted = lookup(lines.withColumn("in_earlier_lines", F.sum(toggles).over(earlier_lines)), carries, block)
-
-    before = or_zero("in_earlier_blocks") + or_zero("in_earlier_lines")
-    is_first = F.isnull("in_earlier_blocks") & F.isnull("in_earlier_lines")
+    quotes = F.when(F.col("line").contains('"'), F.regexp_count("line", F.lit('"'))).otherwise(0)
+    chunk = F.col("place") - F.col("place") % chunk_lines
+    return materialize(lines.withColumns({"chunk": chunk, "toggles": quotes % 2}))
+
+
+def _chunks_to_inspect(lines: DataFrame) -> DataFrame:
+    """The chunks that hold a header or part of a multi-line record, with the toggles ``carried`` into each."""
+    chunks = materialize(lines.groupBy(*_CHUNK).agg(F.sum("toggles").alias("own")))
+    counted = running_sums(chunks, ["file_path"], ["block", "chunk"], {"number": F.lit(1), "total": F.col("own")})
+    own, total, opens_file = F.col("own"), F.col("total"), F.col("number") == 1
+    return counted.where(opens_file | (own > 0) | (total % 2 == 1)).select(
+        *_CHUNK, opens_file.alias("opens_file"), (total - own).alias("carried")
+    )
+
+
+def _assemble(lines: DataFrame) -> DataFrame:
+    line, toggles = F.col("line"), F.col("toggles")
+    earlier = Window.partitionBy(*_CHUNK).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("carried") + or_zero("earlier_toggles")
     starts_quoted, ends_quoted = before % 2 == 1, (before + toggles) % 2 == 1
     on_its_own = F.concat_ws("", F.when(starts_quoted, '"'), line, F.when(ends_quoted, '"'))
     complaint = F.format_string("%s has a stray quote in or before this line: %s", "file_path", line)
-    checked = F.when(is_well_quoted(on_its_own), line).otherwise(F.raise_error(complaint)).alias("line")
-
-    whole = counted.where(~starts_quoted & ~ends_quoted).select("file_path", is_first, line)
+    is_whole = ~starts_quoted & ~ends_quoted
+    checked = F.when(is_whole | is_well_quoted(on_its_own), line).otherwise(F.raise_error(complaint)).alias("line")
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", checked)))["line"]
-    joined = (
-        counted.where(starts_quoted | ends_quoted)
-        .groupBy("file_path", F.shiftright(before, 1).alias("number"))
-        .agg(F.bool_or(is_first), F.array_join(in_order, "\n"))
+    # A multi-line record has one toggle on its first line and one on its last, so half the count numbers it.
+    record = F.struct(F.shiftright(before, 1), F.when(is_whole, F.col("place"))).alias("number")
+    return (
+        lines.withColumn("earlier_toggles", F.sum(toggles).over(earlier))
+        .groupBy("file_path", record)
+        .agg(
+            F.bool_or(F.col("opens_file") & F.isnull("earlier_toggles")).alias("is_header"),
+            F.array_join(in_order, "\n").alias("record"),
+        )
         .drop("number")
     )
-    records = whole.union(joined).toDF("file_path", "is_header", "record")
-    return records.withColumn("record", F.rtrim("record", F.lit("\r"))).where(F.col("record") != "")
+
+
+def read_large_records(spark: SparkSession, path: str, larger_than: int, chunk_lines: int = 256) -> DataFrame:
+    """The ``file_path`` and text of each ``record`` in the files above a size, and whether it ``is_header``.
+
+    A stray quote would make the count meaningless, so it fails the read.
+    """
+    lines = _numbered_lines(spark, path, larger_than, chunk_lines)
+    inspected = materialize(_chunks_to_inspect(lines))
+    plain = lookup(lines, inspected, _CHUNK, "left_anti").select("file_path", F.lit(False), "line")
+    records = _assemble(lookup(lines, inspected, _CHUNK, "inner")).union(plain)
+    record = F.col("record")
+    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.where(~record.isin("", "\r")).withColumn("record", without_return)
