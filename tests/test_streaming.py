@@ -84,7 +84,7 @@ def test_a_backlog_is_worked_off_in_batches_and_the_session_is_left_as_it_was(sp
     for month, value in ((4, 40), (1, 10), (3, 30), (2, 20), (3, 36)):
         row = {"player_id": 1, "date": f"2025-0{month}-01", "market_value_in_eur": value}
         data_dir = write_dataset(tmp_path, player_valuations=source_rows(spark, "player_valuations", [row]))
-    catch_up(maintain_player_values(read_stream(spark, data_dir, "player_valuations", bytes_per_batch=1), layer))
+    catch_up(spark, maintain_player_values(read_stream(spark, data_dir, "player_valuations", bytes_per_batch=1), layer))
     table = recent_value_table(layer)
     assert len(table.versions.tags()) == 5
     assert bag(table.read().drop("recent")) == bag([(1, date(2025, 4, 1), 40, 36, 32.0)])
@@ -145,7 +145,7 @@ def test_snapshots_merge_once_and_in_date_order_across_a_crash(spark, tmp_path,
     snapshots = [frame(spark, [(1, club), (1, None)], "id int, club int") for club in (4, 5, 6, 5)]
 
     def run():
-        catch_up(merge_snapshots(read_inbox(spark, inbox, snapshots[0].schema), layer, "history", POLICY))
+        catch_up(spark, merge_snapshots(read_inbox(spark, inbox, snapshots[0].schema), layer, "history", POLICY))
 
     for number in (2, 1):
         deliver_snapshot(snapshots[number], inbox, days[number])

@@ -1,16 +1,20 @@
 """Describing the columns of any table, as a guide to quality rules and to skew."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructField
 
 from touchline.functions.columns import named, total
 from touchline.functions.text import strip
 from touchline.operators.keys import union_all
+from touchline.operators.summaries import ReportRow, summarise
 
 COLUMN = ["table_name", "column_name"]
+STORAGE_SCHEMA = (
+    "table_name string, column_name string, data_type string, row_count bigint, null_count bigint, total_chars bigint"
+)
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,16 +24,16 @@ def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     also gets a row of no ``rows``, so that an empty table is still described.
     """
     columns = [(name, column) for name, table in tables.items() for column in table.schema]
+    no_number, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+
+    def cell(index: int, column: StructField) -> Column:
+        if isinstance(column.dataType, IntegralType):
+            return F.struct(F.lit(index), named(column.name).cast("bigint"), no_text)
+        return F.struct(F.lit(index), no_number, named(column.name).cast("string"))
 
     def cells(name: str) -> DataFrame:
-        values = []
-        for index, (owner, column) in enumerate(columns):
-            if owner == name:
-                pair = (named(column.name), F.lit(None))
-                number, text = pair if isinstance(column.dataType, IntegralType) else pair[::-1]
-                parts = {"index": F.lit(index), "number": number.cast("bigint"), "text": text.cast("string")}
-                values.append(F.struct(*(part.alias(label) for label, part in parts.items())))
-        return tables[name].select(F.inline(F.array(*values)))
+        own = (cell(index, column) for index, (owner, column) in enumerate(columns) if owner == name)
+        return tables[name].select(F.inline(F.array(*own)).alias("index", "number", "text"))
 
     counted = union_all(map(cells, tables)).groupBy("index", "number", "text").agg(F.count("*").alias("rows"))
     every_column = counted.sparkSession.range(len(columns), numPartitions=1).select(
@@ -65,22 +69,13 @@ def profile_columns(counts: DataFrame) -> DataFrame:
 def describe_storage(tables: Mapping[str, DataFrame], skip: Sequence[str] = ()) -> DataFrame:
     """Per column its type, rows, nulls and characters: a fingerprint that shows whether a load lost anything."""
 
-    def describe(name: str) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(column.name).alias("column_name"),
-                F.lit(column.dataType.simpleString()).alias("data_type"),
-                F.count("*").alias("row_count"),
-                F.count_if(named(column.name).isNull()).alias("null_count"),
-                total(F.length(named(column.name).cast("string"))).alias("total_chars"),
-            )
-            for column in tables[name].schema
-            if column.name not in skip
-        ]
-        described = tables[name].agg(F.array(*columns).alias("columns"))
-        return described.select(F.lit(name).alias("table_name"), F.inline_outer("columns"))
-
-    return union_all(map(describe, tables))
+    def describe(name: str) -> Iterator[ReportRow]:
+        for column, data_type in tables[name].dtypes:
+            if column not in skip:
+                text = named(column).cast("string")
+                yield name, column, data_type, F.count("*"), F.count_if(text.isNull()), total(F.length(text))
+
+    return union_all(summarise(table, STORAGE_SCHEMA, describe(name)) for name, table in tables.items())
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, merge_tasks: int = 256) -> DataFrame:

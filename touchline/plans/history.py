@@ -28,6 +28,7 @@ from touchline.operators.history import (
     version_keys,
 )
 from touchline.operators.keys import union_all
+from touchline.operators.summaries import summarise
 from touchline.operators.temporal import audit, repair, timeline, versions_on
 from touchline.session import concurrently
 from touchline.sources.dataset import FIRST_LOAD, NEXT_LOAD, first_snapshot, next_snapshot, read_table, read_tables
@@ -49,6 +50,11 @@ VERSION_PRIORITY = ("current_club_id", "market_value_in_eur", "position")
 REPORTING_DAYS = (date(2022, 1, 1), date(2024, 1, 1), FIRST_LOAD)
 LAST_YEAR_END = date(2025, 12, 31)
 
+DELIVERY_SCHEMA = (
+    "table_name string, total_rows bigint, current_rows bigint, closed_rows bigint, "
+    "new_keys bigint, changed_keys bigint"
+)
+
 
 class MergeCounts(NamedTuple):
     """How many keys a merge saw for the first time, and how many it gave a new version."""
@@ -104,15 +110,11 @@ def describe_delivery(
     """Count the rows of each table that ``apply_policies`` stored and, for a history, its versions and keys."""
 
     def describe(name: str, stored: DataFrame) -> DataFrame:
-        counts = dict.fromkeys(("current_rows", "closed_rows", *MergeCounts._fields))
+        rows, versions = F.count("*"), [None] * 4
         if merges[name]:
             current = F.count_if(policies[name].columns.current)
-            counts = {"current_rows": current, "closed_rows": F.count("*") - current, **merges[name]._asdict()}
-        return stored.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("total_rows"),
-            *(F.lit(count).cast("bigint").alias(label) for label, count in counts.items()),
-        )
+            versions = [current, rows - current, *merges[name]]
+        return summarise(stored, DELIVERY_SCHEMA, [(name, rows, *versions)])
 
     return union_all(describe(name, stored) for name, stored in layer.read(merges).items())
 

@@ -85,7 +85,7 @@ def maintain_player_values(valuations: DataFrame, layer: Layer) -> DataStreamWri
 def stream_club_performance(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream results into stored club season records; a corrected result leaves no trace of the old one."""
     layer = Layer(spark, work_dir)
-    catch_up(maintain_club_performance(read_deliveries(spark, data_dir, "games", "new_games"), layer))
+    catch_up(spark, maintain_club_performance(read_deliveries(spark, data_dir, "games", "new_games"), layer))
     return club_table(layer).read().drop(CONTRIBUTORS)
 
 
@@ -94,5 +94,5 @@ def stream_valuation_trend(spark: SparkSession, data_dir: str, work_dir: str | N
     """Stream valuations, in any order, into each player's latest value and mean of the last three."""
     layer = Layer(spark, work_dir)
     valuations = read_deliveries(spark, data_dir, "player_valuations", "new_valuations")
-    catch_up(maintain_player_values(valuations, layer))
+    catch_up(spark, maintain_player_values(valuations, layer))
     return recent_value_table(layer).read().drop("recent")

@@ -85,7 +85,7 @@ def pair_with_results(appearances: DataFrame, games: DataFrame, salts: int = LIN
 def stream_fact_appearances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream both deliveries of appearances into a table with one row per id, where corrections win."""
     layer = Layer(spark, work_dir)
-    catch_up(*maintain_appearances(read_deliveries(spark, data_dir, "appearances", "new_appearances"), layer))
+    catch_up(spark, *maintain_appearances(read_deliveries(spark, data_dir, "appearances", "new_appearances"), layer))
     return appearance_table(layer).read()
 
 
@@ -96,5 +96,5 @@ def stream_appearance_results(spark: SparkSession, data_dir: str, work_dir: str
     path = f"{layer.path}/appearance_results"
     pairs = pair_with_results(read_stream(spark, data_dir, "appearances"), read_stream(spark, data_dir, "games"))
     progress = progress_folder(layer, "appearance_results")
-    catch_up(pairs.writeStream.format("parquet").options(path=path, checkpointLocation=progress))
+    catch_up(spark, pairs.writeStream.format("parquet").options(path=path, checkpointLocation=progress))
     return spark.read.schema(pairs.schema).parquet(path)

@@ -85,5 +85,5 @@ def describe_ingestion(bronze: Layer) -> DataFrame:
 def stream_file_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the delivered files into Bronze, skipping content sent before, and count what was stored."""
     bronze = Layer(spark, work_dir)
-    catch_up(ingest_files(read_stream(spark, data_dir, "landing_files"), bronze))
+    catch_up(spark, ingest_files(read_stream(spark, data_dir, "landing_files"), bronze))
     return describe_ingestion(bronze)

@@ -110,7 +110,7 @@ def stream_dq_monitor(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Count faulty appearances per match week as they stream in, with an alert above 3%."""
     layer = Layer(spark, work_dir)
     players = read_table(spark, data_dir, "players")
-    catch_up(monitor_quality(read_stream(spark, data_dir, "appearances"), players, layer))
+    catch_up(spark, monitor_quality(read_stream(spark, data_dir, "appearances"), players, layer))
     return weekly_quality_table(layer).read()
 
 
@@ -118,5 +118,5 @@ def stream_dq_monitor(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_delivery_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Show when each feed delivered steadily, and for how long it was silent in between."""
     layer = Layer(spark, work_dir)
-    catch_up(monitor_arrivals(read_stream(spark, data_dir, "landing_files"), layer))
+    catch_up(spark, monitor_arrivals(read_stream(spark, data_dir, "landing_files"), layer))
     return arrival_sessions(hourly_arrival_table(layer).read())

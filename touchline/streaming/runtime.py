@@ -76,29 +76,28 @@ def with_stored_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
     return union_all([rows, only_members(table.read(), rows, table.keys)]) if table.exists() else rows
 
 
-def start(writer: DataStreamWriter) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream with ``STATE_SETTINGS`` wherever the session has made no choice of its own.
 
     A stream copies the session's settings as it starts, so the session itself is left as it was.
     """
-    settings = SparkSession.active().conf
     with _starting:
-        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                settings.set(name, STATE_SETTINGS[name])
+                spark.conf.set(name, STATE_SETTINGS[name])
             return writer.start()
         finally:
             for name in unset:
-                settings.unset(name)
+                spark.conf.unset(name)
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop. To run without end, ``start`` a writer with another trigger."""
     queries = []
     try:
         for writer in writers:
-            queries.append(start(writer.trigger(availableNow=True)))
+            queries.append(start(spark, writer.trigger(availableNow=True)))
         for query in queries:
             query.awaitTermination()
     finally:
