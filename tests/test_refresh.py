@@ -79,6 +79,15 @@ def test_two_days_and_a_repeat_build_the_history_once(tmp_path, warehouse):
     assert summaries == [{"total_checks": 8, "passed": 6, "failed": 2}] * 3
 
 
+def test_jobs_read_a_bronze_layer_like_any_dataset(spark, tmp_path, warehouse):
+    refresh(Run(snapshot(tmp_path / "day2", SECOND), warehouse), ["ingest"])
+    jobs, bronze = all_jobs(), warehouse.bronze.path
+    assert bag(jobs["head_to_head"](spark, bronze).select("club_a", "club_b", "meetings")) == bag([(9, 10, 2)])
+    assert bag(jobs["dq_summary"](spark, bronze)) == bag([(8, 6, 2)])
+    with pytest.raises(FileNotFoundError, match="no table player_history"):
+        jobs["history_audit"](spark, bronze)
+
+
 def test_a_restart_redoes_only_the_unfinished_stage(tmp_path, warehouse, monkeypatch):
     refresh(Run(snapshot(tmp_path / "day1", FIRST), warehouse))
     run = Run(snapshot(tmp_path / "day2", SECOND), warehouse, config=replace(NO_WAITING, retries=0))

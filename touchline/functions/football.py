@@ -10,6 +10,11 @@ from touchline.functions.text import relabel
 
 UNKNOWN = "Unknown"
 
+# The limits of the believable, in minutes, spectators and centimetres.
+LONGEST_MATCH = 120
+LARGEST_CROWD = 150_000
+BELIEVABLE_HEIGHTS = (140, 220)
+
 # Source position labels and their standard names.
 POSITIONS = {
     "Attack": "Forward",
@@ -60,6 +65,9 @@ class Labels:
         return relabel(label, self.countries)
 
 
+STANDARD_LABELS = Labels()
+
+
 def match_outcome() -> Column:
     """``home_win``, ``away_win`` or ``draw``, from the scores of a game row."""
     home, away = F.col("home_club_goals"), F.col("away_club_goals")

@@ -8,18 +8,30 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import clamp, or_zero
 from touchline.functions.dates import years_between
+from touchline.functions.football import LONGEST_MATCH
 from touchline.sources.records import COUNTS, distinct_appearances
 
 # Forecasts learn from everything before this day and predict from it on, unless they are given another.
 LATEST_SEASON_START = date(2025, 7, 1)
 FULL_MATCH = 90
-LONGEST_MATCH = 120
 PRIME_AGE = 26
 FIELD_POSITIONS = ("Defender", "Forward", "Goalkeeper", "Midfielder")
 
-# Rates are pulled toward a typical one by this many matches' worth of evidence.
+# Rates and margins are pulled toward a typical one by this many matches' worth of evidence.
 _PRIOR_MATCHES = 5
 _TYPICAL_RATE = 0.1
+_WIDEST_MARGIN = 4
+_PLAYING_AGES = (14, 42)
+
+
+def goal_margin() -> Column:
+    """By how much a side won or lost, capped so that one rout does not count for much."""
+    return clamp(F.col("goals_for") - F.col("goals_against"), -_WIDEST_MARGIN, _WIDEST_MARGIN)
+
+
+def mean_margin(margins: Column, matches: Column) -> Column:
+    """The mean of summed goal margins, with a few draws added so that a short record says little."""
+    return or_zero(margins) / (or_zero(matches) + _PRIOR_MATCHES)
 
 
 def playing_record(appearances: DataFrame, by: Sequence[Column | str] = ("player_id",)) -> DataFrame:
@@ -44,7 +56,7 @@ def record_features() -> dict[str, Column]:
 
 def age_features(day: Column | str) -> dict[str, Column]:
     """A cubic curve in the age on ``day``, from the column ``born``; an unknown age counts as the prime."""
-    decades = or_zero((clamp(years_between("born", day), 14, 42) - PRIME_AGE) / 10)
+    decades = or_zero((clamp(years_between("born", day), *_PLAYING_AGES) - PRIME_AGE) / 10)
     return {"age": decades, "age_squared": decades**2, "age_cubed": decades**3, "no_age": F.isnull("born").cast("int")}
 
 

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import clamp, or_zero
 from touchline.functions.football import both_sides, match_outcome
 from touchline.jobs import job
-from touchline.models.features import LATEST_SEASON_START
+from touchline.models.features import LATEST_SEASON_START, goal_margin, mean_margin
 from touchline.models.fitting import fit_classifier, probabilities
 from touchline.operators.keys import greatest_per_key, lookup
 from touchline.sources.dataset import read_table
@@ -19,26 +18,18 @@ OUTCOMES = {"p_home": "home_win", "p_draw": "draw", "p_away": "away_win"}
 # How far back each measure of form looks, in days.
 FORM_SPANS = {"recent": 120, "year": 365, "long_run": 1_100}
 
-_PRIOR_MATCHES = 5
-_WIDEST_MARGIN = 4
-
 
 def club_form(matches: DataFrame) -> DataFrame:
-    """Per club and match day, the mean goal margin over each span that ends the day before.
-
-    Margins are capped and a few drawn matches added, so neither one rout nor a short record counts for much.
-    """
-    margin = clamp(F.col("goals_for") - F.col("goals_against"), -_WIDEST_MARGIN, _WIDEST_MARGIN)
+    """Per club and match day, the mean goal margin over each span that ends the day before."""
     daily = (
         matches.select("date", both_sides())
         .groupBy("club_id", "date", F.unix_date("date").alias("day_number"))
-        .agg(F.sum(margin).alias("margin"), F.count("*").alias("matches"))
+        .agg(F.sum(goal_margin()).alias("margin"), F.count("*").alias("matches"))
     )
     form = []
     for name, days in FORM_SPANS.items():
         before = Window.partitionBy("club_id").orderBy("day_number").rangeBetween(-days, -1)
-        margins, played = (or_zero(F.sum(column).over(before)) for column in ("margin", "matches"))
-        form.append((margins / (played + _PRIOR_MATCHES)).alias(name))
+        form.append(mean_margin(F.sum("margin").over(before), F.sum("matches").over(before)).alias(name))
     return daily.select("club_id", "date", F.struct(*form).alias("form"))
 
 

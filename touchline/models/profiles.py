@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import clamp, or_zero
-from touchline.functions.football import Labels, both_sides
+from touchline.functions.football import BELIEVABLE_HEIGHTS, LARGEST_CROWD, STANDARD_LABELS, Labels, both_sides
 from touchline.functions.parsing import parse_day
 from touchline.functions.text import strip
 from touchline.jobs import job
-from touchline.models.features import FIELD_POSITIONS, age_features, playing_record, position_features, record_features
+from touchline.models.features import (
+    FIELD_POSITIONS,
+    age_features,
+    goal_margin,
+    mean_margin,
+    playing_record,
+    position_features,
+    record_features,
+)
 from touchline.models.fitting import cross_fit, fit_classifier, fit_regression, fold_of
 from touchline.operators.keys import lookup
 from touchline.sources.dataset import FIRST_LOAD, read_tables
@@ -24,7 +32,7 @@ TYPICAL_HEIGHT = 182
 LOG_VALUE_RANGE = (0.0, 40.0)
 
 
-def merged_profiles(players: DataFrame, appearances: DataFrame, labels: Labels = Labels()) -> DataFrame:
+def merged_profiles(players: DataFrame, appearances: DataFrame, labels: Labels = STANDARD_LABELS) -> DataFrame:
     """One row per player id, with its fold, the believable parts of its records, and its playing record."""
     height = F.col("height_in_cm")
     profiles = (
@@ -33,7 +41,7 @@ def merged_profiles(players: DataFrame, appearances: DataFrame, labels: Labels =
         .agg(
             F.min(labels.position(strip("position"))).alias("position"),
             F.min(parse_day("date_of_birth")).alias("born"),
-            F.max(F.when(height.between(140, 220), height)).alias("height"),
+            F.max(F.when(height.between(*BELIEVABLE_HEIGHTS), height)).alias("height"),
             F.max(F.lower(strip("foot"))).alias("foot"),
             F.max("current_club_id").alias("club_id"),
             F.max(F.when(F.col(VALUE) > 0, F.col(VALUE))).alias("actual_value"),
@@ -68,12 +76,12 @@ def club_standing(games: DataFrame) -> DataFrame:
         played_matches(games)
         .select(both_sides())
         .groupBy("club_id")
-        .agg((F.sum(clamp(F.col("goals_for") - F.col("goals_against"), -4, 4)) / (F.count("*") + 5)).alias("margin"))
+        .agg(mean_margin(F.sum(goal_margin()), F.count("*")).alias("margin"))
     )
     crowds = (
         games.where(F.col("attendance") > 0)
         .groupBy(F.col("home_club_id").alias("club_id"))
-        .agg(F.log(F.avg(F.least("attendance", F.lit(150_000)))).alias("crowd"))
+        .agg(F.log(F.avg(F.least("attendance", F.lit(LARGEST_CROWD)))).alias("crowd"))
     )
     return margins.join(crowds, "club_id", "left")
 

@@ -27,54 +27,76 @@ from touchline.sources.workspace import materialize
 
 # A value more than e ** 3, or twenty, times off its neighbours is a slip of the pen and not a market move.
 SLIP = 3.0
+LONGEST_FORECAST_YEARS = 3.0
 SUSPICIOUS_SCORE = 5.0
 LONG_VALUATION_SERIES = 30
 
+PLAYER_DAY = ["player_id", "date"]
+# The valuations that a value is compared with, by how many places after it they stand.
+NEIGHBOURS = {"two_before": -2, "one_before": -1, "one_after": 1, "two_after": 2}
+
 
 def _middle(values: Column) -> Column:
     """The lower median of a short array. Slips mostly add zeros, so of two values the lower is the safer."""
     return F.get(F.sort_array(values), F.floor((F.size(values) - 1) / 2).cast("int"))
 
 
+def _gap_to_level(log_value: Column) -> Column:
+    """How far a value lies above the player's ``level``; null if it is missing or a slip."""
+    gap = log_value - F.col("level")
+    return F.when(F.abs(gap) <= SLIP, gap)
+
+
+def _steps(valuations: DataFrame) -> DataFrame:
+    """Each daily value with what was known before it. ``level`` is the last value, unless that was a slip."""
+    by_day = Window.partitionBy("player_id").orderBy("date")
+    known = {
+        "last_date": F.lag("date").over(by_day),
+        "last_value": F.lag(VALUE).over(by_day),
+        "earlier": F.collect_list(F.log(VALUE)).over(by_day.rowsBetween(-3, -1)),
+    }
+    last, usual = F.log("last_value"), _middle(F.col("earlier"))
+    level = F.when(F.abs(last - usual) > SLIP, usual).otherwise(last)
+    return daily_values(valuations.where(F.col(VALUE) > 0)).withColumns(known).withColumn("level", level)
+
+
 def forecast_values(valuations: DataFrame, players: DataFrame, cutoff: date = LATEST_SEASON_START) -> DataFrame:
     """Predict each player's first valuation from ``cutoff`` on, knowing only the valuations before it.
 
     The model learns from all earlier steps between two valuations how growth depends on age, on the time
     passed, and on how far the last value lay from those before it.
     """
-    by_day = Window.partitionBy("player_id").orderBy("date")
-    last, usual = F.log("last_value"), _middle(F.col("earlier"))
-    steps = (
-        daily_values(valuations.where(F.col(VALUE) > 0))
-        .withColumns(
-            {
-                "last_date": F.lag("date").over(by_day),
-                "last_value": F.lag(VALUE).over(by_day),
-                "earlier": F.collect_list(F.log(VALUE)).over(by_day.rowsBetween(-3, -1)),
-            }
-        )
-        .where(F.col("last_date") < cutoff)
-        .withColumn("level", F.when(F.abs(last - usual) > SLIP, usual).otherwise(last))
-    )
-    level, years = F.col("level"), F.least(years_between("last_date", "date"), F.lit(3.0))
-    features = {"years": years, **{f"{name}_effect": term * years for name, term in age_features("date").items()}}
-    for back in (2, 3):
-        gap = F.try_element_at("earlier", F.lit(-back)) - level
-        features[f"gap_{back}"] = or_zero(F.when(F.abs(gap) <= SLIP, gap))
+    years = F.least(years_between("last_date", "date"), F.lit(LONGEST_FORECAST_YEARS))
+    features = {
+        "years": years,
+        **{f"{name}_effect": term * years for name, term in age_features("date").items()},
+        **{f"gap_{back}": or_zero(_gap_to_level(F.try_element_at("earlier", F.lit(-back)))) for back in (2, 3)},
+    }
     rows = materialize(
-        lookup(steps, player_basics(players), ["player_id"])
+        lookup(_steps(valuations).where(F.col("last_date") < cutoff), player_basics(players), ["player_id"])
         .withColumns(features)
-        .select("player_id", "date", "last_value", VALUE, "level", *features)
+        .select(*PLAYER_DAY, "last_value", VALUE, "level", *features)
     )
-
-    growth, is_past = F.log(VALUE) - level, F.col("date") < cutoff
-    expected_growth = fit_regression(rows.where(is_past & (F.abs(growth) <= SLIP)), list(features), growth)
+    is_past = F.col("date") < cutoff
+    growth = fit_regression(rows.where(is_past), list(features), _gap_to_level(F.log(VALUE)))
     return rows.where(~is_past).select(
         "player_id",
         F.col("date").alias("target_date"),
         "last_value",
         F.col(VALUE).alias("actual_value"),
-        F.exp(level + clamp(expected_growth, -SLIP, SLIP)).alias("predicted_value"),
+        F.exp(F.col("level") + clamp(growth, -SLIP, SLIP)).alias("predicted_value"),
+    )
+
+
+def _surroundings(values: DataFrame) -> DataFrame:
+    """Per player and day, the neighbouring valuations and their middle as ``level``."""
+    by_day = Window.partitionBy("player_id").orderBy("date")
+    return (
+        values.where(F.col(VALUE) > 0)
+        .groupBy(*PLAYER_DAY)
+        .agg(F.log(F.min(VALUE)).alias("lowest"))
+        .withColumns({name: F.lead("lowest", offset).over(by_day) for name, offset in NEIGHBOURS.items()})
+        .withColumn("level", _middle(F.array_compact(F.array(*NEIGHBOURS))))
     )
 
 
@@ -84,32 +106,19 @@ def expected_values(valuations: DataFrame, players: DataFrame, appearances: Data
     The player's valuations on the days around it give a level, which age and that year's playing record adjust.
     A player with no other valuation is estimated from age, position and record alone; ``has_trend`` tells which.
     """
-    player_day = ["player_id", "date"]
-    values = dated_valuations(valuations).select(*player_day, VALUE).dropna().distinct()
-    by_day = Window.partitionBy("player_id").orderBy("date")
-    around = {f"value_{offset + 2}": F.lag("value", -offset).over(by_day) for offset in (-2, -1, 1, 2)}
-    trends = (
-        values.where(F.col(VALUE) > 0)
-        .groupBy(*player_day)
-        .agg(F.log(F.min(VALUE)).alias("value"))
-        .withColumns(around)
-        .withColumn("level", _middle(F.array_compact(F.array(*around))))
-    )
-    level = F.col("level")
+    values = dated_valuations(valuations).select(*PLAYER_DAY, VALUE).dropna()
     profile = {**age_features("date"), **position_features(), **record_features()}
-    gaps = {name: or_zero(F.when(F.abs(F.col(name) - level) <= SLIP, F.col(name) - level)) for name in around}
+    gaps = {name: or_zero(_gap_to_level(F.col(name))) for name in NEIGHBOURS}
 
-    rows = lookup(values.select("*", season_year()), trends, player_day)
+    rows = lookup(values.distinct().select("*", season_year()), _surroundings(values), PLAYER_DAY)
     rows = lookup(rows, player_basics(players), ["player_id"])
     rows = lookup(rows, playing_record(appearances, ["player_id", season_year()]), ["player_id", "season_year"])
-    rows = materialize(rows.withColumns(profile | gaps).select(*player_day, VALUE, "level", *profile, *gaps))
+    rows = materialize(rows.withColumns(profile | gaps).select(*PLAYER_DAY, VALUE, "level", *profile, *gaps))
 
-    actual = F.log(VALUE)
-    from_profile = fit_regression(rows, list(profile), actual)
-    from_trend = level + fit_regression(rows.where(F.abs(actual - level) <= SLIP), [*profile, *gaps], actual - level)
-    return rows.select(
-        *player_day, VALUE, level.isNotNull().alias("has_trend"), F.coalesce(from_trend, from_profile).alias("expected")
-    )
+    from_profile = fit_regression(rows, list(profile), F.log(VALUE))
+    from_trend = F.col("level") + fit_regression(rows, [*profile, *gaps], _gap_to_level(F.log(VALUE)))
+    expected = F.coalesce(from_trend, from_profile).alias("expected")
+    return rows.select(*PLAYER_DAY, VALUE, F.isnotnull("level").alias("has_trend"), expected)
 
 
 def rank_anomalies(expectations: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.football import Labels
+from touchline.functions.football import STANDARD_LABELS, Labels
 from touchline.functions.text import strip
 from touchline.jobs import job
 from touchline.operators.cleaning import clean, drop_empty_rows, drop_repeats, strip_text
@@ -60,7 +60,7 @@ def clean_drop_empty(spark: SparkSession, data_dir: str, table: str = "games") -
 
 
 @job
-def normalize_position(spark: SparkSession, data_dir: str, labels: Labels = Labels()) -> DataFrame:
+def normalize_position(spark: SparkSession, data_dir: str, labels: Labels = STANDARD_LABELS) -> DataFrame:
     """Each player record's position as delivered, beside the standard one."""
     return read_table(spark, data_dir, "players").select(
         "player_id",
@@ -70,7 +70,7 @@ def normalize_position(spark: SparkSession, data_dir: str, labels: Labels = Labe
 
 
 @job
-def normalize_country(spark: SparkSession, data_dir: str, labels: Labels = Labels()) -> DataFrame:
+def normalize_country(spark: SparkSession, data_dir: str, labels: Labels = STANDARD_LABELS) -> DataFrame:
     """Each player record's countries of birth and citizenship, as codes where one is known."""
     countries = ("country_of_birth", "country_of_citizenship")
     players = read_table(spark, data_dir, "players")

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import total
-from touchline.functions.football import Labels, both_sides
+from touchline.functions.football import (
+    BELIEVABLE_HEIGHTS,
+    LARGEST_CROWD,
+    LONGEST_MATCH,
+    STANDARD_LABELS,
+    Labels,
+    both_sides,
+)
 from touchline.functions.text import strip
 from touchline.jobs import job
 from touchline.operators.keys import union_all
@@ -49,15 +56,15 @@ REQUIRED_VALUES = tuple(
 
 # Not every feed carries shots; where the column is absent, its rule is skipped with a warning.
 PLAUSIBLE_RANGES = (
-    InRange("appearances", "minutes_played", 0, 120),
+    InRange("appearances", "minutes_played", 0, LONGEST_MATCH),
     InRange("appearances", "goals", minimum=0),
     InRange("appearances", "yellow_cards", 0, 2),
     InRange("appearances", "red_cards", maximum=1),
     InRange("appearances", "shots", minimum=0),
     InRange("games", "home_club_goals", minimum=0),
     InRange("games", "away_club_goals", minimum=0),
-    InRange("games", "attendance", 0, 150_000),
-    InRange("players", "height_in_cm", 140, 220),
+    InRange("games", "attendance", 0, LARGEST_CROWD),
+    InRange("players", "height_in_cm", *BELIEVABLE_HEIGHTS),
     InRange("player_valuations", "market_value_in_eur", minimum=0),
 )
 
@@ -98,7 +105,7 @@ def _tables_for(spark: SparkSession, data_dir: str, rules: Sequence[Rule]) -> di
     return present_tables(spark, data_dir, tables_named_by(rules))
 
 
-def audit_labels(players: DataFrame, labels: Labels = Labels()) -> DataFrame:
+def audit_labels(players: DataFrame, labels: Labels = STANDARD_LABELS) -> DataFrame:
     """Every position and country label of the players: what it becomes, whether it is mapped, and its rows."""
     columns = ["position", "country_of_birth", "country_of_citizenship"]
     counts = (

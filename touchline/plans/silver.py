@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import any_of
 from touchline.functions.conversions import as_count, as_day, as_id, as_is, as_number
 from touchline.functions.dates import is_weekend, season_label, season_year
-from touchline.functions.football import Labels, match_outcome
+from touchline.functions.football import STANDARD_LABELS, Labels, match_outcome
 from touchline.jobs import job
 from touchline.operators.cleaning import clean, convert, project
 from touchline.operators.keys import union_all
@@ -35,7 +35,7 @@ SILVER_TABLES = {
 }
 
 
-def build_dim_players(players: DataFrame, labels: Labels = Labels()) -> DataFrame:
+def build_dim_players(players: DataFrame, labels: Labels = STANDARD_LABELS) -> DataFrame:
     """Players with standard positions, country codes and parsed birth dates."""
     return project(
         clean(players, ignore=LINEAGE),
@@ -140,7 +140,7 @@ def build_valuations(valuations: DataFrame) -> DataFrame:
     return convert(clean(valuations, ignore=LINEAGE), player_id=as_id, date=as_day, market_value_in_eur=as_number)
 
 
-def refresh_silver(bronze: Layer, silver: Layer, labels: Labels = Labels()) -> None:
+def refresh_silver(bronze: Layer, silver: Layer, labels: Labels = STANDARD_LABELS) -> None:
     """Replace the stored Silver tables from stored Bronze. A missing table or column fails before any write."""
     sources = bronze.read(SOURCE_TABLES)
     builders = {

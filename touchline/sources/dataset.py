@@ -3,6 +3,8 @@
 Besides the six tables of a first snapshot it may hold what the next load brings (``players_day2``,
 ``new_games``, ``new_appearances``, ``new_valuations``), a stored ``player_history`` and the feed's
 ``landing_files``. Every job reads only the tables it needs.
+
+The Bronze layer of a warehouse serves as a dataset too, for the batch jobs that need only the six source tables.
 """
 
 from collections.abc import Iterable
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from touchline.operators.keys import union_all
 from touchline.session import concurrently
 from touchline.sources import files
-from touchline.sources.schemas import INGESTED_AT, SOURCE_FILE, SOURCE_TABLES
+from touchline.sources.schemas import INGESTED_AT, LINEAGE, SOURCE_FILE, SOURCE_TABLES
+from touchline.sources.tables import Layer
 
 # The days of the two loads, for jobs that are not given their own.
 FIRST_LOAD = date(2026, 5, 8)
@@ -35,9 +38,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the dataset has a table."""
+    return files.exists(spark, table_path(data_dir, name)) or Layer(spark, data_dir).table(name).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, as stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The source columns of one table, as stored. A missing table raises ``FileNotFoundError``."""
+    if files.exists(spark, path := table_path(data_dir, name)):
+        return spark.read.parquet(path)
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return Layer(spark, data_dir).table(name).read().drop(*LINEAGE)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -60,7 +72,7 @@ def first_snapshot(
 
 def present_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Those of the named tables that the dataset has."""
-    present = [name for name in names if files.exists(spark, table_path(data_dir, name))]
+    present = [name for name in names if has_table(spark, data_dir, name)]
     return first_snapshot(spark, data_dir, present)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.conversions import as_count, as_day, as_is
-from touchline.functions.football import Labels
+from touchline.functions.football import STANDARD_LABELS, Labels
 from touchline.functions.parsing import parse_day
 from touchline.functions.text import strip
 from touchline.operators.cleaning import convert, project, strip_text
@@ -61,7 +61,7 @@ def transfers(valuations: DataFrame) -> DataFrame:
     return steps.where(F.col("from_club") != F.col("to_club"))
 
 
-def player_basics(players: DataFrame, labels: Labels = Labels()) -> DataFrame:
+def player_basics(players: DataFrame, labels: Labels = STANDARD_LABELS) -> DataFrame:
     """One ``born`` day and standard ``position`` per player; of conflicting records, the least of each."""
     return players.groupBy("player_id").agg(
         F.min(parse_day("date_of_birth")).alias("born"),
