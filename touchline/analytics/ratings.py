@@ -82,21 +82,20 @@ def build_strength(matches: DataFrame, iterations: int = 20) -> DataFrame:
     )
     mean_score = meetings.agg(F.sum("goals_for") / F.sum("matches")).first()[0] or 0.0
     expected_goals = mean_score * F.sum(F.col("matches") * F.col("factor"))
-    attack, defence = ((1 + F.sum(goals)) / (1 + expected_goals) for goals in ("goals_for", "goals_against"))
+    attack = ((1 + F.sum("goals_for")) / (1 + expected_goals)).alias("attack")
+    defence = ((1 + F.sum("goals_against")) / (1 + expected_goals)).alias("defence")
 
     def against(opponents: DataFrame, factor: Column) -> DataFrame:
-        met = lookup(meetings, opponents.toDF("opponent_id", "factor"), ["opponent_id"], "inner", nulls_match=True)
+        met = lookup(meetings, opponents.toDF("opponent_id", "factor"), ["opponent_id"], "inner")
         return met.groupBy("club_id").agg(factor)
 
+    def next_attacks(attacks: DataFrame) -> DataFrame:
+        return against(against(attacks, defence), attack)
+
     clubs = meetings.groupBy("club_id").agg(F.sum("matches").alias("matches"))
     first_attacks = against(clubs.select("club_id", F.lit(1.0)), attack)
-    attacks = materialize(
-        iterate(first_attacks, lambda state: against(against(state, defence), attack), iterations - 1, cut_every=4)
-    )
-    defences = against(attacks, defence)
-    return clubs.join(attacks.toDF("club_id", "attack"), "club_id").join(
-        defences.toDF("club_id", "defence"), "club_id"
-    )
+    attacks = materialize(iterate(first_attacks, next_attacks, iterations - 1, cut_every=4))
+    return clubs.join(attacks, "club_id").join(against(attacks, defence), "club_id")
 
 
 @job

@@ -44,9 +44,7 @@ def fit_regression(rows: DataFrame, features: Sequence[str], target: Column) ->
     return _linear(model.intercept, model.coefficients, features)
 
 
-def fit_classifier(
-    rows: DataFrame, features: Sequence[str], label: Column, classes: Sequence[str]
-) -> list[Column]:
+def fit_classifier(rows: DataFrame, features: Sequence[str], label: Column, classes: Sequence[str]) -> list[Column]:
     """Multinomial logistic regression on the rows labelled with one of ``classes``; returns a logit per class."""
     index = F.nullif(F.array_position(F.lit(list(classes)), label), F.lit(0)) - 1
     estimator = LogisticRegression(regParam=PENALTY, family="multinomial", tol=1e-4, weightCol="weight")

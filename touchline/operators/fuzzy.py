@@ -61,9 +61,7 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     options = [F.struct(F.lit(part), F.lit(shift)) for part in range(parts) for shift in range(-part, part + 1)]
     part, shift, size, rest = map(F.col, ("part", "shift", "size", "rest"))
     begin, end = (F.floor(size * boundary / parts).cast("int") for boundary in (part, part + 1))
-    possible = F.when(F.col("is_probe"), F.abs(F.length(rest) - size - shift) <= max_edits - part).otherwise(
-        shift == 0
-    )
+    possible = F.when(F.col("is_probe"), F.abs(F.length(rest) - size - shift) <= max_edits - part).otherwise(shift == 0)
     return (
         entries.select("*", F.inline(F.array(*options)).alias("part", "shift"))
         .where(possible & (begin + shift >= 0) & (end + shift <= F.length(rest)))

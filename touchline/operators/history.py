@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import any_of, named
-from touchline.operators.keys import flag_members, greatest_per_key, lookup, union_all
+from touchline.operators.keys import flag_members, greatest_per_key, lookup, only_members, union_all
 
 
 class VersionColumns(NamedTuple):
@@ -91,9 +91,7 @@ def classify_keys(history: DataFrame, batch: DataFrame, policy: HistoryPolicy) -
     minimum, a maximum and a count per key, where comparing the rows in pairs would explode on a repeated key.
     """
     sides = ((current_versions(history, policy.columns), False), (policy.candidates(batch), True))
-    rows = union_all(
-        side.select(*policy.keys, *policy.tracked, F.lit(flag).alias("_incoming")) for side, flag in sides
-    )
+    rows = union_all(side.select(*policy.keys, *policy.tracked, F.lit(flag).alias("_incoming")) for side, flag in sides)
     batch_rows, current_rows = F.count_if("_incoming"), F.count_if(~F.col("_incoming"))
 
     def differs(name: str) -> Column:
@@ -128,16 +126,10 @@ def version_keys(
 ) -> DataFrame:
     """Close the current versions of ``keys`` and open their batch rows. Past versions are never shuffled."""
     columns = policy.columns
-    incoming, affected = F.col("_incoming"), F.col("_affected")
-    contenders = union_all(
-        [
-            current_versions(history, columns).withColumn("_incoming", F.lit(False)),
-            open_versions(policy.candidates(batch), as_of, columns).withColumn("_incoming", F.lit(True)),
-        ]
-    )
-    kept = flag_members(contenders, keys, policy.keys, "_affected", nulls_match=True).where(affected | ~incoming)
-    settled = close_versions(kept, affected & ~incoming, as_of, columns).drop("_incoming", "_affected")
-    return union_all([past_versions(history, columns), settled])
+    current = flag_members(current_versions(history, columns), keys, policy.keys, "_ends", nulls_match=True)
+    settled = close_versions(current, F.col("_ends"), as_of, columns).drop("_ends")
+    opened = open_versions(policy.candidates(only_members(batch, keys, policy.keys)), as_of, columns)
+    return union_all([past_versions(history, columns), settled, opened])
 
 
 def merge(history: DataFrame | None, batch: DataFrame, policy: HistoryPolicy, as_of: date) -> DataFrame:

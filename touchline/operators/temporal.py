@@ -1,7 +1,7 @@
 """Reading a Type 2 history through time, even one with gaps, overlaps and repeated versions.
 
-Every operator first reduces its input to one row per key and day. What one key then puts into a window or a
-join is limited by the calendar, however many rows that key has.
+Every operator aggregates its input by day before ordering it. What one key then puts into a window or a join is
+limited by the calendar, however many rows that key has.
 """
 
 from collections.abc import Sequence
@@ -52,6 +52,7 @@ def _winning_starts(versions: DataFrame, keys: Sequence[str], columns: VersionCo
     As a rule that is simply the latest start. If its versions have all ended, it can only be a start whose versions
     outlast those of the next start, and a sound history has none of those to search.
     """
+    # The reach of a day is the latest end among the versions that start on it.
     day, reach = F.col("valid_from"), F.col("_reach")
     boundaries = F.arrays_zip(F.array(columns.start, columns.end), F.array(end_day_number(columns)))
     opening = F.last(F.when(reach.isNotNull(), F.struct(day, reach)), ignorenulls=True)
@@ -137,9 +138,7 @@ def as_of_join(
     carried = [name for name in states.columns if name not in keys]
     asked = (events if days is None else days).select(*keys, day).distinct()
     known = states.select(*keys, F.col(since).alias(day), F.struct(*carried).alias("_state"))
-    up_to_day = (
-        Window.partitionBy(*keys).orderBy(day, F.isnull("_state")).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    up_to_day = Window.partitionBy(*keys).orderBy(day, F.isnull("_state")).rowsBetween(Window.unboundedPreceding, 0)
     answers = (
         union_all([asked, known])
         .dropna(subset=[*keys, day])

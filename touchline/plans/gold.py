@@ -97,9 +97,7 @@ def describe_gold(gold: Layer) -> DataFrame:
         tables[name].select(F.lit(name).alias("table_name"), season, F.col(measure).cast("double").alias("value"))
         for name, (season, measure) in season_and_measure.items()
     )
-    return rows.groupBy("table_name", "season_year").agg(
-        F.count("*").alias("row_count"), total("value").alias("total")
-    )
+    return rows.groupBy("table_name", "season_year").agg(F.count("*").alias("row_count"), total("value").alias("total"))
 
 
 @job

@@ -148,9 +148,7 @@ def scd2_first_load(
 
 
 @job
-def scd2_merge(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = NEXT_LOAD
-) -> DataFrame:
+def scd2_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = NEXT_LOAD) -> DataFrame:
     """Merge the next player snapshot into the stored history; a new club, position or value is a new version."""
     table = stored_player_history(spark, data_dir, work_dir)
     merge_into(table, _player_batch(spark, data_dir, "players_day2"), PLAYER_POLICY, as_of)
@@ -215,9 +213,7 @@ def scd2_valuations(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 @job
-def scd2_deletes(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = NEXT_LOAD
-) -> DataFrame:
+def scd2_deletes(spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = NEXT_LOAD) -> DataFrame:
     """End the stored history of players that the next snapshot flags as deleted or leaves out."""
     table = stored_player_history(spark, data_dir, work_dir)
     table.replace(close_removed(table.read(), read_table(spark, data_dir, "players_day2"), PLAYER_POLICY, as_of))

@@ -50,9 +50,7 @@ STANDARD_RULES = (
     Unique("games", ("game_id",)),
 )
 
-REQUIRED_VALUES = tuple(
-    NotNull(name, column) for name, table in SOURCE_TABLES.items() for column in table.required
-)
+REQUIRED_VALUES = tuple(NotNull(name, column) for name, table in SOURCE_TABLES.items() for column in table.required)
 
 # Not every feed carries shots; where the column is absent, its rule is skipped with a warning.
 PLAUSIBLE_RANGES = (

@@ -35,9 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``action`` on every item side by side, so that small tables do not queue behind large ones.
 
     Every action has ended before the first failure is raised, so a retry never races a running write.

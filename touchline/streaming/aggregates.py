@@ -10,7 +10,7 @@ from touchline.operators.cleaning import convert
 from touchline.operators.keys import greatest_per_key, only_members
 from touchline.operators.totals import CONTRIBUTORS
 from touchline.plans.gold import CLUB_PERFORMANCE, TREND_LENGTH
-from touchline.sources.records import GAME_PRIORITY, SCORELINE, VALUE, daily_values
+from touchline.sources.records import GAME_PRIORITY, SCORELINE, VALUE, daily_values, dated_valuations
 from touchline.sources.tables import KeyedTable, Layer
 from touchline.sources.workspace import cached
 from touchline.streaming.runtime import catch_up, for_each_batch, read_deliveries, with_stored_rows
@@ -78,7 +78,7 @@ def maintain_player_values(valuations: DataFrame, layer: Layer) -> DataStreamWri
             values = greatest_per_key(values.unionByName(known), ["player_id", "date"])
         table.upsert(current_values(values), tag)
 
-    return for_each_batch(valuations, layer, "live_player_values", apply)
+    return for_each_batch(dated_valuations(valuations), layer, "live_player_values", apply)
 
 
 @job

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.operators.keys import only_members, union_all
-from touchline.sources.dataset import read_table, table_path
+from touchline.sources.dataset import table_path
 from touchline.sources.tables import KeyedTable, Layer
 
 # By default a file source ignores files more than a week older than the newest one it has seen.
@@ -32,7 +32,7 @@ _starting = threading.Lock()
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A dataset table as a stream; files that are added to its folder later are picked up too."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = spark.readStream.schema(spark.read.parquet(table_path(data_dir, name)).schema)
     # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
     pattern = table_path(data_dir, f"{{{name}}}")
     return reader.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch).parquet(pattern)

@@ -15,9 +15,7 @@ from touchline.sources import files
 from touchline.sources.tables import Layer
 from touchline.streaming.runtime import ANY_FILE_AGE, for_each_batch
 
-PLAYER_SNAPSHOT_POLICY = replace(
-    PLAYER_POLICY, order_by=("market_value_in_eur", "current_club_id", "position", "name")
-)
+PLAYER_SNAPSHOT_POLICY = replace(PLAYER_POLICY, order_by=("market_value_in_eur", "current_club_id", "position", "name"))
 
 
 def deliver_snapshot(rows: DataFrame, inbox: str, as_of: date) -> None:
