@@ -26,6 +26,7 @@ from touchline.streaming.aggregates import maintain_player_values, recent_value_
 from touchline.streaming.facts import stream_fact_appearances
 from touchline.streaming.ingest import stream_file_ingest
 from touchline.streaming.monitors import stream_delivery_sessions
+from touchline.streaming.results import stream_appearance_results
 from touchline.streaming.runtime import STATE_SETTINGS, catch_up, read_stream
 from touchline.streaming.snapshots import deliver_snapshot, merge_snapshots, read_inbox
 
@@ -74,7 +75,7 @@ def test_shuffled_waves_and_a_crash_give_the_batch_result(spark, tmp_path, layer
             shuffled = random.Random(9).sample(range(len(rows)), len(rows))
             (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
             pq.write_table(rows.take(shuffled[wave::WAVES]), tmp_path / f"{table}.parquet" / f"{wave}.parquet")
-        if wave == 1 and name != "stream_appearance_results":
+        if wave == 1:
             crash_after_a_write(run)
         result = run()
     assert_matches_sql(result, duckdb_over(str(source)), equivalent_sql(name))
@@ -103,6 +104,21 @@ def test_a_corrected_result_leaves_no_trace_and_outranks_a_late_original(spark,
         assert bag(records) == bag([("30", 2025, 1, 0, 0, 1, 0), ("20", 2025, 1, 1, 1, 0, 0)])
 
 
+def test_a_waiting_line_up_pairs_once_with_each_result_that_arrives(spark, tmp_path, layer):
+    entry = {"game_id": 1, "date": "2025-01-01", "player_id": 7, "player_club_id": 20}
+    game = {"game_id": 1, "date": " 2025-01-01", "home_club_id": 10, "away_club_id": 20, "away_club_goals": 1}
+
+    def outcomes_after(*home_goals):
+        appearances = source_rows(spark, "appearances", [entry, entry, entry | {"date": "2025-01-02"}])
+        games = source_rows(spark, "games", [game | {"home_club_goals": goals} for goals in home_goals])
+        data_dir = write_dataset(tmp_path, appearances=appearances, games=games)
+        return bag(stream_appearance_results(spark, data_dir, layer.path).select("goals_against", "result"))
+
+    assert outcomes_after(None) == bag([])
+    assert outcomes_after(0, 0) == bag([(0, "win")])
+    assert outcomes_after(0, 2) == bag([(0, "win"), (2, "loss")])
+
+
 def test_appearances_without_an_id_are_quarantined_as_they_came(spark, tmp_path, layer):
     rows = source_rows(spark, "appearances", [{"appearance_id": name} for name in ("a", " a", "\t", None)], date="tbd")
     facts = stream_fact_appearances(spark, write_dataset(tmp_path, appearances=rows, new_appearances=rows), layer.path)

@@ -13,6 +13,7 @@ from touchline.operators.cleaning import convert, project, strip_text
 from touchline.operators.keys import greatest_per_key
 from touchline.operators.temporal import as_of_join
 
+MATCH_IDENTITY = ("game_id", "date")
 SCORELINE = ("home_club_id", "away_club_id", "home_club_goals", "away_club_goals")
 COUNTS = ("goals", "assists", "minutes_played", "yellow_cards", "red_cards")
 VALUE = "market_value_in_eur"
@@ -34,10 +35,15 @@ def appearances_with_state(appearances: DataFrame, states: DataFrame, since: str
     return as_of_join(events(appearances.distinct()), states, ["player_id"], "date", since, days=events(appearances))
 
 
-def played_matches(games: DataFrame, identified_by: Sequence[str] = ("game_id", "date")) -> DataFrame:
-    """The distinct, complete results between two different clubs; unplayed games are left out."""
+def complete_results(games: DataFrame, identified_by: Sequence[str] = MATCH_IDENTITY) -> DataFrame:
+    """The rows that give a whole result between two different clubs; unplayed games are left out."""
     complete = convert(strip_text(games), date=as_day).select(*identified_by, *SCORELINE).dropna()
-    return complete.where(F.col("home_club_id") != F.col("away_club_id")).distinct()
+    return complete.where(F.col("home_club_id") != F.col("away_club_id"))
+
+
+def played_matches(games: DataFrame, identified_by: Sequence[str] = MATCH_IDENTITY) -> DataFrame:
+    """Each complete result once."""
+    return complete_results(games, identified_by).distinct()
 
 
 def dated_valuations(valuations: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Fact tables kept current from streams with repeats, corrections and arbitrarily late rows.
+"""The appearance facts kept current from a stream with repeats, corrections and arbitrarily late rows.
 
-No row is ever too late, so there are no watermarks: state grows with the keys and is kept in RocksDB.
+No row is ever too late, so there is no watermark: state grows with the keys and is kept in RocksDB.
 """
 
 from functools import partial
@@ -9,26 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from touchline.functions.conversions import as_count, as_day, as_is
-from touchline.functions.football import both_sides
+from touchline.functions.conversions import as_count, as_day
 from touchline.functions.text import strip
 from touchline.jobs import job
-from touchline.operators.cleaning import convert, project
-from touchline.sources.records import played_matches
+from touchline.operators.cleaning import convert
 from touchline.sources.tables import KeyedTable, Layer
-from touchline.streaming.runtime import (
-    catch_up,
-    for_each_batch,
-    progress_folder,
-    read_deliveries,
-    read_stream,
-    upsert_batch,
-)
+from touchline.streaming.runtime import catch_up, for_each_batch, read_deliveries, upsert_batch
 
 # Of the rows seen for one appearance id, the greatest by these columns stands.
 APPEARANCE_PRIORITY = ("delivery", "minutes_played", "goals", "assists", "date", "game_id", "player_id")
 APPEARANCE_COLUMNS = ("game_id", "player_id", "date", "goals", "assists", "minutes_played", "delivery")
-LINEUP_SALTS = 8
 
 
 def appearance_table(layer: Layer) -> KeyedTable:
@@ -56,45 +46,9 @@ def maintain_appearances(deliveries: DataFrame, layer: Layer) -> list[DataStream
     ]
 
 
-def pair_with_results(appearances: DataFrame, games: DataFrame, salts: int = LINEUP_SALTS) -> DataFrame:
-    """Each distinct line-up entry with every distinct result of its club in that game; works on streams too.
-
-    Adaptive execution does not apply to a stream-stream join. Entries are therefore salted by player, and
-    results copied to every salt, so that a catch-all game is spread over ``salts`` state partitions.
-    """
-    entries = (
-        project(appearances, game_id=as_is, date=as_day, player_id=as_is, player_club_id=as_is)
-        .withColumnRenamed("player_club_id", "club_id")
-        .dropna()
-        .withColumn("salt", F.pmod(F.hash("player_id"), salts))
-    )
-    sides = (
-        played_matches(games)
-        .select("game_id", "date", both_sides())
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    keys = ["game_id", "date", "club_id", "salt"]
-    return (
-        entries.distinct()
-        .join(sides, keys)
-        .select("game_id", "date", "player_id", "club_id", "opponent_id", "goals_for", "goals_against", "result")
-    )
-
-
 @job
 def stream_fact_appearances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream both deliveries of appearances into a table with one row per id, where corrections win."""
     layer = Layer(spark, work_dir)
     catch_up(spark, *maintain_appearances(read_deliveries(spark, data_dir, "appearances", "new_appearances"), layer))
     return appearance_table(layer).read()
-
-
-@job
-def stream_appearance_results(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Join the streams of line-ups and results, in either order of arrival, and store each player's outcome."""
-    layer = Layer(spark, work_dir)
-    path = f"{layer.path}/appearance_results"
-    pairs = pair_with_results(read_stream(spark, data_dir, "appearances"), read_stream(spark, data_dir, "games"))
-    progress = progress_folder(layer, "appearance_results")
-    catch_up(spark, pairs.writeStream.format("parquet").options(path=path, checkpointLocation=progress))
-    return spark.read.schema(pairs.schema).parquet(path)

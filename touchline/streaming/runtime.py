@@ -52,16 +52,11 @@ def for_each_batch(
     """Hand each batch of new or updated rows, and its tag, to ``handle``. Progress is kept beside the tables."""
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", progress_folder(layer, name))
+        .option("checkpointLocation", f"{layer.path}/progress/{name}")
         .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
     )
 
 
-def progress_folder(layer: Layer, name: str) -> str:
-    """Where the stream of this name keeps its offsets and state."""
-    return f"{layer.path}/progress/{name}"
-
-
 def upsert_batch(table: KeyedTable, batch: DataFrame, tag: str) -> None:
     """Upsert the output of a streaming aggregation.
 
