@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and stream batches generate the same code over and over; these let Spark compile it once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # A class loader per session makes each stream and cached table compile its generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates the time to build a wide plan.
