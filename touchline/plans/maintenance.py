@@ -1,6 +1,6 @@
 """Changing stored tables between full loads: append, update, soft delete, upsert and reload.
 
-Each job keeps its table in ``work_dir`` and, the first time, fills it from the dataset's first snapshot.
+A job that changes a table keeps it in ``work_dir`` and, the first time, fills it from the dataset's first snapshot.
 """
 
 from datetime import date, datetime
@@ -71,7 +71,8 @@ def infer_players(players: DataFrame, appearances: DataFrame, valuations: DataFr
     key = ["player_id"]
     named_ids = union_all([appearances.select(*key), valuations.select(*key)]).dropna().distinct()
     unknown = materialize(without_members(named_ids, players, key))
-    own_appearances, own_valuations = (only_members(f, unknown, key).distinct() for f in (appearances, valuations))
+    own_appearances = only_members(appearances, unknown, key).distinct()
+    own_valuations = only_members(valuations, unknown, key).distinct()
     name = F.nullif(strip("player_name"), F.lit(""))
     mentions = union_all(
         [

@@ -51,6 +51,8 @@ def _numbered_lines(spark: SparkSession, path: str, larger_than: int, chunk_line
 def _chunks_to_inspect(lines: DataFrame) -> DataFrame:
     """The chunks that hold a header or part of a multi-line record, with the toggles ``carried`` into each."""
     chunks = materialize(lines.groupBy(*_CHUNK).agg(F.sum("toggles").alias("own")))
+    if unclosed := chunks.groupBy("file_path").agg(F.sum("own").alias("total")).where("total % 2 = 1").first():
+        raise ValueError(f"{unclosed.file_path} has a stray quote, or one that is never closed")
     counted = running_sums(chunks, ["file_path"], ["block", "chunk"], {"number": F.lit(1), "total": F.col("own")})
     own, total, opens_file = F.col("own"), F.col("total"), F.col("number") == 1
     return counted.where(opens_file | (own > 0) | (total % 2 == 1)).select(
@@ -84,7 +86,7 @@ def _assemble(lines: DataFrame) -> DataFrame:
 def read_large_records(spark: SparkSession, path: str, larger_than: int, chunk_lines: int = 256) -> DataFrame:
     """The ``file_path`` and text of each ``record`` in the files above a size, and whether it ``is_header``.
 
-    A stray quote would make the count meaningless, so it fails the read.
+    A stray or unclosed quote would turn the rest of the file into one record, so it fails the read.
     """
     lines = _numbered_lines(spark, path, larger_than, chunk_lines)
     inspected = materialize(_chunks_to_inspect(lines))
