@@ -31,11 +31,11 @@ def total_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small UTF-8 file; an existing one is an error, not overwritten."""
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Write a small file, text as UTF-8; an existing one is an error, not overwritten."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -45,3 +45,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
     if not file_system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"Could not rename {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling code made itself in this run. Never pass a path that a user chose."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

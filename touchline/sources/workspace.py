@@ -3,13 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,15 +44,41 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files when it ends, unless the session has a setting of its own."""
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now into a scratch Parquet table and read that, which cuts their lineage reliably.
 
     Unlike a checkpoint, the table tells the planner its true size and lets later steps skip columns.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, work_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for intermediate results: its tables go to a new folder, which is removed after the block."""
+    folder = work_folder(spark)
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files.remove_own(spark, folder)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
