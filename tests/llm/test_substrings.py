@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import bag, data_folder
-from touchline.llm.fm_index import FMIndex, RangeMinimum, WaveletTree
+from touchline.llm.fm_index import FMIndex, RangeMinimum, Stretches, WaveletTree, suffix_array
 from touchline.llm.queries import repeated_passages
 from touchline.llm.substrings import find_repeats, remove_repeats
 from touchline.sources.dataset import read_table
@@ -59,7 +59,9 @@ def test_matching_statistics_equal_a_plain_search(passages, stream, share):
     indexed = bytes(symbol for passage in passages for symbol in [*passage, 0])
     limit, ends = int(share * len(indexed)), np.arange(len(stream) + 1)
     index = FMIndex(np.array(list(indexed)))
-    lengths, sources = index.matching_statistics(np.array(stream), 0 * ends, ends, np.full(len(ends), limit))
+    assert index.locate(np.arange(len(indexed))).tolist() == suffix_array(np.array(list(indexed))).tolist()
+    stretches = Stretches(0 * ends, ends, np.full(len(ends), limit), 0 * ends)
+    lengths, sources = index.matching_statistics(np.array(stream), stretches)
     for end in ends:
         longest = max(size for size in range(end + 1) if bytes(stream[end - size : end]) in indexed[:limit])
         assert (lengths[end], sources[end]) == (longest, indexed.find(bytes(stream[end - longest : end])))

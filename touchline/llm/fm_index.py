@@ -1,13 +1,20 @@
 """An FM-index over word numbers (Ferragina and Manzini, 2000) that advances many searches in step."""
 
 from collections.abc import Iterator
+from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 
-from touchline.llm.arrays import offsets_of, run_starts
+from touchline.llm.arrays import offsets_of, owners, ranges, run_starts
 
 SEPARATOR = 0
 
+# The suffix order is kept for one text position in so many, and as one minimum per block of so many rows.
+_SAMPLE_STEP = 4
+_BLOCK_ROWS = 16
+_LOCATE_EVERY = 5
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The start of every suffix, in sorted order; separators rank by their position, before all other symbols.
@@ -41,6 +48,10 @@ class BitVector:
         self._ones_before = offsets_of(np.bitwise_count(self._words)).astype(np.int32)
         self.zeros = len(bits) - int(self._ones_before[-1])
 
+    def at(self, positions: np.ndarray) -> np.ndarray:
+        """Whether each of these bits is set."""
+        return (self._words[positions >> 6] >> (positions & 63).view(np.uint64) & 1).astype(bool)
+
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
         word = positions >> 6
@@ -69,6 +80,13 @@ class WaveletTree:
             positions = zeros + (symbols >> level & 1) * (bits.zeros + ones - zeros)
         return positions * (symbols <= self._largest)
 
+    def sorted_position(self, positions: np.ndarray) -> np.ndarray:
+        """Where the elements at these positions would stand after a stable sort."""
+        for bits in self._levels:
+            ones = bits.rank(positions)
+            positions = np.where(bits.at(positions), bits.zeros + ones, positions - ones)
+        return positions
+
 
 class RangeMinimum:
     """The minimum of any range of an array, from the minima of its aligned pairs, fours and so on."""
@@ -92,27 +110,66 @@ class RangeMinimum:
         return least
 
 
+class Stretches(NamedTuple):
+    """Parts ``stream[floor:end]`` to search for, each among the first ``limit`` indexed symbols only.
+
+    ``own`` is 1 for a part that is itself indexed beyond its limit, so that a single occurrence is no match.
+    """
+
+    floors: np.ndarray
+    ends: np.ndarray
+    limits: np.ndarray
+    own: np.ndarray
+
+
 class FMIndex:
-    """Passages of positive word numbers, each ended by ``SEPARATOR``, searchable without the text itself.
+    """Passages of positive word numbers, each ended by ``SEPARATOR``, searchable without the text or its suffix array.
 
-    The Burrows-Wheeler transform is held in a wavelet tree. Range minima over the suffix order tell where the
-    matches of a search occur first, without visiting them one by one.
+    The Burrows-Wheeler transform is held in a wavelet tree. Samples of the suffix order locate single matches, and
+    its block minima tell where many matches occur first without visiting them.
     """
 
     def __init__(self, symbols: np.ndarray):
-        order = suffix_array(symbols)
+        order = suffix_array(symbols).astype(np.int32)
+        transform = symbols[order - 1]
+        # A step back through the transform cannot cross a separator, so the start of every passage is sampled.
+        sampled = (order % _SAMPLE_STEP == 0) | (transform == SEPARATOR)
         self.size = len(symbols)
-        self._transform = WaveletTree(symbols[order - 1])
-        self._starts = RangeMinimum(order.astype(np.int32))
+        self._transform = WaveletTree(transform)
+        self._sampled, self._samples = BitVector(sampled), order[sampled]
+        self._block_minima = RangeMinimum(np.minimum.reduceat(order, np.arange(0, self.size, _BLOCK_ROWS)))
+
+    def locate(self, rows: np.ndarray) -> np.ndarray:
+        """Where the suffixes in these rows of the order start, found by stepping back to a sampled position."""
+        starts, pending = np.empty(len(rows), np.int64), np.arange(len(rows))
+        for steps in range(_SAMPLE_STEP):
+            done = self._sampled.at(rows)
+            starts[pending[done]] = self._samples[self._sampled.rank(rows[done])] + steps
+            if done.all():
+                break
+            pending, rows = pending[~done], self._transform.sorted_position(rows[~done])
+        return starts
+
+    def first_occurrences(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The least start in each half-open interval of rows. Only the rows outside whole blocks are located."""
+        inner_low = np.minimum(low + -low % _BLOCK_ROWS, high)
+        inner_high = np.maximum(high - high % _BLOCK_ROWS, inner_low)
+        first = self._block_minima.of(inner_low // _BLOCK_ROWS, inner_high // _BLOCK_ROWS, default=self.size)
+        margins = np.column_stack([inner_low - low, high - inner_high]).ravel()
+        rows = ranges(np.column_stack([low, inner_high]).ravel(), margins)
+        np.minimum.at(first, owners(margins) // 2, self.locate(rows))
+        return first
 
     def matching_statistics(
-        self, stream: np.ndarray, floors: np.ndarray, ends: np.ndarray, limits: np.ndarray
+        self, stream: np.ndarray, stretches: Stretches, shortest: int = 1
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each ``stream[floor:end]``, its longest suffix with an occurrence in the first ``limit`` indexed symbols.
+        """The length of each stretch's longest suffix that occurs within its limit, and where that occurs first.
 
-        Returns the lengths and where each such suffix occurs first. Backward search prepends one symbol to all
-        pending suffixes at a time, narrowing their intervals of the suffix order.
+        Backward search prepends one symbol to all pending suffixes at a time, narrowing their intervals of the suffix
+        order. Locating costs more than that, so below ``shortest`` it is done only now and then, and such a length is
+        an upper bound.
         """
+        floors, ends, limits, own = stretches
         lengths, sources = np.zeros((2, len(ends)), np.int64)
         pending = np.flatnonzero(floors < ends)
         intervals = np.repeat([[0], [self.size]], len(pending), axis=1)
@@ -120,26 +177,34 @@ class FMIndex:
         while len(pending):
             length += 1
             intervals = self._transform.sorted_rank(stream[ends[pending] - length], intervals)
-            first = self._starts.of(*intervals, default=self.size)
-            found = first + length <= limits[pending]
-            lengths[pending[found]], sources[pending[found]] = length, first[found]
+            found = intervals[1] - intervals[0] > own[pending]
+            if length >= shortest or length % _LOCATE_EVERY == 0:
+                first = self.first_occurrences(*intervals * found)
+                found = first + length <= np.minimum(limits[pending], self.size)
+                sources[pending[found]] = first[found]
+            lengths[pending[found]] = length
             extensible = found & (ends[pending] - length > floors[pending])
             pending, intervals = pending[extensible], intervals.compress(extensible, axis=1)
         return lengths, sources
 
-    def long_matches(
-        self, stream: np.ndarray, floors: np.ndarray, ends: np.ndarray, limits: np.ndarray, threshold: int
-    ) -> Iterator[np.ndarray]:
-        """Matches that together hold every matching window of ``threshold`` symbols in each ``stream[floor:end]``.
+    def long_matches(self, stream: np.ndarray, stretches: Stretches, threshold: int) -> Iterator[np.ndarray]:
+        """Matches that together hold every matching window of ``threshold`` symbols in each stretch.
 
-        ``limits`` apply at ``ends`` and move back with them. Yields arrays with four rows: the number of the
-        stretch, and the match's offset in it, length and first occurrence. A window inside a reported match is
-        not searched again.
+        Limits move with the end of the window. Yields arrays with four rows: the number of the stretch, and the
+        match's start in the stream, length and first occurrence. A stretch is worn away from both ends in turn: a match
+        at its end settles every window inside that match, and a mismatch in its first window every window around it.
         """
-        stretches = np.arange(len(ends))
-        while len(stretches):
-            lengths, sources = self.matching_statistics(stream, floors, ends, limits)
-            yield np.stack([stretches, ends - lengths - floors, lengths, sources])[:, lengths >= threshold]
-            step = np.maximum(lengths - threshold + 1, 1)
-            state = np.stack([stretches, floors, ends - step, limits - step])
-            stretches, floors, ends, limits = state[:, ends - step - floors >= threshold]
+        numbers, floors, ends = np.arange(len(stretches.ends)), stretches.floors, stretches.ends
+        for at_end in cycle([True, False]):
+            probed = ends if at_end else floors + threshold
+            limits = probed + (stretches.limits - stretches.ends)[numbers]
+            probes = Stretches(floors, probed, limits, stretches.own[numbers])
+            lengths, sources = self.matching_statistics(stream, probes, threshold)
+            yield np.stack([numbers, probed - lengths, lengths, sources])[:, lengths >= threshold]
+            if at_end:
+                ends = ends - np.maximum(lengths - threshold + 1, 1)
+            else:
+                floors = floors + np.maximum(threshold - lengths, 1)
+            numbers, floors, ends = np.stack([numbers, floors, ends])[:, ends - floors >= threshold]
+            if not len(numbers):
+                return

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import covered, offsets_of, owners, ranges, run_starts, sums
 from touchline.llm.documents import KEY_TYPE, keyed_texts
-from touchline.llm.fm_index import SEPARATOR, FMIndex
+from touchline.llm.fm_index import SEPARATOR, FMIndex, Stretches
 from touchline.llm.tasks import Columns, map_partitions, map_texts, whole_keys
 from touchline.llm.words import RollingHash, split_words
 from touchline.operators.keys import lookup
@@ -96,12 +96,14 @@ def _search_shard(shard: pa.RecordBatch, min_words: int) -> Columns:
     for_copies = np.arange(len(streamed)) >= len(counts)
     floors, ends = offsets[streamed], offsets[streamed + 1] - 1
     # A first occurrence must not find itself, whereas its copies come after it.
-    matches = FMIndex(symbols).long_matches(symbols, floors, ends, ends - 1 + for_copies, min_words)
-    stretch, offset, length, source = np.concatenate(list(matches), axis=1)
+    own = 1 - for_copies
+    matches = FMIndex(symbols).long_matches(symbols, Stretches(floors, ends, ends - own, own), min_words)
+    stretch, begin, length, source = np.concatenate(list(matches), axis=1)
 
     holder = np.searchsorted(offsets, source, side="right") - 1
     source_start = origins["start"].to_numpy()[holder] + source - offsets[holder]
     found = shard.select(["route", "digest", "first"]).take(streamed[stretch])
+    offset = begin - floors[stretch]
     return [*found.columns, for_copies[stretch], offset, length, origins["doc_id"].take(holder), source_start]
 
 
