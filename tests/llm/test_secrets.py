@@ -20,7 +20,8 @@ NOISE = random.Random(2).randbytes(400)
 
 def der(tag: int, *parts: bytes) -> bytes:
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def encoded(data: bytes) -> str:
@@ -58,7 +59,7 @@ CONFIRMED = [
     ("pkcs8_private_key", armoured("PRIVATE KEY", der(0x30, der(2, b"\0"), ALGORITHM, der(4, RSA)))),
     ("ec_private_key", encoded(der(0x30, der(2, b"\1"), der(4, NOISE[:32]), der(0xA0, der(6, NOISE[:8]))))),
     ("encrypted_private_key", encoded(der(0x30, der(0x30, der(6, NOISE[:9]), ALGORITHM), der(4, NOISE)))),
-    ("encrypted_private_key", armoured("RSA PRIVATE KEY", NOISE, "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n")),
+    ("encrypted_private_key", armoured("RSA PRIVATE KEY", NOISE, "Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-CBC,00\n\n")),
     ("openssh_private_key", armoured("OPENSSH PRIVATE KEY", OPENSSH)),
     ("pgp_private_key", armoured("PGP PRIVATE KEY BLOCK", b"\x95\x01\x00\x04" + NOISE[:255] + b"\xb4\x01a", "\n")),
     ("jwt", web_token({"alg": "HS256"}, b'{"sub": 1}', NOISE[:32])),
@@ -85,7 +86,7 @@ LOOKALIKES = [
 
 
 def beyond_base(text: str) -> list[tuple[str, str]]:
-    return [(kind, text[start:end]) for kind, start, end in scan_text(text) if kind not in BASE_PATTERNS]
+    return [(kind, text[start:end]) for kind, start, end, _ in scan_text(text) if kind not in BASE_PATTERNS]
 
 
 @pytest.mark.parametrize("kind, secret", CONFIRMED, ids=[kind for kind, _ in CONFIRMED])
@@ -119,7 +120,7 @@ def test_the_report_equals_plain_pattern_matching(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         spans = [
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, (pattern, group, shortest)) in enumerate(kinds.items())
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest

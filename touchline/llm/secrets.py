@@ -28,14 +28,19 @@ BASE_PATTERNS = {
 
 # How many layers of base64 or hex are taken off in search of a wrapped secret.
 _MAX_LAYERS = 3
+_SECRET_TYPE = "struct<kind: string, start: int, end: int, value_start: int>"
 
 
 class Secret(NamedTuple):
-    """A finding, between two code point positions; the end is exclusive."""
+    """A finding, between two code point positions; the end is exclusive.
+
+    The confidential part begins at ``value_start``: after the name in an assignment, and otherwise at the start.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 def _unwrap(data: bytes, layers: int) -> str | None:
@@ -73,7 +78,7 @@ _ANY_PATTERN = "|".join([*(pattern for pattern, _ in BASE_PATTERNS.values()), *_
 def scan_text(text: str, layers: int = 0) -> list[Secret]:
     """All findings in a text by their start; at one start, the base kinds come first, in their order."""
     found = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(), match.start(1))
         for kind, (pattern, shortest) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= shortest
@@ -84,7 +89,7 @@ def scan_text(text: str, layers: int = 0) -> list[Secret]:
             start, end = match.span(1)
             if not confirmed[start] and (kind := confirm(match[1], layers)):
                 confirmed[start:end] = b"\1" * (end - start)
-                found.append(Secret(kind, start, end))
+                found.append(Secret(kind, start, end, start))
     return sorted(found, key=lambda secret: secret.start)
 
 
@@ -99,21 +104,21 @@ def _scan(docs: pa.RecordBatch) -> Columns:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """For every row, ``doc_id`` and its ``secrets``: ``kind``, ``start`` and ``end`` in code points, by start.
+    """For every row, ``doc_id`` and its ``secrets`` with the fields of ``Secret``, in the order of ``scan_text``.
 
-    The secrets themselves are not returned. A null or empty text has none. Rows are scanned independently and
-    whole, whatever their id or length. Other columns are ignored, and no documents give no rows.
+    The secrets themselves are not returned. A null or empty text has none. Rows are scanned independently and whole,
+    whatever their length, also if their id is null or repeated. Other columns are ignored; no documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    return map_texts(texts, _scan, "doc_id bigint, secrets array<struct<kind: string, start: int, end: int>>")
+    return map_texts(texts, _scan, f"doc_id bigint, secrets array<{_SECRET_TYPE}>")
 
 
 def _redact_text(text: str, mask: str) -> str | None:
     parts, done = [], 0
-    for secret in scan_text(text):
-        if secret.start >= done:
-            parts += [text[done : secret.start], mask]
-        done = max(done, secret.end)
+    for start, end in sorted((secret.value_start, secret.end) for secret in scan_text(text)):
+        if start >= done:
+            parts += [text[done:start], mask]
+        done = max(done, end)
     return "".join([*parts, text[done:]]) if parts else None
 
 
@@ -129,7 +134,7 @@ def _redacted(text: Column, mask: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "<SECRET>") -> DataFrame:
-    """Replace what ``find_secrets`` reports by ``mask``, overlapping findings by one.
+    """Replace the values that ``find_secrets`` reports by ``mask``, overlapping ones by a single one.
 
     All rows and columns stay, and a text without findings, a null one too, is left exactly as it is.
     """
