@@ -36,7 +36,8 @@ def test_the_flow_costs_no_more_than_any_assignment(one, other, prices):
     sizes, capacities = ([units.count(shard) for shard in range(3)] for units in (held, places))
     flow = cheapest_transfers(sizes, capacities, costs)
     assert (flow >= 0).all() and flow.sum(axis=1).tolist() == sizes and (flow.sum(axis=0) <= capacities).all()
-    assert (flow * costs).sum() == min(sum(costs[move] for move in zip(held, order)) for order in set(permutations(places)))
+    totals = (sum(costs[move] for move in zip(held, order)) for order in set(permutations(places)))
+    assert (flow * costs).sum() == min(totals)
 
 
 def test_too_little_capacity_is_refused():
@@ -85,6 +86,14 @@ def test_a_layout_that_fits_is_not_rewritten_and_can_be_resharded_again(spark, s
     assert bag(read_shards(spark, steps[2]).select("document.*")) == bag(docs)
 
 
+def test_a_few_very_long_documents_are_parted(spark, tmp_path):
+    texts = [letter * 3_000 for letter in "abc"] + [f"{number:09d}" for number in range(100)]
+    write_shards(documents(spark, list(enumerate(texts))), str(tmp_path / "old"), shards=1)
+    reshard(spark, str(tmp_path / "old"), str(tmp_path / "new"), 3)
+    sizes = shard_sizes(read_shards(spark, str(tmp_path / "new")).collect()).values()
+    assert len(sizes) == 3 and max(sizes) - min(sizes) < 100
+
+
 def test_no_documents(spark, tmp_path):
     write_shards(documents(spark, []), str(tmp_path), shards=2)
     assert resharded_documents(spark, str(tmp_path)).isEmpty()

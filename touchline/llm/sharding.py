@@ -26,6 +26,8 @@ _MIN_FILES_PER_SHARD = 4
 _BLOCKS_PER_FILE = 256
 # A transfer counts as done when it lacks less than this share of its shard, rather than touch another file.
 _TOLERANCE = 0.001
+# Only a miss of more than this share is worth rewriting all files of a shard.
+_ACCEPTED_MISS = 0.01
 
 
 def _read_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -86,20 +88,31 @@ def write_shards(docs: DataFrame, layout: str, shards: int, file_bytes: int = 25
         _write_layout(dealt.select("document", "size", "block").withColumns(place), layout)
 
 
-def _choose_blocks(blocks: pa.RecordBatch, transfers: pa.RecordBatch) -> Columns:
-    """Fill one old shard's transfers with its blocks: file by file, so that few files are touched, large blocks first."""
-    blocks = blocks.sort_by([("file", "ascending"), ("bytes", "descending"), ("block", "ascending")])
-    home, sizes = blocks["shard"][0].as_py(), blocks["bytes"].to_numpy()
-    quotas = dict(sorted(zip(transfers["target"].to_pylist(), transfers["bytes"].to_pylist())))
-    leaving, enough = [target for target in quotas if target != home], _TOLERANCE * sizes.sum()
-    targets = np.full(len(sizes), home)
-    for number, size in enumerate(sizes.tolist()):
-        target = next((target for target in leaving if quotas[target] >= max(size, enough)), None)
-        if target is None and home not in quotas:
-            target = max(leaving, key=quotas.get)
+def _fill_transfers(sizes: np.ndarray, order: np.ndarray, home: int, amounts: dict[int, int]) -> tuple[np.ndarray, int]:
+    """The target of each block if they are offered in this order, and the most by which a transfer is missed."""
+    quotas = {target: amount for target, amount in sorted(amounts.items()) if target != home}
+    targets, enough = np.full(len(sizes), home), _TOLERANCE * sizes.sum()
+    for number, size in zip(order.tolist(), sizes[order].tolist()):
+        target = next((target for target, quota in quotas.items() if quota >= max(size, enough)), None)
+        if target is None and home not in amounts:
+            target = max(quotas, key=quotas.get)
         if target is not None:
             targets[number] = target
             quotas[target] -= size
+    return targets, max(map(abs, quotas.values()), default=0)
+
+
+def _choose_blocks(blocks: pa.RecordBatch, transfers: pa.RecordBatch) -> Columns:
+    """Fill one old shard's transfers with its blocks, file by file, so that few files are touched.
+
+    If that leaves only blocks too large for what is missing, the largest of the whole shard are placed first instead.
+    """
+    blocks = blocks.sort_by([("file", "ascending"), ("bytes", "descending"), ("block", "ascending")])
+    home, sizes = blocks["shard"][0].as_py(), blocks["bytes"].to_numpy()
+    amounts = dict(zip(transfers["target"].to_pylist(), transfers["bytes"].to_pylist()))
+    orders = np.arange(len(sizes)), np.argsort(-sizes, kind="stable")
+    attempts = (_fill_transfers(sizes, order, home, amounts) for order in orders)
+    targets, _ = min(attempts, key=lambda attempt: max(attempt[1], _ACCEPTED_MISS * sizes.sum()))
     return [column.filter(targets != home) for column in (blocks["file"], blocks["block"], pa.array(targets))]
 
 
@@ -137,8 +150,8 @@ def reshard(
         moves = store(map_group_pairs(blocks.join(homes, "file"), transfers, ["shard"], _choose_blocks, schema))
         affected = store(homes.join(moves, "file", "left_semi"))
         rows = _read_listed(affected, layout).join(affected, "file").join(store(moves.drop("file")), "block", "left")
-        part = F.regexp_extract("file", r"/part=(\d+)/[^/]+$", 1)
-        placed = rows.select("document", "size", "block", F.coalesce("target", "shard").alias("shard"), part.alias("part"))
+        part = F.regexp_extract("file", r"/part=(\d+)/[^/]+$", 1).alias("part")
+        placed = rows.select("document", "size", "block", F.coalesce("target", "shard").alias("shard"), part)
         _write_layout(placed, new_layout, manifest.join(affected, "file", "left_anti"))
 
 
