@@ -3,7 +3,6 @@
 import random
 import re
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings

@@ -66,7 +66,8 @@ def test_overlaps_are_resolved_by_priority_then_containment_then_order():
         Detection("strong", 19, 21, 90, False),
         Detection("freed", 11, 12, 10, False),
     ]
-    assert [each.label for each in resolve_overlaps(detections)] == ["outside", "base", "overlapping peer", "freed", "strong"]
+    kept = [each.label for each in resolve_overlaps(detections)]
+    assert kept == ["outside", "base", "overlapping peer", "freed", "strong"]
 
 
 def test_a_rule_runs_only_behind_its_keyword(spark):
@@ -84,12 +85,14 @@ def test_the_report_equals_a_plain_phrase_search(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
-        places = {at: name for at in range(len(words)) for name, own in phrases.items() if words[at : at + len(own)] == own}
+        starts = range(len(words))
+        places = {at: name for at in starts for name, own in phrases.items() if words[at : at + len(own)] == own}
         extremes = min(places, default=None), max(places, default=None)
         expected.append((doc_id, len(words), len(places), *extremes, ",".join(sorted(set(places.values())))))
     report = license_report(spark, write_dataset(tmp_path, documents=documents(spark, rows))).collect()
     assert bag(row[:6] for row in report) == bag(expected)
-    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in report)
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in report)
+    assert all(0 <= row.score <= 1 for row in report)
 
 
 def test_no_documents(spark):

@@ -77,7 +77,8 @@ def _openssh_key(data: bytes) -> str | None:
     at += 8 + int.from_bytes(data[at + 4 : at + 8])
     private = int.from_bytes(data[at : at + 4])
     authentication_tag = len(data) - (at + 4 + private)
-    return "openssh_private_key" if keys == 1 and private and private % 8 == 0 and authentication_tag in (0, 16) else None
+    fits = private > 0 and private % 8 == 0 and authentication_tag in (0, 16)
+    return "openssh_private_key" if keys == 1 and fits else None
 
 
 def _pgp_key(data: bytes) -> str | None:

@@ -103,7 +103,8 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     The model takes 256 KiB per language whatever the corpus; more than ``MAX_LANGUAGES`` raise ``ValueError``.
     """
     texts = labelled.select(_primary_tag(F.col("lang")).alias("lang"), text_of().alias("text"))
-    counts = map_partitions(texts.where(F.col("lang") != UNDETERMINED), _count_trigrams, "lang string, bucket int, n long")
+    usable = texts.where(F.col("lang") != UNDETERMINED)
+    counts = map_partitions(usable, _count_trigrams, "lang string, bucket int, n long")
     totals = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     tables = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts"))
     tables = tables.limit(MAX_LANGUAGES + 1).toArrow().sort_by("lang")
@@ -131,7 +132,7 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def _score_texts(rows: pa.RecordBatch, model: LanguageModel) -> Columns:
-    """Log likelihoods against random bytes, which are the last class. Each byte is in three trigrams, but counts once."""
+    """Log likelihoods against random bytes, the last class. Each byte is in three trigrams, but counts once."""
     offsets, buckets = _trigrams(rows["text"])
     scores = np.zeros((len(rows), len(model.languages) + 1))
     for language, weights in enumerate(model.weights):
@@ -223,8 +224,8 @@ def identify_languages(evidence: DataFrame, model: LanguageModel, strength: floa
     places = {"domain": part(_DOMAIN, F.col("host")), "suffix": part(r"\.([a-z][^.]*)$", F.col("host"))}
     rows = materialize(rows.drop("scores").withColumns(places))
     rows = _update(_with_prior(rows, classes, strength), F.col("prior"))
-    confidence = F.when(F.col("has_letters"), F.array_max("belief")).otherwise(0.0)
-    return rows.select("key", best.alias("language"), confidence.alias("confidence"), "text_language", "declared", "host")
+    confidence = F.when(F.col("has_letters"), F.array_max("belief")).otherwise(0.0).alias("confidence")
+    return rows.select("key", best.alias("language"), confidence, "text_language", "declared", "host")
 
 
 def keep_languages(

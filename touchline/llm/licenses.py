@@ -107,8 +107,8 @@ def _scan(batches: Iterator[pa.RecordBatch], rules: Sequence[Rule]) -> Iterator[
         words = split_words(pc.ascii_lower(docs["text"]), ALPHANUMERIC)
         keyword = pc.index_in(words.hashes(), keywords).fill_null(-1).to_numpy()
         hits = np.flatnonzero(keyword >= 0)
-        opened = defaultdict(set)
-        for row, found in set(zip((words.offsets.searchsorted(hits, side="right") - 1).tolist(), keyword[hits].tolist())):
+        rows, opened = words.offsets.searchsorted(hits, side="right") - 1, defaultdict(set)
+        for row, found in set(zip(rows.tolist(), keyword[hits].tolist())):
             opened[row].update(gated[found])
         detections = [[]] * len(docs)
         for row, numbers in opened.items():

@@ -108,7 +108,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: CollisionSearch = CollisionSearch()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: CollisionSearch = CollisionSearch()
+) -> DataFrame:
     """Each query's ``k`` nearest vectors by Euclidean distance, leaving out the vector with the query's own id.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` (from 1; ties go to the smaller

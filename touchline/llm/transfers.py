@@ -2,6 +2,9 @@
 
 import numpy as np
 
+# Transfers from an old to a new shard, listed from the last to the first.
+Route = list[tuple[int, int]]
+
 
 def cheapest_transfers(sizes: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """How many bytes each old shard (row) gives each new one (column) at the least total cost.
@@ -15,8 +18,8 @@ def cheapest_transfers(sizes: np.ndarray, capacities: np.ndarray, costs: np.ndar
         raise ValueError(f"The new shards hold {room.sum()} bytes, but there are {left.sum()}")
     flow = np.zeros(costs.shape, np.int64)
 
-    def send(route: list[tuple[int, int]]) -> None:
-        """Along edges given from the last to the first; each but the first relieves the shard before it."""
+    def send(route: Route) -> None:
+        """Each transfer but the first takes its bytes back from the new shard that the one before it fills."""
         (_, last), (first, _) = route[0], route[-1]
         undone = [(old, earlier) for (old, _), (_, earlier) in zip(route, route[1:])]
         amount = min(left[first], room[last], *(flow[edge] for edge in undone))
@@ -33,7 +36,7 @@ def cheapest_transfers(sizes: np.ndarray, capacities: np.ndarray, costs: np.ndar
     return flow
 
 
-def _cheapest_route(giving: np.ndarray, taking: np.ndarray, used: np.ndarray, costs: np.ndarray) -> list[tuple[int, int]]:
+def _cheapest_route(giving: np.ndarray, taking: np.ndarray, used: np.ndarray, costs: np.ndarray) -> Route:
     to_old, to_new = np.where(giving, 0.0, np.inf), np.full(len(taking), np.inf)
     from_new, from_old = np.full(len(giving), -1), np.full(len(taking), -1)
     changed = np.flatnonzero(giving)
