@@ -87,7 +87,7 @@ def test_a_backlog_is_worked_off_in_batches_and_the_session_is_left_as_it_was(sp
         data_dir = write_dataset(tmp_path, player_valuations=source_rows(spark, "player_valuations", [row]))
     catch_up(spark, maintain_player_values(read_stream(spark, data_dir, "player_valuations", bytes_per_batch=1), layer))
     table = recent_value_table(layer)
-    assert len(table.versions.tags()) == 5
+    assert len(set(table.versions.tags())) == 5
     assert bag(table.read().drop("recent")) == bag([(1, date(2025, 4, 1), 40, 36, 32.0)])
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.football import STANDARD_LABELS, Labels
@@ -25,9 +25,7 @@ class CleaningCounts(NamedTuple):
 
 def clean_into(table: Table, raw: DataFrame) -> CleaningCounts:
     """Replace a stored table with the cleaned rows, counting those as they are written."""
-    written = Observation()
-    table.replace(clean(raw).observe(written, F.count("*").alias("rows")))
-    left = written.get["rows"]
+    left = table.replace_counted(clean(raw))
     counts = CleaningCounts(raw.count() - left, left)
     log.info("Cleaned %s: %d rows removed, %d left", table.path, *counts)
     return counts

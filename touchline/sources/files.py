@@ -1,5 +1,6 @@
 """File access through Hadoop, so that every path may be local, on HDFS or in an object store."""
 
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -22,13 +23,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, so that a long listing is fetched in one call rather than three per name.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+def parquet_sizes(spark: SparkSession, paths: Iterable[str]) -> dict[str, int]:
+    """The bytes of every Parquet file at or below the paths."""
+
+    def walk(file_system: JavaObject, path: str, status: JavaObject) -> Iterator[tuple[str, int]]:
+        if status.isDirectory():
+            for child in file_system.listStatus(status.getPath()):
+                yield from walk(file_system, f"{path}/{child.getPath().getName()}", child)
+        elif path.endswith(".parquet"):
+            yield path, status.getLen()
+
+    sizes = {}
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        sizes.update(walk(file_system, path, file_system.getFileStatus(location)))
+    return sizes
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
@@ -43,11 +65,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, destination = _locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
     if not file_system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the calling code made itself in this run. Never pass a path that a user chose."""
-    file_system, location = _locate(spark, folder)
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the calling code made itself in this run. Never pass a path that a user chose."""
+    file_system, location = _locate(spark, path)
     file_system.delete(location, True)

@@ -1,22 +1,39 @@
 """Stored Parquet tables. Readers see a write whole or not at all, and a tagged write happens at most once."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.keys import lookup, union_all
+from touchline.operators.keys import lookup, only_members, union_all
 from touchline.session import concurrently
 from touchline.sources import files
 from touchline.sources.versions import DELTA, FULL, Version, VersionedFolder
-from touchline.sources.workspace import work_folder
+from touchline.sources.workspace import cached, work_folder
 
 REMOVED = "_removed"
+FILE_BYTES = 128 << 20
+COMPACT_AFTER = 20
+
+_SETTLED = "_settled"
+_BUCKET_OF = "_bucket_of_"
+# Upserts are folded into a new full copy only once they take this share of the bytes of the last one.
+_UPSERT_SHARE = 0.05
+
+
+def write_unfinished(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Write Parquet without the ``_SUCCESS`` that would make it count, in a folder per value of ``partition``."""
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows.write.options(**unmarked).parquet(path, partitionBy=partition)
+    if partition and not files.list_names(rows.sparkSession, path):
+        # A partitioned write of no rows leaves no file, and so no schema to read back.
+        rows.limit(0).write.options(**unmarked).parquet(path, mode="append")
 
 
 class StoredTable(ABC):
-    """A table that can be read and replaced. Subclasses each add one way to change a part of it."""
+    """A table that can be read and replaced. Subclasses add ways to change a part of it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -27,53 +44,153 @@ class StoredTable(ABC):
         """Whether any write has finished."""
         return bool(self.versions.live())
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame."""
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        base = self.spark.read.parquet(live[0].path)
-        return self._with_deltas(base, [version.path for version in live[1:]]) if live[1:] else base
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> bool:
-        """Make ``rows``, which may be derived from this table, its whole content."""
-        return self.versions.write(FULL, tag, lambda version: self._save(rows, version))
+    def replace(self, rows: DataFrame, tag: str | None = None, audit: Callable[[], None] = lambda: None) -> bool:
+        """Make ``rows``, which may be derived from this table, its whole content.
+
+        ``audit`` runs once the files are written but before they count; if it raises, the table stays as it was.
+        """
+
+        def save(version: Version) -> None:
+            self._save(rows, version.path)
+            audit()
+
+        return self.versions.write(FULL, tag, save)
+
+    def replace_counted(self, rows: DataFrame) -> int:
+        """Like ``replace``, and count the rows as they are written."""
+        written = Observation()
+        self.replace(rows.observe(written, F.count("*").alias("rows")))
+        return written.get["rows"]
 
     def initialise(self, rows: DataFrame) -> None:
         """Store ``rows`` if the table does not exist yet."""
         if not self.exists():
             self.replace(rows)
 
-    def _save(self, rows: DataFrame, version: Version) -> None:
-        rows.write.parquet(version.path)
+    def _save(self, rows: DataFrame, path: str) -> None:
+        write_unfinished(rows, path)
 
-    @abstractmethod
-    def _with_deltas(self, base: DataFrame, paths: list[str]) -> DataFrame:
-        """The last full copy with the later writes at ``paths`` applied."""
+    def _paths(self) -> list[str]:
+        if not (paths := self.versions.paths()):
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        return paths
 
 
 class Table(StoredTable):
-    """A table that grows by appending."""
+    """A table that grows by appending, and of which some files can be rewritten while the others stay.
+
+    Every write has all the table's columns, so the newest gives the schema. Once the table is spread over more than
+    ``compact_after`` folders its small files are compacted, so a read costs no more after many writes than after few.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER):
+        super().__init__(spark, path)
+        self.compact_after = compact_after
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not affect the returned frame."""
+        return self.read_files(self._paths())
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's files or folders, with all its columns."""
+        last = self._paths()[-1]
+        newest = self.spark.read.parquet(last, recursiveFileLookup=True).drop(_SETTLED)
+        if list(paths) in ([], [last]):
+            return newest if paths else newest.limit(0)
+        return self.spark.read.schema(newest.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each data file that is part of the table."""
+        sizes = files.parquet_sizes(self.spark, self._paths())
+        return {path: size for path, size in sizes.items() if "/_temporary/" not in path.removeprefix(self.path)}
 
     def append(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Add rows without rewriting the stored ones. Columns align by name; absent ones read as null."""
-        return self.versions.write(DELTA, tag, lambda version: self._save(rows, version))
+        rows, types_hold = self._aligned(rows)
+        if not types_hold:
+            return self.rewrite(rows, self._paths(), tag)
+        written = self.versions.write(DELTA, tag, lambda version: write_unfinished(rows, version.path))
+        self._limit_folders()
+        return written
+
+    def rewrite(
+        self, rows: DataFrame, keep: Sequence[str], tag: str | None = None, settled: Column | None = None
+    ) -> bool:
+        """Make the table consist of ``rows`` and the files or folders to ``keep``.
+
+        Those stay untouched, unless the rows need a wider type for one of their columns.
+        """
+        rows, types_hold = self._aligned(rows)
+        if not types_hold:
+            rows, keep = union_all([self.read_files(keep), rows]), []
+        stored, partition = (rows, None) if settled is None else (rows.withColumn(_SETTLED, settled), _SETTLED)
+        return self.versions.write(FULL, tag, lambda version: write_unfinished(stored, version.path, partition), keep)
+
+    def read_unsettled(self) -> DataFrame:
+        """All rows but those that ``revise`` has put aside for good."""
+        return self.read_files(self._parts(settled=False))
+
+    def revise(self, rows: DataFrame, settled: Column, tag: str | None = None) -> bool:
+        """Put ``rows`` in the place of ``read_unsettled``. Later revisions neither read nor write the ``settled``."""
+        written = self.rewrite(rows, self._parts(settled=True), tag, settled)
+        self._limit_folders()
+        return written
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Join the files of less than half of ``file_bytes`` into files of about that size, without a shuffle."""
+        sizes = self.file_sizes()
+        small = {path: size for path, size in sizes.items() if size < file_bytes / 2}
+        if len(small) > 1 or self._folders() > self.compact_after:
+            joined = self.read_files(list(small)).coalesce(max(1, math.ceil(sum(small.values()) / file_bytes)))
+            self.rewrite(joined, [path for path in sizes if path not in small])
+
+    def _aligned(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """The rows with all stored columns, and whether each of those keeps its type."""
+        if not self.exists():
+            return rows, True
+        stored = self.read_files([])
+        aligned = union_all([stored, rows])
+        return aligned, set(stored.dtypes) <= set(aligned.dtypes)
 
-    def _with_deltas(self, base: DataFrame, paths: list[str]) -> DataFrame:
-        return union_all([base, self.spark.read.parquet(*paths, mergeSchema=True)])
+    def _parts(self, settled: bool) -> list[str]:
+        parts = []
+        for path in self.versions.paths():
+            halves = [f"{path}/{name}" for name in files.list_names(self.spark, path) if name.startswith(_SETTLED)]
+            parts += halves or [path]
+        return [part for part in parts if (f"/{_SETTLED}=true" in part.removeprefix(self.path)) == settled]
+
+    def _folders(self) -> int:
+        return sum("/part-" not in path.removeprefix(self.path) for path in self._paths())
+
+    def _limit_folders(self) -> None:
+        if self._folders() > self.compact_after:
+            self.compact()
 
 
 class KeyedTable(StoredTable):
-    """A table that is upserted by key, at a write cost that follows the change rather than the table.
+    """A table that is looked up and upserted by key, at a cost that follows the change rather than the table.
 
-    Reading joins the upserts to the last full copy, so every ``compact_after`` upserts are folded into one.
+    A full copy is partitioned by a hash of the first key, so Spark prunes a lookup to the buckets of its keys.
+    Upserts are written beside it and joined to it on reading; every ``compact_after`` of them are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.compact_after = compact_after
 
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not affect the returned frame."""
+        return self._read_buckets(None)
+
+    def rows_of(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows whose key occurs in ``wanted``; ``keys`` may name the first few key columns only."""
+        return only_members(self._read_buckets(wanted), wanted, keys or self.keys)
+
     def upsert(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Replace all stored rows of the keys in ``rows``. A row with ``_removed`` true deletes its key."""
         if REMOVED not in rows.columns:
@@ -82,20 +199,53 @@ class KeyedTable(StoredTable):
         if not writes:
             return self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), tag)
         if writes > self.compact_after:
+            self._fold_upserts()
+
+        def save(version: Version) -> None:
+            write_unfinished(rows.withColumn("_write", F.lit(version.number)), version.path)
+
+        return self.versions.write(DELTA, tag, save)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        """Both the buckets and the rows in each grow as the square root of the table. Their column names the count."""
+        with cached(rows):
+            buckets = 1 + math.isqrt(rows.count()) // 4
+            bucketed = rows.withColumn(name := f"{_BUCKET_OF}{buckets}", _bucket(F.col(self.keys[0]), buckets))
+            write_unfinished(bucketed.hint("rebalance", name), path, name)
+
+    def _read_buckets(self, wanted: DataFrame | None) -> DataFrame:
+        copy, *upserts = self._paths()
+        base = self.spark.read.parquet(copy)
+        for name in [name for name in base.columns if name.startswith(_BUCKET_OF)]:
+            if wanted is not None:
+                key = F.col(self.keys[0]).try_cast(base.schema[self.keys[0]].dataType)
+                touched = wanted.select(_bucket(key, int(name.removeprefix(_BUCKET_OF)))).distinct().collect()
+                base = base.where(f"{name} IN ({', '.join(str(row[0]) for row in touched) or 'NULL'})")
+            base = base.drop(name)
+        if not upserts:
+            return base
+        latest = self._latest(upserts, base.withColumn(REMOVED, F.lit(False)))
+        return latest.where(~F.col(REMOVED)).drop("_write", REMOVED)
+
+    def _latest(self, upserts: Sequence[str], *earlier: DataFrame) -> DataFrame:
+        """For each key the rows of its last upsert, or its ``earlier`` rows if it has none."""
+        written = self.spark.read.parquet(*upserts, mergeSchema=True)
+        last_writes = written.groupBy(*self.keys).agg(F.max("_write").alias("_last_write"))
+        rows = lookup(union_all([*earlier, written]), last_writes, self.keys, nulls_match=True)
+        return rows.where(F.col("_write").eqNullSafe(F.col("_last_write"))).drop("_last_write")
+
+    def _fold_upserts(self) -> None:
+        copy, *upserts = self._paths()
+        copy_bytes, upsert_bytes = (sum(files.parquet_sizes(self.spark, each).values()) for each in ([copy], upserts))
+        if upsert_bytes > _UPSERT_SHARE * copy_bytes:
             self.replace(self.read())
-        return self.versions.write(
-            DELTA, tag, lambda version: self._save(rows.withColumn("_write", F.lit(version.number)), version)
-        )
+        else:
+            folded = self._latest(upserts).hint("rebalance")
+            self.versions.write(FULL, None, lambda version: write_unfinished(folded, version.path), [copy])
 
-    def _with_deltas(self, base: DataFrame, paths: list[str]) -> DataFrame:
-        upserts = self.spark.read.parquet(*paths, mergeSchema=True)
-        last_writes = upserts.groupBy(*self.keys).agg(F.max("_write").alias("_last_write"))
-        rows = union_all([base.withColumn(REMOVED, F.lit(False)), upserts])
-        return (
-            lookup(rows, last_writes, self.keys, nulls_match=True)
-            .where(F.col("_write").eqNullSafe(F.col("_last_write")) & ~F.col(REMOVED))
-            .drop("_write", "_last_write", REMOVED)
-        )
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 class PartitionedTable(StoredTable):
@@ -107,30 +257,26 @@ class PartitionedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The table as it is now; a filter on the partition column skips the other folders."""
-        return super().read().withColumn(self.column, F.col(self.column).cast("int"))
+        copy, *reloads = self._paths()
+        value = F.col(self.column).cast("int")
+        newest = {int(name): path for path in reloads for name in self._partitions(path)}
+        untouched = self.spark.read.parquet(copy).where(value.isNull() | ~value.isin(*newest))
+        return union_all([untouched, *map(self.spark.read.parquet, newest.values())]).withColumn(self.column, value)
 
     def replace_partition(self, rows: DataFrame, value: int, tag: str | None = None) -> bool:
         """Put a new folder with the rows of ``value`` in place of the old one; no other file is touched."""
         chosen = rows.where(F.col(self.column) == value).drop(self.column)
         return self.versions.write(
-            DELTA, tag, lambda version: chosen.write.parquet(f"{version.path}/{self.column}={value}")
+            DELTA, tag, lambda version: write_unfinished(chosen, f"{version.path}/{self.column}={value}")
         )
 
-    def _save(self, rows: DataFrame, version: Version) -> None:
-        rows.write.partitionBy(self.column).parquet(version.path)
-        if not self._partitions(version.path):
-            # A partitioned write of no rows leaves no file, and so no schema to read back.
-            rows.limit(0).write.mode("append").parquet(version.path)
+    def _save(self, rows: DataFrame, path: str) -> None:
+        write_unfinished(rows, path, self.column)
 
     def _partitions(self, path: str) -> list[str]:
         prefix = f"{self.column}="
         return [name[len(prefix) :] for name in files.list_names(self.spark, path) if name.startswith(prefix)]
 
-    def _with_deltas(self, base: DataFrame, paths: list[str]) -> DataFrame:
-        newest = {int(value): path for path in paths for value in self._partitions(path)}
-        untouched = base.where(F.col(self.column).isNull() | ~F.col(self.column).isin(*newest))
-        return union_all([untouched, *map(self.spark.read.parquet, newest.values())])
-
 
 class Layer:
     """A folder of stored tables. Without a path it is a new folder in the shared working storage."""
@@ -138,10 +284,11 @@ class Layer:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = work_folder(spark, path)
+        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """The replaceable, appendable table of this name."""
-        return Table(self.spark, f"{self.path}/{name}")
+        return self._tables.setdefault(name, Table(self.spark, f"{self.path}/{name}"))
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """The table of this name that is upserted by ``keys``."""
@@ -151,10 +298,14 @@ class Layer:
         """The table of this name that is divided by ``column``."""
         return PartitionedTable(self.spark, f"{self.path}/{name}", column)
 
+    def names(self) -> list[str]:
+        """The tables that are stored here."""
+        return [name for name in files.list_names(self.spark, self.path) if self.table(name).exists()]
+
     def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Read tables by name; a missing one raises ``FileNotFoundError``."""
         return concurrently(self.spark, lambda name: self.table(name).read(), dict.fromkeys(names))
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, side by side."""
-        concurrently(self.spark, lambda name: self.table(name).replace(tables[name]), tables)
+    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables, side by side, and count the rows of each."""
+        return concurrently(self.spark, lambda name: self.table(name).replace_counted(tables[name]), tables)

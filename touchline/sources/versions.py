@@ -2,11 +2,12 @@
 
 Overwriting a path in place destroys the old data before the new data exists, and fails outright when the plan
 reads that same path. So every write goes to a new folder, ``<number>-<kind>[-<tag>]``, and counts only once it
-holds ``_SUCCESS``. Nothing is ever deleted. Each table takes one writer at a time.
+holds ``_SUCCESS``. A full write may name, in ``_KEPT``, earlier files that stay part of the table where they are.
+Each table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.written_here: list[str] = []
 
     def live(self) -> list[Version]:
         """The finished writes that make up the table now, oldest first: the last full one and all after it."""
@@ -44,18 +46,27 @@ class VersionedFolder:
                 break
         return versions[::-1]
 
-    def superseded(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention job to expire."""
-        live = self.live()
-        return [version.path for version in self._started() if live and version.number < live[0].number]
+    def paths(self) -> list[str]:
+        """The files and folders that hold the table's rows, oldest first; none if no write has finished."""
+        folders = [version.path for version in self.live()]
+        if not folders or not files.exists(self.spark, kept := f"{folders[0]}/_KEPT"):
+            return folders
+        return [*(f"{self.path}/{name}" for name in files.read_file(self.spark, kept).splitlines()), *folders]
+
+    def obsolete_files(self) -> list[str]:
+        """Data files that new readers no longer need. Their folders must stay: they are the record of the tags."""
+        newest = max((version.number for version in self.live()), default=0)
+        earlier = files.parquet_sizes(self.spark, [each.path for each in self._started() if each.number < newest])
+        return sorted(earlier.keys() - files.parquet_sizes(self.spark, self.paths()))
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
         return any(version.tag == tag and self._is_finished(version) for version in self._started())
 
-    def tags(self) -> set[str]:
-        """The tags of all finished writes."""
-        return {version.tag for version in self._started() if version.tag and self._is_finished(version)}
+    def tags(self, prefix: str = "") -> Iterator[str]:
+        """The tags of all finished writes, or those that begin with ``prefix``, the newest first."""
+        tagged = [version for version in self._started() if version.tag and version.tag.startswith(prefix)]
+        return (version.tag for version in reversed(tagged) if self._is_finished(version))
 
     def next_version(self, kind: str, tag: str | None = None) -> Version:
         """Where the next write goes. The folder of a failed write is never used again."""
@@ -65,14 +76,17 @@ class VersionedFolder:
             raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
         return Version(number, kind, tag, f"{self.path}/{name}")
 
-    def write(self, kind: str, tag: str | None, save: Callable[[Version], None]) -> bool:
+    def write(self, kind: str, tag: str | None, save: Callable[[Version], None], keep: Sequence[str] = ()) -> bool:
         """Have ``save`` fill the next folder, unless this tag was written before. Tells whether it ran."""
         if tag and self.has(tag):
             return False
         version = self.next_version(kind, tag)
         save(version)
-        if not self._is_finished(version):
-            files.create_file(self.spark, f"{version.path}/_SUCCESS")
+        self.written_here.append(version.path)
+        if keep:
+            names = (path.removeprefix(f"{self.path}/") for path in keep)
+            files.create_file(self.spark, f"{version.path}/_KEPT", "\n".join(names))
+        files.create_file(self.spark, f"{version.path}/_SUCCESS")
         return True
 
     def _started(self) -> list[Version]:

@@ -14,6 +14,9 @@ from touchline.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Computes rows into a table and reads them back from there.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -38,6 +41,9 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions read them; lost blocks are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:
@@ -72,7 +78,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A ``materialize`` for intermediate results: its tables go to a new folder, which is removed after the block."""
     folder = work_folder(spark)
     try:

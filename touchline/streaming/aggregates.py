@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.functions.conversions import as_count, as_day
 from touchline.jobs import job
 from touchline.operators.cleaning import convert
-from touchline.operators.keys import greatest_per_key, only_members
+from touchline.operators.keys import greatest_per_key
 from touchline.operators.totals import CONTRIBUTORS
 from touchline.plans.gold import CLUB_PERFORMANCE, TREND_LENGTH
 from touchline.sources.records import GAME_PRIORITY, SCORELINE, VALUE, daily_values, dated_valuations
@@ -74,7 +74,7 @@ def maintain_player_values(valuations: DataFrame, layer: Layer) -> DataStreamWri
     def apply(batch: DataFrame, tag: str) -> None:
         values = daily_values(batch)
         if table.exists():
-            known = only_members(table.read(), batch, table.keys).select("player_id", F.inline("recent"))
+            known = table.rows_of(batch).select("player_id", F.inline("recent"))
             values = greatest_per_key(values.unionByName(known), ["player_id", "date"])
         table.upsert(current_values(values), tag)
 

@@ -1,10 +1,9 @@
 """The appearance facts kept current from a stream with repeats, corrections and arbitrarily late rows.
 
-No row is ever too late, so there is no watermark: state grows with the keys and is kept in RocksDB.
+No row is ever too late, so no watermark could bound a stream's state. The stored table serves as the state instead:
+each batch looks up the rows of its own ids there.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +13,7 @@ from touchline.functions.text import strip
 from touchline.jobs import job
 from touchline.operators.cleaning import convert
 from touchline.sources.tables import KeyedTable, Layer
-from touchline.streaming.runtime import catch_up, for_each_batch, read_deliveries, upsert_batch
+from touchline.streaming.runtime import catch_up, for_each_batch, read_deliveries, with_stored_rows
 
 # Of the rows seen for one appearance id, the greatest by these columns stands.
 APPEARANCE_PRIORITY = ("delivery", "minutes_played", "goals", "assists", "date", "game_id", "player_id")
@@ -26,29 +25,35 @@ def appearance_table(layer: Layer) -> KeyedTable:
     return layer.keyed_table("live_appearances", ["appearance_id"])
 
 
-def maintain_appearances(deliveries: DataFrame, layer: Layer) -> list[DataStreamWriter]:
-    """Two streams: one upserts the standing row of each appearance id, one quarantines the rows without an id.
-
-    The standing row is a maximum and ``times_seen`` a count, so neither depends on the order of arrival.
-    """
-    appearance_id = F.nullif(strip("appearance_id"), F.lit(""))
-    standing = (
-        convert(deliveries, date=as_day, goals=as_count, assists=as_count, minutes_played=as_count)
-        .where(appearance_id.isNotNull())
-        .groupBy(appearance_id.alias("appearance_id"))
-        .agg(F.max(F.struct(*APPEARANCE_PRIORITY)).alias("best"), F.count("*").alias("times_seen"))
+def _standing(rows: DataFrame) -> DataFrame:
+    """A maximum and a sum per appearance id, so neither depends on the order of arrival."""
+    return (
+        rows.groupBy("appearance_id")
+        .agg(F.max(F.struct(*APPEARANCE_PRIORITY)).alias("best"), F.sum("times_seen").alias("times_seen"))
         .select("appearance_id", *(f"best.{name}" for name in APPEARANCE_COLUMNS), "times_seen")
     )
-    quarantine = layer.table("unidentified_appearances")
-    return [
-        for_each_batch(standing, layer, "live_appearances", partial(upsert_batch, appearance_table(layer))),
-        for_each_batch(deliveries.where(appearance_id.isNull()), layer, "unidentified", quarantine.append),
-    ]
+
+
+def maintain_appearances(deliveries: DataFrame, layer: Layer) -> DataStreamWriter:
+    """Upsert the standing row of each appearance id, and quarantine the rows without an id as they came."""
+    table, quarantine = appearance_table(layer), layer.table("unidentified_appearances")
+    appearance_id = F.nullif(strip("appearance_id"), F.lit(""))
+
+    def apply(batch: DataFrame, tag: str) -> None:
+        quarantine.append(batch.where(appearance_id.isNull()), tag)
+        identified = (
+            convert(batch, date=as_day, goals=as_count, assists=as_count, minutes_played=as_count)
+            .select(appearance_id.alias("appearance_id"), *APPEARANCE_COLUMNS, F.lit(1).alias("times_seen"))
+            .dropna(subset=["appearance_id"])
+        )
+        table.upsert(_standing(with_stored_rows(identified, table)), tag)
+
+    return for_each_batch(deliveries, layer, "live_appearances", apply)
 
 
 @job
 def stream_fact_appearances(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream both deliveries of appearances into a table with one row per id, where corrections win."""
     layer = Layer(spark, work_dir)
-    catch_up(spark, *maintain_appearances(read_deliveries(spark, data_dir, "appearances", "new_appearances"), layer))
+    catch_up(spark, maintain_appearances(read_deliveries(spark, data_dir, "appearances", "new_appearances"), layer))
     return appearance_table(layer).read()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from touchline.operators.keys import only_members, union_all
+from touchline.operators.keys import union_all
 from touchline.sources.dataset import table_path
 from touchline.sources.tables import KeyedTable, Layer
 
@@ -68,7 +68,7 @@ def upsert_batch(table: KeyedTable, batch: DataFrame, tag: str) -> None:
 
 def with_stored_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows together with what the table holds for their keys, ready to be combined and upserted."""
-    return union_all([rows, only_members(table.read(), rows, table.keys)]) if table.exists() else rows
+    return union_all([rows, table.rows_of(rows)]) if table.exists() else rows
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

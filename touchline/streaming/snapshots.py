@@ -41,11 +41,10 @@ def merge_snapshots(snapshots: DataFrame, layer: Layer, name: str, policy: Histo
     def merge_batch(batch: DataFrame, _batch_tag: str) -> None:
         for as_of in sorted(row.as_of for row in batch.select("as_of").distinct().collect()):
             tag = f"snapshot-{as_of}"
-            merged = {known for known in history.versions.tags() if known.startswith("snapshot-")}
-            if tag in merged:
+            if history.versions.has(tag):
                 continue
-            if merged and tag < max(merged):
-                raise ValueError(f"{tag} arrived after {max(merged)} was merged into {history.path}")
+            if tag < (last := next(history.versions.tags("snapshot-"), "")):
+                raise ValueError(f"{tag} arrived after {last} was merged into {history.path}")
             merge_into(history, batch.where(F.col("as_of") == as_of).drop("as_of"), policy, as_of, tag)
 
     return for_each_batch(snapshots, layer, name, merge_batch)
