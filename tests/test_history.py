@@ -3,11 +3,13 @@
 import random
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.support import bag, failing, frame
+from tests.support import bag, failing, frame, write_dataset
 from touchline.operators.history import (
     HistoryPolicy,
     VersionColumns,
@@ -18,7 +20,8 @@ from touchline.operators.history import (
     roll_back,
 )
 from touchline.operators.temporal import as_of_join, audit, repair, timeline, versions_on
-from touchline.plans.history import apply_policies, merge_into
+from touchline.plans.history import apply_policies, history_repair, merge_into
+from touchline.sources.tables import Table
 
 POLICY = HistoryPolicy(keys=("id",), tracked=("club",))
 EARLIER, TODAY, LATER = date(2024, 1, 1), date(2026, 5, 23), date(2026, 6, 1)
@@ -117,6 +120,39 @@ def test_a_stored_merge_reports_its_keys_survives_failure_and_can_be_repeated(sp
     assert bag(table.read()) == after
 
 
+def test_a_merge_neither_reads_nor_writes_the_versions_closed_before(spark, layer):
+    table = layer.table("history")
+    for number in range(3):
+        merge_into(table, batch_of(spark, (1, number), (2, 5)), POLICY, day(number))
+    past = {Path(path): Path(path).read_bytes() for path in table.file_sizes() if "_settled=true" in path}
+    for path in past:
+        # Made unreadable for the length of one merge.
+        path.write_text("not Parquet")
+    merge_into(table, batch_of(spark, (1, 3)), POLICY, day(3))
+    for path, content in past.items():
+        path.write_bytes(content)
+    versions = [closed(1, number, day(number), day(number + 1)) for number in range(3)]
+    assert len(past) == 2 and bag(table.read()) == bag([*versions, current(1, 3, day(3)), current(2, 5)])
+
+
+def test_a_history_stays_in_few_folders_and_takes_wider_types(spark, tmp_path):
+    table, clubs = Table(spark, str(tmp_path), compact_after=2), [0, 1, 2, 3, 4, 5, 5.5]
+    for number, club in enumerate(clubs):
+        merge_into(table, batch_of(spark, (1, 0)).withColumn("club", F.col("club") + club), POLICY, day(number))
+        assert len(table.versions.paths()) <= 2
+    assert [row.club for row in table.read().orderBy("effective_date").collect()] == clubs
+    assert audit(table.read(), ["id"]).isEmpty()
+
+
+def test_the_repair_job_replaces_the_stored_history_and_keeps_versions_without_a_player(spark, tmp_path, layer):
+    broken = history_of(spark, current(1, 5, day(0)), current(1, 6, day(2)), current(None, 7), current(None, 8))
+    broken = broken.withColumnsRenamed({"id": "player_id", "club": "current_club_id"})
+    broken = broken.withColumns({"position": F.lit("Attack"), "market_value_in_eur": F.lit(1)})
+    history_repair(spark, write_dataset(tmp_path, player_history=broken), layer.path)
+    stored = layer.table("player_history").read().drop("position", "market_value_in_eur")
+    assert bag(stored) == bag([closed(1, 5, day(0), day(2)), current(1, 6, day(2)), current(None, 7), current(None, 8)])
+
+
 def test_tables_without_a_usable_policy_are_stored_as_they_came(spark, layer):
     batch = batch_of(spark, (1, 5))
     policies = {"versioned": POLICY, "untracked": replace(POLICY, tracked=())}

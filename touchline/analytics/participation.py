@@ -7,7 +7,8 @@ from touchline.functions.dates import season_year
 from touchline.functions.parsing import parse_day
 from touchline.functions.text import strip
 from touchline.jobs import job
-from touchline.sources.dataset import read_table
+from touchline.sources.dataset import read_tables
+from touchline.sources.deliveries import FIRST_FILL, delivery_tag
 from touchline.sources.tables import Layer, Table
 
 # HyperLogLog with 2 ** 14 registers: at most 16 KB per summary and a standard error below 1%.
@@ -35,9 +36,12 @@ def estimate_players(summaries: DataFrame) -> DataFrame:
 
 
 @job
-def approx_distinct_players(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_distinct_players(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """Summarise both deliveries of appearances, and estimate distinct players at every level from that alone."""
     summaries = Layer(spark, work_dir).table("player_summaries")
-    for delivery in ("appearances", "new_appearances"):
-        add_delivery(summaries, read_table(spark, data_dir, delivery), delivery)
+    first, delivered = read_tables(spark, data_dir, "appearances", "new_appearances")
+    add_delivery(summaries, first, FIRST_FILL)
+    add_delivery(summaries, delivered, delivery_tag(summaries, delivery, delivered))
     return estimate_players(summaries.read())

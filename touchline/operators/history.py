@@ -73,9 +73,14 @@ def current_versions(history: DataFrame, columns: VersionColumns = VERSION_COLUM
     return history.where(F.col(columns.current))
 
 
+def is_past(columns: VersionColumns = VERSION_COLUMNS) -> Column:
+    """Whether a row is not flagged as current, so that no merge will change it again."""
+    return ~F.col(columns.current).eqNullSafe(True)
+
+
 def past_versions(history: DataFrame, columns: VersionColumns = VERSION_COLUMNS) -> DataFrame:
     """All rows but the current ones."""
-    return history.where(~F.col(columns.current).eqNullSafe(True))
+    return history.where(is_past(columns))
 
 
 def as_history(table: DataFrame, as_of: date, columns: VersionColumns = VERSION_COLUMNS) -> DataFrame:

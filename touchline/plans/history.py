@@ -16,12 +16,14 @@ from touchline.functions.conversions import as_day, as_id, as_is, as_number
 from touchline.jobs import job
 from touchline.operators.cleaning import project
 from touchline.operators.history import (
+    VERSION_COLUMNS,
     HistoryPolicy,
     as_history,
     backfill,
     classify_keys,
     close_removed,
     current_versions,
+    is_past,
     keys_to_version,
     merge,
     roll_back,
@@ -32,9 +34,10 @@ from touchline.operators.summaries import summarise
 from touchline.operators.temporal import audit, repair, timeline, versions_on
 from touchline.session import concurrently
 from touchline.sources.dataset import FIRST_LOAD, NEXT_LOAD, first_snapshot, next_snapshot, read_table, read_tables
+from touchline.sources.deliveries import FIRST_FILL, delivery_tag
 from touchline.sources.records import appearances_with_state, dated_valuations
 from touchline.sources.tables import Layer, Table
-from touchline.sources.workspace import materialize
+from touchline.sources.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -68,19 +71,21 @@ def merge_into(
 ) -> MergeCounts:
     """Merge a batch into a stored history, which may be missing, empty or still a plain table.
 
-    The few keys that need a new version are stored first. They give the counts, and Spark, knowing their size,
-    can usually apply them without shuffling the history. A ``tag`` that was merged before is not merged again.
+    Only the current versions are read and written; those that earlier merges closed stay in their files. The few
+    keys that need a new version are stored first. They give the counts, and Spark, knowing their size, can usually
+    apply them without a shuffle. A ``tag`` that was merged before is not merged again.
     """
     if tag and table.versions.has(tag):
         return MergeCounts(0, 0)
     if table.exists():
-        history = as_history(table.read(), as_of, policy.columns)
-        keys = materialize(keys_to_version(history, batch, policy))
-        table.replace(version_keys(history, batch, keys, policy, as_of), tag)
-        found = dict(keys.groupBy("change_type").count().collect())
+        history = as_history(table.read_unsettled(), as_of, policy.columns)
+        with scratch_tables(table.spark) as store:
+            keys = store(keys_to_version(history, batch, policy))
+            table.revise(version_keys(history, batch, keys, policy, as_of), is_past(policy.columns), tag)
+            found = dict(keys.groupBy("change_type").count().collect())
         counts = MergeCounts(found.get("new", 0), found.get("changed", 0))
     else:
-        table.replace(merge(None, batch, policy, as_of), tag)
+        table.revise(merge(None, batch, policy, as_of), is_past(policy.columns), tag)
         counts = MergeCounts(table.read().select(*policy.keys).distinct().count(), 0)
     log.info("Merged into %s as of %s: %d new and %d changed keys", table.path, as_of, *counts)
     return counts
@@ -129,10 +134,16 @@ def attach_versions(appearances: DataFrame, history: DataFrame) -> DataFrame:
 def stored_player_history(spark: SparkSession, data_dir: str, work_dir: str | None) -> Table:
     """The player history in ``work_dir``, taken over from the dataset the first time."""
     table = Layer(spark, work_dir).table("player_history")
-    table.initialise(read_table(spark, data_dir, "player_history"))
+    if not table.exists():
+        table.revise(read_table(spark, data_dir, "player_history"), is_past())
     return table
 
 
+def _merge_tag(table: Table, delivery: str | None, as_of: date, *batches: DataFrame) -> str:
+    """The same rows on another day are another delivery: they may take back what was merged in between."""
+    return delivery_tag(table, delivery, *(batch.withColumn("_as_of", F.lit(as_of)) for batch in batches))
+
+
 def _player_batch(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).select(*PLAYER_COLUMNS)
 
@@ -186,37 +197,43 @@ def scd2_policy(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
+    as_of: date = NEXT_LOAD,
+    delivery: str | None = None,
     policies: Mapping[str, HistoryPolicy] = SOURCE_POLICIES,
     tables: Sequence[str] = ("players", "player_valuations", "games"),
 ) -> DataFrame:
     """Store both loads under per-table policies, versioning some tables and replacing the rest; count each."""
     layer = Layer(spark, work_dir)
-    apply_policies(layer, first_snapshot(spark, data_dir, tables), policies, FIRST_LOAD, str(FIRST_LOAD))
-    merges = apply_policies(layer, next_snapshot(spark, data_dir, tables), policies, NEXT_LOAD, str(NEXT_LOAD))
-    return describe_delivery(layer, merges, policies)
+    apply_policies(layer, first_snapshot(spark, data_dir, tables), policies, FIRST_LOAD, FIRST_FILL)
+    batches = next_snapshot(spark, data_dir, tables)
+    tag = _merge_tag(layer.table(tables[0]), delivery, as_of, *batches.values())
+    return describe_delivery(layer, apply_policies(layer, batches, policies, as_of, tag), policies)
 
 
 @job
-def scd2_valuations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def scd2_valuations(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    as_of: date = NEXT_LOAD,
+    delivery: str | None = None,
+) -> DataFrame:
     """Version the valuations of both loads by player and day, so that a corrected value leaves a trace."""
+    first, delivered = (
+        project(rows, player_id=as_id, date=as_day, market_value_in_eur=as_number, current_club_id=as_is)
+        for rows in read_tables(spark, data_dir, "player_valuations", "new_valuations")
+    )
     table = Layer(spark, work_dir).table("valuation_history")
-    for name, as_of in (("player_valuations", FIRST_LOAD), ("new_valuations", NEXT_LOAD)):
-        batch = project(
-            read_table(spark, data_dir, name),
-            player_id=as_id,
-            date=as_day,
-            market_value_in_eur=as_number,
-            current_club_id=as_is,
-        )
-        merge_into(table, batch, DAILY_VALUATION_POLICY, as_of, tag=as_of.isoformat())
+    merge_into(table, first, DAILY_VALUATION_POLICY, FIRST_LOAD, FIRST_FILL)
+    merge_into(table, delivered, DAILY_VALUATION_POLICY, as_of, _merge_tag(table, delivery, as_of, delivered))
     return table.read()
 
 
 @job
 def scd2_deletes(spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = NEXT_LOAD) -> DataFrame:
     """End the stored history of players that the next snapshot flags as deleted or leaves out."""
-    table = stored_player_history(spark, data_dir, work_dir)
-    table.replace(close_removed(table.read(), read_table(spark, data_dir, "players_day2"), PLAYER_POLICY, as_of))
+    table, snapshot = stored_player_history(spark, data_dir, work_dir), read_table(spark, data_dir, "players_day2")
+    table.revise(close_removed(table.read_unsettled(), snapshot, PLAYER_POLICY, as_of), is_past())
     return table.read()
 
 
@@ -260,7 +277,14 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player history with its faults mended: on every day a player has one version at most, and no gaps."""
-    history = read_table(spark, data_dir, "player_history")
-    return repair(history, PLAYER_POLICY.keys, [*VERSION_PRIORITY, "name"]).select(*history.columns)
+def history_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rewrite the stored player history so that on every day a player has one version at most, and no gaps.
+
+    Versions without a player cannot be put in any order, so they stay as they are.
+    """
+    table = stored_player_history(spark, data_dir, work_dir)
+    history = table.read()
+    others = history.drop(*PLAYER_POLICY.keys, *VERSION_PRIORITY, *VERSION_COLUMNS).columns
+    mended = repair(history, PLAYER_POLICY.keys, [*VERSION_PRIORITY, *others])
+    table.replace(history.where(F.isnull("player_id")).unionByName(mended))
+    return table.read()

@@ -7,12 +7,13 @@ from touchline.functions.conversions import as_count, as_day, as_id, as_is, as_n
 from touchline.functions.text import strip
 from touchline.jobs import job
 from touchline.operators.cleaning import project
-from touchline.operators.keys import only_members, union_all
+from touchline.operators.keys import union_all
 from touchline.operators.totals import CONTRIBUTORS
 from touchline.plans.gold import PLAYER_PERFORMANCE, TREND_LENGTH
-from touchline.sources.dataset import FIRST_LOAD, NEXT_LOAD, read_table, read_tables
+from touchline.sources.dataset import read_table, read_tables
+from touchline.sources.deliveries import FIRST_FILL, delivery_tag
 from touchline.sources.records import VALUE, daily_values
-from touchline.sources.tables import Layer
+from touchline.sources.tables import KeyedTable, Layer
 from touchline.sources.workspace import materialize
 
 PLAYER_DAY = ["player_id", "date"]
@@ -37,16 +38,22 @@ def correctable_facts(appearances: DataFrame) -> DataFrame:
     )
 
 
-def merge_appearances(layer: Layer, appearances: DataFrame, delivery: str) -> None:
-    """Add new, late and corrected appearances to the stored facts and player totals, once per ``delivery``."""
-    facts = layer.keyed_table("appearance_facts", ["fact_key"])
-    totals = layer.keyed_table("player_performance", PLAYER_PERFORMANCE.keys)
-    PLAYER_PERFORMANCE.apply_delivery(facts, totals, correctable_facts(appearances), delivery)
+def _fact_table(layer: Layer) -> KeyedTable:
+    return layer.keyed_table("appearance_facts", ["fact_key"])
+
+
+def _totals_table(layer: Layer) -> KeyedTable:
+    return layer.keyed_table("player_performance", PLAYER_PERFORMANCE.keys)
+
+
+def merge_appearances(layer: Layer, appearances: DataFrame, tag: str) -> None:
+    """Add new, late and corrected appearances to the stored facts and player totals, once per ``tag``."""
+    PLAYER_PERFORMANCE.apply_delivery(_fact_table(layer), _totals_table(layer), correctable_facts(appearances), tag)
 
 
 def stored_player_performance(layer: Layer) -> DataFrame:
     """The player totals that ``merge_appearances`` maintains."""
-    return layer.keyed_table("player_performance", PLAYER_PERFORMANCE.keys).read().drop(CONTRIBUTORS)
+    return _totals_table(layer).read().drop(CONTRIBUTORS)
 
 
 def daily_trend(values: DataFrame) -> DataFrame:
@@ -57,14 +64,14 @@ def daily_trend(values: DataFrame) -> DataFrame:
     return summed.withColumn("rolling_average", F.col("window_total").cast("double") / F.col("window_size"))
 
 
-def trend_changes(trend: DataFrame, values: DataFrame) -> DataFrame:
-    """The rows of a daily trend that delivered daily values insert or update, with ``previous_average``.
+def trend_changes(trend: KeyedTable, values: DataFrame) -> DataFrame:
+    """The rows of a stored daily trend that delivered daily values insert or update, with ``previous_average``.
 
-    Only the series of the delivered players are computed again. Means are compared as fractions, since two
-    doubles can be equal where the exact means are not.
+    Only the series of the delivered players are read and computed again. Means are compared as fractions, since
+    two doubles can be equal where the exact means are not.
     """
     stored = F.struct(VALUE, "window_total", "window_size", "rolling_average").alias("stored")
-    affected = only_members(trend, values, ["player_id"]).select(*PLAYER_DAY, stored)
+    affected = trend.rows_of(values, ["player_id"]).select(*PLAYER_DAY, stored)
     before = F.col("stored")
     series = (
         union_all([affected, values])
@@ -83,11 +90,15 @@ def trend_changes(trend: DataFrame, values: DataFrame) -> DataFrame:
 
 
 @job
-def player_performance_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def player_performance_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """Store the player totals, then correct just those that new, late and corrected appearances affect."""
     layer = Layer(spark, work_dir)
-    for name, day in (("appearances", FIRST_LOAD), ("new_appearances", NEXT_LOAD)):
-        merge_appearances(layer, read_table(spark, data_dir, name), day.isoformat())
+    if not _fact_table(layer).versions.has(FIRST_FILL) or not _totals_table(layer).exists():
+        merge_appearances(layer, read_table(spark, data_dir, "appearances"), FIRST_FILL)
+    delivered = read_table(spark, data_dir, "new_appearances")
+    merge_appearances(layer, delivered, delivery_tag(_totals_table(layer), delivery, delivered))
     return stored_player_performance(layer)
 
 
@@ -97,7 +108,7 @@ def valuation_trend_update(spark: SparkSession, data_dir: str, work_dir: str | N
     known, delivered = map(daily_values, read_tables(spark, data_dir, "player_valuations", "new_valuations"))
     table = Layer(spark, work_dir).keyed_table("daily_valuation_trend", PLAYER_DAY)
     table.initialise(daily_trend(known))
-    changes = materialize(trend_changes(table.read(), delivered))
+    changes = materialize(trend_changes(table, delivered))
     table.upsert(changes.drop("previous_average", "action"))
     return project(
         changes,

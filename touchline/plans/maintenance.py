@@ -20,16 +20,17 @@ from touchline.operators.cleaning import convert
 from touchline.operators.keys import greatest_per_key, only_members, union_all, without_members
 from touchline.plans.silver import dim_players
 from touchline.sources.dataset import FIRST_LOAD, FIRST_LOAD_TIME, NEXT_LOAD, read_tables
+from touchline.sources.deliveries import delivery_tag
 from touchline.sources.records import GAME_PRIORITY, SCORELINE
 from touchline.sources.schemas import INGESTED_AT
 from touchline.sources.tables import KeyedTable, Layer, Table
-from touchline.sources.workspace import materialize
+from touchline.sources.workspace import cached, materialize
 
-# The tables that the next load adds to, each with its delivery and its business key.
+# The tables that the next load adds to, each with its delivery and with how the merges read its business key.
 DELIVERIES = {
-    "games": ("new_games", ["game_id"]),
-    "appearances": ("new_appearances", ["appearance_id"]),
-    "player_valuations": ("new_valuations", ["player_id", "date"]),
+    "games": ("new_games", {"game_id": F.col}),
+    "appearances": ("new_appearances", {"appearance_id": strip}),
+    "player_valuations": ("new_valuations", {"player_id": F.col, "date": parse_day}),
 }
 
 
@@ -41,7 +42,9 @@ def one_row_per_game(games: DataFrame) -> DataFrame:
 
 def upsert_changes(table: KeyedTable, incoming: DataFrame) -> None:
     """Write those incoming rows that are new or differ from the stored ones, each with its ``action``."""
-    table.upsert(classify_upserts(table.read(), incoming, table.keys).where(F.col("action") != "unchanged"))
+    with cached(incoming):
+        classified = classify_upserts(table.rows_of(incoming), incoming, table.keys)
+        table.upsert(classified.where(F.col("action") != "unchanged"))
 
 
 def seasonal_facts(appearances: DataFrame) -> DataFrame:
@@ -104,13 +107,13 @@ def add_placeholders(dimension: Table, placeholders: DataFrame, loaded_at: datet
 
 @job
 def append_rows(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: str = NEXT_LOAD.isoformat()
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
-    """Append the new games, once per ``delivery``, to the stored ones; columns they lack are null."""
+    """Append the new games to the stored ones, unless this delivery is a replay; columns they lack are null."""
     games, new_games = read_tables(spark, data_dir, "games", "new_games")
     table = Layer(spark, work_dir).table("games")
     table.initialise(games)
-    table.append(new_games, tag=delivery)
+    table.append(new_games, delivery_tag(table, delivery, new_games))
     return table.read()
 
 
@@ -159,9 +162,11 @@ def delivery_breakdown(spark: SparkSession, data_dir: str, previous_load: date =
     kind_or_late = F.when((kind == "new") & (day < previous_load), "late").otherwise(kind).alias("kind")
 
     def breakdown(name: str) -> DataFrame:
-        delivery, keys = DELIVERIES[name]
+        delivery, readers = DELIVERIES[name]
+        keys = {f"_key_{column}": read(column) for column, read in readers.items()}
+        stored, delivered = (rows.withColumns(keys) for rows in read_tables(spark, data_dir, name, delivery))
         return (
-            classify_delivery(*read_tables(spark, data_dir, name, delivery), keys)
+            classify_delivery(stored, delivered, list(keys))
             .groupBy(F.lit(name).alias("table_name"), kind_or_late)
             .agg(F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
         )

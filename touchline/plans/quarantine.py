@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from touchline.functions.text import names_where
 from touchline.jobs import job
 from touchline.operators.keys import flag_members
-from touchline.sources.dataset import NEXT_LOAD, next_snapshot, read_tables
+from touchline.sources.dataset import next_snapshot, read_tables
+from touchline.sources.deliveries import delivery_tag
 from touchline.sources.tables import Layer
 from touchline.sources.workspace import cached
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
+RECHECKS = "last_recheck"
 
 
 def screen_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
@@ -51,17 +53,17 @@ def store_split(layer: Layer, screened: DataFrame, reason: str) -> None:
         layer.table(QUARANTINE).replace(screened.where(held))
 
 
-def release(layer: Layer, players: DataFrame, games: DataFrame, delivery: str) -> DataFrame:
+def release(layer: Layer, players: DataFrame, games: DataFrame, tag: str) -> DataFrame:
     """Move held rows whose player and game are now known to the accepted table; return all rows rechecked.
 
-    The verdicts are stored before they are acted on, and every write is tagged with ``delivery``. Wherever a
+    The verdicts are stored before they are acted on, and every write carries ``tag``. Wherever a
     run stops, the next one finishes it, and no row is lost or accepted twice.
     """
-    quarantine, rechecks = layer.table(QUARANTINE), layer.table("last_recheck")
-    rechecks.replace(find_missing_parents(quarantine.read(), players, games, "still_missing"), delivery)
+    quarantine, rechecks = layer.table(QUARANTINE), layer.table(RECHECKS)
+    rechecks.replace(find_missing_parents(quarantine.read(), players, games, "still_missing"), tag)
     verdicts, released = rechecks.read(), F.isnull("still_missing")
-    layer.table(ACCEPTED).append(verdicts.where(released).drop("held_for", "still_missing"), delivery)
-    quarantine.replace(verdicts.where(~released).drop("still_missing"), delivery)
+    layer.table(ACCEPTED).append(verdicts.where(released).drop("held_for", "still_missing"), tag)
+    quarantine.replace(verdicts.where(~released).drop("still_missing"), tag)
     return verdicts.withColumn("released", released)
 
 
@@ -76,7 +78,7 @@ def quarantine_appearances(spark: SparkSession, data_dir: str, work_dir: str | N
 
 @job
 def quarantine_release(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: str = NEXT_LOAD.isoformat()
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: str | None = None
 ) -> DataFrame:
     """Hold appearances of unknown players or games, then release those that the next snapshot explains."""
     layer = Layer(spark, work_dir)
@@ -84,5 +86,6 @@ def quarantine_release(
         appearances, players, games = read_tables(spark, data_dir, "appearances", "players", "games")
         store_split(layer, find_missing_parents(appearances.distinct(), players, games, "held_for"), "held_for")
     parents = next_snapshot(spark, data_dir, ["players", "games"])
-    verdicts = release(layer, parents["players"], parents["games"], delivery)
+    known = parents["players"].select("player_id"), parents["games"].select("game_id")
+    verdicts = release(layer, *known, delivery_tag(layer.table(RECHECKS), delivery, *known))
     return verdicts.select("appearance_id", "game_id", "player_id", "held_for", "still_missing", "released")

@@ -5,12 +5,12 @@ WITH delivered (table_name, date, resent, unkeyed, known) AS (
     FROM new_games n
     UNION ALL
     SELECT 'appearances', date, EXISTS (FROM appearances s WHERE s IS NOT DISTINCT FROM n),
-           appearance_id IS NULL, EXISTS (FROM appearances s WHERE s.appearance_id = n.appearance_id)
+           appearance_id IS NULL, EXISTS (FROM appearances s WHERE strip(s.appearance_id) = strip(n.appearance_id))
     FROM new_appearances n
     UNION ALL
     SELECT 'player_valuations', date, EXISTS (FROM player_valuations s WHERE s IS NOT DISTINCT FROM n),
-           player_id IS NULL OR date IS NULL,
-           EXISTS (FROM player_valuations s WHERE s.player_id = n.player_id AND s.date = n.date)
+           player_id IS NULL OR parse_day(date) IS NULL,
+           EXISTS (FROM player_valuations s WHERE s.player_id = n.player_id AND parse_day(s.date) = parse_day(n.date))
     FROM new_valuations n
 )
 SELECT table_name,

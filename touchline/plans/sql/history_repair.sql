@@ -18,3 +18,5 @@ FROM (
            coalesce(lead(day) OVER (PARTITION BY player_id ORDER BY day), final_end) AS end_date
     FROM openings JOIN final_ends USING (player_id)
 )
+UNION ALL
+SELECT * FROM player_history WHERE player_id IS NULL
