@@ -81,7 +81,7 @@ def test_details_explain_ranges_orphans_and_duplicates(spark):
 def test_reports_nest_the_results_and_never_overwrite_each_other(spark, tmp_path):
     tables = {"t": column(spark, [1, 1, None]).withColumn("w", F.lit(0)), "parent": column(spark, [1])}
     rules = [NotNull("t", "v"), HAS_PARENT, Unique("t", ("v",)), Unique("t", ("v", "w"))]
-    report = build_report(run_checks(tables, rules), datetime(2026, 5, 8, 6, 30, 59))
+    report = build_report(run_checks(tables, rules).collect(), datetime(2026, 5, 8, 6, 30, 59))
     paths = [write_report(spark, report, str(tmp_path)) for _ in range(2)]
 
     assert [Path(path).name for path in paths] == ["dq_report_20260508_063059.json", "dq_report_20260508_063100.json"]

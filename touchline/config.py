@@ -2,6 +2,7 @@
 
 import tomllib
 from collections.abc import Mapping
+from dataclasses import replace
 from pathlib import Path
 from typing import get_args
 
@@ -24,7 +25,7 @@ def _source_tables(section: Mapping) -> dict[str, SourceTable]:
     for name, settings in section.items():
         known = tables.get(name, SourceTable())
         types = {**known.types, **settings.get("types", {})}
-        tables[name] = SourceTable(**{"required": known.required, **_frozen(settings), "types": types})
+        tables[name] = replace(known, **{**_frozen(settings), "types": types})
     return tables
 
 

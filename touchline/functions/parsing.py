@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # What CSV sources write for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
+# The type of numbers that are exact over the whole 64-bit range and may have a fraction.
+EXACT_NUMBER = "decimal(38,19)"
 
 _PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
@@ -45,18 +47,23 @@ def parse_double(text: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """A decimal literal, exact over the whole 64-bit range where a double would lose digits."""
     pattern = rf"^{_PADDING}({_MANTISSA}(?:[eE][+-]?0*\d{{1,3}})?){_PADDING}\z"
-    return _captured(text, pattern).try_cast("decimal(38,19)")
+    return _captured(text, pattern).try_cast(EXACT_NUMBER)
 
 
-def parse_numeric_id(text: Column | str) -> Column:
-    """A whole number in any notation as plain decimal text: ``631.0`` and ``6.31e2`` give ``631``."""
+def parse_whole(text: Column) -> Column:
+    """A whole number in any notation: ``631``, ``631.00`` or ``6.31e2``. The plain one is tried first, being cheap."""
     number = parse_decimal(text)
-    return F.when(number % 1 == 0, number.try_cast("bigint").cast("string"))
+    return F.coalesce(parse_integer(text), F.when(number % 1 == 0, number.try_cast("bigint")))
+
+
+def parse_numeric_id(text: Column) -> Column:
+    """A whole number in any notation as plain decimal text."""
+    return parse_whole(text).cast("string")
 
 
 def parse_as(text: Column, data_type: str, missing_words: tuple[str, ...] = MISSING_WORDS) -> Column:
     """Parse a CSV field to the Spark type with this name. Numbers and dates reject the missing words by themselves."""
-    parsers = {"bigint": parse_integer, "double": parse_double, "date": parse_day}
+    parsers = {"bigint": parse_whole, EXACT_NUMBER: parse_decimal, "double": parse_double, "date": parse_day}
     if data_type in parsers:
         return parsers[data_type](text)
     return null_if_missing(text, missing_words).try_cast(data_type)

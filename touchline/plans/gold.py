@@ -3,18 +3,23 @@
 Facts are never joined to dimensions here, so a player without a profile still gets totals.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import total
+from touchline.functions.conversions import as_id
 from touchline.functions.dates import season_year
 from touchline.functions.football import both_sides
 from touchline.jobs import job
+from touchline.operators.cleaning import project
 from touchline.operators.keys import union_all
 from touchline.operators.series import rolling
 from touchline.operators.totals import Totals
 from touchline.plans.silver import fact_appearances, fact_games, silver_valuations
 from touchline.session import concurrently
+from touchline.sources.dataset import read_table
 from touchline.sources.tables import Layer
 from touchline.sources.warehouse import Warehouse
 
@@ -53,16 +58,20 @@ CLUB_PERFORMANCE = Totals(("club_id", "season_year"), lambda games: _side_contri
 
 
 def build_valuation_trend(
-    valuations: DataFrame, length: int = TREND_LENGTH, tie_breaker: str = "market_value_in_eur"
+    valuations: DataFrame,
+    length: int = TREND_LENGTH,
+    tie_breaker: str = "market_value_in_eur",
+    player_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Every valuation with the mean of itself and the player's ``length - 1`` valuations before it.
 
     Undated valuations come last and those of one day go by ``tie_breaker``. A null value takes a place in the
-    window but is not averaged. Rows without a player belong to no series and get no mean.
+    window but is not averaged. Rows without a player belong to no series and get no mean. If ``valuations`` is costly
+    to compute, give the raw ``player_ids`` from which to find the long series.
     """
     order = [F.asc_nulls_last("date"), F.asc_nulls_last(tie_breaker)]
     mean = F.avg(F.when(F.isnotnull("player_id"), F.col("market_value_in_eur")))
-    trend = rolling(valuations, ["player_id"], order, length, {"rolling_average": mean})
+    trend = rolling(valuations, ["player_id"], order, length, {"rolling_average": mean}, key_rows=player_ids)
     return trend.select("player_id", "date", "market_value_in_eur", "rolling_average")
 
 
@@ -74,15 +83,15 @@ GOLD_TABLES = {
 }
 
 
-def refresh_gold(silver: Layer, gold: Layer) -> None:
-    """Replace the stored Gold tables from stored Silver. A missing Silver table fails before any write."""
-    sources = silver.read(source for source, _ in GOLD_TABLES.values())
+def refresh_gold(silver: Layer, gold: Layer, names: Sequence[str] = tuple(GOLD_TABLES)) -> dict[str, int]:
+    """Replace stored Gold tables from stored Silver, and count their rows. A missing table fails before any write."""
+    sources = silver.read(GOLD_TABLES[name][0] for name in names)
 
-    def rebuild(name: str) -> None:
+    def rebuild(name: str) -> int:
         source, build = GOLD_TABLES[name]
-        gold.table(name).replace(build(sources[source]))
+        return gold.table(name).replace_counted(build(sources[source]))
 
-    concurrently(gold.spark, rebuild, GOLD_TABLES)
+    return concurrently(gold.spark, rebuild, names)
 
 
 def describe_gold(gold: Layer) -> DataFrame:
@@ -121,7 +130,8 @@ def club_side_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def valuation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market valuation with the player's average over the last three."""
-    return build_valuation_trend(silver_valuations(spark, data_dir))
+    player_ids = project(read_table(spark, data_dir, "player_valuations"), player_id=as_id)
+    return build_valuation_trend(silver_valuations(spark, data_dir), player_ids=player_ids)
 
 
 @job

@@ -1,6 +1,6 @@
 """Quality jobs: the standard rules for the football tables, and reports that explain what breaks them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,13 +86,23 @@ BUSINESS_KEYS = (
     Unique("player_valuations", ("player_id", "date")),
 )
 
-# Columns that the source copies from another table, as (table, key, column) of the copy and of the original.
+# A table, its key and one of its columns.
+KeyedColumn = tuple[str, str, str]
+
+# Columns that the source copies from another table, each with its original.
 COPIED_COLUMNS = {
     ("players", "current_club_id", "current_club_name"): ("clubs", "club_id", "name"),
+    ("players", "current_club_id", "current_club_domestic_competition_id"): (
+        "clubs",
+        "club_id",
+        "domestic_competition_id",
+    ),
+    ("player_valuations", "current_club_id", "current_club_name"): ("clubs", "club_id", "name"),
     ("games", "home_club_id", "home_club_name"): ("clubs", "club_id", "name"),
     ("games", "away_club_id", "away_club_name"): ("clubs", "club_id", "name"),
     ("games", "competition_id", "competition_type"): ("competitions", "competition_id", "type"),
     ("appearances", "player_id", "player_name"): ("players", "player_id", "name"),
+    ("appearances", "player_id", "player_current_club_id"): ("players", "player_id", "current_club_id"),
     ("appearances", "game_id", "competition_id"): ("games", "game_id", "competition_id"),
 }
 
@@ -173,7 +183,7 @@ def dq_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
     """Save the standard checks as this run's JSON report, and return the values of the saved file."""
-    report = build_report(dq_suite(spark, data_dir, rules), datetime.now(UTC))
+    report = build_report(dq_suite(spark, data_dir, rules).collect(), datetime.now(UTC))
     return read_report(spark, write_report(spark, report, work_folder(spark, work_dir)))
 
 
@@ -202,16 +212,18 @@ def dq_duplicates(spark: SparkSession, data_dir: str, rules: Sequence[Unique] =
 
 
 @job
-def dq_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_consistency(
+    spark: SparkSession, data_dir: str, copies: Mapping[KeyedColumn, KeyedColumn] = COPIED_COLUMNS
+) -> DataFrame:
     """Count the copied names and codes that disagree with the table they were copied from."""
-    tables = first_snapshot(spark, data_dir)
+    tables = first_snapshot(spark, data_dir, {table for pair in copies.items() for table, _, _ in pair})
 
-    def check(copy: tuple[str, str, str]) -> DataFrame:
-        counts = stale_copies(*(tables[name].select(*columns) for name, *columns in (copy, COPIED_COLUMNS[copy])))
+    def check(copy: KeyedColumn) -> DataFrame:
+        counts = stale_copies(*(tables[name].select(*columns) for name, *columns in (copy, copies[copy])))
         table, _, column = copy
         return counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
 
-    return union_all(map(check, COPIED_COLUMNS))
+    return union_all(map(check, copies))
 
 
 @job

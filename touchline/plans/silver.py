@@ -4,6 +4,7 @@ Each table keeps one row per distinct Bronze row. Ids become text, dates are par
 Nothing is dropped for being implausible: reporting that is the business of the quality checks.
 """
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -140,9 +141,8 @@ def build_valuations(valuations: DataFrame) -> DataFrame:
     return convert(clean(valuations, ignore=LINEAGE), player_id=as_id, date=as_day, market_value_in_eur=as_number)
 
 
-def refresh_silver(bronze: Layer, silver: Layer, labels: Labels = STANDARD_LABELS) -> None:
-    """Replace the stored Silver tables from stored Bronze. A missing table or column fails before any write."""
-    sources = bronze.read(SOURCE_TABLES)
+def build_silver_table(name: str, source: DataFrame, labels: Labels = STANDARD_LABELS) -> DataFrame:
+    """The Silver table of this name, from the rows of its Bronze table."""
     builders = {
         "dim_players": partial(build_dim_players, labels=labels),
         "dim_clubs": build_dim_clubs,
@@ -152,12 +152,29 @@ def refresh_silver(bronze: Layer, silver: Layer, labels: Labels = STANDARD_LABEL
         "fact_games": build_fact_games,
         "player_valuations": build_valuations,
     }
+    return builders[name](source)
+
+
+def build_silver(
+    spark: SparkSession, sources: Mapping[str, DataFrame], labels: Labels = STANDARD_LABELS
+) -> dict[str, DataFrame]:
+    """Every Silver table that can be built from these Bronze tables."""
+    origins = {name: sources[source] for name, (source, _) in SILVER_TABLES.items() if source in sources}
+    return concurrently(spark, lambda name: build_silver_table(name, origins[name], labels), origins)
 
-    def build(name: str) -> DataFrame:
-        source, _ = SILVER_TABLES[name]
-        return builders[name](sources[source])
 
-    silver.replace(concurrently(silver.spark, build, builders))
+def refresh_silver(
+    bronze: Layer, silver: Layer, labels: Labels = STANDARD_LABELS, columns: Mapping[str, Iterable[str]] | None = None
+) -> dict[str, int]:
+    """Replace the stored Silver tables from stored Bronze, and count their rows.
+
+    If ``columns`` are given per Bronze table, its others are disregarded, also in telling repeats. A missing table or
+    column fails before any write.
+    """
+    sources = bronze.read(SOURCE_TABLES)
+    if columns is not None:
+        sources = {name: rows.drop(*{*rows.columns} - {*columns[name], *LINEAGE}) for name, rows in sources.items()}
+    return silver.replace(build_silver(silver.spark, sources, labels))
 
 
 def describe_silver(bronze: Layer, silver: Layer) -> DataFrame:

@@ -57,10 +57,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return list(first_snapshot(spark, data_dir, names).values())
 
 
+def with_lineage(rows: DataFrame, name: str, loaded_at: datetime) -> DataFrame:
+    """A table in the shape that Bronze gives it: with the load time and its place in the dataset."""
+    return rows.withColumns({INGESTED_AT: F.lit(loaded_at), SOURCE_FILE: F.lit(f"{name}.parquet")})
+
+
 def read_with_lineage(spark: SparkSession, data_dir: str, name: str, loaded_at: datetime) -> DataFrame:
-    """One table in the shape that Bronze gives it: with the load time and its place in the dataset."""
-    lineage = {INGESTED_AT: F.lit(loaded_at), SOURCE_FILE: F.lit(f"{name}.parquet")}
-    return read_table(spark, data_dir, name).withColumns(lineage)
+    """One table with its lineage."""
+    return with_lineage(read_table(spark, data_dir, name), name, loaded_at)
 
 
 def first_snapshot(

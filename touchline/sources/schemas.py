@@ -6,17 +6,21 @@ from dataclasses import dataclass, field
 INGESTED_AT = "_ingested_at"
 SOURCE_FILE = "_source_file"
 LINEAGE = (INGESTED_AT, SOURCE_FILE)
+# A column with a blank header is called this, followed by its position.
+UNNAMED = "unnamed_"
 
 
 @dataclass(frozen=True)
 class SourceTable:
     """What is known of a source table before it is read.
 
-    ``types`` maps column names to Spark type names. Columns beyond these are kept, and typed by their values.
+    ``types`` maps the usual columns to Spark type names, and ``optional`` those that only some loads have. Columns
+    beyond these are kept, and typed by their values.
     """
 
     types: Mapping[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
+    optional: Mapping[str, str] = field(default_factory=dict)
 
     def missing_from(self, columns: Iterable[str]) -> list[str]:
         """The required columns that are not among the given ones, sorted."""
@@ -41,6 +45,7 @@ SOURCE_TABLES = {
             "current_club_domestic_competition_id": "string",
         },
         required=("player_id", "name", "position", "current_club_id"),
+        optional={"is_deleted": "boolean"},
     ),
     "games": SourceTable(
         types={

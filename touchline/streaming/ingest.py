@@ -9,9 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.functions.columns import total
 from touchline.jobs import job
 from touchline.operators.keys import flag_members, only_members, union_all
-from touchline.plans.landing import rejected_records
 from touchline.session import concurrently
-from touchline.sources.landing import fields_by_name, read_records
+from touchline.sources.landing import fields_by_name, read_records, rejected_records
 from touchline.sources.schemas import INGESTED_AT, SOURCE_FILE
 from touchline.sources.tables import Layer
 from touchline.sources.workspace import cached
@@ -35,7 +34,8 @@ def ledger_entries(deliveries: DataFrame, ledger: DataFrame | None) -> DataFrame
     )
     if ledger is None:
         return contents.withColumn("is_new", F.lit(True))
-    return flag_members(contents, ledger, CONTENT_KEY, "is_new").withColumn("is_new", ~F.col("is_new"))
+    seen = only_members(ledger, contents, CONTENT_KEY)
+    return flag_members(contents, seen, CONTENT_KEY, "is_new").withColumn("is_new", ~F.col("is_new"))
 
 
 def ingest_files(deliveries: DataFrame, bronze: Layer) -> DataStreamWriter:
