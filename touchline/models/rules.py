@@ -6,12 +6,13 @@ the next snapshot if the share of rows that break it has not grown by more than
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named, total
 from touchline.functions.text import relabel, strip
 from touchline.jobs import job
+from touchline.operators.keys import lookup
 from touchline.operators.profiling import COLUMN, value_counts
 from touchline.operators.quality import InRange, NotNull, OneOf, Rule, Unique, run_checks
 from touchline.session import concurrently
@@ -21,29 +22,29 @@ from touchline.sources.workspace import materialize
 # The share of rows that may break a rule in the snapshot it is learned from; keys suffer from repeats as well.
 TOLERANCE = 0.02
 KEY_TOLERANCE = 0.10
-MAX_ALLOWED_VALUES = 12
-MIN_ROWS = 20
 
 _TAIL = 0.005
 _LARGEST = 2**63 - 1
 
 
 def _column_facts(tables: Mapping[str, DataFrame]) -> list[Row]:
-    """One row per column: its rows, nulls and distinct values, and its commonest trimmed texts."""
+    """One row per column: its rows, nulls and distinct values, and its established ``labels``.
+
+    A trimmed text is established if it repeats and holds ``_TAIL`` of the values, so there are 200 at most.
+    """
     counts = materialize(value_counts(tables))
     present = F.isnotnull("number") | F.isnotnull("text")
-    sizes = counts.groupBy(*COLUMN).agg(
-        F.sum("rows").alias("rows"),
-        total(F.when(present, F.col("rows"))).alias("filled"),
-        F.count_if(present).alias("distinct"),
+    sizes = materialize(
+        counts.groupBy(*COLUMN).agg(
+            F.sum("rows").alias("rows"),
+            total(F.when(present, F.col("rows"))).alias("filled"),
+            F.count_if(present).alias("distinct"),
+        )
     )
-    commonest_first = Window.partitionBy(*COLUMN).orderBy(F.desc("uses"), "label")
+    uses = counts.groupBy(*COLUMN, strip("text").alias("label")).agg(F.sum("rows").alias("uses"))
     labels = (
-        counts.groupBy(*COLUMN, strip("text").alias("label"))
-        .agg(F.sum("rows").alias("uses"))
-        .where(F.col("label") != "")
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= MAX_ALLOWED_VALUES)
+        lookup(uses.where((F.col("label") != "") & (F.col("uses") > 1)), sizes, COLUMN)
+        .where(F.col("uses") >= _TAIL * F.col("filled"))
         .groupBy(*COLUMN)
         .agg(F.map_from_entries(F.collect_list(F.struct("label", "uses"))).alias("labels"))
     )
@@ -76,22 +77,15 @@ def _rules_for(column: Row, usual_values: list[int] | None) -> Iterator[Rule]:
         yield Unique(column.table_name, (column.column_name,))
     if usual_values:
         yield InRange(*where, *_widened(*usual_values))
-    enough_uses = max(2, _TAIL * column.filled)
-    established = {label: uses for label, uses in (column.labels or {}).items() if uses >= enough_uses}
-    if sum(established.values()) >= (1 - TOLERANCE) * column.filled:
-        yield OneOf(*where, tuple(sorted(established)))
+    if column.labels and sum(column.labels.values()) >= (1 - TOLERANCE) * column.filled:
+        yield OneOf(*where, tuple(sorted(column.labels)))
 
 
 def suggest_rules(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[Rule]:
     """The null, key, range and allowed-value rules that nearly all rows obey, ready for ``run_checks``."""
     usual = concurrently(spark, lambda name: _usual_values(tables[name]), tables)
     columns = sorted(_column_facts(tables), key=lambda column: (column.table_name, column.column_name))
-    return [
-        rule
-        for column in columns
-        if column.filled >= MIN_ROWS
-        for rule in _rules_for(column, usual[column.table_name].get(column.column_name))
-    ]
+    return [rule for column in columns for rule in _rules_for(column, usual[column.table_name].get(column.column_name))]
 
 
 def _in_words(rule: Rule) -> str:
@@ -111,6 +105,7 @@ def try_rules(
     """Per rule, its violations in both snapshots, and whether it ``holds`` on the second.
 
     It does unless the violations exceed what the first snapshot's rate predicts by three standard deviations.
+    ``learned_rows`` is the rule's support: one that rests on a handful of rows is reported too, for a person to judge.
     """
     check = ["table_name", "column_name", "check_type"]
 

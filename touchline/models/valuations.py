@@ -19,7 +19,7 @@ from touchline.models.features import (
     record_features,
 )
 from touchline.models.fitting import fit_regression
-from touchline.operators.keys import lookup, only_members
+from touchline.operators.keys import lookup
 from touchline.operators.series import running_sums
 from touchline.sources.dataset import read_tables
 from touchline.sources.records import VALUE, daily_values, dated_valuations, player_basics
@@ -29,7 +29,8 @@ from touchline.sources.workspace import materialize
 SLIP = 3.0
 LONGEST_FORECAST_YEARS = 3.0
 SUSPICIOUS_SCORE = 5.0
-LONG_VALUATION_SERIES = 30
+# With this many other valuations, a player's own spread of errors counts as much as that of all players.
+POOLED_VALUATIONS = 30
 
 PLAYER_DAY = ["player_id", "date"]
 # The valuations that a value is compared with, by how many places after it they stand.
@@ -124,18 +125,18 @@ def expected_values(valuations: DataFrame, players: DataFrame, appearances: Data
 def rank_anomalies(expectations: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
     """The values that lie ``threshold`` or more typical errors from what is expected, the worst first.
 
-    The typical error is a scaled median, which the anomalies themselves cannot inflate. A long and erratic series,
-    such as that of a catch-all id, is measured against its own, so that it does not flood the list. A value of zero
-    or less is scored as if it were one euro and is always listed.
+    The typical error is a scaled median, which the anomalies themselves cannot inflate. Where a player's own is larger,
+    it is blended in the more, the more valuations bear it out, so that the long and erratic series of a catch-all id
+    does not flood the list. A value of zero or less is scored as if it were one euro and is always listed.
     """
     error = F.log(F.greatest(F.col(VALUE), F.lit(1))) - F.col("expected")
     # The median absolute error times 1.4826 is the standard deviation of normally distributed errors.
     spread = F.greatest(F.round(1.4826 * F.percentile_approx(F.abs(error), 0.5), 2), F.lit(0.05))
     overall = expectations.groupBy("has_trend").agg(spread.alias("overall_spread"))
-    long_series = expectations.groupBy("player_id").count().where(F.col("count") >= LONG_VALUATION_SERIES)
-    own = only_members(expectations, long_series, ["player_id"]).groupBy("player_id").agg(spread.alias("own_spread"))
+    own = expectations.groupBy("player_id").agg(spread.alias("own_spread"), (F.count("*") - 1).alias("others"))
     measured = lookup(lookup(expectations, materialize(overall), ["has_trend"]), materialize(own), ["player_id"])
-    typical_error = F.greatest("overall_spread", "own_spread")
+    own_weight = F.col("others") / (F.col("others") + POOLED_VALUATIONS)
+    typical_error = (1 - own_weight) * F.col("overall_spread") + own_weight * F.greatest("overall_spread", "own_spread")
     reason = F.when(F.col(VALUE) <= 0, "not_positive").when(error > 0, "too_high").otherwise("too_low")
     suspects = measured.select(
         "player_id",
