@@ -5,17 +5,22 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import bag, data_folder, failing, file_states
+from tests.support import bag, data_folder, failing, file_states, frame, write_dataset
 from touchline.cli import main
 from touchline.config import load_config
 from touchline.jobs import all_jobs
 from touchline.operators.quality import InRange
-from touchline.plans.bronze import SchemaError
+from touchline.plans.bronze import REJECTED_RECORDS, UNKNOWN_FILES, SchemaError
+from touchline.plans.erasure import erase_players
 from touchline.plans.gold import CLUB_PERFORMANCE, GOLD_TABLES
-from touchline.plans.refresh import STAGES, RefreshConfig, Run, describe_layers, refresh
+from touchline.plans.refresh import STAGES, RefreshConfig, Run, describe_layers, landing_refresh, refresh
+from touchline.sources.csv_files import MalformedCsv
+from touchline.sources.run_log import daily_counts, read_run_log
 from touchline.sources.warehouse import Warehouse
 
 DAY_1, DAY_2 = date(2026, 5, 8), date(2026, 5, 23)
@@ -79,6 +84,104 @@ def test_two_days_and_a_repeat_build_the_history_once(tmp_path, warehouse):
     assert summaries == [{"total_checks": 8, "passed": 6, "failed": 2}] * 3
 
 
+def test_a_correction_to_a_lower_value_closes_the_old_version_and_stays(tmp_path, warehouse):
+    valuations, stages = FIRST["player_valuations"], ["ingest", "silver", "history"]
+    for number, row in enumerate(["1,2026-01-01,150,9\n", "1,2026-01-01,100,9\n", "", "2,2026-01-01,0.5,9\n"], 1):
+        valuations += row
+        folder = snapshot(tmp_path / str(number), FIRST | {"player_valuations": valuations})
+        refresh(Run(folder, warehouse, date(2026, 6, number)), stages)
+    versions = warehouse.history.table("player_valuations").read().select("market_value_in_eur", "end_date")
+    assert bag(versions) == bag([(150, date(2026, 6, 2)), (100, None), (0.5, None)])
+
+
+def test_the_run_log_holds_each_days_counts_once_and_failed_checks_are_warned_of(tmp_path, warehouse, caplog, capsys):
+    first, second = snapshot(tmp_path / "day1", FIRST), snapshot(tmp_path / "day2", SECOND)
+    for folder, as_of in ((first, DAY_1), (second, DAY_2), (second, DAY_2)):
+        refresh(Run(folder, warehouse, as_of), ["ingest", "check", "silver"])
+    counts = bag(daily_counts(read_run_log(warehouse)))
+    assert counts.total() == 52 and counts.keys() >= {
+        (DAY_1, "games", "rows_removed", 1, None, None),
+        (DAY_2, "games", "rows_loaded", 3, 1, None),
+        (DAY_2, "games", "rows_left", 2, 1, None),
+        (DAY_2, "games", "duplicate_game_id", 1, 0, False),
+        (DAY_2, "appearances", "negative_goals", 0, 0, True),
+    }
+    warnings = {record.getMessage() for record in caplog.records if record.levelname == "WARNING"}
+    assert warnings == {"appearances: orphan_player_id = 1", "games: duplicate_game_id = 1"}
+    main(["log", "--warehouse", str(tmp_path / "warehouse")])
+    assert "orphan_player_id" in capsys.readouterr().out
+
+
+def test_delivered_files_reach_gold_with_their_fractions_and_extra_columns(spark, tmp_path, warehouse):
+    contents = [
+        ("appearances", ",player_id,date,goals,GOALS\n0,7,2026-05-01,2.7,a\n1,7.0,2026-05-01,27e-1,b\n2,7,,x\n"),
+        ("appearances", "goals,player_id,date\n2.2,7,2026-05-01\n1,2,3,surplus\n"),
+        ("player_valuations", "player_id,market_value_in_eur\n7,1.5E7\n7,0.25\n7,NA\n"),
+        ("referees", "name\nPoe\n"),
+    ]
+    rows = [(f"{number}.csv", *content) for number, content in enumerate(contents)]
+    files = frame(spark, rows, "file_path string, table_name string, content string")
+    measures = bag(landing_refresh(spark, write_dataset(tmp_path, landing_files=files), str(tmp_path / "warehouse")))
+    assert measures.total() == 8 and measures.keys() >= {
+        ("appearances", "goals", 4, 1, 3, 4.0),
+        ("games", "home_club_goals", 0, 0, 0, 0.0),
+        ("player_valuations", "market_value_in_eur", 3, 0, 3, 15_000_000.25),
+    }
+    appearances, rejected, unknown = warehouse.bronze.read(["appearances", REJECTED_RECORDS, UNKNOWN_FILES]).values()
+    assert bag(appearances["unnamed_0", "GOALS_2"]) == bag([("0", "a"), ("1", "b"), ("2", None), (None, None)])
+    assert bag(rejected["file_path", "record"]) == bag([("1.csv", "1,2,3,surplus")]) and bag(unknown) == bag(rows[3:])
+    assert bag(warehouse.gold.table("player_performance").read()["player_id", "total_goals"]) == bag([("7", 4)])
+
+
+def test_a_malformed_file_is_not_retried(tmp_path, warehouse, caplog):
+    with pytest.raises(MalformedCsv, match="more fields"):
+        refresh(Run(snapshot(tmp_path / "day1", FIRST | {"clubs": "club_id\n9,x\n"}), warehouse, config=NO_WAITING))
+    assert "retries left" not in caplog.text
+
+
+def test_a_publication_is_plain_parquet_that_replaces_the_last(tmp_path, warehouse):
+    target = tmp_path / "published"
+    for name, tables in (("day2", SECOND), ("day1", FIRST)):
+        refresh(Run(snapshot(tmp_path / name, tables), warehouse), ["ingest", "silver", "gold"])
+        main(["publish", "--warehouse", str(tmp_path / "warehouse"), "--target", str(target)])
+    records = duckdb.sql(f"SELECT club_id, matches_played FROM '{target}/gold/club_performance.parquet/**/*.parquet'")
+    assert bag(records.fetchall()) == bag([("9", 1), ("10", 1)])
+    assert len(list(target.glob("*/*.parquet"))) == 10 and not list(target.glob("*/*.parquet/*/"))
+
+
+def test_an_erased_player_is_in_no_file_even_after_an_interruption_and_a_later_load(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    def stored_ids():
+        paths = [path for path in (tmp_path / "warehouse").rglob("*.parquet") if "erased_players" not in path.parts]
+        return {str(row.get("player_id")) for path in paths for row in pq.ParquetFile(path).read().to_pylist()}
+
+    def stop(*_arguments):
+        raise InterruptedError
+
+    refresh(Run(snapshot(tmp_path / "day1", FIRST), warehouse, DAY_1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse.gold.table("player_performance"), "rewrite", stop)
+        erase_players(warehouse, frame(spark, [(1,), (None,)], "player_id bigint"))
+    finished = erase_players(warehouse, frame(spark, [], "player_id bigint"))
+    assert bag(finished.where("rows_erased > 0")) == bag([("gold", "player_performance", 1, 1, 1)])
+    assert stored_ids() == {"2", "7", "None"}
+    refresh(Run(snapshot(tmp_path / "day2", SECOND), warehouse, DAY_2))
+    assert stored_ids() == {"2", "3", "7", "None"}
+
+
+def test_an_erasure_only_reports_the_obsolete_files_of_earlier_runs(spark, tmp_path, warehouse, caplog, capsys):
+    players = frame(spark, [(1,), (2,)], "player_id bigint")
+    for player in (1, 2):
+        warehouse.bronze.table("players").append(players.where(players.player_id == player))
+    earlier = file_states(warehouse.bronze.path)
+    erased = erase_players(Warehouse.under(spark, str(tmp_path / "warehouse")), players.where("player_id = 1"))
+    assert bag(erased) == bag([("bronze", "players", 1, 1, 1)]) and "Expire the 1 obsolete files" in caplog.text
+    assert earlier.items() <= file_states(warehouse.bronze.path).items()
+    main(["obsolete", warehouse.bronze.path])
+    assert pq.read_table(capsys.readouterr().out.splitlines()).to_pylist() == [{"player_id": 1}]
+
+
 def test_jobs_read_a_bronze_layer_like_any_dataset(spark, tmp_path, warehouse):
     refresh(Run(snapshot(tmp_path / "day2", SECOND), warehouse), ["ingest"])
     jobs, bronze = all_jobs(), warehouse.bronze.path
@@ -124,6 +227,7 @@ def test_a_stage_is_retried_three_times_unless_retrying_cannot_help(warehouse, m
         calls.append(run)
         if len(calls) <= failures:
             raise error
+        return []
 
     monkeypatch.setitem(STAGES, "gold", flaky)
     run = Run("unused", warehouse, config=NO_WAITING)

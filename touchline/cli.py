@@ -1,27 +1,62 @@
-"""The command line: refresh a warehouse from a CSV snapshot, or list and run single jobs."""
+"""The command line: refresh, publish and look after a warehouse, or list and run single jobs."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
+
+from pyspark.sql import functions as F
 
 from touchline.config import load_config
 from touchline.jobs import all_jobs
+from touchline.plans.publishing import describe_publication, publish_warehouse
 from touchline.plans.refresh import STAGES, RefreshConfig, Run, describe_layers, refresh
 from touchline.session import create_session
+from touchline.sources.run_log import daily_counts, read_run_log
+from touchline.sources.tables import FILE_BYTES, Layer, Table
 from touchline.sources.warehouse import Warehouse
 
+JOB_OPTIONS = ("work_dir", "as_of", "delivery", "loaded_at")
+
+
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse.under(create_session(), arguments.warehouse)
+
 
 def _refresh(arguments: argparse.Namespace) -> None:
     config = load_config(arguments.config) if arguments.config else RefreshConfig()
-    run = Run(arguments.snapshot, Warehouse.under(create_session(), arguments.warehouse), arguments.as_of, config)
+    run = Run(arguments.snapshot, _warehouse(arguments), arguments.as_of, config)
     refresh(replace(run, run_id=arguments.run_id or run.run_id), arguments.stage or tuple(STAGES))
     if not arguments.stage:
         describe_layers(run.warehouse).show(truncate=False)
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    warehouse = _warehouse(arguments)
+    publish_warehouse(warehouse, arguments.target)
+    describe_publication(warehouse.spark, arguments.target).show(truncate=False)
+
+
+def _log(arguments: argparse.Namespace) -> None:
+    counts = daily_counts(read_run_log(_warehouse(arguments)), STAGES)
+    counts.orderBy(F.desc("run_date"), "table_name", "metric").show(arguments.rows, truncate=False)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    table = Table(create_session(), arguments.table)
+    table.compact(arguments.file_mib << 20)
+    print(f"{len(table.file_sizes())} files make up {table.path}")
+
+
+def _obsolete(arguments: argparse.Namespace) -> None:
+    for layer in (Layer(create_session(), folder) for folder in arguments.layer):
+        for name in layer.names():
+            for path in layer.table(name).versions.obsolete_files():
+                print(path)
+
+
 def _list(_arguments: argparse.Namespace) -> None:
     for name, function in all_jobs().items():
         print(f"{name:<27}{inspect.getdoc(function).splitlines()[0]}")
@@ -29,9 +64,12 @@ def _list(_arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     function = all_jobs()[arguments.job]
-    options = {name: value for name in ("work_dir", "as_of") if (value := getattr(arguments, name))}
-    if unused := sorted(options.keys() - inspect.signature(function).parameters.keys()):
+    parameters = inspect.signature(function).parameters
+    options = {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name))}
+    if unused := sorted(options.keys() - parameters.keys()):
         raise SystemExit(f"{arguments.job} does not take --{unused[0].replace('_', '-')}")
+    if "loaded_at" in parameters:
+        options.setdefault("loaded_at", datetime.now(UTC))
     result = function(create_session(), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -52,6 +90,25 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stage", action="append", choices=list(STAGES), help="run only this stage; may repeat")
     load.add_argument("--config", help="TOML file with tables, rules, labels and history policies")
 
+    publish = commands.add_parser("publish", help="copy Silver and Gold to fixed paths, as plain Parquet")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("--warehouse", required=True, help="the warehouse to publish")
+    publish.add_argument("--target", required=True, help="folder for <layer>/<table>.parquet")
+
+    log = commands.add_parser("log", help="show the counts of each day's refresh, the latest first")
+    log.set_defaults(command=_log)
+    log.add_argument("--warehouse", required=True, help="the warehouse whose runs to show")
+    log.add_argument("--rows", type=int, default=100, help="how many counts to show")
+
+    compact = commands.add_parser("compact", help="join the small files of a table that grows by appending")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("table", help="the table's folder")
+    compact.add_argument("--file-mib", type=int, default=FILE_BYTES >> 20, help="the size of file to aim for")
+
+    obsolete = commands.add_parser("obsolete", help="list the data files that stored tables no longer need")
+    obsolete.set_defaults(command=_obsolete)
+    obsolete.add_argument("layer", nargs="+", help="a folder of stored tables, such as warehouse/bronze")
+
     commands.add_parser("list", help="name every job and say what it does").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job on a dataset of Parquet tables")
@@ -60,6 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
     run.add_argument("--work-dir", help="where a job that stores tables keeps them from run to run")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day on which a history job acts")
+    run.add_argument("--delivery", help="a name for this delivery; by default its content identifies it")
+    run.add_argument("--loaded-at", type=datetime.fromisoformat, help="the load time to record; by default, now")
     run.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
     return parser
 
