@@ -1,9 +1,4 @@
-"""Documents as sets of word shingles, each in one corpus-wide order with the rarest shingles first.
-
-Document frequencies are counted over the whole corpus in an exchange between two bounded groupings. Every *block*
-of documents sends its own counts, packed, to the *buckets* of the hash range; every bucket adds them up and
-answers each block with one byte per shingle. A shingle that all documents share costs a bucket one entry per block.
-"""
+"""Documents as sets of word shingles, each in one corpus-wide order with the rarest shingles first."""
 
 import math
 from fractions import Fraction
@@ -15,15 +10,14 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from touchline.llm.arrays import offsets_of, ranges, run_starts, sorted_distinct
-from touchline.llm.documents import KEY_TYPE, count_blocks, spread
-from touchline.llm.tasks import Columns, map_group_pairs, map_groups, text_portions
+from touchline.llm.arrays import offsets_of, ranges, sorted_distinct
+from touchline.llm.documents import KEY_TYPE
+from touchline.llm.frequencies import HASH_BITS, Rate, map_with_frequencies, short_hashes
+from touchline.llm.tasks import Columns, text_portions
 from touchline.llm.words import RollingHash, split_words
 
 PROFILE_SCHEMA = f"key {KEY_TYPE}, fingerprint binary, size bigint, tokens binary"
 
-_HASH_BITS = 56
-
 
 def _shingle_sets(block: pa.RecordBatch, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
@@ -33,39 +27,22 @@ def _shingle_sets(block: pa.RecordBatch, width: int) -> list[np.ndarray]:
         widths = np.clip(words.counts, 1, width)
         counts = words.counts - widths + 1
         hashes = RollingHash(words.hashes()).of(ranges(words.offsets[:-1], counts), np.repeat(widths, counts))
-        shingles = hashes >> 64 - _HASH_BITS & (1 << _HASH_BITS) - 1
-        sets += map(sorted_distinct, np.split(shingles, np.cumsum(counts)[:-1]))
+        sets += map(sorted_distinct, np.split(short_hashes(hashes), np.cumsum(counts)[:-1]))
     return sets
 
 
-def _count_in_block(block: pa.RecordBatch, width: int, buckets: int) -> Columns:
-    """A block's shingles and their counts, by bucket. Within a bucket, 32 more bits of the hash name a shingle."""
-    shingles, counts = np.unique(np.concatenate(_shingle_sets(block, width)), return_counts=True)
-    bucket = shingles // -(-(1 << _HASH_BITS) // buckets)
-    heads = np.flatnonzero(run_starts(bucket))
-    packed = [[part.tobytes() for part in np.split(values.astype("<u4"), heads)[1:]] for values in (shingles, counts)]
-    return [bucket[heads], np.full(len(heads), block["block"][0].as_py()), *packed]
-
-
-def _rate_in_bucket(bucket: pa.RecordBatch) -> Columns:
-    """Each shingle's frequency class, 0 for one document and three more per doubling, in the order it was asked for."""
-    names, counts = (np.frombuffer(b"".join(bucket[column].to_pylist()), "<u4") for column in ("names", "counts"))
-    shingle = np.unique(names, return_inverse=True)[1]
-    classes = np.ceil(3 * np.log2(np.bincount(shingle, counts))).clip(max=127).astype(np.uint8)[shingle]
-    ends = np.cumsum(pc.binary_length(bucket["names"]).to_numpy() // 4)
-    return [bucket["block"], bucket["bucket"], [part.tobytes() for part in np.split(classes, ends[:-1])]]
+def _all_shingles(block: pa.RecordBatch, width: int) -> np.ndarray:
+    return np.concatenate(_shingle_sets(block, width))
 
 
-def _profile_block(block: pa.RecordBatch, answers: pa.RecordBatch, width: int, threshold: Fraction) -> Columns:
+def _profile_block(block: pa.RecordBatch, rate: Rate, width: int, threshold: Fraction) -> Columns:
     sets = _shingle_sets(block, width)
     sizes = np.fromiter(map(len, sets), np.int64)
-    classes = np.frombuffer(b"".join(answers.sort_by("bucket")["classes"].to_pylist()), np.uint8)
-    classes = classes[np.unique(np.concatenate(sets), return_inverse=True)[1]]
     tokens = []
-    for shingles, rarity in zip(sets, np.split(classes, offsets_of(sizes)[1:-1])):
-        shared = np.flatnonzero(rarity)
+    for shingles, classes in zip(sets, np.split(rate(np.concatenate(sets)), offsets_of(sizes)[1:-1])):
+        shared = np.flatnonzero(classes)
         if len(shared) >= max(1, math.ceil(threshold * len(shingles))):
-            tokens.append(np.sort(rarity[shared].astype(np.int64) << _HASH_BITS | shingles[shared]).tobytes())
+            tokens.append(np.sort(classes[shared].astype(np.int64) << HASH_BITS | shingles[shared]).tobytes())
         else:
             tokens.append(None)
     return [block["key"], [xxhash.xxh3_128_digest(each) if len(each) else None for each in sets], sizes, tokens]
@@ -79,10 +56,5 @@ def shingle_profiles(texts: DataFrame, width: int, threshold: Fraction, block_by
     that order and match nothing, so they only count towards ``size``; ``tokens`` is null if they alone put
     ``threshold`` out of reach. Counts that collide make a shingle seem commoner, which can cost time but no link.
     """
-    blocks = count_blocks(texts, block_bytes)
-    dealt = texts.withColumn("block", spread(blocks, "key"))
-    count = partial(_count_in_block, width=width, buckets=blocks)
-    counts = map_groups(dealt, "block", count, "bucket bigint, block bigint, names binary, counts binary")
-    answers = map_groups(counts, "bucket", _rate_in_bucket, "block bigint, bucket bigint, classes binary")
     profile = partial(_profile_block, width=width, threshold=threshold)
-    return map_group_pairs(dealt, answers, ["block"], profile, PROFILE_SCHEMA)
+    return map_with_frequencies(texts, partial(_all_shingles, width=width), profile, PROFILE_SCHEMA, block_bytes)
