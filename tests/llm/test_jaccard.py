@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_ascii, prose, words_of
 from tests.support import bag, data_folder
-from touchline.llm.jaccard import Similarity, drop_near_duplicates, jaccard_groups, jaccard_pairs
+from touchline.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_pairs
 from touchline.llm.queries import similar_documents
+from touchline.llm.set_join import Similarity
 from touchline.sources.dataset import read_table
 
 
@@ -59,11 +60,25 @@ def corpus() -> list[tuple[int, str | None]]:
         Similarity(3, 0.9, block_bytes=40_000, crowd=2, cell_shingles=2_000),
         Similarity(2, 0.5, crowd=1_000),
         Similarity(3, 1.0),
+        Similarity(3, 0.85, family=3, cell_shingles=2_000),
     ],
-    ids=["standard", "many blocks and cells", "no cells", "equal sets"],
+    ids=["standard", "many blocks and cells", "no cells", "equal sets", "families"],
 )
 def test_groups_equal_brute_force(spark, corpus, similarity):
-    assert bag(jaccard_groups(documents(spark, corpus), similarity).drop("key")) == bag(expected_groups(corpus, similarity))
+    groups = jaccard_groups(documents(spark, corpus), similarity).drop("key")
+    assert bag(groups) == bag(expected_groups(corpus, similarity))
+
+
+def test_wide_families_give_the_same_groups_when_links_are_not_counted(spark, corpus):
+    similarity = Similarity(3, 0.9, family=3, cell_shingles=2_000)
+    groups = jaccard_groups(documents(spark, corpus), similarity, count_links=False).drop("key")
+    assert bag(groups) == bag((*row[:3], row[4]) for row in expected_groups(corpus, similarity))
+
+
+def test_a_mass_of_near_copies_is_not_compared_in_pairs(spark):
+    body = " ".join(prose(random.Random(3), 80))
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{body} visitor ', id) AS text")
+    assert bag(jaccard_groups(docs).groupBy("component_id", "n_links").count()) == bag([(0, 29_999, 30_000)])
 
 
 def test_each_pair_of_distinct_sets_is_reported_once(spark, corpus):

@@ -1,213 +1,18 @@
-"""An exact Jaccard self-join on word shingles by prefix filtering (PPJoin+; Xiao et al., 2011).
+"""Similar documents, found by an exact Jaccard join on word shingles.
 
-Documents with equal sets are merged first. The remaining sets are joined on the rarest shingles of each, its
-*prefix*, under the length and positional filters. So that a large family of near copies does not become a row per
-pair, sets that crowd around one prefix shingle are packed into *cells* of bounded size, and the join pairs cells;
-any other set is a cell of its own. A task then applies the filters, with the suffix filter, to the members of two
-cells and verifies what is left. Every pair of sets lies in one pair of cells, so it is verified at most once.
+Documents with equal sets of shingles are merged first, so any number of copies is one set to the join.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import or_zero
-from touchline.llm.arrays import offsets_of, owners, ranges, sorted_distinct, sums
-from touchline.llm.documents import document_key, keyed_texts, spread
+from touchline.llm.documents import document_key, keyed_texts
+from touchline.llm.set_join import Similarity, connect_sets, link_sets
 from touchline.llm.shingles import shingle_profiles
-from touchline.llm.tasks import Columns, map_partitions
 from touchline.operators.graphs import connected_components
 from touchline.operators.keys import lookup
-from touchline.sources.workspace import materialize, scratch_tables
-
-Store = Callable[[DataFrame], DataFrame]
-
-# A set weighs this much more than its size in a cell, which bounds the number of tiny sets in one.
-_SET_WEIGHT = 100
-# The suffix filter halves the suffixes three times.
-_SUFFIX_PARTS = 8
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if their sets of ``shingle_words``-word shingles have a Jaccard index of ``threshold``.
-
-    The other settings shape the work, not the result: the text a task profiles at a time, how many sets must share
-    a prefix shingle to be packed into cells, and the shingles per cell.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    block_bytes: int = 8 << 20
-    crowd: int = 4
-    cell_shingles: int = 32_000
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
-
-    @property
-    def ratio(self) -> Fraction:
-        """The threshold as a fraction, so that a pair exactly on it is decided without rounding."""
-        return Fraction(self.threshold).limit_denominator(10_000)
-
-
-def _prefix_length(tokens: np.ndarray, size: int, ratio: Fraction) -> int:
-    return len(tokens) - math.ceil(ratio * size) + 1
-
-
-def _prefix_entries(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[Columns]:
-    """A row per set and prefix shingle, with how many shingles remain from there on and after the prefix."""
-    for sets in batches:
-        sizes = sets["size"].to_numpy()
-        tokens = [np.frombuffer(packed, np.int64) for packed in sets["tokens"].to_pylist()]
-        prefixes = [each[: _prefix_length(each, size, ratio)] for each, size in zip(tokens, sizes.tolist())]
-        lengths, counts = (np.fromiter(map(len, lists), np.int64) for lists in (tokens, prefixes))
-        row = owners(counts)
-        remaining, suffix = lengths[row] - ranges(0, counts), (lengths - counts)[row]
-        yield [np.concatenate(prefixes), sets["fingerprint"].take(row), sizes[row], remaining, suffix]
-
-
-def _assign_cells(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``cell`` of each set: a share of those that have the same most popular prefix shingle, if it is crowded."""
-    homes = entries.groupBy("fingerprint", "size").agg(F.max(F.struct("sharers", "token")).alias("best"))
-    homes = homes.withColumn("home", F.when(F.col("best.sharers") >= similarity.crowd, F.col("best.token")))
-    cells = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / similarity.cell_shingles).alias("cells")
-    shared_cell = F.concat_ws("/", "home", spread(F.col("cells"), "fingerprint")).cast("binary")
-    cell = F.when(F.isnull("home"), F.col("fingerprint")).otherwise(shared_cell)
-    return lookup(homes, homes.groupBy("home").agg(cells), ["home"]).select("fingerprint", cell.alias("cell"))
-
-
-def _candidate_cells(entries: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs of cells that share a prefix shingle and whose extreme members would pass the filters."""
-    postings = entries.groupBy("token", "cell").agg(
-        F.count("*").alias("sets"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-        F.max("remaining").alias("remaining"),
-        F.max("suffix").alias("suffix"),
-    )
-    above, below = ratio.as_integer_ratio()
-    left, right = F.col("l.cell"), F.col("r.cell")
-    once = (left < right) | (left == right) & (F.col("l.sets") > 1)
-    lengths_fit = F.least("l.largest", "r.largest") * below >= F.greatest("l.smallest", "r.smallest") * above
-    from_first_match = F.max(F.least("l.remaining", "r.remaining"))
-    after_prefixes = F.count("*") + F.max(F.greatest("l.suffix", "r.suffix"))
-    sizes = F.min(F.col("l.smallest") + F.col("r.smallest"))
-    return (
-        postings.alias("l")
-        .join(postings.alias("r"), (F.col("l.token") == F.col("r.token")) & once & lengths_fit)
-        .groupBy(left.alias("left_cell"), right.alias("right_cell"))
-        .agg((F.least(from_first_match, after_prefixes) * (above + below) >= sizes * above).alias("positions_fit"))
-        .where("positions_fit")
-        .drop("positions_fit")
-    )
-
-
-class _CellIndex:
-    """The sets of one cell, with an inverted index of their prefixes."""
-
-    def __init__(self, members: list[dict], ratio: Fraction):
-        sets = [np.frombuffer(member["tokens"], np.int64) for member in members]
-        lengths, tokens = np.fromiter(map(len, sets), np.int64), np.concatenate(sets)
-        self._ratio = ratio
-        self._sizes = np.array([member["size"] for member in members])
-        self._offsets, self._owners = offsets_of(lengths), owners(lengths)
-        self._vocabulary = sorted_distinct(tokens)
-        self._ranks = np.searchsorted(self._vocabulary, tokens)
-        self._sort_keys = self._owners << 32 | self._ranks
-        prefixes = [_prefix_length(each, member["size"], ratio) for each, member in zip(sets, members)]
-        places = ranges(self._offsets[:-1], np.array(prefixes))
-        self._places = places[np.argsort(tokens[places])]
-        self._indexed = tokens[self._places]
-
-    def probe(self, tokens: np.ndarray, size: int, members: int) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the first ``members`` sets that link with the given one, and their Jaccard indexes."""
-        above, below = self._ratio.as_integer_ratio()
-        prefix = tokens[: _prefix_length(tokens, size, self._ratio)]
-        low = np.searchsorted(self._indexed, prefix)
-        hits = np.searchsorted(self._indexed, prefix, side="right") - low
-        places = self._places[ranges(low, hits)]
-        others, first = np.unique(self._owners[places], return_index=True)
-        mine, theirs, sizes = owners(hits)[first], places[first], self._sizes[others]
-
-        needed = -(-above * (size + sizes) // (above + below))
-        lengths_fit = np.minimum(size, sizes) * below >= np.maximum(size, sizes) * above
-        positions_fit = np.minimum(len(tokens) - mine, self._offsets[others + 1] - theirs) >= needed
-        alive = np.flatnonzero((others < members) & lengths_fit & positions_fit)
-        bound = self._suffix_bound(tokens, len(prefix) - 1, mine[alive], others[alive], theirs[alive])
-        alive = alive[bound >= needed[alive]]
-
-        overlap = self._overlaps(tokens, others[alive])
-        linked = overlap >= needed[alive]
-        return others[alive[linked]], (overlap / (size + sizes[alive] - overlap))[linked]
-
-    def _suffix_bound(
-        self, tokens: np.ndarray, suffix: int, mine: np.ndarray, others: np.ndarray, theirs: np.ndarray
-    ) -> np.ndarray:
-        """Cut both sets at pivots from the probe's suffix; matching parts share no more than the shorter holds."""
-        pivots = suffix + (len(tokens) - suffix) * np.arange(_SUFFIX_PARTS) // _SUFFIX_PARTS
-        cuts = np.searchsorted(self._sort_keys, others[:, None] << 32 | np.searchsorted(self._vocabulary, tokens[pivots]))
-        their_parts = np.diff(np.column_stack([theirs, cuts, self._offsets[others + 1]]))
-        my_parts = np.diff(np.column_stack([mine, np.tile([*pivots, len(tokens)], (len(mine), 1))]))
-        return np.minimum(my_parts, their_parts).sum(axis=1)
-
-    def _overlaps(self, tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
-        ranks = np.searchsorted(self._vocabulary, tokens).clip(max=len(self._vocabulary) - 1)
-        in_probe = np.zeros(len(self._vocabulary), bool)
-        in_probe[ranks[self._vocabulary[ranks] == tokens]] = True
-        lengths = self._offsets[others + 1] - self._offsets[others]
-        return sums(in_probe[self._ranks[ranges(self._offsets[others], lengths)]], offsets_of(lengths))
-
-
-def _verify(tile: dict, ratio: Fraction) -> tuple[list[dict], list[tuple[int, np.ndarray, np.ndarray]]]:
-    """The members of a pair of cells, and for each probing member its partners among them with their similarity."""
-    indexed, same = tile["right"], tile["left_cell"] == tile["right_cell"]
-    members, index = indexed if same else indexed + tile["left"], _CellIndex(indexed, ratio)
-    links = []
-    for number in range(1 if same else len(indexed), len(members)):
-        probe = members[number]
-        links.append((number, *index.probe(np.frombuffer(probe["tokens"], np.int64), probe["size"], number)))
-    return members, links
-
-
-def _tiles(batch: pa.RecordBatch) -> Iterator[dict]:
-    return (tile.as_py() for tile in batch.to_struct_array())
-
-
-def _summarise_links(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[Columns]:
-    """Reduce each tile's links to a row per linked set: one set it is connected to, and the documents it links with."""
-    for batch in batches:
-        rows = []
-        for tile in _tiles(batch):
-            members, links = _verify(tile, ratio)
-            names = [member["fingerprint"] for member in members]
-            copies = np.array([member["copies"] for member in members])
-            roots, degrees = np.arange(len(members)), np.zeros(len(members), np.int64)
-            for number, partners, _ in links:
-                degrees[number] += copies[partners].sum()
-                degrees[partners] += copies[number]
-                merged = list({roots[number], *roots[partners].tolist()})
-                roots[np.isin(roots, merged)] = min(merged, key=names.__getitem__)
-            rows += [(names[member], names[roots[member]], degrees[member]) for member in np.flatnonzero(degrees)]
-        if rows:
-            yield list(map(list, zip(*rows)))
-
-
-def _list_links(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[Columns]:
-    for tile in (tile for batch in batches for tile in _tiles(batch)):
-        members, links = _verify(tile, ratio)
-        ids = pa.array([member["representative"] for member in members], pa.int64())
-        numbers, partners, scores = zip(*links)
-        probes = np.repeat(numbers, list(map(len, partners)))
-        yield [ids.take(probes), ids.take(np.concatenate(partners)), np.concatenate(scores)]
+from touchline.sources.workspace import Store, materialize, scratch_tables
 
 
 def _distinct_sets(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -222,39 +27,26 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity, store: Store) -> tup
     return profiles.drop("tokens"), store(sets)
 
 
-def _candidate_tiles(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Each candidate pair of cells, with the members of both."""
-    sets = sets.where(F.col("tokens").isNotNull())
-    schema = "token bigint, fingerprint binary, size bigint, remaining bigint, suffix bigint"
-    entries = map_partitions(sets, partial(_prefix_entries, ratio=similarity.ratio), schema)
-    shared = entries.groupBy("token").agg(F.count("*").alias("sharers")).where(F.col("sharers") > 1)
-    entries = store(lookup(entries, shared, ["token"], "inner"))
-    assigned = store(_assign_cells(entries, similarity))
-    cells = sets.join(assigned, "fingerprint").groupBy("cell").agg(F.collect_list(F.struct(*sets.columns)))
-    tiles = _candidate_cells(entries.join(assigned, "fingerprint"), similarity.ratio)
-    for side in ("left", "right"):
-        tiles = lookup(tiles, cells.toDF(f"{side}_cell", side), [f"{side}_cell"], "inner")
-    return tiles
-
-
-def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """Group the documents that chains of links connect, and count each one's links.
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group),
     ``n_links`` (the other rows it links with), ``representative_id`` (the smallest id with the same set) and ``key``.
     Words are runs of anything but ASCII white space, with A-Z in lower case; shingles are compared by a 56-bit hash.
 
-    A text with fewer words than a shingle is one shingle. A null, empty or blank text links with nothing. Rows
-    whose id is null or repeated take part like any others; a group without any id has a null ``component_id``.
-    Other columns are ignored, and no documents give no rows.
+    Near copies of which some link and some do not can only be counted pair by pair. Without ``count_links`` there is
+    no ``n_links``, and all that link with their most typical one are grouped in linear time.
+
+    Texts are read whole. One with fewer words than a shingle is one shingle; a null, empty or blank one links with
+    nothing. A pair exactly on the threshold links. Rows whose id is null or repeated take part like any others; a group
+    without any id has a null ``component_id``. Other columns are ignored, and no documents give no rows.
     """
     with scratch_tables(docs.sparkSession) as store:
         profiles, sets = _distinct_sets(docs, similarity, store)
-        summarise = partial(_summarise_links, ratio=similarity.ratio)
-        links = store(map_partitions(_candidate_tiles(sets, similarity, store), summarise, "a binary, b binary, n bigint"))
-        groups = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
-        degrees = links.groupBy(F.col("a").alias("fingerprint")).agg(F.sum("n").alias("linked"))
-        sets = sets.drop("size", "tokens").join(groups.join(degrees, "fingerprint"), "fingerprint", "left")
+        edges = store(connect_sets(sets, similarity, count_links, store))
+        groups = connected_components(edges).select(F.col("node").alias("fingerprint"), "component")
+        degrees = edges.groupBy(F.col("a").alias("fingerprint")).agg(F.sum("n").alias("linked"))
+        sets = sets.drop("size", "tokens").join(groups.join(degrees, "fingerprint", "left"), "fingerprint", "left")
         sets = store(sets.withColumn("component", F.coalesce("component", "fingerprint")))
         smallest = sets.groupBy("component").agg(F.min("representative").alias("smallest"))
         result = lookup(profiles, lookup(sets, smallest, ["component"]), ["fingerprint"]).select(
@@ -265,14 +57,13 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
             F.coalesce("representative", "key.doc_id").alias("representative_id"),
             "key",
         )
-        return materialize(result)
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between two distinct sets: ``left_id``, ``right_id`` (their ``representative_id``) and ``jaccard``."""
     with scratch_tables(docs.sparkSession) as store:
-        tiles = _candidate_tiles(_distinct_sets(docs, similarity, store)[1], similarity, store)
-        links = map_partitions(tiles, partial(_list_links, ratio=similarity.ratio), "a bigint, b bigint, jaccard double")
+        links = link_sets(_distinct_sets(docs, similarity, store)[1], similarity, store)
         ends = F.sort_array(F.array("a", "b"))
         return materialize(links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard"))
 
@@ -282,6 +73,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows that repeat its id and text stay once. Texts that tie on the id, or of which none has an id, all stay.
     """
-    first = jaccard_groups(docs, similarity).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("key")
+    groups = jaccard_groups(docs, similarity, count_links=False)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("key")
     keyed = docs.select(document_key(docs).alias("key"), F.struct("*").alias("document"))
     return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import or_zero
 from touchline.llm.decontamination import find_contamination
-from touchline.llm.jaccard import Similarity, jaccard_groups
+from touchline.llm.jaccard import jaccard_groups
 from touchline.llm.language import document_evidence, identify_languages, page_evidence, train_language_model
 from touchline.llm.licenses import find_licenses
 from touchline.llm.neighbours import nearest_neighbours
 from touchline.llm.packing import pack_documents
 from touchline.llm.secrets import BASE_PATTERNS, find_secrets
+from touchline.llm.set_join import Similarity
 from touchline.llm.sharding import read_shards, reshard
 from touchline.llm.substrings import remove_repeats
 from touchline.llm.token_matrices import list_segments, write_token_matrices
