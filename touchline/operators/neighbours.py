@@ -111,24 +111,32 @@ def _radii(targets: DataFrame, space: _Space, wanted: int) -> DataFrame:
 
 
 def _search(searches: DataFrame, targets: DataFrame, space: _Space) -> DataFrame:
-    """The targets within each point's radius. Cell sides are powers of two, so about forty at most are in use."""
+    """The targets within each point's radius. Cell sides are powers of two, so about forty at most are in use.
+
+    A coarse cell may hold most of the targets, but only the few outlying points search one. So the fewer points use
+    a side, the more slices its cells are dealt into, each of which those points search.
+    """
     point, target, radius, side = map(F.col, ("point", "target", "radius", "side"))
-    sides = [row.side for row in searches.select(side).distinct().collect()]
+    users = dict(searches.groupBy(side).count().collect())
     cells = {f"cell_{axis}": axis for axis in space.axes}
     tasks = shuffle_partitions(targets.sparkSession)
+    sides = F.lit(list(users)).cast("array<double>")
+    shares = F.lit([min(tasks, max(users.values()) // count) for count in users.values()]).cast("array<int>")
+    slices = F.get(shares, F.array_position(sides, side).cast("int") - 1)
 
     filed = targets.select(
         F.col("id").alias("neighbour"),
         point.alias("target"),
-        F.explode(F.lit(sides).cast("array<double>")).alias("side"),
+        F.explode(sides).alias("side"),
     ).withColumns({name: space.cell(target[axis], side) for name, axis in cells.items()})
-    probes = searches.repartition(tasks, point)
+    filed = filed.withColumn("slice", F.pmod(F.hash("neighbour"), slices))
+    probes = searches.repartition(tasks, point).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     for name, axis in cells.items():
         reached = F.sequence(space.cell(point[axis] - radius, side), space.cell(point[axis] + radius, side))
         probes = probes.withColumn(name, F.explode(reached))
     # Spark's size estimate overlooks how much both sides were expanded, so it must not choose to broadcast one.
     return (
-        probes.join(filed.hint("merge"), ["side", *cells])
+        probes.join(filed.hint("merge"), ["side", "slice", *cells])
         .withColumn("distance", space.distance(point, target))
         .where(F.col("distance") <= radius)
         .select(point, "neighbour", "distance")
