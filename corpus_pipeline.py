@@ -15,7 +15,7 @@ from touchline.llm.queries import SEPARATOR_ID
 from touchline.llm.secrets import redact_secrets
 from touchline.llm.tokens import Vocabulary
 from touchline.sources.dataset import read_table
-from touchline.sources.workspace import materialize
+from touchline.sources.tables import Layer
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the dataset's documents, storing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the dataset's documents, storing each result as a Parquet table under the stage's name.
+
+    The tables go to ``work_dir``, by default a new folder in the shared one. Given the same ``work_dir`` again, a run
+    goes on from its first unfinished stage.
+    """
+    layer, docs = Layer(spark, work_dir), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not (table := layer.table(name)).exists():
+            table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
