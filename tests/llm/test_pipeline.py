@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpora import CLASHING, edited, prose
 from tests.llm.test_packing import pieces_of
-from tests.support import bag, frame, write_dataset
+from tests.support import bag, file_states, frame, write_dataset
 from touchline.sources.dataset import read_table
-from touchline.sources.workspace import materialize
 
 
 def dataset(spark, folder, rows: list, items: list) -> str:
@@ -19,7 +18,7 @@ def dataset(spark, folder, rows: list, items: list) -> str:
     return write_dataset(folder, documents=docs, benchmark=frame(spark, items, "item_id bigint, text string"))
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, layer):
     rng = random.Random(11)
     original, item = prose(rng, 300), prose(rng, 30)
     texts = {
@@ -34,16 +33,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     rows = [(doc_id, text, "en", "site", None) for doc_id, text in texts.items()]
     folder = dataset(spark, tmp_path, [*rows, rows[0], (None, "w1 w2 w3", None, None, None)], [(1, " ".join(item))])
 
-    docs, kept = read_table(spark, folder, "documents"), []
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        before, docs = docs, materialize(stage(spark, docs, folder))
-        assert docs.dtypes == before.dtypes
+    packed, kept = corpus_pipeline.run(spark, folder, layer.path), []
+    for docs in layer.read(name for name, _ in corpus_pipeline.STAGES[:-1]).values():
+        assert docs.dtypes == read_table(spark, folder, "documents").dtypes
         kept.append([row.doc_id for row in docs.orderBy("doc_id").collect()])
     assert kept == [[None, 1, 1, 2, 3, 4, 7], [None, 1, 3, 4, 7], [None, 1, 4, 7], [None, 1, 4, 7]]
     assert all(row.n_chars == len(row.text) for row in docs.collect())
 
     final = [(None, "w1 w2 w3"), (1, texts[1]), (4, texts[4].replace("made-up-value", "<SECRET>")), (7, texts[7])]
-    assert bag(row[:5] for row in corpus_pipeline.run(spark, folder).collect()) == bag(pieces_of(final, 1024))
+    assert bag(row[:5] for row in packed.collect()) == bag(pieces_of(final, 1024))
+
+    finished = file_states(layer.path)
+    assert bag(corpus_pipeline.run(spark, folder, layer.path)) == bag(packed) and file_states(layer.path) == finished
 
 
 @pytest.mark.parametrize("count", [0, 2], ids=["empty", "only nulls"])

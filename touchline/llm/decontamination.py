@@ -60,7 +60,7 @@ class _Side:
 def greedy_string_tiling(document: np.ndarray, item: np.ndarray, min_match: int) -> list[Tile]:
     """Mark the longest equal runs of unmarked words, again and again, until none has ``min_match`` words.
 
-    Each round finds that length by bisection over Karp-Rabin hashes and then lays all tiles of it, leftmost in
+    Each pass finds that length by bisection over Karp-Rabin hashes and then lays all tiles of it, leftmost in
     the item first, each on its leftmost free match in the document. Matches are never listed pair by pair, so
     repetitive text costs no more than other text.
     """

@@ -38,7 +38,7 @@ def _read_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -
 
 
 def _read_listed(listed: DataFrame, layout: str) -> DataFrame:
-    """The rows of the files in a part of the manifest. Their names pass through the driver, as for any Spark scan."""
+    """The rows of the files in a part of the manifest. Their names are collected, as for any Spark scan."""
     spark = listed.sparkSession
     paths = listed.select("file").toArrow()["file"].to_pylist()
     return _read_files(spark, [f"{layout}/schema", *paths], spark.read.parquet(f"{layout}/schema").schema)
@@ -120,7 +120,7 @@ def plan_transfers(manifest: DataFrame, capacities: int | Sequence[int], costs:
     """The ``bytes`` that each old ``shard`` gives each ``target``, itself included, at the least cost.
 
     ``capacities`` are the bytes each new shard may hold, or a number of equal shards. ``costs[old, new]`` is the price
-    of moving a byte, by default 1 between different shards. Only one total per shard reaches the driver.
+    of moving a byte, by default 1 between different shards. Only one total per shard is collected.
     """
     totals = dict(manifest.groupBy("shard").agg(F.sum("bytes")).collect())
     sizes = np.array([totals.get(shard, 0) for shard in range(max(totals, default=0) + 1)])
