@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
-from tests.support import bag, data_folder, frame
+from tests.support import bag, data_folder, frame, spark_settings
 from touchline.llm.decontamination import decontaminate, find_contamination, greedy_string_tiling
 from touchline.llm.queries import contaminated_documents
 from touchline.llm.words import split_words
@@ -77,6 +77,15 @@ def test_reordered_and_recased_passages_are_caught_among_odd_rows(spark):
     assert kept.columns == docs.columns and bag(kept["doc_id", "text"]) == bag(clean)
 
 
+def test_a_document_that_holds_the_whole_benchmark(spark):
+    rng = random.Random(2)
+    items = [" ".join(prose(rng, 20)) for _ in range(3_000)]
+    docs, benchmark = documents(spark, [(1, " ".join(items)), (2, items[7])]), frame(spark, enumerate(items), BENCHMARK)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = find_contamination(docs, benchmark).selectExpr("doc_id", "item_id", "inline(tiles)")
+    assert bag(found) == bag([(2, 7, 0, 0, 20), *((1, number, 20 * number, 0, 20) for number in range(3_000))])
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, [(1, "a b c d")]), frame(spark, [], BENCHMARK)).count() == 1
     assert find_contamination(documents(spark, []), frame(spark, [(1, "a b c d")], BENCHMARK)).isEmpty()

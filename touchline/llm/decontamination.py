@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import covered, offsets_of, to_lists
+from touchline.llm.arrays import covered, offsets_of, ranges, sorted_distinct, to_lists
 from touchline.llm.documents import KEY_TYPE, drop_documents, keyed_texts, text_of
 from touchline.llm.tasks import Columns, map_partitions, map_texts
 from touchline.llm.words import ALPHANUMERIC, RollingHash, Words, split_words
-from touchline.operators.keys import lookup
+from touchline.operators.keys import lookup, union_all
 from touchline.sources.workspace import materialize, scratch_tables
 
 # Latin-1 signs and the general and CJK punctuation blocks, which separate words as ASCII punctuation does.
@@ -147,17 +147,42 @@ def _joinable_seeds(seeds: DataFrame, min_match: int, threshold: float) -> DataF
     )
 
 
-def _tile_pairs(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[Columns]:
-    for pairs in batches:
+class _Excerpt:
+    """A document's excerpt with its seeds in order, so that an item is tiled against only the words it could cover."""
+
+    def __init__(self, words: pa.ListScalar, positions: pa.ListScalar, min_match: int):
+        self._words, self._positions, self._min_match = words.values.to_numpy(), positions.values.to_numpy(), min_match
+        seeds = self._seeds_of(self._words)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def _seeds_of(self, words: np.ndarray) -> np.ndarray:
+        return RollingHash(words).of(np.arange(len(words) - self._min_match + 1), self._min_match)
+
+    def tile(self, item: np.ndarray) -> list[Tile]:
+        """The tiles of an item, at their positions in the whole document."""
+        wanted = sorted_distinct(self._seeds_of(item))
+        low, high = (self._seeds.searchsorted(wanted, side) for side in ("left", "right"))
+        starts = self._starts[ranges(low, high - low)]
+        kept = sorted_distinct(np.add.outer(starts, np.arange(self._min_match)).ravel())
+        # A word that no item holds stands for each stretch that is left out.
+        gaps = np.flatnonzero(np.diff(self._positions[kept]) > 1) + 1
+        words, positions = np.insert(self._words[kept], gaps, 0), np.insert(self._positions[kept], gaps, -1)
+        tiles = greedy_string_tiling(words, item, self._min_match)
+        return sorted(tile._replace(doc_start=int(positions[tile.doc_start])) for tile in tiles)
+
+
+def _tile_documents(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[Columns]:
+    """Each excerpt arrives once, just before its items, so a document that holds a whole benchmark is not copied."""
+    for rows in batches:
         tilings = []
-        for cells in zip(pairs["excerpt"], pairs["positions"], pairs["words"]):
-            excerpt, positions, item = (cell.values.to_numpy() for cell in cells)
-            # A word that no item holds stands for each stretch that the excerpt omits.
-            gaps = np.flatnonzero(np.diff(positions) > 1) + 1
-            excerpt, positions = np.insert(excerpt, gaps, 0), np.insert(positions, gaps, -1)
-            tiles = greedy_string_tiling(excerpt, item, min_match)
-            tilings.append(sorted(tile._replace(doc_start=int(positions[tile.doc_start])) for tile in tiles))
-        yield [pairs["key"], pairs["item"].field("item_id"), pairs["words"].value_lengths(), tilings]
+        for words, positions in zip(rows["words"], rows["positions"]):
+            if positions.is_valid:
+                excerpt = _Excerpt(words, positions, min_match)
+            else:
+                tilings.append(excerpt.tile(words.values.to_numpy()))
+        items = rows.filter(rows["positions"].is_null())
+        yield [items["key"], items["item_id"], items["words"].value_lengths(), tilings]
 
 
 def _contaminated_pairs(
@@ -173,18 +198,20 @@ def _contaminated_pairs(
         seeds = items.select("item", F.size("words").alias("item_words"), F.explode("seeds").alias("seed"))
 
         cut = partial(_excerpts, bitmap=_seed_bitmap(seeds, max(1, bitmap_bytes // 8)), min_match=min_match)
-        schema = f"key {KEY_TYPE}, excerpt array<bigint>, positions array<int>, seeds array<bigint>"
+        schema = f"key {KEY_TYPE}, words array<bigint>, positions array<int>, seeds array<bigint>"
         excerpts = store(map_texts(keyed_texts(docs), cut, schema).dropDuplicates(["key"]))
-        candidates = (
+        candidates = store(
             excerpts.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
             .join(store(_joinable_seeds(seeds, min_match, threshold)), "seed")
             .groupBy("key", "item", "needs")
             .agg(F.sum("weight").alias("shared"))
             .where(F.col("shared") >= F.col("needs"))
         )
-        pairs = candidates.join(items.drop("seeds"), "item").join(excerpts.drop("seeds"), "key")
+        suspects = excerpts.drop("seeds").join(candidates, "key", "left_semi")
+        their_items = candidates.join(items, "item").select("key", "item.item_id", "words")
+        rows = union_all([suspects, their_items]).repartition("key").sortWithinPartitions("key", F.isnull("positions"))
         schema = f"key {KEY_TYPE}, item_id bigint, item_words int, tiles {_TILES_TYPE}"
-        tiled = map_partitions(pairs, partial(_tile_pairs, min_match=min_match), schema)
+        tiled = map_partitions(rows, partial(_tile_documents, min_match=min_match), schema)
         coverage = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length) / F.col("item_words")
         return materialize(tiled.withColumn("coverage", coverage).where(F.col("coverage") >= threshold))
 
@@ -198,8 +225,9 @@ def find_contamination(
     and ``tiles`` (word positions in both, and lengths). Case and punctuation are ignored. ``bitmap_bytes`` affects
     only the cost; two bytes per benchmark word keep the excerpts short.
 
-    A null or empty text matches nothing, nor does an item with fewer than ``min_match`` words. Null ids are reported
-    as they are, and repeated rows of either table once. Other columns are ignored; an empty table gives no rows.
+    Texts are searched whole, and of equally long matches the leftmost is taken. A null or empty text matches nothing,
+    nor does an item with fewer than ``min_match`` words. Null ids are reported as they are, and repeated rows of either
+    table once. Other columns are ignored; an empty table gives no rows.
     """
     pairs = _contaminated_pairs(docs, benchmark, min_match, threshold, bitmap_bytes)
     return pairs.select("key.doc_id", "item_id", "coverage", "tiles")
