@@ -40,6 +40,12 @@ def test_the_flow_costs_no_more_than_any_assignment(one, other, prices):
     assert (flow * costs).sum() == min(totals)
 
 
+def test_thousands_of_shards_give_away_only_their_surplus():
+    sizes = np.random.default_rng(10).integers(500, 1_500, 2_000)
+    flow = cheapest_transfers(sizes, np.full(3_000, 700), 1 - np.eye(2_000, 3_000))
+    assert (flow.sum(axis=1) == sizes).all() and (flow.diagonal() == np.minimum(sizes, 700)).all()
+
+
 def test_too_little_capacity_is_refused():
     with pytest.raises(ValueError, match="hold 4 bytes"):
         cheapest_transfers([5], [2, 2], np.ones((1, 2)))

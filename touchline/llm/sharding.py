@@ -120,7 +120,8 @@ def plan_transfers(manifest: DataFrame, capacities: int | Sequence[int], costs:
     """The ``bytes`` that each old ``shard`` gives each ``target``, itself included, at the least cost.
 
     ``capacities`` are the bytes each new shard may hold, or a number of equal shards. ``costs[old, new]`` is the price
-    of moving a byte, by default 1 between different shards. Only one total per shard is collected.
+    of moving a byte, by default 1 between different shards. Only one total per shard is collected, and the flow is
+    solved on a matrix of old by new shards, which suits up to some thousands of them.
     """
     totals = dict(manifest.groupBy("shard").agg(F.sum("bytes")).collect())
     sizes = np.array([totals.get(shard, 0) for shard in range(max(totals, default=0) + 1)])

@@ -29,14 +29,19 @@ def cheapest_transfers(sizes: np.ndarray, capacities: np.ndarray, costs: np.ndar
             for edge in edges:
                 flow[edge] += change
 
-    for free_edge in zip(*np.nonzero(costs == 0)):
-        send([free_edge])
     while left.any():
-        send(_cheapest_route(left > 0, room > 0, flow > 0, costs))
+        route, price = _cheapest_route(left > 0, room > 0, flow > 0, costs)
+        send(route)
+        # Routes never get cheaper, so every direct transfer at this price is a cheapest route too.
+        for old in np.flatnonzero(left):
+            for new in np.flatnonzero((costs[old] == price) & (room > 0)):
+                send([(old, new)])
+                if not left[old]:
+                    break
     return flow
 
 
-def _cheapest_route(giving: np.ndarray, taking: np.ndarray, used: np.ndarray, costs: np.ndarray) -> Route:
+def _cheapest_route(giving: np.ndarray, taking: np.ndarray, used: np.ndarray, costs: np.ndarray) -> tuple[Route, float]:
     to_old, to_new = np.where(giving, 0.0, np.inf), np.full(len(taking), np.inf)
     from_new, from_old = np.full(len(giving), -1), np.full(len(taking), -1)
     changed = np.flatnonzero(giving)
@@ -47,8 +52,9 @@ def _cheapest_route(giving: np.ndarray, taking: np.ndarray, used: np.ndarray, co
         backward = np.where(used, to_new - costs, np.inf)
         changed = np.flatnonzero(backward.min(axis=1) < to_old)
         to_old[changed], from_new[changed] = backward[changed].min(axis=1), backward[changed].argmin(axis=1)
-    route, new = [], np.where(taking, to_new, np.inf).argmin()
+    new = np.where(taking, to_new, np.inf).argmin()
+    route, price = [], to_new[new]
     while new >= 0:
         route.append((from_old[new], new))
         new = from_new[from_old[new]]
-    return route
+    return route, price
