@@ -81,7 +81,7 @@ def test_pages_yield_visible_text_and_their_declaration(spark):
 def test_the_filter_keeps_only_clear_documents_of_wanted_languages(spark, model):
     clear = [(1, GERMAN), (1, GERMAN), (None, FRENCH), (2, FRENCH * 5_000)]
     unclear = [(3, None), (4, ""), (5, "12 + 34"), (None, EITHER), (6, "日本語のテキストです")]
-    docs = documents(spark, clear + unclear).withColumn("source", F.lit(None).cast("string"))
+    docs = documents(spark, clear + unclear)
     kept = keep_languages(docs, model)
     assert kept.columns == docs.columns and bag(kept["doc_id", "text"]) == bag(clear)
     assert bag(keep_languages(docs, model, ["de"])["doc_id", "text"]) == bag(clear[:2])

@@ -126,9 +126,10 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:
-    """What plain documents offer: their text, and their ``source`` in the place of an address."""
-    declared = F.lit(None).cast("string").alias("declared")
-    return docs.select(document_key(docs).alias("key"), "text", F.col("source").alias("url"), declared)
+    """What plain documents offer: their text, and their ``source``, if they have one, in the place of an address."""
+    nothing = F.lit(None).cast("string")
+    address = F.col("source").cast("string") if "source" in docs.columns else nothing
+    return docs.select(document_key(docs).alias("key"), "text", address.alias("url"), nothing.alias("declared"))
 
 
 def _score_texts(rows: pa.RecordBatch, model: LanguageModel) -> Columns:
