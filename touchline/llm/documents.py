@@ -1,6 +1,4 @@
-"""How the operators tell documents apart, and how they divide a corpus into blocks of bounded size."""
-
-import math
+"""How the operators tell documents apart, measure a corpus and deal it out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +36,9 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, document_key(docs) == keys["key"], "left_anti")
 
 
-def count_blocks(texts: DataFrame, block_bytes: int) -> int:
-    """How many blocks of ``block_bytes`` the texts fill; at least one."""
-    size = texts.agg(total(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0]
-    return max(1, math.ceil(size / block_bytes))
+def corpus_bytes(texts: DataFrame) -> int:
+    """About how many bytes the texts take in a task's batches."""
+    return texts.agg(total(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0]
 
 
 def spread(count: Column | int, *columns: Column | str) -> Column:

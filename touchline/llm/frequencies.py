@@ -5,6 +5,7 @@ The counts are exchanged between two bounded groupings. Every *block* of documen
 all documents share costs its bucket one entry per block.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -14,12 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from touchline.llm.arrays import run_starts
-from touchline.llm.documents import count_blocks, spread
+from touchline.llm.documents import corpus_bytes, spread
 from touchline.llm.tasks import Columns, map_group_pairs, map_groups
 
 HASH_BITS = 56
 BLOCK_BYTES = 8 << 20
 
+# The least text whose hashes make up one message from a block to a bucket.
+_MESSAGE_BYTES = 256
+
 # Gives the frequency class of each of a block's hashes, when called with all of them in any order.
 Rate = Callable[[np.ndarray], np.ndarray]
 
@@ -70,8 +74,13 @@ def map_with_frequencies(
 
     Hashes whose names collide are counted together. So a class may be too high, but it is never too low, and equal
     hashes get the same one in every block.
+
+    Every block writes to every bucket. So that these messages do not dwindle to single hashes, blocks outgrow
+    ``block_bytes`` as the square root of a very large corpus: to 16 MB at 1 TB and 160 MB at 100 TB. A task needs
+    about ten times its block in memory.
     """
-    blocks = count_blocks(texts, block_bytes)
+    size = corpus_bytes(texts)
+    blocks = max(1, min(math.ceil(size / block_bytes), math.isqrt(size // _MESSAGE_BYTES)))
     dealt = texts.withColumn("block", spread(blocks, "key"))
     count = partial(_count_in_block, hashes_of=hashes_of, buckets=blocks)
     counts = map_groups(dealt, "block", count, "bucket bigint, block bigint, names binary, counts binary")
