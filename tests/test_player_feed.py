@@ -5,15 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import bag, frame, source_rows
-from touchline.plans.player_feed import (
-    LEDGER,
-    PATCHED_COLUMNS,
-    REJECTED,
-    apply_files,
-    fed_players,
-    read_completed,
-    seed_players,
-)
+from touchline.plans.player_feed import LEDGER, PATCHED_COLUMNS, REJECTED, apply_files, fed_players, seed_players
 from touchline.sources.deliveries import DeliveryConflict
 from touchline.sources.tables import KeyedTable
 
@@ -63,7 +55,7 @@ def test_the_files_of_a_failed_run_are_applied_once_by_a_later_one(spark, seeded
         patch.setattr(KeyedTable, "upsert", stop)
         apply_files(seeded, files(spark, "a.csv"))
     assert stored(seeded) == before
-    assert apply_files(seeded, files(spark, *FILES)) == (3, 0) and stored(seeded) == PATCHED
-    assert read_completed(seeded, LEDGER).count() == 3
-    rejected = read_completed(seeded, REJECTED).select("file_path", "record")
+    assert apply_files(seeded, files(spark, *FILES)) == (2, 1) and stored(seeded) == PATCHED
+    assert seeded.table(LEDGER).read().count() == 3
+    rejected = seeded.table(REJECTED).read().select("file_path", "record")
     assert bag(rejected) == bag([("z.csv", ",Attack,40"), ("a.csv", "5,2,surplus")])

@@ -1,8 +1,8 @@
 """Patching the stored players from a feed whose files each carry only some columns.
 
 Every stored value remembers which record delivered it, so files may be applied in any order and grouping: the latest
-delivery wins column by column. A run notes its files in a ledger and then upserts the players under the same tag. Only
-that last write makes the run count, so one that stops halfway leaves its files to be applied again.
+delivery wins column by column. A run stores its parsed files before it acts on them, and tags all its writes alike.
+Wherever it stops, the next run finishes it, and no record is lost or counted twice.
 """
 
 import logging
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 PATCHED_COLUMNS = ("current_club_id", "position", "market_value_in_eur")
 LEDGER = "player_feed_ledger"
 REJECTED = "player_feed_rejected"
+LAST_RUN = "player_feed_last_run"
 
 _ORIGIN = ("arrived_at", "file_path", "number")
 _ORIGIN_TYPE = "struct<arrived_at: timestamp_ntz, file_path: string, number: int>"
@@ -52,13 +53,6 @@ def seed_players(layer: Layer, snapshot: DataFrame) -> None:
     fed_players(layer).initialise(best.withColumns(unfed))
 
 
-def read_completed(layer: Layer, name: str) -> DataFrame:
-    """The ledger or the rejected records, without the entries of runs that stopped before they took effect."""
-    table = layer.table(name)
-    stopped = set(table.versions.tags()) - set(fed_players(layer).versions.tags())
-    return table.read().where(~F.col("run").isin(*stopped))
-
-
 def _integer(name: str) -> Column:
     return parse_integer(field(name), max_digits=18)
 
@@ -82,36 +76,43 @@ def _combined(rows: DataFrame) -> DataFrame:
     )
 
 
+def _finish_last_run(layer: Layer) -> None:
+    """Carry out the writes of the stored run that are still missing. The ledger comes last."""
+    run, players, ledger = layer.table(LAST_RUN), fed_players(layer), layer.table(LEDGER)
+    if (tag := next(run.versions.tags(), None)) and not ledger.versions.has(tag):
+        rows = run.read()
+        patches = _patches(rows.where(~F.col("is_rejected")))
+        layer.table(REJECTED).append(rejected_records(rows), tag)
+        players.upsert(_combined(union_all([patches, players.rows_of(patches)])), tag)
+        ledger.append(rows.select("file_path", "digest").dropna(), tag)
+
+
 def apply_files(layer: Layer, deliveries: DataFrame) -> FeedCounts:
     """Apply those delivered player files that the ledger does not list yet to the seeded players.
 
     Records with surplus fields or without a player are stored aside. A listed ``file_path`` that comes with other
-    content raises ``DeliveryConflict`` before anything is written.
+    content raises ``DeliveryConflict``, and none of the files is applied.
     """
-    players, ledger = fed_players(layer), layer.table(LEDGER)
+    _finish_last_run(layer)
+    run, ledger = layer.table(LAST_RUN), layer.table(LEDGER)
     offered = deliveries.select("file_path", F.sha2("content", 256).alias("digest"))
-    listed = read_completed(layer, LEDGER) if ledger.exists() else offered.limit(0)
-    known = only_members(listed, offered, ["file_path"]).select("file_path", F.col("digest").alias("known"))
+    listed = only_members(ledger.read(), offered, ["file_path"]) if ledger.exists() else offered.limit(0)
     with scratch_tables(layer.spark) as store:
-        offered = store(lookup(offered, known, ["file_path"]))
+        offered = store(lookup(offered, listed.withColumnRenamed("digest", "known"), ["file_path"]))
         altered = F.min(F.when(F.col("digest") != F.col("known"), F.col("file_path")))
-        conflict, *counts = offered.agg(altered, F.count_if(F.isnull("known")), F.count("known")).first()
+        conflict, applied, replayed = offered.agg(altered, F.count_if(F.isnull("known")), F.count("known")).first()
         if conflict is not None:
-            raise DeliveryConflict(f"{conflict} was already applied to {players.path} with other content")
-        counts = FeedCounts(*counts)
-        if counts.replayed:
-            log.warning("%d files were already applied to %s and are not applied again", counts.replayed, players.path)
-        if counts.applied:
+            raise DeliveryConflict(f"{conflict} is listed in {ledger.path} with other content")
+        if replayed:
+            log.warning("%d files were already applied, as %s lists, and are not applied again", replayed, ledger.path)
+        if applied:
             new = offered.where(F.isnull("known")).drop("known")
-            tag = delivery_tag(players, None, new)
             records = read_records(only_members(deliveries, new, ["file_path"]))
             records = records.withColumn("player_id", _integer("player_id"))
-            records = store(records.withColumn("is_rejected", F.col("is_rejected") | F.isnull("player_id")))
-            ledger.append(new.withColumn("run", F.lit(tag)), tag)
-            layer.table(REJECTED).append(rejected_records(records).withColumn("run", F.lit(tag)), tag)
-            patches = _patches(records.where(~F.col("is_rejected")))
-            players.upsert(_combined(union_all([patches, players.rows_of(patches)])), tag)
-    return counts
+            records = records.withColumn("is_rejected", F.col("is_rejected") | F.isnull("player_id"))
+            run.replace(union_all([records, new]), delivery_tag(run, None, new))
+    _finish_last_run(layer)
+    return FeedCounts(applied, replayed)
 
 
 @job
