@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import bag, data_folder
 from touchline.llm.fm_index import FMIndex, RangeMinimum, Stretches, WaveletTree, suffix_array
 from touchline.llm.queries import repeated_passages
-from touchline.llm.substrings import find_repeats, remove_repeats
+from touchline.llm.substrings import RepeatSearch, find_repeats, remove_repeats
 from touchline.sources.dataset import read_table
 
 SYMBOLS = st.lists(st.integers(1, 3), min_size=1, max_size=90)
@@ -67,11 +67,15 @@ def test_matching_statistics_equal_a_plain_search(passages, stream, share):
         assert (lengths[end], sources[end]) == (longest, indexed.find(bytes(stream[end - longest : end])))
 
 
-@pytest.mark.parametrize("width, options", [(20, {}), (20, {"crowd": 3, "shard_bytes": 1}), (9, {}), (1, {})])
-def test_removal_equals_brute_force(spark, corpus, width, options):
-    result = remove_repeats(documents(spark, corpus), width, **options).collect()
+@pytest.mark.parametrize(
+    "search",
+    [RepeatSearch(20), RepeatSearch(20, block_bytes=20_000, shard_bytes=1, crowd=3), RepeatSearch(9), RepeatSearch(1)],
+    ids=["standard", "many blocks and shards", "odd width", "single words"],
+)
+def test_removal_equals_brute_force(spark, corpus, search):
+    result = remove_repeats(documents(spark, corpus), search).collect()
     assert len(result) == len(corpus)
-    assert {row.doc_id: words_of(row.text) for row in result} == surviving_words(corpus, width)
+    assert {row.doc_id: words_of(row.text) for row in result} == surviving_words(corpus, search.min_words)
     for row in result:
         original = dict(corpus)[row.doc_id] or ""
         assert row.n_words == len(words_of(original)) == len(words_of(row.text)) + row.n_removed
@@ -80,7 +84,7 @@ def test_removal_equals_brute_force(spark, corpus, width, options):
 
 def test_every_interval_names_an_earlier_equal_one(spark, corpus):
     words = {doc_id: words_of(text) for doc_id, text in corpus}
-    repeats = find_repeats(documents(spark, corpus), 20).collect()
+    repeats = find_repeats(documents(spark, corpus), RepeatSearch(20)).collect()
     assert repeats
     for doc_id, start, end, source, source_start in repeats:
         assert end - start >= 20 and (source, source_start) < (doc_id, start)
@@ -90,7 +94,7 @@ def test_every_interval_names_an_earlier_equal_one(spark, corpus):
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c"), (1, "a b c d"), (1, "a b c d"), (2, "x y z"), (2, "p q r s"), (3, "x y z")]
     expected = [(None, "a b c", 3, 0), (1, "d", 4, 3), (1, "d", 4, 3), (2, "x y z", 3, 0), (2, "p q r s", 4, 0)]
-    assert bag(remove_repeats(documents(spark, rows), 3)) == bag([*expected, (3, "", 3, 3)])
+    assert bag(remove_repeats(documents(spark, rows), RepeatSearch(3))) == bag([*expected, (3, "", 3, 3)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

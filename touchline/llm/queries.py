@@ -16,7 +16,7 @@ from touchline.llm.packing import pack_documents
 from touchline.llm.secrets import BASE_PATTERNS, find_secrets
 from touchline.llm.set_join import Similarity
 from touchline.llm.sharding import read_shards, reshard
-from touchline.llm.substrings import remove_repeats
+from touchline.llm.substrings import RepeatSearch, remove_repeats
 from touchline.llm.token_matrices import list_segments, write_token_matrices
 from touchline.llm.tokens import Vocabulary
 from touchline.sources.dataset import read_table, read_tables
@@ -78,7 +78,7 @@ def packed_token_matrices(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a run of 20 that occurred earlier, and a digest of the others."""
-    kept = remove_repeats(read_table(spark, data_dir, "documents"), min_words=20)
+    kept = remove_repeats(read_table(spark, data_dir, "documents"), RepeatSearch(min_words=20))
     words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 

@@ -7,7 +7,9 @@ if that anchor occurs once. Each shard builds an FM-index of its passages in cor
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,10 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import covered, offsets_of, owners, ranges, run_starts, sums
 from touchline.llm.documents import KEY_TYPE, keyed_texts
 from touchline.llm.fm_index import SEPARATOR, FMIndex, Stretches
-from touchline.llm.tasks import Columns, map_partitions, map_texts, whole_keys
-from touchline.llm.words import RollingHash, split_words
-from touchline.operators.keys import lookup
-from touchline.sources.workspace import materialize, scratch_tables
+from touchline.llm.frequencies import BLOCK_BYTES, Rate, frequency_class, map_with_frequencies, short_hashes
+from touchline.llm.tasks import Columns, map_partitions, map_texts, text_portions, whole_keys
+from touchline.llm.words import RollingHash, Words, mix, split_words
+from touchline.sources.workspace import Store, materialize, scratch_tables
 
 _ORIGIN_TYPE = f"struct<key: {KEY_TYPE}, start: int>"
 _MATCH_SCHEMA = (
@@ -30,6 +32,24 @@ _MATCH_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class RepeatSearch:
+    """A repeat is a run of at least ``min_words`` words. The other settings shape the work, not what is removed.
+
+    A task finds the anchors of ``block_bytes`` of text at a time, and an index holds about ``shard_bytes``. An anchor
+    with more than about ``crowd`` passages is spread over all shards, so that boilerplate cannot swell one.
+    """
+
+    min_words: int = 50
+    block_bytes: int = BLOCK_BYTES
+    shard_bytes: int = 4 << 20
+    crowd: int = 5_000
+
+    def __post_init__(self):
+        if self.min_words < 1:
+            raise ValueError("A repeat is at least one word long")
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while reach < width:
@@ -38,46 +58,63 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchor_runs(docs: pa.RecordBatch, min_words: int) -> Columns:
-    """Divide each document's windows into runs with one anchor, no longer than one n-gram can anchor."""
-    words = split_words(docs["text"])
+class _Runs(NamedTuple):
+    """Consecutive windows with one anchor: the anchor, the text's row, the first word, and the number of windows."""
+
+    anchors: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+
+
+def _anchor_runs(words: Words, min_words: int) -> _Runs:
+    """Divide each document's windows into runs, none longer than one n-gram can anchor."""
     gram = (min_words + 1) // 2
     reach = min_words - gram + 1
     grams = RollingHash(words.hashes()).of(np.arange(len(words.starts) - gram + 1), gram)
     windows, counts = words.windows(min_words)
-    anchors, row = _sliding_minimum(grams, reach)[windows], owners(counts)
-    runs = np.diff(np.flatnonzero(run_starts(anchors) | run_starts(row)), append=len(windows))
-    heads = np.flatnonzero(ranges(0, runs) % reach == 0)
-    starts = windows[heads] - words.offsets[row[heads]]
-    return [anchors[heads], docs["key"].take(row[heads]), starts, np.diff(heads, append=len(windows))]
+    anchors, rows = _sliding_minimum(grams, reach)[windows], owners(counts)
+    lengths = np.diff(np.flatnonzero(run_starts(anchors) | run_starts(rows)), append=len(windows))
+    heads = np.flatnonzero(ranges(0, lengths) % reach == 0)
+    # Minima crowd at the low end of the hash range, so they are mixed again.
+    names = short_hashes(mix(anchors[heads].view(np.uint64)).view(np.int64))
+    return _Runs(names, rows[heads], windows[heads], np.diff(heads, append=len(windows)))
+
+
+def _all_anchors(block: pa.RecordBatch, min_words: int) -> np.ndarray:
+    portions = (split_words(docs["text"]) for docs in text_portions([block]))
+    return np.concatenate([_anchor_runs(words, min_words).anchors for words in portions])
+
+
+def _cut_passages(keys: pa.Array, words: Words, runs: _Runs, classes: np.ndarray, search: RepeatSearch) -> Columns:
+    """The text of the runs whose anchor repeats. Under a crowded one, each window is routed by its own hash."""
+    crowded = classes > frequency_class(search.crowd)
+    parts = np.where(crowded, runs.windows, classes > 0)
+    run, first = owners(parts), ranges(runs.starts, parts)
+    last = first + np.where(crowded, 1, runs.windows)[run] + search.min_words - 2
+    route, row = runs.anchors[run], runs.rows[run]
+    if crowded.any():
+        route = np.where(crowded[run], RollingHash(words.hashes()).of(first, search.min_words), route)
+    texts = [words.data[low:high] for low, high in zip(words.starts[first].tolist(), words.ends[last].tolist())]
+    origin = [keys.take(row), (first - words.offsets[row]).astype(np.int32)]
+    return [pa.array(route), pa.StructArray.from_arrays(origin, ["key", "start"]), pa.array(texts, pa.string())]
 
 
-def _cut_passages(docs: pa.RecordBatch, min_words: int) -> Columns:
-    """The text of the listed runs. Under a crowded anchor, each window goes alone, routed by its own hash."""
-    words = split_words(docs["text"])
-    anchor, start, windows, crowded = (part.to_numpy(zero_copy_only=False) for part in docs["runs"].flatten().flatten())
-    parts = np.where(crowded, windows, 1)
-    run, start = owners(parts), ranges(start, parts)
-    row = owners(docs["runs"].value_lengths().to_numpy())[run]
-    first = words.offsets[row] + start
-    last = first + np.where(crowded, 1, windows)[run] + min_words - 2
-    route = np.where(crowded[run], RollingHash(words.hashes()).of(first, min_words), anchor[run])
-    texts = [words.data[low:high] for low, high in zip(words.starts[first].tolist(), words.ends[last].tolist())]
-    origin = pa.StructArray.from_arrays([docs["key"].take(row), start.astype(np.int32)], ["key", "start"])
-    return [route, origin, texts]
+def _block_passages(block: pa.RecordBatch, rate: Rate, search: RepeatSearch) -> Columns:
+    portions = [(docs["key"], split_words(docs["text"])) for docs in text_portions([block])]
+    runs = [_anchor_runs(words, search.min_words) for _, words in portions]
+    anchors = [each.anchors for each in runs]
+    classes = np.split(rate(np.concatenate(anchors)), np.cumsum(list(map(len, anchors)))[:-1])
+    passages = (_cut_passages(*portion, *rated, search) for portion, *rated in zip(portions, runs, classes))
+    return [pa.chunked_array(chunks) for chunks in zip(*passages)]
 
 
-def _passages(texts: DataFrame, min_words: int, crowd: int) -> DataFrame:
+def _passages(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Every passage that might repeat or be repeated: ``route``, ``origin``, ``text`` and the text's ``digest``."""
-    schema = f"anchor bigint, key {KEY_TYPE}, start int, windows int"
-    run = F.struct("anchor", "start", "windows", (F.col("count") > crowd).alias("crowded"))
-    cut = partial(_cut_passages, min_words=min_words)
-    with scratch_tables(texts.sparkSession) as store:
-        runs = store(map_texts(texts, partial(_anchor_runs, min_words=min_words), schema))
-        shared = runs.groupBy("anchor").count().where(F.col("count") > 1)
-        wanted = store(lookup(runs, shared, ["anchor"], "inner").groupBy("key").agg(F.collect_set(run).alias("runs")))
-        passages = map_texts(texts.join(wanted, "key"), cut, f"route bigint, origin {_ORIGIN_TYPE}, text string")
-        return materialize(passages.withColumn("digest", F.xxhash64("text")))
+    anchors, cut = partial(_all_anchors, min_words=search.min_words), partial(_block_passages, search=search)
+    schema = f"route bigint, origin {_ORIGIN_TYPE}, text string"
+    passages = map_with_frequencies(texts, anchors, cut, schema, search.block_bytes)
+    return passages.withColumn("digest", F.xxhash64("text"))
 
 
 def _search_shard(shard: pa.RecordBatch, min_words: int) -> Columns:
@@ -107,45 +144,41 @@ def _search_shard(shard: pa.RecordBatch, min_words: int) -> Columns:
     return [*found.columns, for_copies[stretch], offset, length, origins["doc_id"].take(holder), source_start]
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], min_words: int, shard_bytes: int) -> Iterator[Columns]:
-    return (_search_shard(shard, min_words) for shard in whole_keys(batches, "route", shard_bytes))
+def _search_shards(batches: Iterator[pa.RecordBatch], search: RepeatSearch) -> Iterator[Columns]:
+    return (_search_shard(shard, search.min_words) for shard in whole_keys(batches, "route", search.shard_bytes))
 
 
-def _repeats(texts: DataFrame, min_words: int, shard_bytes: int, crowd: int) -> DataFrame:
-    if min_words < 1:
-        raise ValueError("A repeat is at least one word long")
-    passages = _passages(texts, min_words, crowd)
+def _repeats(texts: DataFrame, search: RepeatSearch, store: Store) -> DataFrame:
+    passages = store(_passages(texts, search))
     distinct = passages.groupBy("route", "digest").agg(
         F.min("origin").alias("first"),
         (F.max("origin") != F.min("origin")).alias("copied"),
         F.first("text").alias("text"),
     )
-    search = partial(_search_shards, min_words=min_words, shard_bytes=shard_bytes)
-    matches = map_partitions(distinct.repartition("route").sortWithinPartitions("route"), search, _MATCH_SCHEMA)
+    shards = distinct.repartition("route").sortWithinPartitions("route")
+    matches = store(map_partitions(shards, partial(_search_shards, search=search), _MATCH_SCHEMA))
     start = F.col("origin.start") + F.col("offset")
     return (
-        passages.join(materialize(matches), ["route", "digest"])
+        passages.join(matches, ["route", "digest"])
         .where(F.col("for_copies") == (F.col("origin") != F.col("first")))
         .withColumns({"start": start, "end": start + F.col("length")})
         .select("origin.key", "start", "end", "source_doc_id", "source_start")
     )
 
 
-def find_repeats(docs: DataFrame, min_words: int = 50, shard_bytes: int = 4 << 20, crowd: int = 5_000) -> DataFrame:
+def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Intervals of at least ``min_words`` words whose sequence also starts earlier: under a smaller id, or further up.
 
     Returns ``doc_id``, ``start`` and ``end`` (word positions, half-open), and ``source_doc_id`` and ``source_start``
     of an earlier occurrence. The intervals may overlap, and together cover exactly the repeated windows. Words are
-    runs of anything but ASCII white space, compared as they are.
-
-    An index holds about ``shard_bytes``. An anchor with more than ``crowd`` passages is spread over all shards and
-    equal passages are merged before the shuffle, so boilerplate cannot swell one. Neither setting alters the result.
+    runs of anything but ASCII white space, compared as they are, in texts of any length.
 
     Null, empty and short texts have no repeats. A null id precedes all others, texts that share an id are ordered
     by their hash, and a repeated row is one document. Other columns are ignored; no documents give no rows.
     """
-    repeats = _repeats(keyed_texts(docs), min_words, shard_bytes, crowd).distinct()
-    return repeats.select("key.doc_id", *repeats.columns[1:])
+    with scratch_tables(docs.sparkSession) as store:
+        repeats = _repeats(keyed_texts(docs), search, store).distinct()
+        return materialize(repeats.select("key.doc_id", *repeats.columns[1:]))
 
 
 def _cut_out(docs: pa.RecordBatch) -> Columns:
@@ -162,14 +195,15 @@ def _cut_out(docs: pa.RecordBatch) -> Columns:
     return [docs["key"].field("doc_id"), texts, words.counts, sums(removed, words.offsets)]
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 50, shard_bytes: int = 4 << 20, crowd: int = 5_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Cut out what ``find_repeats`` reports, so that only the first occurrence of each long run of words stays.
 
     Returns ``doc_id``, the remaining ``text``, ``n_words`` and ``n_removed`` for every input row. A text without
     repeats is returned unchanged, and a null text as an empty one.
     """
     texts = keyed_texts(docs)
-    repeats = _repeats(texts, min_words, shard_bytes, crowd)
-    spans = materialize(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    with scratch_tables(docs.sparkSession) as store:
+        repeats = _repeats(texts, search, store)
+        spans = materialize(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     schema = "doc_id bigint, text string, n_words bigint, n_removed bigint"
     return map_texts(texts.join(spans, "key", "left"), _cut_out, schema)

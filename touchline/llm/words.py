@@ -32,7 +32,7 @@ def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, applied in place."""
     values ^= values >> 30
     values *= 0xBF58476D1CE4E5B9
@@ -69,12 +69,12 @@ class Words:
         """A 64-bit hash of every word, which absorbs eight bytes of all words at a time."""
         eights = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=1)
         lengths = self.ends - self.starts
-        hashes = _mix(lengths.astype(np.uint64) * _BASE + (eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]))
+        hashes = mix(lengths.astype(np.uint64) * _BASE + (eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
             piece = eights[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = _mix(hashes[longer] + piece)
+            hashes[longer] = mix(hashes[longer] + piece)
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
