@@ -38,6 +38,8 @@ def corpus() -> list[tuple[int, str | None]]:
     texts = [prose(rng, rng.randrange(30)) + passage[rng.randrange(45) :] + prose(rng, 9) for _ in range(40)]
     texts += [edited(rng, original, edits) for edits in (0, 0, 0, 2, 5, 9, 30)]
     texts += [prose(rng, 300, vocabulary=2) for _ in range(5)] + [prose(rng, 7) * 9, prose(rng, 20_000) + passage]
+    for period in (1, 1, 1, 2, 3, 5) * 4:
+        texts.append(prose(rng, 15) + (prose(rng, period) * 30)[: rng.randrange(20, 30)] + prose(rng, 15))
     spaced = ["".join(word + rng.choice([" "] * 20 + ["\n", " \t"]) for word in words) for words in texts]
     everything = spaced + spaced[:3] + ODD_TEXTS * 2
     return list(zip(rng.sample(range(-50, 1 << 40), len(everything)), everything))

@@ -68,14 +68,17 @@ class _Runs(NamedTuple):
 
 
 def _anchor_runs(words: Words, min_words: int) -> _Runs:
-    """Divide each document's windows into runs, none longer than one n-gram can anchor."""
+    """Divide each document's windows into runs that one occurrence of an n-gram anchors.
+
+    Two equal windows therefore never share a run, however much they overlap, and their anchor is counted twice.
+    """
     gram = (min_words + 1) // 2
     reach = min_words - gram + 1
     grams = RollingHash(words.hashes()).of(np.arange(len(words.starts) - gram + 1), gram)
     windows, counts = words.windows(min_words)
     anchors, rows = _sliding_minimum(grams, reach)[windows], owners(counts)
-    lengths = np.diff(np.flatnonzero(run_starts(anchors) | run_starts(rows)), append=len(windows))
-    heads = np.flatnonzero(ranges(0, lengths) % reach == 0)
+    anchor_has_left = np.roll(grams[windows] == anchors, 1)
+    heads = np.flatnonzero(run_starts(anchors) | run_starts(rows) | anchor_has_left)
     # Minima crowd at the low end of the hash range, so they are mixed again.
     names = short_hashes(mix(anchors[heads].view(np.uint64)).view(np.int64))
     return _Runs(names, rows[heads], windows[heads], np.diff(heads, append=len(windows)))
