@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy, and each kind of evidence on its own. All sites are made up."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,13 @@ def test_the_filter_keeps_only_clear_documents_of_wanted_languages(spark, model)
     assert bag(keep_languages(docs, model, ["de"])["doc_id", "text"]) == bag(clear[:2])
 
 
+def test_a_hundred_languages_are_told_apart(spark):
+    tags = list(map("".join, product("abcdefghij", repeat=2)))
+    rows = [(number, f"x{tag}y " * 9, tag) for number, tag in enumerate(tags * 10)]
+    docs = frame(spark, rows, "doc_id bigint, text string, lang string")
+    assert bag(keep_languages(docs, train_language_model(docs), tags[:3]).select("lang")) == bag(zip(tags[:3] * 10))
+
+
 def test_no_rows_and_no_labels(spark, model):
     assert identify_languages(frame(spark, [], EVIDENCE), model).isEmpty()
     untrained = train_language_model(frame(spark, [], "text string, lang string"))

@@ -8,6 +8,7 @@ address suffix, and the suffix's towards the whole corpus and the language its c
 outweighs everything else; a short one is settled by its surroundings.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from touchline.llm.documents import document_key, drop_documents, text_of
 from touchline.llm.tasks import Columns, map_partitions, map_texts, text_portions
 from touchline.llm.words import utf8
 from touchline.operators.keys import lookup
-from touchline.sources.workspace import materialize
+from touchline.sources.workspace import materialize, scratch_tables
 
 # The answer for a text without letters, or one that random bytes explain better than any known language.
 UNDETERMINED = "und"
@@ -57,6 +58,7 @@ _DECLARED_TRUST, _SUFFIX_TRUST = 0.9, 0.7
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:co|com|org|net|ac|gov|edu)\.[a-z]{2}|[^.]+))$"
+_SUFFIX = r"\.([a-z][^.]*)$"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*(?:content-language|og:locale))[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -92,9 +94,13 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield [pa.repeat(language, len(buckets)), buckets, seen[buckets]]
 
 
+def _part(pattern: str, of: Column) -> Column:
+    return F.nullif(F.regexp_extract(of, pattern, 1), F.lit(""))
+
+
 def _primary_tag(tag: Column) -> Column:
     """The two or three letters that begin a language tag such as ``pt-BR``; null for anything else."""
-    return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]{2,3})(?![a-z0-9])", 1), F.lit(""))
+    return _part(r"^\s*([a-z]{2,3})(?![a-z0-9])", F.lower(tag))
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -120,7 +126,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 def page_evidence(pages: DataFrame) -> DataFrame:
     """What web pages (``page_id``, ``url``, ``html``) offer: visible text, address and declared language."""
     html = text_of("html")
-    declared = F.coalesce(*(F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
+    declared = F.coalesce(*(_part(pattern, html) for pattern in _DECLARATIONS))
     text = F.regexp_replace(html, _INVISIBLE, " ")
     return pages.select(F.col("page_id").alias("key"), text.alias("text"), "url", declared.alias("declared"))
 
@@ -133,24 +139,22 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def _score_texts(rows: pa.RecordBatch, model: LanguageModel) -> Columns:
-    """Log likelihoods against random bytes, the last class. Each byte is in three trigrams, but counts once."""
+    """Normalised likelihoods, with random bytes as the last class. Each byte is in three trigrams, but counts once."""
     offsets, buckets = _trigrams(rows["text"])
     scores = np.zeros((len(rows), len(model.languages) + 1))
     for language, weights in enumerate(model.weights):
         scores[:, language] = sums(weights[buckets], offsets, np.float64) / 3
-    likelihoods = pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
-    return [rows["key"], rows["host"], rows["declared"], np.diff(offsets) > 0, likelihoods]
-
-
-def _scaled(values: Column, factor: Column) -> Column:
-    return F.transform(values, lambda value: value * factor)
+    likelihoods = np.exp(scores - scores.max(axis=1, keepdims=True))
+    likelihoods /= likelihoods.sum(axis=1, keepdims=True)
+    beliefs = pa.FixedSizeListArray.from_arrays(likelihoods.ravel(), likelihoods.shape[1])
+    return [rows["key"], rows["host"], rows["declared"], np.diff(offsets) > 0, beliefs]
 
 
 def _update(rows: DataFrame, likelihood: Column) -> DataFrame:
     """Bayes' rule: multiply ``belief`` by one more factor per language, and normalise it."""
     product = rows.withColumn("belief", F.zip_with("belief", likelihood, lambda one, other: one * other))
     summed = product.withColumn("mass", F.aggregate("belief", F.lit(0.0), lambda total, value: total + value))
-    return summed.withColumn("belief", _scaled(F.col("belief"), 1 / F.col("mass"))).drop("mass")
+    return summed.withColumn("belief", F.transform("belief", lambda value: value / F.col("mass"))).drop("mass")
 
 
 def _tally(rows: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
@@ -161,7 +165,7 @@ def _tally(rows: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
 
 def _choose(column: str, table: dict[str, np.ndarray], default: np.ndarray) -> Column:
     """The vector that a small table holds for the column's value."""
-    vectors = F.array(*(F.lit(vector.tolist()) for vector in [default, *table.values()]))
+    vectors = F.from_json(F.lit(json.dumps(np.array([default, *table.values()]).tolist())), "array<array<double>>")
     place = F.array_position(F.lit(list(table)).cast("array<string>"), F.col(column))
     return F.get(vectors, F.coalesce(place, F.lit(0)).cast("int"))
 
@@ -195,38 +199,40 @@ def _with_prior(rows: DataFrame, classes: Sequence[str], strength: float) -> Dat
     return result
 
 
+def _likeliest(classes: Sequence[str]) -> Column:
+    best = F.element_at(F.lit(classes), F.array_position("belief", F.array_max("belief")).cast("int"))
+    return F.when(F.col("has_letters"), best).otherwise(UNDETERMINED)
+
+
+def _text_beliefs(evidence: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row without its text, but with the ``belief`` that the text alone gives, and the parts of its address."""
+    host, declared = _part(_HOST, F.lower(text_of("url"))), _primary_tag(F.col("declared"))
+    texts = evidence.select("key", text_of().alias("text"), host.alias("host"), declared.alias("declared"))
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, host string, declared string, has_letters boolean, belief array<double>"
+    places = {"domain": _part(_DOMAIN, F.col("host")), "suffix": _part(_SUFFIX, F.col("host"))}
+    return map_texts(texts, partial(_score_texts, model=model), schema).withColumns(places)
+
+
 def identify_languages(evidence: DataFrame, model: LanguageModel, strength: float = 10.0) -> DataFrame:
     """The most probable language of each row of ``key``, ``text``, ``url`` and ``declared``.
 
     Returns ``key``, ``language``, its posterior ``confidence``, the ``text_language`` that the text alone suggests,
     ``declared`` and ``host``. At each level of the prior, the level above counts as ``strength`` rows.
 
-    A null text or one without letters is ``und`` with confidence 0. A null address, or a null or unknown
-    declaration, is no evidence. Ties go to the first language by name. Every row is judged, also a repeated one or
-    one with a null key. Other columns are ignored, and no rows give no rows.
+    Texts are read whole. A null one or one without letters is ``und`` with confidence 0. A null address, or a null or
+    unknown declaration, is no evidence. Ties go to the first language by name. Every row is judged, also a repeated
+    one or one with a null key. Other columns are ignored, and no rows give no rows.
     """
     classes = [*model.languages, UNDETERMINED]
-
-    def part(pattern: str, of: Column) -> Column:
-        return F.nullif(F.regexp_extract(of, pattern, 1), F.lit(""))
-
-    host, declared = part(_HOST, F.lower(text_of("url"))), _primary_tag(F.col("declared"))
-    texts = evidence.select("key", text_of().alias("text"), host.alias("host"), declared.alias("declared"))
-    key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, host string, declared string, has_letters boolean, scores array<double>"
-    scored = materialize(map_texts(texts, partial(_score_texts, model=model), schema))
-
-    best = F.element_at(F.lit(classes), F.array_position("belief", F.array_max("belief")).cast("int"))
-    best = F.when(F.col("has_letters"), best).otherwise(UNDETERMINED)
-    top = F.array_repeat(F.array_max("scores"), len(classes))
-    rows = scored.withColumn("belief", F.lit([1.0] * len(classes)))
-    rows = _update(rows, F.zip_with("scores", top, lambda score, highest: F.exp(score - highest)))
-    rows = _update(rows.withColumn("text_language", best), _declaration_likelihood(rows, classes, strength))
-    places = {"domain": part(_DOMAIN, F.col("host")), "suffix": part(r"\.([a-z][^.]*)$", F.col("host"))}
-    rows = materialize(rows.drop("scores").withColumns(places))
-    rows = _update(_with_prior(rows, classes, strength), F.col("prior"))
+    language = _likeliest(classes).alias("language")
     confidence = F.when(F.col("has_letters"), F.array_max("belief")).otherwise(0.0).alias("confidence")
-    return rows.select("key", best.alias("language"), confidence, "text_language", "declared", "host")
+    with scratch_tables(evidence.sparkSession) as store:
+        rows = store(_text_beliefs(evidence, model).withColumn("text_language", language))
+        rows = store(_update(rows, _declaration_likelihood(rows, classes, strength)))
+        rows = _update(_with_prior(rows, classes, strength), F.col("prior"))
+        # Stored, because a filter on the result would be pushed into these nested array expressions and multiply them.
+        return materialize(rows.select("key", language, confidence, "text_language", "declared", "host"))
 
 
 def keep_languages(
