@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
-from tests.support import bag
+from tests.support import bag, physical_plan
 from touchline.llm.documents import keyed_texts
 from touchline.llm.frequencies import frequency_class, map_with_frequencies, short_hashes
 from touchline.llm.words import split_words
@@ -31,3 +31,5 @@ def test_every_word_learns_its_frequency_in_the_whole_corpus(spark, block_bytes)
     docs = keyed_texts(documents(spark, list(enumerate(texts))))
     rated = map_with_frequencies(docs, hashes_of, finish, "word string, class int", block_bytes)
     assert bag(rated) == {(word, frequency_class(count)): count for word, count in counts.items()}
+    plan = physical_plan(rated).partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and "hashpartitioning" not in plan

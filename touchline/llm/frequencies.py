@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from touchline.llm.arrays import run_starts
 from touchline.llm.documents import corpus_bytes, spread
 from touchline.llm.tasks import Columns, map_group_pairs, map_groups
+from touchline.session import shuffle_partitions
 
 HASH_BITS = 56
 BLOCK_BYTES = 8 << 20
@@ -81,8 +82,14 @@ def map_with_frequencies(
     """
     size = corpus_bytes(texts)
     blocks = max(1, min(math.ceil(size / block_bytes), math.isqrt(size // _MESSAGE_BYTES)))
-    dealt = texts.withColumn("block", spread(blocks, "key"))
+    tasks = min(blocks, shuffle_partitions(texts.sparkSession))
+
+    def in_turn(rows: DataFrame, number: str) -> DataFrame:
+        """Hashing so few, equally large groups would give some tasks several times as many as others."""
+        return rows.repartitionById(tasks, number)
+
+    dealt = in_turn(texts.withColumn("block", spread(blocks, "key").cast("int")), "block")
     count = partial(_count_in_block, hashes_of=hashes_of, buckets=blocks)
-    counts = map_groups(dealt, "block", count, "bucket bigint, block bigint, names binary, counts binary")
-    answers = map_groups(counts, "bucket", _rate_in_bucket, "block bigint, bucket bigint, classes binary")
+    counts = in_turn(map_groups(dealt, "block", count, "bucket int, block int, names binary, counts binary"), "bucket")
+    answers = in_turn(map_groups(counts, "bucket", _rate_in_bucket, "block int, bucket int, classes binary"), "block")
     return map_group_pairs(dealt, answers, ["block"], partial(_finish_block, finish=finish), schema)
