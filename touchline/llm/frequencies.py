@@ -20,7 +20,7 @@ from touchline.llm.tasks import Columns, map_group_pairs, map_groups
 from touchline.session import shuffle_partitions
 
 HASH_BITS = 56
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 # The least text whose hashes make up one message from a block to a bucket.
 _MESSAGE_BYTES = 256

@@ -20,7 +20,7 @@ from touchline.llm.words import utf8
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Each distinct word of a portion is encoded once, so larger portions need less work per byte.
-TOKEN_PORTION_BYTES = 4 << 20
+TOKEN_PORTION_BYTES = 2 << 20
 
 # How byte-level BPE splits a text before merging.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
