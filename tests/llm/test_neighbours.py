@@ -50,7 +50,7 @@ def test_ties_go_to_the_smaller_id(spark):
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 4.0]), (2, [9.0, 9.0]), (None, [1.0, 1.0])]
-    rows += enumerate(unusable, 3)
+    rows += enumerate([*unusable, [1e200, 1.0], [5e-324, 0.0]], 3)
     table = frame(spark, rows, VECTORS).withColumns({name: F.lit(name) for name in ("shard", "block", "rank")})
     assert bag(nearest_neighbours(table, table)) == bag([(1, 1, 2, 5.0), (2, 1, 1, 5.0)])
     assert nearest_neighbours(table, table.limit(0)).isEmpty() and nearest_neighbours(table.limit(0), table).isEmpty()

@@ -22,6 +22,8 @@ from touchline.llm.tasks import Columns, map_group_pairs
 # Half the width of a window in units of the radius, near the value that best tells a distance from a slightly larger.
 _HALF_WIDTH = 1.5
 _LEAST_GROWTH = 1.15
+# Squares overflow a double beyond about this magnitude, and vanish below its inverse.
+_LARGEST = 1e150
 
 
 @dataclass(frozen=True)
@@ -102,8 +104,8 @@ def _search_tile(shard: pa.RecordBatch, queries: pa.RecordBatch, search: Collisi
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    nonzero = F.exists("embedding", lambda value: value != 0)
+    finite = F.forall("embedding", lambda value: F.abs(value) < _LARGEST)
+    nonzero = F.exists("embedding", lambda value: F.abs(value) > 1 / _LARGEST)
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & nonzero)
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
@@ -118,8 +120,9 @@ def nearest_neighbours(
     one vector spread evenly, and every block of queries meets every shard. Nothing is broadcast or collected.
 
     A row takes no part if its id or vector is null, or the vector is empty, zero, or has a null or non-finite
-    component. A repeated id counts once, with its least vector. Only vectors of one length are compared. A query with
-    fewer than ``k`` candidates gets them all. Other columns are ignored, and an empty table gives no rows.
+    component; magnitudes above 1e150 count as infinite and those below 1e-150 as zero. A repeated id counts once, with
+    its least vector. Only vectors of one length are compared. A query with fewer than ``k`` candidates gets them all.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shards = max(1, math.ceil(vectors.count() / search.shard_vectors))
     blocks = max(1, math.ceil(queries.count() / search.block_queries))
