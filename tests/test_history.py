@@ -135,6 +135,18 @@ def test_a_merge_neither_reads_nor_writes_the_versions_closed_before(spark, laye
     assert len(past) == 2 and bag(table.read()) == bag([*versions, current(1, 3, day(3)), current(2, 5)])
 
 
+def test_a_sparse_merge_rewrites_only_the_files_of_its_changed_keys(spark, tmp_path):
+    table, policy = Table(spark, str(tmp_path), compact_after=3), replace(POLICY, sparse=True)
+    merge_into(table, spark.range(100, numPartitions=10).selectExpr("id", "'A' AS name", "5L AS club"), policy, EARLIER)
+    before = table.file_sizes().keys()
+    assert merge_into(table, batch_of(spark, (7, 6), (50, 5), (None, 5)), policy, TODAY) == (1, 1)
+    assert len(before) == 10 and len(before - table.file_sizes().keys()) == 1
+    for key in (100, 101):
+        merge_into(table, batch_of(spark, (key, 5)), policy, LATER)
+    assert len(table.file_sizes()) <= 2 and table.read().count() == 104 and audit(table.read(), ["id"]).isEmpty()
+    assert bag(table.read().where("id = 7")) == bag([closed(7, 5), current(7, 6, TODAY)])
+
+
 def test_a_history_stays_in_few_folders_and_takes_wider_types(spark, tmp_path):
     table, clubs = Table(spark, str(tmp_path), compact_after=2), [0, 1, 2, 3, 4, 5, 5.5]
     for number, club in enumerate(clubs):

@@ -21,6 +21,8 @@ from touchline.plans.gold import CLUB_PERFORMANCE, GOLD_TABLES
 from touchline.plans.refresh import STAGES, RefreshConfig, Run, describe_layers, landing_refresh, refresh
 from touchline.sources.csv_files import MalformedCsv
 from touchline.sources.run_log import daily_counts, read_run_log
+from touchline.sources.tables import Table
+from touchline.sources.versions import written_in_this_run
 from touchline.sources.warehouse import Warehouse
 
 DAY_1, DAY_2 = date(2026, 5, 8), date(2026, 5, 23)
@@ -156,12 +158,14 @@ def test_an_erased_player_is_in_no_file_even_after_an_interruption_and_a_later_l
         paths = [path for path in (tmp_path / "warehouse").rglob("*.parquet") if "erased_players" not in path.parts]
         return {str(row.get("player_id")) for path in paths for row in pq.ParquetFile(path).read().to_pylist()}
 
-    def stop(*_arguments):
-        raise InterruptedError
+    def stop_at_the_totals(table, *arguments, rewrite=Table.rewrite):
+        if table.path.endswith("player_performance"):
+            raise InterruptedError
+        return rewrite(table, *arguments)
 
     refresh(Run(snapshot(tmp_path / "day1", FIRST), warehouse, DAY_1))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse.gold.table("player_performance"), "rewrite", stop)
+        patch.setattr(Table, "rewrite", stop_at_the_totals)
         erase_players(warehouse, frame(spark, [(1,), (None,)], "player_id bigint"))
     finished = erase_players(warehouse, frame(spark, [], "player_id bigint"))
     assert bag(finished.where("rows_erased > 0")) == bag([("gold", "player_performance", 1, 1, 1)])
@@ -175,7 +179,8 @@ def test_an_erasure_only_reports_the_obsolete_files_of_earlier_runs(spark, tmp_p
     for player in (1, 2):
         warehouse.bronze.table("players").append(players.where(players.player_id == player))
     earlier = file_states(warehouse.bronze.path)
-    erased = erase_players(Warehouse.under(spark, str(tmp_path / "warehouse")), players.where("player_id = 1"))
+    written_in_this_run.clear()
+    erased = erase_players(warehouse, players.where("player_id = 1"))
     assert bag(erased) == bag([("bronze", "players", 1, 1, 1)]) and "Expire the 1 obsolete files" in caplog.text
     assert earlier.items() <= file_states(warehouse.bronze.path).items()
     main(["obsolete", warehouse.bronze.path])

@@ -33,7 +33,8 @@ class HistoryPolicy:
     A difference in a ``tracked`` column makes a new version; a difference elsewhere is discarded. If
     ``order_by`` lists SQL expressions, a batch keeps only its greatest row per key by them; otherwise every
     row of a key becomes a version. ``null_is_change`` treats even null against null as a difference, which
-    gives such a key a new version on every merge.
+    gives such a key a new version on every merge. ``sparse`` says that batches are deliveries of a few keys
+    rather than snapshots of all; it changes what a stored merge costs, not its result.
     """
 
     keys: tuple[str, ...]
@@ -41,6 +42,7 @@ class HistoryPolicy:
     order_by: tuple[str, ...] = ()
     null_is_change: bool = False
     columns: VersionColumns = VERSION_COLUMNS
+    sparse: bool = False
 
     def candidates(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch that may become versions."""

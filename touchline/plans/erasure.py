@@ -22,6 +22,7 @@ from touchline.sources import files
 from touchline.sources.dataset import next_snapshot, read_table, with_lineage
 from touchline.sources.erased import ERASED_PLAYERS, match_players, withhold_erased
 from touchline.sources.tables import Table
+from touchline.sources.versions import written_in_this_run
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ class Erasure(NamedTuple):
 
 def _remove_earlier_versions(table: Table) -> None:
     """Remove the obsolete files that this run wrote. Those of other runs are not this run's to delete."""
-    own_folders = tuple(f"{folder}/" for folder in table.versions.written_here)
+    own_folders = tuple(f"{folder}/" for folder in written_in_this_run.copy() if folder.startswith(table.path))
     obsolete = table.versions.obsolete_files()
     own = [path for path in obsolete if path.startswith(own_folders)]
     for path in own:
@@ -74,7 +75,8 @@ def erase_players(warehouse: Warehouse, players: DataFrame) -> DataFrame:
 
     def erase(place: tuple[str, str]) -> Erasure | None:
         table = layers[place[0]].table(place[1])
-        return erase_from(table, listed) if table is not erased and "player_id" in table.read().columns else None
+        names_players = table.path != erased.path and "player_id" in table.read().columns
+        return erase_from(table, listed) if names_players else None
 
     done = concurrently(spark, erase, [(layer, name) for layer in layers for name in layers[layer].names()])
     report = [(*place, *erasure) for place, erasure in done.items() if erasure]

@@ -29,7 +29,7 @@ from touchline.operators.history import (
     roll_back,
     version_keys,
 )
-from touchline.operators.keys import union_all
+from touchline.operators.keys import only_members, union_all
 from touchline.operators.summaries import summarise
 from touchline.operators.temporal import audit, repair, timeline, versions_on
 from touchline.session import concurrently
@@ -45,7 +45,9 @@ PLAYER_COLUMNS = ("player_id", "name", "current_club_id", "position", "market_va
 PLAYER_POLICY = HistoryPolicy(keys=("player_id",), tracked=("current_club_id", "position", "market_value_in_eur"))
 VALUATION_POLICY = HistoryPolicy(keys=("player_id",), tracked=("market_value_in_eur", "current_club_id"))
 # Keyed by day too, only a corrected valuation is a change; keyed by player alone, every further one is.
-DAILY_VALUATION_POLICY = replace(VALUATION_POLICY, keys=("player_id", "date"), order_by=VALUATION_POLICY.tracked)
+DAILY_VALUATION_POLICY = replace(
+    VALUATION_POLICY, keys=("player_id", "date"), order_by=VALUATION_POLICY.tracked, sparse=True
+)
 SOURCE_POLICIES = {"players": PLAYER_POLICY, "player_valuations": VALUATION_POLICY}
 
 # Of overlapping versions that start on one day, the greatest by these columns counts.
@@ -66,24 +68,32 @@ class MergeCounts(NamedTuple):
     changed_keys: int
 
 
+def _revise_history(table: Table, batch: DataFrame, policy: HistoryPolicy, as_of: date, tag: str | None) -> MergeCounts:
+    stored = table.read_unsettled()
+    history = as_history(stored, as_of, policy.columns)
+    sparse = policy.sparse and history is stored
+    with scratch_tables(table.spark) as store:
+        keys = store(keys_to_version(only_members(history, batch, policy.keys) if sparse else history, batch, policy))
+        touched = table.unsettled_files_of(keys, policy.keys) if sparse else None
+        revised = version_keys(table.read_files(touched) if sparse else history, batch, keys, policy, as_of)
+        table.revise(revised, is_past(policy.columns), tag, touched)
+        found = dict(keys.groupBy("change_type").count().collect())
+    return MergeCounts(found.get("new", 0), found.get("changed", 0))
+
+
 def merge_into(
     table: Table, batch: DataFrame, policy: HistoryPolicy, as_of: date, tag: str | None = None
 ) -> MergeCounts:
     """Merge a batch into a stored history, which may be missing, empty or still a plain table.
 
-    Only the current versions are read and written; those that earlier merges closed stay in their files. The few
-    keys that need a new version are stored first. They give the counts, and Spark, knowing their size, can usually
-    apply them without a shuffle. A ``tag`` that was merged before is not merged again.
+    Only the current versions are read and written, and under a ``sparse`` policy only the files with a changed key
+    are rewritten. The few keys that need a new version are stored first. They give the counts, and Spark, knowing their
+    size, can usually apply them without a shuffle. A ``tag`` that was merged before is not merged again.
     """
     if tag and table.versions.has(tag):
         return MergeCounts(0, 0)
     if table.exists():
-        history = as_history(table.read_unsettled(), as_of, policy.columns)
-        with scratch_tables(table.spark) as store:
-            keys = store(keys_to_version(history, batch, policy))
-            table.revise(version_keys(history, batch, keys, policy, as_of), is_past(policy.columns), tag)
-            found = dict(keys.groupBy("change_type").count().collect())
-        counts = MergeCounts(found.get("new", 0), found.get("changed", 0))
+        counts = _revise_history(table, batch, policy, as_of, tag)
     else:
         table.revise(merge(None, batch, policy, as_of), is_past(policy.columns), tag)
         counts = MergeCounts(table.read().select(*policy.keys).distinct().count(), 0)

@@ -105,8 +105,7 @@ class Table(StoredTable):
 
     def file_sizes(self) -> dict[str, int]:
         """The bytes of each data file that is part of the table."""
-        sizes = files.parquet_sizes(self.spark, self._paths())
-        return {path: size for path, size in sizes.items() if "/_temporary/" not in path.removeprefix(self.path)}
+        return self._sizes(self._paths())
 
     def append(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Add rows without rewriting the stored ones. Columns align by name; absent ones read as null."""
@@ -134,10 +133,25 @@ class Table(StoredTable):
         """All rows but those that ``revise`` has put aside for good."""
         return self.read_files(self._parts(settled=False))
 
-    def revise(self, rows: DataFrame, settled: Column, tag: str | None = None) -> bool:
-        """Put ``rows`` in the place of ``read_unsettled``. Later revisions neither read nor write the ``settled``."""
-        written = self.rewrite(rows, self._parts(settled=True), tag, settled)
-        self._limit_folders()
+    def unsettled_files_of(self, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Those files of ``read_unsettled`` that hold a key of ``wanted``. Only the key columns are read."""
+        parts = self._parts(settled=False)
+        found = only_members(self.read_files(parts).select(*keys, "_metadata.file_name"), wanted, keys)
+        names = {row.file_name for row in found.select("file_name").distinct().collect()}
+        return [path for path in self._sizes(parts) if path.rpartition("/")[2] in names]
+
+    def revise(
+        self, rows: DataFrame, settled: Column, tag: str | None = None, replacing: Iterable[str] | None = None
+    ) -> bool:
+        """Put ``rows`` in the place of ``read_unsettled``, or of just the files that they are ``replacing``.
+
+        Later revisions neither read nor write the rows that are ``settled``.
+        """
+        others = {} if replacing is None else self._sizes(self._parts(settled=False))
+        for path in replacing or ():
+            del others[path]
+        written = self.rewrite(rows, [*self._parts(settled=True), *others], tag, settled)
+        self._limit_folders(path for path, size in others.items() if size < FILE_BYTES / 2)
         return written
 
     def compact(self, file_bytes: int = FILE_BYTES) -> None:
@@ -148,6 +162,10 @@ class Table(StoredTable):
             joined = self.read_files(list(small)).coalesce(max(1, math.ceil(sum(small.values()) / file_bytes)))
             self.rewrite(joined, [path for path in sizes if path not in small])
 
+    def _sizes(self, paths: Sequence[str]) -> dict[str, int]:
+        sizes = files.parquet_sizes(self.spark, paths)
+        return {path: size for path, size in sizes.items() if "/_temporary/" not in path.removeprefix(self.path)}
+
     def _aligned(self, rows: DataFrame) -> tuple[DataFrame, bool]:
         """The rows with all stored columns, and whether each of those keeps its type."""
         if not self.exists():
@@ -166,8 +184,8 @@ class Table(StoredTable):
     def _folders(self) -> int:
         return sum("/part-" not in path.removeprefix(self.path) for path in self._paths())
 
-    def _limit_folders(self) -> None:
-        if self._folders() > self.compact_after:
+    def _limit_folders(self, small_files: Iterable[str] = ()) -> None:
+        if self._folders() + len({path.rpartition("/")[0] for path in small_files}) > self.compact_after:
             self.compact()
 
 
@@ -284,11 +302,10 @@ class Layer:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = work_folder(spark, path)
-        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """The replaceable, appendable table of this name."""
-        return self._tables.setdefault(name, Table(self.spark, f"{self.path}/{name}"))
+        return Table(self.spark, f"{self.path}/{name}")
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """The table of this name that is upserted by ``keys``."""

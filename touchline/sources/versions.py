@@ -19,6 +19,9 @@ DELTA = "delta"
 
 _FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{DELTA})(?:-([\w.-]+))?")
 
+# The folders that this process has made, which are the only ones whose files it may remove.
+written_in_this_run: set[str] = set()
+
 
 class Version(NamedTuple):
     """One write: a ``full`` copy of the table, or a ``delta`` on top of the writes before it."""
@@ -35,7 +38,6 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.written_here: list[str] = []
 
     def live(self) -> list[Version]:
         """The finished writes that make up the table now, oldest first: the last full one and all after it."""
@@ -82,7 +84,7 @@ class VersionedFolder:
             return False
         version = self.next_version(kind, tag)
         save(version)
-        self.written_here.append(version.path)
+        written_in_this_run.add(version.path)
         if keep:
             names = (path.removeprefix(f"{self.path}/") for path in keep)
             files.create_file(self.spark, f"{version.path}/_KEPT", "\n".join(names))
