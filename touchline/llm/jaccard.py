@@ -34,8 +34,8 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), count
     ``n_links`` (the other rows it links with), ``representative_id`` (the smallest id with the same set) and ``key``.
     Words are runs of anything but ASCII white space, with A-Z in lower case; shingles are compared by a 56-bit hash.
 
-    Near copies of which some link and some do not can only be counted pair by pair. Without ``count_links`` there is
-    no ``n_links``, and all that link with their most typical one are grouped in linear time.
+    Of a mass of near copies, those within half the linking distance of the most typical one take linear time; the
+    others are compared in pairs. Without ``count_links`` there is no ``n_links``, and the whole distance will do.
 
     Texts are read whole. One with fewer words than a shingle is one shingle; a null, empty or blank one links with
     nothing. A pair exactly on the threshold links. Rows whose id is null or repeated take part like any others; a group

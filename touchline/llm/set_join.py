@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import owners, ranges
@@ -74,16 +74,23 @@ def _list_prefixes(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterat
         yield [np.concatenate(prefixes), *owner, remaining, suffix, typicality[row]]
 
 
+def _suffices(overlap: Column, sizes: Column, ratio: Fraction) -> Column:
+    """Whether two sets whose sizes add up to ``sizes`` link if they share ``overlap`` shingles."""
+    above, below = ratio.as_integer_ratio()
+    return overlap * (above + below) >= sizes * above
+
+
 def _prefix_entries(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """A row per set and prefix ``token`` that has several ``sharers``.
 
     ``remaining`` counts the set's tokens from there on, ``suffix`` those after the prefix, and ``typicality`` is
-    their mean frequency class.
+    their mean frequency class. ``viable`` tells whether enough remain to link with even the smallest sharer.
     """
     schema = "token bigint, fingerprint binary, size bigint, remaining bigint, suffix bigint, typicality double"
     entries = map_partitions(sets, partial(_list_prefixes, ratio=ratio), schema)
-    shared = entries.groupBy("token").agg(F.count("*").alias("sharers")).where(F.col("sharers") > 1)
-    return lookup(entries, shared, ["token"], "inner")
+    tokens = entries.groupBy("token").agg(F.count("*").alias("sharers"), F.min("size").alias("smallest"))
+    viable = _suffices(F.col("remaining"), F.col("size") + F.col("smallest"), ratio)
+    return lookup(entries, tokens.where(F.col("sharers") > 1), ["token"], "inner").withColumn("viable", viable)
 
 
 def _keep_close(batches: Iterator[pa.RecordBatch], closeness: Fraction) -> Iterator[Columns]:
@@ -107,11 +114,14 @@ def _families(sets: DataFrame, popular: DataFrame, closeness: Fraction, store: S
 
 
 def _assign_cells(entries: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's ``family`` and ``cell``: a share of its family, or of the crowd with the same most popular token."""
+    """Each set's ``family`` and ``cell``: a share of its family, or of the crowd with the same most popular token.
+
+    A set without a viable token has no link and gets no cell, so a mass of pages on one template is never paired.
+    """
     best = F.max(F.struct("sharers", "token"))
     crowd = F.when(best["sharers"] >= similarity.crowd, F.hex(best["token"])).alias("crowd")
-    homes = entries.groupBy("fingerprint", "size").agg(crowd).join(families, "fingerprint", "left")
-    homes = homes.withColumn("home", F.coalesce(F.hex("family"), "crowd"))
+    viable = entries.groupBy("fingerprint", "size").agg(crowd, F.bool_or("viable").alias("viable")).where("viable")
+    homes = viable.join(families, "fingerprint", "left").withColumn("home", F.coalesce(F.hex("family"), "crowd"))
     cells = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / similarity.cell_shingles).alias("cells")
     shared_cell = F.concat_ws("/", "home", spread(F.col("cells"), "fingerprint")).cast("binary")
     return lookup(homes, homes.groupBy("home").agg(cells), ["home"]).select(
@@ -152,7 +162,7 @@ def _candidate_cells(entries: DataFrame, ratio: Fraction, store: Store) -> DataF
         probes.alias("l")
         .join(postings.alias("r"), meet & once & lengths_fit)
         .groupBy(left.alias("left_cell"), right.alias("right_cell"))
-        .agg((F.least(from_first_match, after_prefixes) * (above + below) >= sizes * above).alias("positions_fit"))
+        .agg(_suffices(F.least(from_first_match, after_prefixes), sizes, ratio).alias("positions_fit"))
         .where("positions_fit")
         .drop("positions_fit")
     )
