@@ -1,6 +1,7 @@
 """Iterative algorithms over edge lists, as joins and aggregations whose lineage is cut at stored tables."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,8 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     Returns ``scope``, ``node``, ``component`` (its smallest node) and ``size``. In each pass every node merges
     into the neighbour with the least hash, and the links between the merged groups form the next, smaller graph
     (randomised contraction; Boegeholz, Brand and Todor, 2020). It shrinks by a constant factor in expectation,
-    so even a long chain needs only a logarithmic number of passes.
+    so even a long chain needs only a logarithmic number of passes. The first pass merges only into ``b`` ends, which
+    settles at once the links that already point to a hub.
     """
     node = [*scope, "node"]
 
@@ -38,14 +40,14 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
         followed = lookup(rows, renamed, [*scope, column])
         return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")
 
-    edges, merges = materialize(undirected(links)), []
+    edges, merges = materialize(links.select(*scope, "a", "b").distinct()), []
     for seed in count():
-        priority = {end: F.xxhash64(F.lit(seed), end) for end in "ab"}
-        first_end = F.when(priority["a"] <= priority["b"], F.col("a")).otherwise(F.col("b"))
+        priority = partial(F.xxhash64, F.lit(seed))
+        offered = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b")) if seed else F.col("b")
         leaders = (
             edges.withColumn("node", F.explode(F.array("a", "b")))
             .groupBy(*node)
-            .agg(F.min_by(first_end, F.least(*priority.values())).alias("leader"))
+            .agg(F.min_by(offered, priority(offered)).alias("leader"))
         )
         merges.append(leaders)
         contracted = follow(follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
