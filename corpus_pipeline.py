@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that hand each other stored tables.
 
 Every stage takes a session, the documents that the stage before it kept, and the dataset folder. All but the last
-return the columns they were given. An empty table stays empty; the operators state what becomes of odd rows.
+return the columns they were given, extra ones of any name included. Texts are processed whole, however long, a row with
+a null id is treated like any other, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,41 @@ from touchline.sources.tables import Layer
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages with which the dataset's documents are labelled."""
+    """Keep the documents that are clearly in one of the languages with which the dataset's documents are labelled.
+
+    Null, empty and letterless texts go, as do ties between languages. A null ``source`` is no evidence, and a row's own
+    ``lang`` is not consulted. Repeated rows stay or go together.
+    """
     return keep_languages(docs, train_language_model(read_table(spark, sf_dir, "documents")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles overlap by 0.8 or more."""
+    """Keep one document of each group whose five-word shingles overlap by 0.8 or more.
+
+    That is the one with the smallest id; texts that tie on it all stay, and a repeated row stays once. Null and empty
+    texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of the dataset's benchmark."""
+    """Drop the documents that hold half or more of an item of the dataset's benchmark.
+
+    Null and empty texts and items match nothing. Repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring ``n_chars`` up to date."""
+    """Mask every secret, and bring ``n_chars`` up to date. Every row stays; a null text has a null length."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence of 1,024 ids."""
+    """Place every piece of every document in a training sequence of 1,024 ids.
+
+    A null or empty text is its end id alone, a repeated row is packed each time, and equal lengths go by id.
+    """
     return pack_documents(docs, Vocabulary.load(SEPARATOR_ID))
 
 
