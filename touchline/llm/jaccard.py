@@ -61,7 +61,10 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), count
 
 
 def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Every link between two distinct sets: ``left_id``, ``right_id`` (their ``representative_id``) and ``jaccard``."""
+    """Every link between two distinct sets: ``left_id``, ``right_id`` (their ``representative_id``) and ``jaccard``.
+
+    Odd rows are treated as in ``jaccard_groups``. Near copies that all link with each other give a row for every pair.
+    """
     with scratch_tables(docs.sparkSession) as store:
         links = link_sets(_distinct_sets(docs, similarity, store)[1], similarity, store)
         ends = F.sort_array(F.array("a", "b"))

@@ -240,7 +240,8 @@ def keep_languages(
 ) -> DataFrame:
     """The documents identified with ``min_confidence`` as one of ``languages``, by default any the model knows.
 
-    Null, empty and letterless texts go. All columns of the others stay as they are.
+    Null, empty and letterless texts go, as do ties unless ``min_confidence`` admits them. All columns of the others
+    stay as they are, and repeated rows stay repeated.
     """
     identified = identify_languages(document_evidence(docs), model)
     wanted = F.col("language").isin(list(model.languages if languages is None else languages))

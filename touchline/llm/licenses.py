@@ -123,8 +123,9 @@ def find_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z in lower case. Labels are
     distinct and sorted. The score is the highest priority found, from 0 (nothing) to 1 (a machine-readable tag).
 
-    A null or empty text has no words and no detections. Rows are scanned independently and whole, whatever their
-    id or length. Other columns are ignored, and no documents give no rows.
+    A null or empty text has no words and no detections. Of rules that tie on place and priority, the earlier counts.
+    Rows are scanned independently and whole, whatever their length, also if their id is null or repeated. Other
+    columns are ignored, and no documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     scan = partial(_scan, rules=standard_rules() if rules is None else rules)

@@ -71,7 +71,8 @@ def write_shards(docs: DataFrame, layout: str, shards: int, file_bytes: int = 25
 
     A document's size is the UTF-8 bytes of its text, none if that is null, plus one. Equal texts share a block,
     unless together they exceed a file's share; those are dealt by id, so no group of copies can swell a shard.
-    Every row and column is kept, whatever its id. No documents give a layout without files.
+    Every row is kept whole, also a repeated one or one with a null id, with all its columns whatever their names.
+    No documents give a layout without files.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -140,7 +141,9 @@ def reshard(
     """Carry out ``plan_transfers`` in whole blocks, writing the result to the new folder ``new_layout``.
 
     Planning reads no text. Only files that lose a block are read and rewritten; the new manifest refers to the others
-    where they are. Since blocks are not divided, a shard may miss its capacity by about one block per transfer.
+    where they are. Since blocks are not divided, a shard may miss its capacity by about one block per transfer;
+    a document larger than a shard stays whole. Blocks of equal size move in the order of their numbers, and an empty
+    layout gives an empty one.
     """
     manifest = read_manifest(spark, layout)
     blocks = _read_listed(manifest, layout).groupBy("file", "block").agg(F.sum("size").alias("bytes"))
