@@ -98,6 +98,7 @@ class Table(StoredTable):
     def read_files(self, paths: Sequence[str]) -> DataFrame:
         """The rows in some of the table's files or folders, with all its columns."""
         last = self._paths()[-1]
+        # A revision without rows leaves its partition column in the file that carries the schema.
         newest = self.spark.read.parquet(last, recursiveFileLookup=True).drop(_SETTLED)
         if list(paths) in ([], [last]):
             return newest if paths else newest.limit(0)
