@@ -1,6 +1,7 @@
 """Stored Parquet tables. Readers see a write whole or not at all, and a tagged write happens at most once."""
 
 import math
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -105,8 +106,12 @@ class Table(StoredTable):
         return self.spark.read.schema(newest.schema).parquet(*paths, recursiveFileLookup=True)
 
     def file_sizes(self) -> dict[str, int]:
-        """The bytes of each data file that is part of the table."""
-        return self._sizes(self._paths())
+        """The bytes of each data file of the table. Other kinds of table are refused: their files must not be mixed."""
+        sizes = self._sizes(self._paths())
+        partitioned = any(re.search(rf"/(?!{_SETTLED}=)[^/]*=", path.removeprefix(self.path)) for path in sizes)
+        if partitioned or REMOVED in self.read_files([]).columns:
+            raise ValueError(f"{self.path} is a keyed or partitioned table")
+        return sizes
 
     def append(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Add rows without rewriting the stored ones. Columns align by name; absent ones read as null."""
