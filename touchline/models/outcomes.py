@@ -36,7 +36,8 @@ def club_form(matches: DataFrame) -> DataFrame:
 def predict_outcomes(games: DataFrame, cutoff: date = LATEST_SEASON_START) -> DataFrame:
     """Learn from the matches before ``cutoff`` how gaps in form decide games, and predict all later matches."""
     matches = greatest_per_key(played_matches(games), ["game_id"], GAME_PRIORITY)
-    form = club_form(matches)
+    # The form has up to two rows per match, but Spark's estimate would have every task hold all of it.
+    form = club_form(matches).hint("merge")
     for side in ("home", "away"):
         matches = lookup(matches, form.toDF(f"{side}_club_id", "date", side), [f"{side}_club_id", "date"])
     described = ["game_id", "date", "home_club_id", "away_club_id", "match_outcome"]
