@@ -86,7 +86,8 @@ def build_strength(matches: DataFrame, iterations: int = 20) -> DataFrame:
     defence = ((1 + F.sum("goals_against")) / (1 + expected_goals)).alias("defence")
 
     def against(opponents: DataFrame, factor: Column) -> DataFrame:
-        met = lookup(meetings, opponents.toDF("opponent_id", "factor"), ["opponent_id"], "inner")
+        # A broadcast would collect the factors of all clubs in one place, twice in every iteration.
+        met = lookup(meetings, opponents.toDF("opponent_id", "factor").hint("shuffle_hash"), ["opponent_id"], "inner")
         return met.groupBy("club_id").agg(factor)
 
     def next_attacks(attacks: DataFrame) -> DataFrame:
