@@ -3,13 +3,26 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.small_league import watch_comparisons
-from tests.support import bag, frame
+from tests.small_league import watch_comparisons, write_small_league
+from tests.support import assert_matches_sql, bag, duckdb_over, frame
+from touchline.equivalent_sql import equivalent_sql
+from touchline.jobs import all_jobs
 from touchline.operators import history, repeats
 from touchline.operators.changes import added_rows
 from touchline.operators.cleaning import drop_repeats
 from touchline.sources.dataset import FIRST_LOAD
 
+SCREENING_JOBS = [
+    "fact_appearances",
+    "score_reconciliation",
+    "season_partition_reload",
+]
+
+
+@pytest.fixture(scope="module")
+def league(spark, tmp_path_factory):
+    return write_small_league(spark, tmp_path_factory.mktemp("league"))
+
 
 @pytest.mark.parametrize(
     ("key", "words"),
@@ -54,3 +67,10 @@ def test_a_first_load_keeps_the_greatest_row_of_each_key(spark, monkeypatch):
     opened = history.merge(None, batch, history.HistoryPolicy(("key",), ("value",), ("value",)), FIRST_LOAD)
     assert bag(opened.select("key", "value")) == bag(batch.groupBy("key").max("value"))
     assert shares and max(shares) < 0.15
+
+
+@pytest.mark.parametrize("name", SCREENING_JOBS)
+def test_a_job_compares_few_rows_and_matches_its_sql(spark, monkeypatch, league, name):
+    shares = watch_comparisons(monkeypatch)
+    assert_matches_sql(all_jobs()[name](spark, league), duckdb_over(league), equivalent_sql(name))
+    assert shares and max(shares) < 0.15

@@ -16,7 +16,7 @@ from touchline.functions.parsing import parse_day
 from touchline.functions.text import strip
 from touchline.jobs import job
 from touchline.operators.changes import classify_delivery, classify_upserts, diff_snapshots, mark_deleted, update_rows
-from touchline.operators.cleaning import convert
+from touchline.operators.cleaning import convert, drop_repeats
 from touchline.operators.keys import greatest_per_key, only_members, union_all, without_members
 from touchline.plans.silver import dim_players
 from touchline.sources.dataset import FIRST_LOAD, FIRST_LOAD_TIME, NEXT_LOAD, read_tables
@@ -49,7 +49,7 @@ def upsert_changes(table: KeyedTable, incoming: DataFrame) -> None:
 
 def seasonal_facts(appearances: DataFrame) -> DataFrame:
     """The distinct raw appearances with their ``season_year``, which is null for undated ones."""
-    return appearances.distinct().select("*", season_year(parse_day("date")))
+    return drop_repeats(appearances).select("*", season_year(parse_day("date"))).hint("rebalance", "season_year")
 
 
 def compare_seasons(before: DataFrame, after: DataFrame) -> DataFrame:

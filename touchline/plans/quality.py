@@ -17,6 +17,7 @@ from touchline.functions.football import (
 )
 from touchline.functions.text import strip
 from touchline.jobs import job
+from touchline.operators.cleaning import drop_repeats
 from touchline.operators.keys import union_all
 from touchline.operators.profiling import frequent_values, profile_columns, value_counts
 from touchline.operators.quality import (
@@ -143,7 +144,7 @@ def reconcile_scores(games: DataFrame, appearances: DataFrame) -> DataFrame:
     goals are credited to nobody, so some ``under`` is normal.
     """
     sides = games.select("game_id", both_sides()).select("game_id", "club_id", "side", "goals_for")
-    lineups = appearances.distinct().select("game_id", F.col("player_club_id").alias("club_id"), "goals")
+    lineups = drop_repeats(appearances).select("game_id", F.col("player_club_id").alias("club_id"), "goals")
     score, player_goals, lineup_rows = F.max("goals_for"), total("goals"), F.count_if(F.isnull("side"))
     status = (
         F.when(F.count("side") == 0, "no_game")
