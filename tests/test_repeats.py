@@ -16,6 +16,7 @@ SCREENING_JOBS = [
     "fact_appearances",
     "score_reconciliation",
     "season_partition_reload",
+    "gold_layer",
 ]
 
 
