@@ -17,6 +17,7 @@ SCREENING_JOBS = [
     "score_reconciliation",
     "season_partition_reload",
     "gold_layer",
+    "silver_layer",
 ]
 
 
