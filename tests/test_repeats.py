@@ -18,6 +18,7 @@ SCREENING_JOBS = [
     "season_partition_reload",
     "gold_layer",
     "silver_layer",
+    "appearance_values",
 ]
 
 
