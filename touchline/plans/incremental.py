@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.conversions import as_count, as_day, as_id, as_is, as_number
 from touchline.functions.text import strip
 from touchline.jobs import job
-from touchline.operators.cleaning import project
+from touchline.operators.cleaning import drop_repeats, project
 from touchline.operators.keys import union_all
 from touchline.operators.totals import CONTRIBUTORS
 from touchline.plans.gold import PLAYER_PERFORMANCE, TREND_LENGTH
@@ -27,7 +27,7 @@ def correctable_facts(appearances: DataFrame) -> DataFrame:
     by_id = F.concat(F.lit("id:"), strip("appearance_id"))
     by_content = F.concat(F.lit("row:"), F.sha2(F.to_json(F.struct(*sorted(appearances.columns))), 256))
     return project(
-        appearances.distinct().withColumn("fact_key", F.coalesce(by_id, by_content)),
+        drop_repeats(appearances).withColumn("fact_key", F.coalesce(by_id, by_content)),
         fact_key=as_is,
         appearance_id=as_is,
         player_id=as_id,
