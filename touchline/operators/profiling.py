@@ -2,9 +2,9 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType
 
 from touchline.functions.columns import named, total
 from touchline.functions.text import strip
@@ -18,24 +18,23 @@ STORAGE_SCHEMA = (
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many ``rows`` hold each value of each column, from one scan per table.
+    """How many ``rows`` hold each value of each column.
 
     An integer is in ``number``, any other value in ``text``; both are null for the column's nulls. Every column
-    also gets a row of no ``rows``, so that an empty table is still described.
+    also gets a row of no ``rows``, so that an empty table is still described. Each column is scanned by tasks of its
+    own, which costs a columnar file no extra reading and keeps a task's counts to the values of one column.
     """
     columns = [(name, column) for name, table in tables.items() for column in table.schema]
     no_number, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
 
-    def cell(index: int, column: StructField) -> Column:
-        if isinstance(column.dataType, IntegralType):
-            return F.struct(F.lit(index), named(column.name).cast("bigint"), no_text)
-        return F.struct(F.lit(index), no_number, named(column.name).cast("string"))
+    def cells(index: int) -> DataFrame:
+        name, column = columns[index]
+        value, is_integer = named(column.name), isinstance(column.dataType, IntegralType)
+        number, text = (value.cast("bigint"), no_text) if is_integer else (no_number, value.cast("string"))
+        return tables[name].select(F.lit(index).alias("index"), number.alias("number"), text.alias("text"))
 
-    def cells(name: str) -> DataFrame:
-        own = (cell(index, column) for index, (owner, column) in enumerate(columns) if owner == name)
-        return tables[name].select(F.inline(F.array(*own)).alias("index", "number", "text"))
-
-    counted = union_all(map(cells, tables)).groupBy("index", "number", "text").agg(F.count("*").alias("rows"))
+    all_cells = union_all(map(cells, range(len(columns))))
+    counted = all_cells.groupBy("index", "number", "text").agg(F.count("*").alias("rows"))
     every_column = counted.sparkSession.range(len(columns), numPartitions=1).select(
         F.col("id").cast("int").alias("index"), F.lit(0).alias("rows")
     )
