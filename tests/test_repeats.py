@@ -20,6 +20,7 @@ SCREENING_JOBS = [
     "silver_layer",
     "appearance_values",
     "player_performance_merge",
+    "publish_layers",
 ]
 
 
