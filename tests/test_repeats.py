@@ -21,6 +21,7 @@ SCREENING_JOBS = [
     "appearance_values",
     "player_performance_merge",
     "publish_layers",
+    "purge_players",
 ]
 
 
