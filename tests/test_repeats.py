@@ -22,6 +22,7 @@ SCREENING_JOBS = [
     "player_performance_merge",
     "publish_layers",
     "purge_players",
+    "appearances_with_version",
 ]
 
 
