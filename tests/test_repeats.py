@@ -23,6 +23,7 @@ SCREENING_JOBS = [
     "publish_layers",
     "purge_players",
     "appearances_with_version",
+    "quarantine_release",
 ]
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import names_where
 from touchline.jobs import job
+from touchline.operators.cleaning import drop_repeats
 from touchline.operators.keys import flag_members
+from touchline.operators.repeats import split_repeats
 from touchline.sources.dataset import next_snapshot, read_tables
 from touchline.sources.deliveries import delivery_tag
 from touchline.sources.tables import Layer
@@ -18,10 +20,12 @@ RECHECKS = "last_recheck"
 
 def screen_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
     """The distinct appearances with ``reasons``: every quality rule a row breaks, or null for a good row."""
-    rows = appearances.distinct()
+    single, suspects = split_repeats(appearances, ["appearance_id"])
+    rows = suspects.distinct()
     shared_ids = rows.groupBy("appearance_id").count().where(F.col("count") > 1)
-    flagged = flag_members(rows, players, ["player_id"], "_known_player")
-    flagged = flag_members(flagged, shared_ids, ["appearance_id"], "_shared_id", nulls_match=True)
+    flagged = flag_members(rows, shared_ids, ["appearance_id"], "_shared_id", nulls_match=True)
+    flagged = single.withColumn("_shared_id", F.lit(False)).unionByName(flagged)
+    flagged = flag_members(flagged, players, ["player_id"], "_known_player")
     reasons = names_where(
         {
             "null_player_id": F.isnull("player_id"),
@@ -84,7 +88,7 @@ def quarantine_release(
     layer = Layer(spark, work_dir)
     if not layer.table(QUARANTINE).exists():
         appearances, players, games = read_tables(spark, data_dir, "appearances", "players", "games")
-        store_split(layer, find_missing_parents(appearances.distinct(), players, games, "held_for"), "held_for")
+        store_split(layer, find_missing_parents(drop_repeats(appearances), players, games, "held_for"), "held_for")
     parents = next_snapshot(spark, data_dir, ["players", "games"])
     known = parents["players"].select("player_id"), parents["games"].select("game_id")
     verdicts = release(layer, *known, delivery_tag(layer.table(RECHECKS), delivery, *known))
