@@ -1,14 +1,17 @@
 """Finding the members that share many groups, exactly, without pairing everyone in an oversized group."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import total
 from touchline.operators.keys import lookup, without_members
 from touchline.sources.workspace import materialize
 
 SMALL_GROUP = 32
+PAIRS_PER_TASK = 2_000_000
 
 
 def shared_groups(
@@ -24,21 +27,26 @@ def shared_groups(
     """
     memberships = materialize(memberships)
     sizes = memberships.groupBy(*group).agg(F.count("*").alias("size"))
-    oversized = sizes.where(F.col("size") > small_group)
-    if oversized.isEmpty():
-        return _meet_directly(memberships, group)
-
-    oversized = materialize(oversized)
-    in_small = _meet_directly(without_members(memberships, oversized, group), group)
+    size = F.col("size")
+    direct_pairs = total(F.when(size <= small_group, size * (size - 1) / 2))
+    pairs, any_oversized = sizes.agg(direct_pairs, F.bool_or(size > small_group)).first()
+    if not any_oversized:
+        return _meet_directly(memberships, group, pairs)
+
+    oversized = materialize(sizes.where(size > small_group))
+    in_small = _meet_directly(without_members(memberships, oversized, group), group, pairs)
     large = materialize(lookup(memberships, oversized, group, "inner"))
     candidates = in_small.select("a", "b").union(_meet_in_rarest(large, group, min_shared, small_group))
     return in_small.unionByName(_confirm(candidates.distinct(), large, group))
 
 
-def _meet_directly(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
+def _meet_directly(memberships: DataFrame, group: Sequence[str], pairs: float) -> DataFrame:
+    """Every pair of every group. Tasks are sized by the ``pairs`` they make, which far outnumber the rows they read."""
+    tasks = max(memberships.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / PAIRS_PER_TASK))
     members, first, second = F.col("members"), F.col("first"), F.col("second")
     return (
-        memberships.groupBy(*group)
+        memberships.repartition(tasks, *group)
+        .groupBy(*group)
         .agg(F.sort_array(F.collect_list(F.struct("member", "value"))).alias("members"))
         .select("*", F.posexplode(members).alias("place", "second"))
         .select(*group, F.explode(F.slice(members, 1, F.col("place"))).alias("first"), second)
