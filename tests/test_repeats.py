@@ -10,6 +10,7 @@ from touchline.jobs import all_jobs
 from touchline.operators import history, repeats
 from touchline.operators.changes import added_rows
 from touchline.operators.cleaning import drop_repeats
+from touchline.plans import quarantine
 from touchline.sources.dataset import FIRST_LOAD
 
 SCREENING_JOBS = [
@@ -82,3 +83,10 @@ def test_a_job_compares_few_rows_and_matches_its_sql(spark, monkeypatch, league,
     shares = watch_comparisons(monkeypatch)
     assert_matches_sql(all_jobs()[name](spark, league), duckdb_over(league), equivalent_sql(name))
     assert shares and max(shares) < 0.15
+
+
+def test_the_quarantine_compares_only_rows_whose_id_may_repeat(spark, monkeypatch, league):
+    shares = watch_comparisons(monkeypatch, quarantine)
+    held = quarantine.quarantine_appearances(spark, league)
+    assert_matches_sql(held, duckdb_over(league), equivalent_sql("quarantine_appearances"))
+    assert shares and max(shares) < 0.15
