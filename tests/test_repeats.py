@@ -7,11 +7,12 @@ from tests.small_league import watch_comparisons, write_small_league
 from tests.support import assert_matches_sql, bag, duckdb_over, frame
 from touchline.equivalent_sql import equivalent_sql
 from touchline.jobs import all_jobs
+from touchline.models.styles import style_profiles
 from touchline.operators import history, repeats
 from touchline.operators.changes import added_rows
 from touchline.operators.cleaning import drop_repeats
 from touchline.plans import quarantine
-from touchline.sources.dataset import FIRST_LOAD
+from touchline.sources.dataset import FIRST_LOAD, read_table
 
 SCREENING_JOBS = [
     "fact_appearances",
@@ -90,3 +91,11 @@ def test_the_quarantine_compares_only_rows_whose_id_may_repeat(spark, monkeypatc
     held = quarantine.quarantine_appearances(spark, league)
     assert_matches_sql(held, duckdb_over(league), equivalent_sql("quarantine_appearances"))
     assert shares and max(shares) < 0.15
+
+
+def test_style_profiles_compare_few_rows_and_count_each_once(spark, monkeypatch, league):
+    shares = watch_comparisons(monkeypatch)
+    profiles = style_profiles(read_table(spark, league, "appearances").withColumn("minutes_played", F.lit(90)))
+    rates = {player: float(player % 2) for player in range(12)} | {5: 27 / 21}
+    assert dict(profiles.select("player_id", "goals_per90").collect()) == pytest.approx(rates)
+    assert shares and max(shares) < 0.15
