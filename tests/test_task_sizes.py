@@ -4,8 +4,12 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import bag, frame
-from touchline.operators import repeats
+from touchline.operators import repeats, sizing
+from touchline.operators.cleaning import drop_repeats
 from touchline.operators.quality import Unique, run_checks
 
 
@@ -22,3 +26,34 @@ def test_a_unique_rule_groups_only_keys_that_may_repeat(spark, monkeypatch):
     result = run_checks({"t": table}, [Unique("t", ("key",))])
     assert bag(result) == bag([("t", "duplicate", "key", False, 10, 2_000)])
     assert max(rows_per_shuffle(result)) < 200
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    for module in (repeats, sizing):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 200)
+
+
+def task_sizes(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("key", ["id % 2990", "IF(id % 3 = 0, NULL, id % 2990)"], ids=["few repeats", "hot null"])
+def test_fingerprints_are_counted_in_bounded_tasks(spark, monkeypatch, small_tasks, key):
+    sizes = []
+
+    def watched(*arguments):
+        spread = sizing.in_bounded_tasks(*arguments)
+        sizes.extend(task_sizes(spread))
+        return spread
+
+    monkeypatch.setattr(repeats, "in_bounded_tasks", watched)
+    rows = spark.range(3_000, numPartitions=20).selectExpr(f"{key} AS key")
+    assert bag(drop_repeats(rows)) == bag(rows.distinct())
+    assert sum(sizes) == 3_000 and max(sizes) < 500
+
+
+def test_a_repeat_is_found_when_its_copies_are_dealt_apart(spark, monkeypatch, small_tasks):
+    monkeypatch.setattr(repeats, "pieces_per_key", lambda *_: F.lit(2))
+    rows = spark.range(1_000, numPartitions=2).selectExpr("id % 990 AS key")
+    assert bag(drop_repeats(rows)) == bag(spark.range(990))

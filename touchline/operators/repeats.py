@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named, or_zero, total
+from touchline.operators.sizing import ROWS_PER_TASK, in_bounded_tasks, key_hash, pieces_per_key
 from touchline.sources.workspace import materialize, scratch_tables
 
-ROWS_PER_TASK = 500_000
 # The most 64-bit words in a filter, which bounds what is broadcast however large the table is.
 FILTER_WORDS = 1 << 20
 
@@ -20,13 +20,20 @@ _FINGERPRINT = "_key_fingerprint"
 
 
 def _fingerprint(rows: DataFrame, keys: Sequence[str], count: int) -> Column:
-    """A hash of the key, just long enough that fewer than one in 256 of ``count`` rows shares it by chance.
+    """A hash of the key, just long enough that fewer than one in 256 of ``count`` rows shares it by chance."""
+    return F.shiftrightunsigned(key_hash(rows, keys), 56 - count.bit_length())
 
-    Maps and collated text are left out, since equal values of theirs need not hash alike.
+
+def _count_repeated(fingerprints: DataFrame, count: int) -> DataFrame:
+    """Those of ``count`` fingerprints that occur more than once, each with its own ``count``.
+
+    They are shuffled before they are grouped: a partial aggregate would hold a whole file split, and save nothing.
     """
-    types = dict(rows.dtypes)
-    hashed = [named(name) for name in keys if "map<" not in types[name] and "collate" not in types[name]]
-    return F.shiftrightunsigned(F.xxhash64(F.lit(0), *hashed), 56 - count.bit_length())
+    pieces, repeats = pieces_per_key(fingerprints, [_FINGERPRINT], count), F.col("count") > 1
+    dealt = fingerprints.withColumn("_piece", F.spark_partition_id() % pieces)
+    counted = in_bounded_tasks(dealt, dealt.columns, count).groupBy(*dealt.columns).count()
+    # A fingerprint that was dealt may occur just once in each of its pieces.
+    return counted.where(repeats | (pieces > 1)).groupBy(_FINGERPRINT).agg(F.sum("count").alias("count")).where(repeats)
 
 
 def _filter_words(entries: int) -> int:
@@ -67,7 +74,7 @@ def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 
     marked = rows.withColumn(_FINGERPRINT, _fingerprint(rows, keys, count))
     with scratch_tables(rows.sparkSession) as store:
-        repeated = store(marked.groupBy(_FINGERPRINT).count().where(F.col("count") > 1))
+        repeated = store(_count_repeated(marked.select(_FINGERPRINT), count))
         repeats, repeated_rows, most_copies = repeated.agg(F.count("*"), total("count"), F.max("count")).first()
         if not repeats:
             return rows, rows.where(F.lit(False))
