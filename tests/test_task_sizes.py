@@ -11,6 +11,8 @@ from tests.support import bag, frame
 from touchline.operators import repeats, sizing
 from touchline.operators.cleaning import drop_repeats
 from touchline.operators.quality import Unique, run_checks
+from touchline.plans.silver import SILVER_TABLES, describe_silver
+from touchline.sources.schemas import SOURCE_TABLES
 
 
 def rows_per_shuffle(rows):
@@ -57,3 +59,14 @@ def test_a_repeat_is_found_when_its_copies_are_dealt_apart(spark, monkeypatch, s
     monkeypatch.setattr(repeats, "pieces_per_key", lambda *_: F.lit(2))
     rows = spark.range(1_000, numPartitions=2).selectExpr("id % 990 AS key")
     assert bag(drop_repeats(rows)) == bag(spark.range(990))
+
+
+def test_silver_keys_are_counted_without_grouping_them_all(spark, small_tasks, layer):
+    layer.replace(dict.fromkeys(SOURCE_TABLES, spark.range(1)))
+    tables = {name: spark.range(1).toDF(key) for name, (_, key) in SILVER_TABLES.items()}
+    facts = spark.range(2_000).selectExpr("CAST(NULLIF(id % 1990, 0) AS STRING) AS appearance_id")
+    layer.replace(tables | {"fact_appearances": facts})
+    described = describe_silver(layer, layer)
+    others = [(name, 1, 1, 1, 0) for name in SILVER_TABLES if name != "fact_appearances"]
+    assert bag(described) == bag([("fact_appearances", 1, 2_000, 1_989, 0), *others])
+    assert max(rows_per_shuffle(described)) < 200

@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import any_of
+from touchline.functions.columns import any_of, or_zero
 from touchline.functions.conversions import as_count, as_day, as_id, as_is, as_number
 from touchline.functions.dates import is_weekend, season_label, season_year
 from touchline.functions.football import STANDARD_LABELS, Labels, match_outcome
 from touchline.jobs import job
 from touchline.operators.cleaning import clean, convert, project
 from touchline.operators.keys import union_all
+from touchline.operators.repeats import count_copies
 from touchline.session import concurrently
 from touchline.sources.dataset import FIRST_LOAD_TIME, read_table, read_with_lineage
 from touchline.sources.schemas import LINEAGE, SOURCE_TABLES
@@ -185,14 +186,19 @@ def describe_silver(bronze: Layer, silver: Layer) -> DataFrame:
         source, key = SILVER_TABLES[name]
         dates = [column for column, data_type in tables[name].dtypes if data_type == "date"]
         before = sources[source].agg(F.count("*").alias("rows_in"))
+        keys = count_copies(tables[name].select(key), "copies").agg(F.count(key))
         after = tables[name].agg(
-            F.count("*").alias("rows_out"),
-            F.count_distinct(key).alias("distinct_keys"),
-            F.count_if(any_of(map(F.isnull, dates))).alias("null_dates"),
+            F.count("*").alias("rows_out"), F.count_if(any_of(map(F.isnull, dates))).alias("null_dates")
+        )
+        return after.select(
+            F.lit(name).alias("table_name"),
+            before.scalar().alias("rows_in"),
+            "rows_out",
+            or_zero(keys.scalar()).alias("distinct_keys"),
+            "null_dates",
         )
-        return after.select(F.lit(name).alias("table_name"), before.scalar().alias("rows_in"), "*")
 
-    return union_all(map(describe, SILVER_TABLES))
+    return union_all(concurrently(silver.spark, describe, SILVER_TABLES).values())
 
 
 @job
