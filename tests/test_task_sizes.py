@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +71,12 @@ def test_silver_keys_are_counted_without_grouping_them_all(spark, small_tasks, l
     others = [(name, 1, 1, 1, 0) for name in SILVER_TABLES if name != "fact_appearances"]
     assert bag(described) == bag([("fact_appearances", 1, 2_000, 1_989, 0), *others])
     assert max(rows_per_shuffle(described)) < 200
+
+
+def test_stored_ids_are_delta_encoded_and_read_back_whole(spark, layer, tmp_path):
+    rows = spark.range(5_000, numPartitions=1).selectExpr("CONCAT(id DIV 20, '_', NULLIF(id, 7)) AS key", "id")
+    layer.table("t").replace(rows)
+    (part,) = tmp_path.rglob("part-*.parquet")
+    columns = pq.read_metadata(part).row_group(0)
+    assert "DELTA_BYTE_ARRAY" in columns.column(0).encodings and "DELTA_BINARY_PACKED" in columns.column(1).encodings
+    assert bag(layer.table("t").read()) == bag(rows)
