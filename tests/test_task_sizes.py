@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 from touchline.operators import repeats, sizing
 from touchline.operators.cleaning import drop_repeats
-from touchline.operators.quality import Unique, run_checks
+from touchline.operators.quality import ForeignKey, Unique, run_checks
 from touchline.plans.silver import SILVER_TABLES, describe_silver
 from touchline.sources.schemas import SOURCE_TABLES
 
@@ -80,3 +80,11 @@ def test_stored_ids_are_delta_encoded_and_read_back_whole(spark, layer, tmp_path
     columns = pq.read_metadata(part).row_group(0)
     assert "DELTA_BYTE_ARRAY" in columns.column(0).encodings and "DELTA_BINARY_PACKED" in columns.column(1).encodings
     assert bag(layer.table("t").read()) == bag(rows)
+
+
+def test_no_task_of_a_foreign_key_rule_holds_all_parents(spark):
+    child = frame(spark, [(1.0,), (1.0,), (2.0,), (2.0,), (2.5,), (float("nan"),), (None,)], "key double")
+    parent = frame(spark, [("1",), ("1",), ("3",), (None,)], "key string")
+    result = run_checks({"child": child, "parent": parent}, [ForeignKey("child", "key", "parent", "key")])
+    assert bag(result) == bag([("child", "referential", "key", False, 2, 7)])
+    assert "Broadcast" not in physical_plan(result)
