@@ -12,6 +12,7 @@ from tests.support import bag, frame, physical_plan
 from touchline.operators import repeats, sizing
 from touchline.operators.cleaning import drop_repeats
 from touchline.operators.quality import ForeignKey, Unique, run_checks
+from touchline.plans.gold import build_valuation_trend
 from touchline.plans.silver import SILVER_TABLES, describe_silver
 from touchline.sources.schemas import SOURCE_TABLES
 
@@ -88,3 +89,10 @@ def test_no_task_of_a_foreign_key_rule_holds_all_parents(spark):
     result = run_checks({"child": child, "parent": parent}, [ForeignKey("child", "key", "parent", "key")])
     assert bag(result) == bag([("child", "referential", "key", False, 2, 7)])
     assert "Broadcast" not in physical_plan(result)
+
+
+def test_valuation_trends_are_sorted_in_bounded_tasks(spark, small_tasks):
+    valuations = spark.range(3_000).selectExpr("id DIV 3 AS player_id", "id AS date", "id % 3 AS market_value_in_eur")
+    trend = build_valuation_trend(valuations)
+    assert bag(trend) == bag((day // 3, day, day % 3, day % 3 / 2) for day in range(3_000))
+    assert max(task_sizes(trend.where("rolling_average >= 0"))) < 300
