@@ -12,8 +12,10 @@ from tests.support import bag, frame, physical_plan
 from touchline.operators import repeats, sizing
 from touchline.operators.cleaning import drop_repeats
 from touchline.operators.quality import ForeignKey, Unique, run_checks
+from touchline.plans import erasure
 from touchline.plans.gold import build_valuation_trend
 from touchline.plans.silver import SILVER_TABLES, describe_silver
+from touchline.sources.erased import match_players
 from touchline.sources.schemas import SOURCE_TABLES
 
 
@@ -96,3 +98,20 @@ def test_valuation_trends_are_sorted_in_bounded_tasks(spark, small_tasks):
     trend = build_valuation_trend(valuations)
     assert bag(trend) == bag((day // 3, day, day % 3, day % 3 / 2) for day in range(3_000))
     assert max(task_sizes(trend.where("rolling_average >= 0"))) < 300
+
+
+@pytest.mark.parametrize("id_type", ["BIGINT", "DOUBLE", "STRING"])
+def test_an_erasure_joins_only_rows_that_may_be_listed(spark, monkeypatch, small_tasks, layer, id_type):
+    joined = []
+
+    def watched(rows, players, how):
+        joined.append(rows.count())
+        return match_players(rows, players, how)
+
+    monkeypatch.setattr(erasure, "match_players", watched)
+    rows = spark.range(2_000, numPartitions=2).selectExpr("id", f"CAST(NULLIF(id % 500, 0) AS {id_type}) AS player_id")
+    layer.table("t").replace(rows)
+    listed = frame(spark, [("3",), ("499",), ("700",)], "player_id string")
+    assert erasure.erase_from(layer.table("t"), listed) == (8, 2, 1_992)
+    assert bag(layer.table("t").read()) == bag(rows.where("id % 500 NOT IN (3, 499)"))
+    assert max(joined) < 200

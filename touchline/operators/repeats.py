@@ -53,13 +53,23 @@ def _sift(marked: DataFrame, listed: DataFrame, entries: int) -> tuple[DataFrame
     return probed.where(~found).drop(*added), probed.where(found).drop(*added)
 
 
-def possible_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in the stored ``members``, and a few more: what an exact join still has to shuffle."""
-    if (count := rows.count()) <= ROWS_PER_TASK:
-        return rows
+def split_members(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows into those whose key is surely not in the stored ``members``, and the others.
+
+    Only the others need an exact join. Give about the ``count`` of the rows if they are costly to count.
+    """
+    if (count := rows.count() if count is None else count) <= ROWS_PER_TASK:
+        return rows.where(F.lit(False)), rows
     alike = [name for name in keys if rows.schema[name].dataType == members.schema[name].dataType]
     marked, listed = (side.withColumn(_FINGERPRINT, _fingerprint(side, alike, count)) for side in (rows, members))
-    return _sift(marked, listed, members.count())[1]
+    return _sift(marked, listed, members.count())
+
+
+def possible_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in the stored ``members``, and a few more: what an exact join still has to shuffle."""
+    return split_members(rows, members, keys)[1]
 
 
 def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline.functions.conversions import as_id
 from touchline.jobs import job
 from touchline.operators.cleaning import project
+from touchline.operators.repeats import split_members
 from touchline.plans.gold import refresh_gold
 from touchline.plans.silver import build_silver
 from touchline.session import concurrently
@@ -51,14 +52,23 @@ def _remove_earlier_versions(table: Table) -> None:
         log.warning("Expire the %d obsolete files of %s: they may hold erased rows", others, table.path)
 
 
+def _split_listed(rows: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely name no listed player, which no join has to shuffle and sort, and the others."""
+    keyed = rows.withColumn("_listed_id", as_id(F.col("player_id"), rows.schema["player_id"].dataType))
+    unlisted, doubtful = split_members(keyed, players.select(F.col("player_id").alias("_listed_id")), ["_listed_id"])
+    return unlisted.drop("_listed_id"), doubtful.drop("_listed_id")
+
+
 def erase_from(table: Table, players: DataFrame) -> Erasure:
     """Take the rows of the listed players out of a stored table; files without any stay untouched."""
-    doomed = match_players(table.read().withColumn("_file", F.col("_metadata.file_name")), players, "left_semi")
+    _, doubtful = _split_listed(table.read().withColumn("_file", F.col("_metadata.file_name")), players)
+    doomed = match_players(doubtful, players, "left_semi")
     rows, ids, names = doomed.agg(F.count("*"), F.count_distinct("player_id"), F.collect_set("_file")).first()
     if names := set(names):
         paths = table.file_sizes().keys()
         affected = [path for path in paths if path.rpartition("/")[2] in names]
-        table.rewrite(match_players(table.read_files(affected), players, "left_anti"), sorted(paths - affected))
+        unlisted, doubtful = _split_listed(table.read_files(affected), players)
+        table.rewrite(unlisted.union(match_players(doubtful, players, "left_anti")), sorted(paths - affected))
     _remove_earlier_versions(table)
     return Erasure(rows, ids, table.read().count())
 
