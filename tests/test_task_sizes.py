@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, frame, physical_plan, spark_settings
 from touchline.operators import repeats, sizing
 from touchline.operators.cleaning import drop_repeats
 from touchline.operators.quality import ForeignKey, Unique, run_checks
+from touchline.operators.temporal import as_of_join
 from touchline.plans import erasure
 from touchline.plans.gold import build_valuation_trend
 from touchline.plans.silver import SILVER_TABLES, describe_silver
@@ -115,3 +116,21 @@ def test_an_erasure_joins_only_rows_that_may_be_listed(spark, monkeypatch, small
     assert erasure.erase_from(layer.table("t"), listed) == (8, 2, 1_992)
     assert bag(layer.table("t").read()) == bag(rows.where("id % 500 NOT IN (3, 499)"))
     assert max(joined) < 200
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_an_as_of_join_sorts_bounded_tasks_even_for_a_hot_key(spark, small_tasks, hot_key):
+    events = [(n, n % 100 if n % 3 else hot_key, n % 11 or None) for n in range(3_000)]
+    states = [(key, since, f"{key}/{since}") for key in [None, *range(90)] for since in (None, 3, 8)]
+
+    def state(key, day):
+        since = None if key is None or key >= 90 or day is None or day < 3 else 3 if day < 8 else 8
+        return since, since and f"{key}/{since}"
+
+    asked = frame(spark, events, "n int, key int, day int")
+    known = frame(spark, states, "key long, since int, s string")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = as_of_join(asked, known, ["key"], "day", "since")
+        assert joined.dtypes == [*asked.dtypes, *known.dtypes[1:]]
+        assert bag(joined) == bag((*event, *state(*event[1:])) for event in events)
+        assert max(task_sizes(joined.where("s IS DISTINCT FROM ''"))) < 500

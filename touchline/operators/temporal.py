@@ -1,7 +1,7 @@
 """Reading a Type 2 history through time, even one with gaps, overlaps and repeated versions.
 
-Every operator aggregates its input by day before ordering it. What one key then puts into a window or a join is
-limited by the calendar, however many rows that key has.
+Every operator aggregates a history by day before ordering it. What one key then puts into a window or a join is
+limited by the calendar, however many versions that key has. The events of a frequent key are dealt over many tasks.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import add_up
 from touchline.operators.history import VERSION_COLUMNS, VersionColumns
-from touchline.operators.keys import greatest_per_key, lookup, union_all
+from touchline.operators.keys import greatest_per_key, union_all
+from touchline.operators.sizing import in_bounded_tasks, key_hash, pieces_per_key
 
 _NEVER = 2**31 - 1
 
@@ -132,21 +133,24 @@ def as_of_join(
     """Give each event the columns of its key's latest state whose ``since`` is on or before its ``day``.
 
     ``states`` has one row per key and day. Every event stays, exactly once; without a state it gets nulls.
-    States are carried forward over the distinct event days only, and the events join them by plain equality.
-    If ``events`` is costly to compute twice, give a cheaper frame with the same keys and days as ``days``.
+    Events and states are shuffled once, together, and states are carried forward in order of day. A frequent key's
+    events are dealt into pieces, each with a copy of its states. If ``events`` is costly to count, give a cheaper
+    frame with about the same keys as ``days``.
     """
     carried = [name for name in states.columns if name not in keys]
-    asked = (events if days is None else days).select(*keys, day).distinct()
     known = states.select(*keys, F.col(since).alias(day), F.struct(*carried).alias("_state"))
-    up_to_day = Window.partitionBy(*keys).orderBy(day, F.isnull("_state")).rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        union_all([asked, known])
-        .dropna(subset=[*keys, day])
-        .withColumn("_latest", F.last("_state", ignorenulls=True).over(up_to_day))
-        .where(F.isnull("_state") & F.isnotnull("_latest"))
-        .select(*keys, day, "_latest.*")
-    )
-    return lookup(events, answers, [*keys, day])
+    rows = union_all([events.select(*keys, day, F.struct("*").alias("_event")), known.dropna(subset=[*keys, day])])
+
+    asked = (events if days is None else days).select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    count, is_event = asked.count(), F.isnull("_state")
+    pieces = pieces_per_key(asked, keys, count)
+    own_piece = F.pmod(key_hash(rows, [day, "_event"]), pieces)
+    served = F.when(is_event, F.array(own_piece)).otherwise(F.sequence(F.lit(0), pieces - 1))
+    dealt = in_bounded_tasks(rows.withColumn("_piece", F.explode(served)), [*keys, "_piece"], count)
+
+    up_to_day = Window.partitionBy(*keys, "_piece").orderBy(day, is_event).rowsBetween(Window.unboundedPreceding, 0)
+    answered = dealt.withColumn("_latest", F.last("_state", ignorenulls=True).over(up_to_day))
+    return answered.where(is_event).select("_event.*", "_latest.*")
 
 
 def audit(history: DataFrame, keys: Sequence[str], columns: VersionColumns = VERSION_COLUMNS) -> DataFrame:
