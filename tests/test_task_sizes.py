@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, physical_plan, spark_settings
+from tests.support import bag, frame, physical_plan, source_rows, spark_settings
 from touchline.operators import repeats, sizing
 from touchline.operators.cleaning import drop_repeats
 from touchline.operators.quality import ForeignKey, Unique, run_checks
 from touchline.operators.temporal import as_of_join
 from touchline.plans import erasure
 from touchline.plans.gold import build_valuation_trend
+from touchline.plans.quarantine import screen_appearances
 from touchline.plans.silver import SILVER_TABLES, describe_silver
 from touchline.sources.erased import match_players
 from touchline.sources.schemas import SOURCE_TABLES
@@ -134,3 +135,16 @@ def test_an_as_of_join_sorts_bounded_tasks_even_for_a_hot_key(spark, small_tasks
         assert joined.dtypes == [*asked.dtypes, *known.dtypes[1:]]
         assert bag(joined) == bag((*event, *state(*event[1:])) for event in events)
         assert max(task_sizes(joined.where("s IS DISTINCT FROM ''"))) < 500
+
+
+def test_screening_shuffles_few_rows_when_players_cannot_be_broadcast(spark, small_tasks):
+    played = [{"appearance_id": str(n), "player_id": n % 500} for n in range(2_000)]
+    odd = [played[1], played[499], played[2] | {"player_id": 499}, {"appearance_id": "x"}]
+    appearances = source_rows(spark, "appearances", [*played, *odd], game_id=1)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        screened = screen_appearances(appearances, spark.range(499).toDF("player_id"))
+        verdicts = bag((row.appearance_id, row.reasons) for row in screened.collect())
+    reasons = {2: "duplicate_id"} | dict.fromkeys(range(499, 2_000, 500), "orphan_player")
+    added = [("2", "orphan_player,duplicate_id"), ("x", "null_player_id")]
+    assert verdicts == bag([*((str(n), reasons.get(n)) for n in range(2_000)), *added])
+    assert max(rows_per_shuffle(screened)) < 200

@@ -7,32 +7,44 @@ from touchline.functions.text import names_where
 from touchline.jobs import job
 from touchline.operators.cleaning import drop_repeats
 from touchline.operators.keys import flag_members
-from touchline.operators.repeats import split_repeats
+from touchline.operators.repeats import split_members, split_repeats
 from touchline.sources.dataset import next_snapshot, read_tables
 from touchline.sources.deliveries import delivery_tag
 from touchline.sources.tables import Layer
-from touchline.sources.workspace import cached
+from touchline.sources.workspace import cached, materialize
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 RECHECKS = "last_recheck"
 
 
+def _orphan_players(appearances: DataFrame, players: DataFrame) -> DataFrame:
+    """The ids that appearances name and ``players`` lacks, stored."""
+    named = flag_members(appearances.select("player_id").distinct(), players, ["player_id"], "_known")
+    return materialize(named.where(F.isnotnull("player_id") & ~F.col("_known")).select("player_id"))
+
+
 def screen_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
-    """The distinct appearances with ``reasons``: every quality rule a row breaks, or null for a good row."""
+    """The distinct appearances with ``reasons``: every quality rule a row breaks, or null for a good row.
+
+    Whole rows are shuffled only if their id may repeat or their player may be unknown.
+    """
+    orphans = _orphan_players(appearances, players)
     single, suspects = split_repeats(appearances, ["appearance_id"])
+    plain, doubtful = split_members(single, orphans, ["player_id"], appearances.count())
     rows = suspects.distinct()
     shared_ids = rows.groupBy("appearance_id").count().where(F.col("count") > 1)
     flagged = flag_members(rows, shared_ids, ["appearance_id"], "_shared_id", nulls_match=True)
-    flagged = single.withColumn("_shared_id", F.lit(False)).unionByName(flagged)
-    flagged = flag_members(flagged, players, ["player_id"], "_known_player")
+    flagged = doubtful.withColumn("_shared_id", F.lit(False)).unionByName(flagged)
+    flagged = flag_members(flagged, orphans, ["player_id"], "_orphan", nulls_match=True)
+    flagged = plain.withColumns({"_shared_id": F.lit(False), "_orphan": F.lit(False)}).unionByName(flagged)
     reasons = names_where(
         {
             "null_player_id": F.isnull("player_id"),
             "null_game_id": F.isnull("game_id"),
             "negative_minutes": F.col("minutes_played") < 0,
             "negative_goals": F.col("goals") < 0,
-            "orphan_player": F.isnotnull("player_id") & ~F.col("_known_player"),
+            "orphan_player": F.col("_orphan"),
             "duplicate_id": F.col("_shared_id"),
         }
     )
