@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, physical_plan, source_rows, spark_settings
+from touchline.models.features import playing_record
 from touchline.operators import repeats, sizing
 from touchline.operators.cleaning import drop_repeats
 from touchline.operators.quality import ForeignKey, Unique, run_checks
@@ -148,3 +149,12 @@ def test_screening_shuffles_few_rows_when_players_cannot_be_broadcast(spark, sma
     added = [("2", "orphan_player,duplicate_id"), ("x", "null_player_id")]
     assert verdicts == bag([*((str(n), reasons.get(n)) for n in range(2_000)), *added])
     assert max(rows_per_shuffle(screened)) < 200
+
+
+def test_a_playing_record_is_totalled_by_one_task_not_by_every_split(spark, small_tasks, tmp_path):
+    played = [{"appearance_id": str(n), "player_id": n % 50, "game_id": n // 50} for n in range(1_000)]
+    appearances = source_rows(spark, "appearances", played, goals=1, minutes_played=90)
+    appearances.repartition(4, "game_id").write.parquet(str(tmp_path / "played"))
+    records = playing_record(spark.read.parquet(str(tmp_path / "played")))
+    assert bag(records) == bag((player, 20, 20, 0, 1_800, 0, 0) for player in range(50))
+    assert rows_per_shuffle(records)[0] == 50

@@ -35,10 +35,16 @@ def mean_margin(margins: Column, matches: Column) -> Column:
 
 
 def playing_record(appearances: DataFrame, by: Sequence[Column | str] = ("player_id",)) -> DataFrame:
-    """The number of ``games`` and the summed counts, over the distinct appearances with believable minutes."""
+    """The number of ``games`` and the summed counts, over the distinct appearances with believable minutes.
+
+    A file split names nearly all players, so the rows are first gathered by player: a task then totals only its own
+    share of them. Gathering by a hash, not by the grouping key itself, lets Spark cut up a frequent player's share.
+    """
     return (
         distinct_appearances(appearances.where(F.col("minutes_played").between(1, LONGEST_MATCH)))
         .dropna(subset=["player_id"])
+        .withColumn("_share", F.hash("player_id"))
+        .hint("rebalance", "_share")
         .groupBy(*by)
         .agg(F.count("*").alias("games"), *(F.sum(name).alias(name) for name in COUNTS))
     )
